@@ -48,5 +48,10 @@ def rounded_number(text: Column, places: int) -> Column:
     )
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The nearest value within the bounds; null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def _double(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.cast("double"))

@@ -1,31 +1,42 @@
 """Predictions for every row that are honest also for the rows with a known answer."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cursus.operators.projection import stack
 from cursus.runtime.parallel import concurrently
 from cursus.runtime.scratch import materialize_observing
+from cursus.sources.tables import literal_table
 
 DEFAULT_FOLDS = 3
 
+# Adds columns of predictions to rows.
+Predictor = Callable[[DataFrame], DataFrame]
 
-def cross_fit(rows: DataFrame, estimator: Estimator, group: str, folds: int = DEFAULT_FOLDS) -> DataFrame:
+
+def cross_fit(
+    rows: DataFrame,
+    train: Callable[[DataFrame], Predictor],
+    *,
+    target: str,
+    group: str,
+    predictions: str,
+    folds: int = DEFAULT_FOLDS,
+) -> DataFrame:
     """Apply to each row a model that has seen no ``target`` of the row's ``group``.
 
-    Groups are dealt into folds by hash, and each fold is predicted from all the others. Rows for
-    which there is nothing to learn from come back with null predictions.
+    Groups are dealt into folds by hash, and each fold is predicted from all the others.
+    ``predictions`` declares the columns that a model adds; they are null in rows for which there is
+    nothing to learn from.
     """
     if folds < 2:
         raise ValueError(f"cross-fitting needs at least 2 folds, not {folds}")
-    known = F.isnotnull("target")
+    spark, known = rows.sparkSession, F.isnotnull(target)
     known_group = F.when(known, F.col(group))
     rows, span = materialize_observing(rows, first=F.min(known_group), last=F.max(known_group))
-    if span["first"] is None:
-        return rows.withColumn("prediction", F.lit(None).cast("double"))
     # Two groups are pinned apart, so that even a tiny table leaves every fold something to learn.
     fold = (
         F.when(known_group == span["first"], 0)
@@ -33,10 +44,11 @@ def cross_fit(rows: DataFrame, estimator: Estimator, group: str, folds: int = DE
         .otherwise(F.pmod(F.xxhash64(group), folds))
     )
 
-    def predicted(held_out: int) -> DataFrame:
-        if held_out == 0 and span["first"] == span["last"]:
-            return rows.where(fold == held_out)
-        model = estimator.copy().fit(rows.where(known & (fold != held_out)))
-        return model.transform(rows.where(fold == held_out))
+    def predicted(number: int) -> DataFrame:
+        held_out = rows.where(fold == number)
+        if span["first"] is None or (number == 0 and span["first"] == span["last"]):
+            return held_out
+        return train(rows.where(known & (fold != number)))(held_out)
 
-    return stack(concurrently(rows.sparkSession, *(partial(predicted, n) for n in range(folds))))
+    results = concurrently(spark, *(partial(predicted, number) for number in range(folds)))
+    return stack([*results, literal_table(spark, [], predictions)])

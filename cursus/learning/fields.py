@@ -3,59 +3,63 @@
 import logging
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cursus.functions.text import words
-from cursus.learning.cross_fitting import DEFAULT_FOLDS, cross_fit
+from cursus.learning.cross_fitting import DEFAULT_FOLDS, Predictor, cross_fit
 from cursus.plans.snowflake import programmes
 from cursus.runtime.scratch import materialize_observing
 from cursus.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)
 
-# Hashing the words bounds the size of a model whatever the vocabulary.
-WORD_SLOTS = 2**14
-SMOOTHING = 0.1
+# Hashing the terms bounds the size of a model whatever the vocabulary.
+TERM_SLOTS = 2**14
 
 
 def predict_programme_field(
     spark: SparkSession, source: Source, *, folds: int = DEFAULT_FOLDS
 ) -> DataFrame:
-    """The study field that each programme's label suggests, by naive Bayes on its words.
+    """The study field that the words and word pairs of each programme's label suggest.
 
-    No programme is predicted by a model that was trained on it, so a confident disagreement with
-    the stored field is worth a look. The accuracy on these held-out programmes is logged.
+    The model is complement naive Bayes, which copes with fields of very different size. No
+    programme is predicted by a model that was trained on it, so a confident disagreement with the
+    stored field is worth a look. The accuracy on these held-out programmes is logged.
     """
-    rows = programmes(open_tables(spark, source), field=True, field_optional=True)
-    # At most one entry per study field.
-    codes = rows.agg(F.sort_array(F.collect_set("field_code"))).first()[0]
-    classes = F.lit(codes).cast("array<string>")
-    described = rows.select(
-        "programme_id",
-        F.col("field_code").alias("stored_code"),
-        words("label").alias("words"),
-        (F.array_position(classes, F.col("field_code")) - 1).cast("double").alias("target"),
+    rows = programmes(open_tables(spark, source), field=True, field_optional=True).select(
+        "programme_id", F.col("field_code").alias("stored_code"), words("label").alias("words")
     )
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
+    rows = NGram(n=2, inputCol="words", outputCol="pairs").transform(rows)
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_SLOTS, binary=True)
+    described = hasher.transform(rows.withColumn("terms", F.concat("words", "pairs")))
     predicted = cross_fit(
-        hasher.transform(described).drop("words"),
-        NaiveBayes(labelCol="target", smoothing=SMOOTHING),
-        "programme_id",
-        folds,
+        described.select("programme_id", "stored_code", "features"),
+        _train,
+        target="stored_code",
+        group="programme_id",
+        predictions="predicted_code string, confidence double",
+        folds=folds,
     )
-    confidence = F.array_max(vector_to_array("probability")) if codes else F.lit(None)
     result, quality = materialize_observing(
-        predicted.select(
-            "programme_id",
-            "stored_code",
-            F.get(classes, F.col("prediction").cast("int")).alias("predicted_code"),
-            F.when(F.isnotnull("prediction"), confidence).cast("double").alias("confidence"),
-        ),
+        predicted.select("programme_id", "stored_code", "predicted_code", "confidence"),
         accuracy=F.avg((F.col("stored_code") == F.col("predicted_code")).cast("int")),
         n_held_out=F.count("stored_code"),
     )
     log.info("field accuracy %(accuracy)s on %(n_held_out)s held-out programmes", quality)
     return result
+
+
+def _train(examples: DataFrame) -> Predictor:
+    # At most one entry per study field.
+    codes = F.lit(examples.agg(F.sort_array(F.collect_set("stored_code"))).first()[0])
+    labelled = examples.withColumn("label", F.array_position(codes, F.col("stored_code")) - 1)
+    model = NaiveBayes(modelType="complement").fit(labelled)
+    return lambda rows: model.transform(rows).withColumns(
+        {
+            "predicted_code": F.get(codes, F.col("prediction").cast("int")),
+            "confidence": F.array_max(vector_to_array(F.col("probability"))),
+        }
+    )

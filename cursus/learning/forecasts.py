@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cursus.model.tables import DEFAULT_REPORT_YEAR
+from cursus.functions.numbers import clamp
+from cursus.model.tables import ADMISSION, DEFAULT_REPORT_YEAR
 from cursus.operators.joins import lookup
 from cursus.plans.snowflake import with_dimensions
 from cursus.runtime.scratch import materialize, materialize_observing
@@ -51,12 +52,11 @@ def forecast_access_rate(
     doubt = (overall["noise"] or 0.0) / (overall["variety"] or 1.0)
     trust = F.try_divide("n_past", F.col("n_past") + doubt)
     forecast = F.col("forecast") + F.zeroifnull(trust * (F.col("own_rate") - F.col("forecast")))
-    bounded = F.when(forecast < 0, 0.0).when(forecast > 100, 100.0).otherwise(forecast)
     result, errors = materialize_observing(
         rows.where("is_offered").select(
             "programme_id",
             "actual_rate",
-            bounded.alias("predicted_rate"),
+            clamp(forecast, *ADMISSION["access_rate"].bounds).alias("predicted_rate"),
             F.coalesce("latest_rate", mean).alias("baseline_rate"),
         ),
         model=_root_mean_squared_error("predicted_rate"),

@@ -1,14 +1,14 @@
 """Estimating the salaries that surveys withhold."""
 
 import logging
-import math
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cursus.learning.cross_fitting import DEFAULT_FOLDS, cross_fit
+from cursus.functions.numbers import clamp
+from cursus.learning.cross_fitting import DEFAULT_FOLDS, Predictor, cross_fit
 from cursus.model.tables import OUTCOME
 from cursus.plans.snowflake import with_dimensions
 from cursus.runtime.scratch import materialize_observing
@@ -39,19 +39,26 @@ def estimate_median_salary(
         inputCols=CATEGORIES, categoricalCols=CATEGORIES, outputCol="hashed", numFeatures=CATEGORY_SLOTS
     )
     assembler = VectorAssembler(inputCols=["hashed", *figures], outputCol="features")
-    described = assembler.transform(hasher.transform(facts)).select(
-        "programme_id", "year", "median_salary", "features", F.log("median_salary").alias("target")
+    described = assembler.transform(hasher.transform(facts))
+    estimated = cross_fit(
+        described.select("programme_id", "year", "median_salary", "features"),
+        _train,
+        target="median_salary",
+        group="programme_id",
+        predictions="estimated_salary double",
+        folds=folds,
     )
-    regression = LinearRegression(labelCol="target", regParam=RIDGE_PENALTY, solver="normal")
-    lowest, highest = (math.log(bound) for bound in OUTCOME["median_salary"].bounds)
-    prediction = F.col("prediction")
-    estimate = F.exp(F.when(prediction < lowest, lowest).when(prediction > highest, highest).otherwise(prediction))
     result, quality = materialize_observing(
-        cross_fit(described, regression, "programme_id", folds).select(
-            "programme_id", "year", "median_salary", estimate.alias("estimated_salary")
-        ),
+        estimated.select("programme_id", "year", "median_salary", "estimated_salary"),
         error=F.avg(F.abs(F.col("estimated_salary") - F.col("median_salary"))),
         n_held_out=F.count("median_salary"),
     )
     log.info("mean absolute error %(error)s EUR on %(n_held_out)s held-out facts", quality)
     return result
+
+
+def _train(examples: DataFrame) -> Predictor:
+    regression = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
+    model = regression.fit(examples.withColumn("label", F.log("median_salary")))
+    estimate = clamp(F.exp("prediction"), *OUTCOME["median_salary"].bounds)
+    return lambda rows: model.transform(rows).withColumn("estimated_salary", estimate)

@@ -11,6 +11,7 @@ from cursus.sources.store import Store
 from cursus.sources.tables import Source, open_tables
 
 MEASURES = ["access_rate", "pct_honours", "pct_scholarship", "pct_women"]
+_ROUNDING_NOISE = 1e-9
 
 
 def segment_programmes(
@@ -28,12 +29,9 @@ def segment_programmes(
     """
     facts = open_tables(spark, source)["admission"].where(F.col("year") == year)
     facts = facts.select("programme_id", *MEASURES).dropna()
-    n_facts, *moments = facts.agg(
-        F.count("*"), *(F.array(F.avg(F.col(m).cast("double")), F.stddev_pop(m)) for m in MEASURES)
-    ).first()
-    if n_facts:
-        scores = F.array(*map(_standard_score, MEASURES, moments))
-        points = facts.withColumn("features", array_to_vector(scores))
+    scores = _standard_scores(facts)
+    if scores:
+        points = facts.withColumn("features", array_to_vector(F.array(*scores)))
         model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
         rates = [centre[0] for centre in model.clusterCenters()]
         by_selectivity = sorted(range(len(rates)), key=rates.__getitem__)
@@ -49,6 +47,12 @@ def segment_programmes(
     return assigned.select("programme_id", "segment")
 
 
-def _standard_score(measure: str, moments: list[float]) -> Column:
-    mean, deviation = moments
-    return (F.col(measure).cast("double") - mean) / deviation if deviation > 1e-9 else F.lit(0.0)
+def _standard_scores(facts: DataFrame) -> list[Column]:
+    """The measures that vary, scaled to mean 0 and deviation 1; the others separate nothing."""
+    values = [F.col(measure).cast("double") for measure in MEASURES]
+    moments = facts.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in values)).first()
+    return [
+        (value - mean) / deviation
+        for value, (mean, deviation) in zip(values, moments, strict=True)
+        if (deviation or 0) > _ROUNDING_NOISE
+    ]

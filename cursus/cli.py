@@ -17,6 +17,8 @@ from cursus.loading.stages import STAGES
 from cursus.plans.ad_hoc import warehouse_query
 from cursus.runtime.session import build_session
 from cursus.sources.landing import Landing
+from cursus.sources.store import Store
+from cursus.sources.tables import literal_table
 from cursus.sources.warehouse import Warehouse, campaign_years
 
 log = logging.getLogger("cursus")
@@ -37,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if arguments.save:
             result.write.parquet(arguments.save)
         else:
-            result.show(arguments.show, truncate=60)
+            result.show(arguments.show, truncate=200)
     except (OSError, RuntimeError, ValueError, PySparkException, Py4JJavaError) as error:
         log.error("%s failed: %s", arguments.command, error)
         return 1
@@ -60,6 +62,16 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     )
 
 
+def _history(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    store = Store(spark, arguments.store)
+    if arguments.unused_beyond:
+        folders = store.unused_folders(arguments.unused_beyond)
+        return literal_table(spark, ([folder] for folder in folders), "unused_folder string")
+    newest_first = range(store.latest_version(), 0, -1)[: arguments.show]
+    notes = ((version, json.dumps(store.snapshot(version).note)) for version in newest_first)
+    return literal_table(spark, notes, "version int, note string")
+
+
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     parameters = dict(arguments.settings)
     return warehouse_query(spark, arguments.source, query=arguments.query, parameters=parameters)
@@ -102,6 +114,13 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--files", metavar="FOLDER", help="admissions_<year>.csv, survey_<degree>.csv")
     load.set_defaults(run=_load)
 
+    history = commands.add_parser("history", parents=[shared], help="show what each commit did")
+    history.add_argument("store")
+    history.add_argument(
+        "--unused-beyond", type=int, metavar="N", help="list folders that the last N do not need"
+    )
+    history.set_defaults(run=_history)
+
     sql = commands.add_parser("sql", parents=[shared], help="run a SELECT over a warehouse")
     sql.add_argument("source")
     sql.add_argument("query")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cursus.functions.text import strip
 
 # Spark's casts also accept "1d", "inf" and hexadecimal forms, so a pattern decides what a number is.
-_DECIMAL = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
-_INTEGER = r"^\s*+[+-]?+\d++\s*+\z"
+_DECIMAL = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*|)|\.[0-9]+)(?:|[eE][+-]?[0-9]+)\s*\z"
+_INTEGER = r"^\s*[+-]?[0-9]+\s*\z"
+_ORDINARY = r"^[0-9]{1,12}(?:\.[0-9]*|)\z"
 
 _NEGLIGIBLE = 1e-9
 _HUGE = 1e12
@@ -22,7 +23,8 @@ def from_french(text: Column | str) -> Column:
 
 def number(text: Column) -> Column:
     """The double that a plain decimal stands for; null for anything else or beyond its range."""
-    return F.nullif(F.nullif(_double(text), F.lit(math.inf)), F.lit(-math.inf))
+    is_number = text.rlike(_ORDINARY) | (F.abs(_double(text)) < math.inf)
+    return F.when(is_number, text.cast("double"))
 
 
 def whole_number(text: Column) -> Column:
@@ -43,9 +45,9 @@ def rounded_number(text: Column, places: int) -> Column:
     """
     decimal = f"decimal({13 + places},{places})"
     magnitude = F.abs(_double(text))
-    return F.when(magnitude.between(_NEGLIGIBLE, _HUGE), text.cast(decimal)).when(
-        magnitude < math.inf, F.least(magnitude, F.lit(_HUGE)).cast(decimal)
-    )
+    fits = text.rlike(_ORDINARY) | magnitude.between(_NEGLIGIBLE, _HUGE)
+    saturated = F.least(magnitude, F.lit(_HUGE)).cast(decimal)
+    return F.when(fits, text.cast(decimal)).when(magnitude < math.inf, saturated)
 
 
 def clamp(value: Column, lowest: float, highest: float) -> Column:

@@ -18,7 +18,11 @@ _UNACCENTED = "aaaaaaceeeeiiiinooooouuuuyy"
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space at both ends; ``trim`` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming by a list of characters is slow, and few texts need it: look at their ends first.
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    has_plain_ends = (F.least(text, last_byte) >= "!") & (F.greatest(text, last_byte) < "~")
+    return F.when(has_plain_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def tidy(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cursus.jobs.readback import marking_new_rows
 from cursus.loading import admissions, surveys
-from cursus.loading.feeds import ARRIVAL, without_file
+from cursus.loading.feeds import without_file
 from cursus.model.feeds import ADMISSIONS, SURVEYS
 from cursus.model.rules import STANDARD_CLASSIFIERS, Classifiers
 from cursus.model.tables import INSTITUTION_ATTRIBUTES, WAREHOUSE_TABLES
@@ -31,11 +31,7 @@ def merge_institutions(
     """Add the institutions of the admission feed that the warehouse lacks; return all of them."""
     target = Warehouse.open(spark, source, warehouse)
     state = target.snapshot()
-    feed = without_file(open_tables(spark, source)[ADMISSIONS.table])
-    rows = admission_rows.kept(feed.where(F.col("file_year").isin(campaign_years(state))))
-    sightings = admission_rows.keyed(rows).select(
-        "code", "year", *ARRIVAL, *INSTITUTION_ATTRIBUTES, "track"
-    )
+    sightings = _admission_sightings(spark, source, state).drop("label")
     with intermediate_scope(spark):
         created = admissions.new_institutions(sightings, state, last_issued(state), classifiers)
         tables = _add(target, state, {"institution": created})
@@ -61,10 +57,13 @@ def merge_programmes(
     """
     target = Warehouse.open(spark, source, warehouse)
     state = target.snapshot()
-    feed = without_file(open_tables(spark, source)[ADMISSIONS.table])
+    first_rows = keep_first(
+        _admission_sightings(spark, source, state), admissions.PROGRAMME_KEY, admissions.CREATION_ORDER
+    )
+    unknown = admissions.with_stored_id(first_rows, state).where(F.isnull("programme_id"))
     with intermediate_scope(spark):
-        additions = admissions.work_out_changes(state, feed, classifiers).additions
-        tables = _add(target, state, {name: additions[name] for name in ("institution", "programme")})
+        new = admissions.new_dimensions(materialize(unknown.drop("programme_id")), state, classifiers)
+        tables = _add(target, state, {"institution": new.institutions, "programme": new.programmes})
     return _programme_listing(tables, "code")
 
 
@@ -100,12 +99,18 @@ def merge_survey_programmes(
         sightings = materialize(keep_first(rows, ["name", "label"], ["turn"]))
         issued = last_issued(state)
         resolution = surveys.resolve_names(sightings, state, issued)
-        placed = surveys.with_institution_id(sightings, resolution)
+        placed = surveys.with_stored_ids(sightings, resolution, state)
         created = surveys.new_programmes(placed, state, issued, classifiers)
         tables = _add(target, state, {"institution": resolution.institutions, "programme": created})
     return _programme_listing(tables, "institution_ref")
 
 
+def _admission_sightings(spark: SparkSession, source: Source, state: Snapshot) -> DataFrame:
+    feed = without_file(open_tables(spark, source)[ADMISSIONS.table])
+    rows = admission_rows.kept(feed.where(F.col("file_year").isin(campaign_years(state))))
+    return admission_rows.keyed(rows).select(*admission_rows.FEED_KEY, *admissions.DESCRIPTION)
+
+
 def _survey_sightings(spark: SparkSession, source: Source) -> DataFrame:
     feed = without_file(open_tables(spark, source)[SURVEYS.table])
     return surveys.with_turn(survey_rows.kept(feed))

@@ -13,7 +13,10 @@ from cursus.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)
 
-ANSWER_SCHEMA = "resources array<struct<title: string, format: string, url: string>>"
+# Resources are read one by one, so that a misshapen one does not spoil its list.
+ANSWER_SCHEMA = "struct<resources: array<string>>"
+RESOURCE_SCHEMA = "struct<title: string, format: string, url: string>"
+
 CSV_FORMATS = ("csv", "text/csv")
 FIRST_ERROR_STATUS = 400
 
@@ -23,23 +26,13 @@ def chosen_urls(answers: DataFrame) -> DataFrame:
 
     It is null for a failed or malformed answer, and for one without a CSV resource.
     """
-
-    def lowered(text: Column) -> Column:
-        return F.lower(F.coalesce(text, F.lit("")))
-
-    def is_csv(resource: Column) -> Column:
-        return lowered(resource["format"]).isin(*CSV_FORMATS) | lowered(resource["url"]).endswith(".csv")
-
-    def mentions_keyword(resource: Column) -> Column:
-        keyword = lowered(F.col("keyword"))
-        return lowered(resource["title"]).contains(keyword) | lowered(resource["url"]).contains(keyword)
-
-    answer = F.when(F.col("http_status") < FIRST_ERROR_STATUS, _strictly_parsed(F.col("body")))
-    resources = F.when(F.col("answer.complete"), F.col("answer.body.resources"))
-    choice = F.coalesce(F.get(F.filter("csv_files", mentions_keyword), 0), F.get("csv_files", 0))
+    body = F.when(F.col("http_status") < FIRST_ERROR_STATUS, F.col("body"))
+    listed = F.when(F.col("answer.complete"), F.col("answer.body.resources"))
+    resources = F.transform(listed, lambda resource: F.from_json(resource, RESOURCE_SCHEMA))
+    choice = F.coalesce(F.get(F.filter("csv_files", _mentions_keyword), 0), F.get("csv_files", 0))
     return (
-        evaluated_once(answers, "answer", answer)
-        .withColumn("csv_files", F.filter(resources, is_csv))
+        evaluated_once(answers, "answer", _strictly_parsed(body))
+        .withColumn("csv_files", F.filter(resources, _is_csv))
         .select(*answers.columns, choice["url"].alias("url"))
     )
 
@@ -80,6 +73,20 @@ def _strictly_parsed(body: Column) -> Column:
     """
     return F.from_json(
         F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}')),
-        f"body struct<{ANSWER_SCHEMA}>, complete boolean",
+        f"body {ANSWER_SCHEMA}, complete boolean",
         {"allowSingleQuotes": "false"},
     )
+
+
+def _is_csv(resource: Column) -> Column:
+    by_format = _lowered(resource["format"]).isin(*CSV_FORMATS)
+    return by_format | _lowered(resource["url"]).endswith(".csv")
+
+
+def _mentions_keyword(resource: Column) -> Column:
+    title, url, keyword = map(_lowered, (resource["title"], resource["url"], F.col("keyword")))
+    return title.contains(keyword) | url.contains(keyword)
+
+
+def _lowered(text: Column) -> Column:
+    return F.lower(F.coalesce(text, F.lit("")))

@@ -1,5 +1,7 @@
 """Jobs that stage and explore downloaded files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +48,9 @@ def explore_files(
     """
     files = FeedFiles.open(spark, source)
     with intermediate_scope(spark):
-        counts, _ = concurrently(
-            spark, lambda: materialize(file_profiles.value_counts(files)), files.log_skipped
-        )
+        counting = partial(materialize, file_profiles.value_counts(files))
+        counts, files = concurrently(spark, counting, files.inspected)
+        files.log_skipped()
         published = Store(spark, output).publish(
             {
                 "column_profile": file_profiles.column_profile(files, counts),
@@ -81,8 +83,8 @@ def _scan(spark: SparkSession, source: Source | Landing, layout: Feed) -> DataFr
         source = Landing.unpack(
             open_tables(spark, source)["feed_files"].where(F.col("feed") == layout.name)
         )
-    files = source.read()
-    files.log_skipped(layout)
+    files = source.read().of(layout)
+    files.log_skipped()
     return files.staged(layout)
 
 

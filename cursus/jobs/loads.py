@@ -9,7 +9,7 @@ from cursus.jobs.readback import FACT_TOTALS, marking_new_rows, table_sizes, wit
 from cursus.loading.stages import run_stage
 from cursus.model.feeds import ADMISSIONS
 from cursus.model.rules import STANDARD_CLASSIFIERS, Classifiers
-from cursus.model.tables import CAMPAIGN, FACT_KEY, OUTCOME
+from cursus.model.tables import CAMPAIGN, OUTCOME
 from cursus.operators.projection import decimals_as_doubles, stack
 from cursus.plans.admission_rows import FEED_KEY
 from cursus.plans.snowflake import programmes, with_dimensions
@@ -56,8 +56,7 @@ def load_outcomes(
     run_stage(target, landing or source, "surveys", classifiers=classifiers)
     tables = marking_new_rows(before, target.snapshot())
     facts = with_dimensions(tables["outcome"], tables, institution=True)
-    measures = [column for column in OUTCOME.columns if column not in FACT_KEY]
-    return decimals_as_doubles(facts.select("institution_ref", "label", "year", *measures))
+    return decimals_as_doubles(facts.select("institution_ref", "label", "year", *OUTCOME.measures))
 
 
 def load_all(

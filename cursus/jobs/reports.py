@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from cursus.functions.text import cut
 from cursus.loading.stages import run_stage
-from cursus.model.feeds import ADMISSIONS
-from cursus.model.tables import DEFAULT_REPORT_YEAR, FACT_KEY
+from cursus.model.tables import ADMISSION, DEFAULT_REPORT_YEAR, FACT_KEY, OUTCOME, Table
 from cursus.operators.projection import decimals_as_doubles, relabel, stack, where_chosen
 from cursus.operators.ranking import top_per_group
 from cursus.plans import admissions, outcomes
 from cursus.plans.snowflake import with_dimensions
 from cursus.sources.store import Store
-from cursus.sources.tables import Source, open_tables
+from cursus.sources.tables import Source, Tables, open_tables
 from cursus.sources.warehouse import Warehouse, campaign_years
 
 RANKING_LENGTHS = range(10, 51)
@@ -169,23 +168,31 @@ def report_outcomes(
     return figures.select("section", "position", "item", "year", "metric", "value")
 
 
+def report_filter_options(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
+    """Publish ``filter_option``: the years and study fields that each page has facts to show for."""
+    tables = open_tables(spark, source)
+
+    def options(page: str, facts: DataFrame) -> DataFrame:
+        shown = with_dimensions(facts, tables, field=True).select("year", "field").distinct()
+        as_text = shown.withColumn("year", F.col("year").cast("string"))
+        return as_text.unpivot(F.lit(page).alias("page"), ["year", "field"], "filter", "option")
+
+    choices = stack([options("admissions", tables["admission"]), options("outcomes", tables["outcome"])])
+    return Store(spark, output).publish({"filter_option": choices.distinct()})["filter_option"]
+
+
 def export_admission_mart(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:
     """Publish ``admission_mart``: every admission fact with all its dimensions, stored by year."""
-    tables = open_tables(spark, source)
-    facts = tables["admission"].where(F.col("year").isin(campaign_years(tables)))
-    mart = with_dimensions(facts, tables, institution=True, field=True).select(
-        *FACT_KEY,
-        "code",
-        F.col("name").alias("institution"),
-        *("city", "department", "region", "academy", "kind"),
-        F.col("label").alias("programme"),
-        *("level", "field", "sector"),
-        *ADMISSIONS.measures,
-    )
-    name = "admission_mart"
-    return Store(spark, output).publish({name: decimals_as_doubles(mart)}, {name: "year"})[name]
+    return _publish_mart(Store(spark, output), open_tables(spark, source), ADMISSION)
+
+
+def export_outcome_mart(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+    """Publish ``outcome_mart``: every survey fact with all its dimensions, stored by year."""
+    return _publish_mart(Store(spark, output), open_tables(spark, source), OUTCOME)
 
 
 def refresh_admission_trend(
@@ -210,6 +217,21 @@ def refresh_salary_by_field(
     return published["salary_by_field"].orderBy(*outcomes.salary_order())
 
 
+def _publish_mart(store: Store, tables: Tables, fact: Table) -> DataFrame:
+    facts = tables[fact.name].where(F.col("year").isin(campaign_years(tables)))
+    mart = with_dimensions(facts, tables, institution=True, field=True).select(
+        *FACT_KEY,
+        "code",
+        F.col("name").alias("institution"),
+        *("city", "department", "region", "academy", "kind"),
+        F.col("label").alias("programme"),
+        *("level", "field", "sector"),
+        *fact.measures,
+    )
+    name = f"{fact.name}_mart"
+    return store.publish({name: decimals_as_doubles(mart)}, {name: "year"})[name]
+
+
 def _positioned(rows: DataFrame, order: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
     """Number the rows of a finished report, which has at most a few per field, level and year."""
     return rows.withColumn("position", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))

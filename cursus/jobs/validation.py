@@ -1,11 +1,14 @@
 """Jobs that test rows against the warehouse's constraints and write down what breaks them."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cursus.model.feeds import ADMISSIONS, SURVEYS
 from cursus.model.tables import WAREHOUSE_TABLES
-from cursus.operators.constraints import key_counts, orphan_counts
+from cursus.operators.constraints import broken_rules, key_counts, orphan_counts
 from cursus.operators.projection import decimals_as_doubles, stack
 from cursus.plans import admission_rows, survey_rows
 from cursus.runtime.scratch import materialize
@@ -101,6 +104,35 @@ def validate_references(
     return _one_row_each(summary, "link", links)
 
 
+def validate_constraints(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
+    """How many stored values break each column rule: presence, bounds, length, allowed values.
+
+    Parquet enforces none of them, so tables that come from elsewhere need this check. The keys of
+    the offending rows are published as ``broken_rule``.
+    """
+    tables = open_tables(spark, source)
+    rules = {
+        name: {
+            f"{name}.{field.name}.{rule}": is_broken
+            for field in table.fields
+            for rule, is_broken in broken_rules(field).items()
+        }
+        for name, table in WAREHOUSE_TABLES.items()
+    }
+
+    def offenders(name: str) -> DataFrame:
+        broken = F.array(*(F.when(is_broken, rule) for rule, is_broken in rules[name].items()))
+        key = F.to_json(F.struct(*KEYS[name])).alias("key")
+        offending = tables[name].where(reduce(or_, rules[name].values()))
+        return offending.select(F.explode(F.array_compact(broken)).alias("rule"), key)
+
+    findings = Store(spark, output).publish({"broken_rule": stack(map(offenders, rules))})
+    summary = findings["broken_rule"].groupBy("rule").agg(F.count("*").alias("n_rows"))
+    return _one_row_each(summary, "rule", [rule for name in rules for rule in rules[name]])
+
+
 def _publish_apart(store: Store, name: str, triaged: DataFrame, described: tuple[str, ...]) -> DataFrame:
     """Write accepted and rejected rows in one pass and commit them as two tables."""
     verdict = F.col("verdict")

@@ -1,5 +1,5 @@
 """Loading feeds into the warehouse.
 
-A load reads a feed once for all its files, works out everything that they change, and writes it.
+A load digests all files of a feed together, works out everything that they change, and writes it.
 It then commits one source file after the other, in the order in which their rows take effect.
 """

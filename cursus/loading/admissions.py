@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from cursus.functions.text import cut
 from cursus.loading.changes import (
     CommitGuard,
+    Digest,
     SourceReport,
     commit_source,
-    dimension_rows,
-    source_reports,
+    if_loading,
     with_field_id,
+    write_changes,
 )
 from cursus.loading.feeds import ARRIVAL
 from cursus.model.feeds import ADMISSIONS
-from cursus.model.rules import STANDARD_CLASSIFIERS, Classifiers
+from cursus.model.rules import Classifiers
 from cursus.model.tables import FACT_KEY, INSTITUTION, INSTITUTION_ATTRIBUTES
 from cursus.operators.joins import lookup
 from cursus.operators.merge import first_unseen, keep_first, upsert
@@ -28,86 +29,109 @@ from cursus.plans import admission_rows
 from cursus.plans.snowflake import programmes
 from cursus.plans.verdicts import quarantined, source_name, verdict_counts
 from cursus.runtime.parallel import concurrently
-from cursus.runtime.scratch import intermediate_scope, materialize
 from cursus.sources.store import Snapshot
 from cursus.sources.warehouse import Warehouse, campaign_years, last_issued
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = "admission_quarantine"
+NEEDS = ("institution", "programme", "admission", "study_field", "campaign")
+PROGRAMME_KEY = ["code", "label"]
 CREATION_ORDER = ("year", *ARRIVAL)
+# What a row says about its institution and programme, and when it arrived.
+DESCRIPTION = (*ARRIVAL, *INSTITUTION_ATTRIBUTES, "track")
 
 
 @dataclass(frozen=True)
-class AdmissionChanges:
-    """What a feed adds to one state of the warehouse."""
+class NewDimensions:
+    """Institutions and programmes that are not stored yet, with their ids."""
 
-    # New institutions and programmes and the quarantined rows, by table, each with its ``source``.
-    additions: Mapping[str, DataFrame]
-    # The last valid row of each fact, shaped like the admission table.
-    facts: DataFrame
-    reports: Sequence[SourceReport]
+    institutions: DataFrame
+    programmes: DataFrame
 
 
-def load(
+def digest(warehouse: Warehouse, state: Snapshot, feed: DataFrame) -> Digest:
+    """Reduce the feed to one row per fact, with its ``programme_id`` if that is stored."""
+    years = campaign_years(state)
+    rows = admission_rows.triage(feed, years).withColumn("source", source_name(ADMISSIONS))
+    arrival = F.struct(*ARRIVAL)
+    valid_arrival = F.when(F.col("verdict") == "accepted", arrival)
+    # Row numbers within files cannot be compared with the ids of rows that are streamed in later.
+    row_id = F.when(F.isnull("file_id"), F.col("row_id")).alias("row_id")
+    per_fact = (
+        admission_rows.keyed(rows)
+        .groupBy(*map(if_loading, PROGRAMME_KEY), "year", "source")
+        .agg(
+            F.min_by(F.struct(*DESCRIPTION), arrival).alias("first_row"),
+            F.max_by(F.struct(*ADMISSIONS.measures, row_id), valid_arrival).alias("last_valid_row"),
+            *verdict_counts(),
+        )
+    )
+    rejected = quarantined(rows.where(F.col("file_year").isin(years)), "source", *ARRIVAL)
+    return Digest.compute(warehouse, with_stored_id(per_fact, state), admission_quarantine=rejected)
+
+
+def apply(
     warehouse: Warehouse,
-    feed: DataFrame,
-    classifiers: Classifiers = STANDARD_CLASSIFIERS,
+    state: Snapshot,
+    feed: Digest,
+    classifiers: Classifiers,
     guard: CommitGuard | None = None,
-) -> Sequence[SourceReport]:
-    """Apply a feed, committing each campaign year on its own, earliest first."""
-    state = warehouse.snapshot()
-    with intermediate_scope(warehouse.spark):
-        changes = work_out_changes(state, feed, classifiers)
-        years = [year for report in changes.reports for year in report.years]
-        facts = upsert(state["admission"].where(F.col("year").isin(years)), changes.facts, FACT_KEY)
-        written = warehouse.write_all(
-            {**changes.additions, "admission": facts},
-            {**dict.fromkeys(changes.additions, "source"), "admission": "year"},
-        )
-    for report in changes.reports:
+) -> tuple[Snapshot, Sequence[SourceReport]]:
+    """Commit each campaign year of a digested feed on its own, earliest first."""
+    (new, facts), reports = concurrently(
+        state.spark, lambda: changes(state, feed, classifiers), feed.reports
+    )
+    years = [year for report in reports for year in report.years]
+    merged = upsert(state["admission"].where(F.col("year").isin(years)), facts, FACT_KEY)
+    written = write_changes(warehouse, new.institutions, new.programmes, admission=merged)
+    for report in reports:
         if report.n_accepted or report.n_rejected:
-            state = commit_source(warehouse, state, report, written, guard)
+            state = commit_source(warehouse, state, report, written | feed.quarantine, guard)
         else:
-            log.warning("skipping a year without a campaign or without usable rows: %s", report)
-    return changes.reports
+            log.warning("skipping a year without a campaign or without usable rows, %s", report)
+    return state, reports
 
 
-def work_out_changes(state: Snapshot, feed: DataFrame, classifiers: Classifiers) -> AdmissionChanges:
-    """Work out the effect of a feed. Invalid rows add no fact, but do add their dimensions."""
-    spark, years = state.spark, campaign_years(state)
-    rows = admission_rows.triage(feed, years).withColumn("source", source_name(ADMISSIONS))
-    digest, issued = concurrently(spark, lambda: _digest(rows, state), lambda: last_issued(state))
-    unknown = digest.where(F.isnotnull("code") & F.isnull("programme_id"))
+def changes(
+    state: Snapshot, feed: Digest, classifiers: Classifiers
+) -> tuple[NewDimensions, DataFrame]:
+    """The dimension rows that a feed adds, also for invalid rows, and its last valid facts."""
+    unknown = feed.rows.where(F.isnotnull("code") & F.isnull("programme_id"))
     sightings = unknown.select("source", *admission_rows.FEED_KEY, "first_row.*")
-    institutions, created, reports = concurrently(
-        spark,
-        lambda: new_institutions(sightings, state, issued, classifiers),
-        lambda: _new_programmes(sightings, issued, classifiers),
-        lambda: source_reports(digest),
-    )
-
-    owners = stack(t.select("code", "institution_id") for t in (state["institution"], institutions))
-    owned = lookup(with_field_id(created, state), owners, "code", spread="programme_id")
-    created_ids = created.select("code", "label", "programme_id")
+    new = new_dimensions(sightings, state, classifiers)
+    new_ids = new.programmes.select(*PROGRAMME_KEY, "programme_id")
     identified = stack(
         [
-            digest.where(F.isnotnull("programme_id")),
-            unknown.drop("programme_id").join(created_ids, ["code", "label"]),
+            feed.rows.where(F.isnotnull("programme_id")),
+            unknown.drop("programme_id").join(new_ids, PROGRAMME_KEY),
         ]
     )
-    rejected = quarantined(rows.where(F.col("file_year").isin(years)), "source", *ARRIVAL)
-    return AdmissionChanges(
-        {**dimension_rows(institutions, owned), QUARANTINE: rejected},
-        identified.where(F.col("n_accepted") > 0).select(*FACT_KEY, "last_valid_row.*"),
-        reports,
+    return new, identified.where(F.col("n_accepted") > 0).select(*FACT_KEY, "last_valid_row.*")
+
+
+def with_stored_id(rows: DataFrame, state: Snapshot) -> DataFrame:
+    """Add the stored ``programme_id``, if any, to rows of which a programme has only a few."""
+    stored = programmes(state, institution=True).select(*PROGRAMME_KEY, "programme_id")
+    return rows.join(stored, PROGRAMME_KEY, "left")
+
+
+def new_dimensions(sightings: DataFrame, state: Snapshot, classifiers: Classifiers) -> NewDimensions:
+    """Create the programmes of rows that have no stored one, and their institutions if need be."""
+    issued = last_issued(state)
+    institutions, created = concurrently(
+        state.spark,
+        lambda: new_institutions(sightings, state, issued, classifiers),
+        lambda: _new_programmes(sightings, issued, classifiers),
     )
+    owners = stack(t.select("code", "institution_id") for t in (state["institution"], institutions))
+    owned = lookup(with_field_id(created, state), owners, "code", spread="programme_id")
+    return NewDimensions(institutions, owned)
 
 
 def new_institutions(
     sightings: DataFrame, state: Snapshot, issued: Mapping[str, int], classifiers: Classifiers
 ) -> DataFrame:
-    """An institution for each code that is not stored, from its first row, numbered in that order."""
+    """An institution for each code that is not stored, from its first row and in that order."""
     first_rows = first_unseen(sightings, state["institution"], ["code"], CREATION_ORDER)
     fitted = {name: cut(name, INSTITUTION[name].max_length) for name in INSTITUTION_ATTRIBUTES}
     rows = classify(first_rows, kind=classifiers.institution_kind).withColumns(fitted)
@@ -118,31 +142,6 @@ def new_institutions(
 def _new_programmes(
     sightings: DataFrame, issued: Mapping[str, int], classifiers: Classifiers
 ) -> DataFrame:
-    described = sightings.drop(*INSTITUTION_ATTRIBUTES)
-    first_rows = keep_first(described, ["code", "label"], CREATION_ORDER)
+    first_rows = keep_first(sightings.drop(*INSTITUTION_ATTRIBUTES), PROGRAMME_KEY, CREATION_ORDER)
     rows = classify(first_rows, level=classifiers.track_level, field_code=classifiers.track_field)
     return number_rows(rows.drop("track"), CREATION_ORDER, "programme_id", issued["programme_id"])
-
-
-def _digest(triaged: DataFrame, state: Snapshot) -> DataFrame:
-    """Reduce the feed to one row per fact, which is all that later steps read.
-
-    It holds the fact's first row, its last valid row, its verdict counts and its ``programme_id``
-    if that is stored. Rows that do not load fall together under a null code, just to be counted.
-    """
-    loads = F.col("verdict").isin("rejected", "accepted")
-    arrival = F.struct(*ARRIVAL)
-    first_row = F.struct(*ARRIVAL, *INSTITUTION_ATTRIBUTES, "track")
-    # Row numbers within files cannot be compared with the ids of rows that are streamed in later.
-    figures = F.struct(*ADMISSIONS.measures, F.when(F.isnull("file_id"), F.col("row_id")).alias("row_id"))
-    stored = programmes(state, institution=True).select("code", "label", "programme_id")
-    return materialize(
-        admission_rows.keyed(triaged)
-        .groupBy("source", "year", *(F.when(loads, F.col(c)).alias(c) for c in ("code", "label")))
-        .agg(
-            F.min_by(first_row, arrival).alias("first_row"),
-            F.max_by(figures, F.when(F.col("verdict") == "accepted", arrival)).alias("last_valid_row"),
-            *verdict_counts(),
-        )
-        .join(stored, ["code", "label"], "left")
-    )

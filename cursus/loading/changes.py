@@ -1,15 +1,17 @@
-"""What a feed changes in the warehouse, and committing that one source file at a time."""
+"""What the two loads share: the digest of a feed, and committing one source file at a time."""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cursus.model.tables import INSTITUTION, PROGRAMME
 from cursus.operators.joins import lookup
 from cursus.plans.verdicts import VERDICTS
+from cursus.runtime.parallel import concurrently
+from cursus.runtime.scratch import materialize
 from cursus.sources.store import Snapshot, Store, StoredTable
 from cursus.sources.tables import Tables
 
@@ -32,18 +34,47 @@ class SourceReport:
     # The campaign years whose facts the accepted rows change.
     years: Sequence[int]
 
+    def __str__(self) -> str:
+        return (
+            f"{self.source}: {self.n_read} rows read, {self.n_kept} kept, {self.n_accepted} "
+            f"accepted, {self.n_rejected} rejected, {self.n_bad_year} outside the years"
+        )
 
-def source_reports(digest: DataFrame) -> list[SourceReport]:
-    """Add up the verdict counts of a digest; there is one report per file year or degree."""
-    totals = digest.groupBy("source").agg(
-        *(F.sum(f"n_{verdict}") for verdict in VERDICTS),
-        F.sort_array(F.collect_set(F.when(F.col("n_accepted") > 0, F.col("year")))),
-    )
-    reports = []
-    for source, n_filtered, *n_others, years in totals.orderBy("source").collect():
-        n_kept = sum(n_others)
-        reports.append(SourceReport(source, n_filtered + n_kept, n_kept, *n_others, years))
-    return reports
+
+@dataclass(frozen=True)
+class Digest:
+    """All that a load needs of a feed. Later steps never go back to the feed itself."""
+
+    # One row per fact, with its first row, its last valid row and its verdict counts.
+    rows: DataFrame
+    # The rows that broke a rule, written by ``source`` but not yet committed, by table name.
+    quarantine: Mapping[str, StoredTable]
+
+    @classmethod
+    def compute(cls, store: Store, rows: DataFrame, **quarantine: DataFrame) -> "Digest":
+        by_source = dict.fromkeys(quarantine, "source")
+        return cls(
+            *concurrently(
+                store.spark, lambda: materialize(rows), lambda: store.write_all(quarantine, by_source)
+            )
+        )
+
+    def reports(self) -> list[SourceReport]:
+        """The verdict counts of each file year or degree."""
+        totals = self.rows.groupBy("source").agg(
+            *(F.sum(f"n_{verdict}") for verdict in VERDICTS),
+            F.sort_array(F.collect_set(F.when(F.col("n_accepted") > 0, F.col("year")))),
+        )
+        reports = []
+        for source, n_filtered, *n_others, years in sorted(totals.collect()):
+            n_kept = sum(n_others)
+            reports.append(SourceReport(source, n_filtered + n_kept, n_kept, *n_others, years))
+        return reports
+
+
+def if_loading(column: str) -> Column:
+    """A key column of a digest. Rows that do not load fall together under null, to be counted."""
+    return F.when(F.col("verdict").isin("rejected", "accepted"), F.col(column)).alias(column)
 
 
 def with_field_id(programmes: DataFrame, tables: Tables) -> DataFrame:
@@ -52,16 +83,20 @@ def with_field_id(programmes: DataFrame, tables: Tables) -> DataFrame:
     return lookup(programmes, ids, "field_code", "left", spread="programme_id")
 
 
-def dimension_rows(institutions: DataFrame, programmes: DataFrame) -> dict[str, DataFrame]:
-    """New dimension rows as they are stored, with the ``source`` that brought each."""
-    return {
+def write_changes(
+    store: Store, institutions: DataFrame, programmes: DataFrame, **facts: DataFrame
+) -> dict[str, StoredTable]:
+    """Write new dimension rows by the ``source`` that brought them, and facts by year."""
+    dimensions = {
         INSTITUTION.name: institutions.select(*INSTITUTION.columns, "source"),
         PROGRAMME.name: programmes.select(*PROGRAMME.columns, "source"),
     }
+    layout = dict.fromkeys(dimensions, "source") | dict.fromkeys(facts, "year")
+    return store.write_all(dimensions | facts, layout)
 
 
 def commit_source(
-    warehouse: Store,
+    store: Store,
     state: Snapshot,
     report: SourceReport,
     written: Mapping[str, StoredTable],
@@ -82,6 +117,6 @@ def commit_source(
             changes[name] = current.replace_partitions(share, rows.only(share))
     if guard:
         guard(report.source)
-    committed = warehouse.commit(state, changes, action="load", **asdict(report))
+    committed = store.commit(state, changes, action="load", **asdict(report))
     log.info("loaded %s", report)
     return committed

@@ -2,17 +2,20 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from cursus.loading import admissions, surveys
-from cursus.loading.changes import CommitGuard, SourceReport
+from cursus.loading.changes import CommitGuard, Digest, SourceReport
 from cursus.loading.feeds import feed_rows
 from cursus.model.feeds import ADMISSIONS, FEEDS, SURVEYS, Feed
 from cursus.model.rules import STANDARD_CLASSIFIERS, Classifiers
 from cursus.plans.audits import audit_table_counts
+from cursus.runtime.parallel import concurrently
+from cursus.runtime.scratch import intermediate_scope
 from cursus.sources.files import FeedFiles
 from cursus.sources.landing import Landing
 from cursus.sources.tables import Source
-from cursus.sources.warehouse import Warehouse
+from cursus.sources.warehouse import Warehouse, WarehouseUnavailableError
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +26,7 @@ STAGES = {
     "surveys": (SURVEYS.name,),
     "report": (),
 }
-_LOADS = {ADMISSIONS.name: admissions.load, SURVEYS.name: surveys.load}
+_LOADS = {ADMISSIONS.name: admissions, SURVEYS.name: surveys}
 
 
 def run_stage(
@@ -42,14 +45,28 @@ def run_stage(
     """
     if stage not in STAGES:
         raise ValueError(f"the stage must be one of {', '.join(STAGES)}, not {stage!r}")
+    spark, state = warehouse.spark, warehouse.snapshot()
+    missing = {table for name in STAGES[stage] for table in _LOADS[name].NEEDS} - state.keys()
+    if missing:
+        raise WarehouseUnavailableError(f"the warehouse lacks {', '.join(sorted(missing))}")
     if isinstance(source, Landing):
         source = source.read()
     feeds = {feed.name: feed for feed in (*FEEDS, *layouts)}
+
+    def digested(name: str) -> Digest | None:
+        rows = feed_rows(spark, source, feeds[name])
+        return None if rows is None else _LOADS[name].digest(warehouse, state, rows)
+
     reports = []
-    for name in STAGES[stage]:
-        rows = feed_rows(warehouse.spark, source, feeds[name])
-        if rows is not None:
-            reports += _LOADS[name](warehouse, rows, classifiers, guard)
-    for table, n_rows, error in audit_table_counts(warehouse.spark, warehouse.snapshot()).collect():
-        log.log(logging.ERROR if error else logging.INFO, "%s: %s", table, error or f"{n_rows} rows")
+    with intermediate_scope(spark):
+        digests = concurrently(spark, *(partial(digested, name) for name in STAGES[stage]))
+        for name, digest in zip(STAGES[stage], digests, strict=True):
+            if digest:
+                state, applied = _LOADS[name].apply(warehouse, state, digest, classifiers, guard)
+                reports += applied
+    for table, n_rows, error in audit_table_counts(spark, state).collect():
+        if error:
+            log.error("%s cannot be counted: %s", table, error)
+        else:
+            log.info("%s has %s rows", table, n_rows)
     return reports

@@ -9,30 +9,31 @@ from pyspark.sql import functions as F
 from cursus.functions.years import nearest_year
 from cursus.loading.changes import (
     CommitGuard,
+    Digest,
     SourceReport,
     commit_source,
-    dimension_rows,
-    source_reports,
+    if_loading,
     with_field_id,
+    write_changes,
 )
 from cursus.loading.feeds import ARRIVAL
 from cursus.model.feeds import SURVEYS
-from cursus.model.rules import STANDARD_CLASSIFIERS, Classifiers
-from cursus.model.tables import FACT_KEY, INSTITUTION_ATTRIBUTES
+from cursus.model.rules import Classifiers
+from cursus.model.tables import FACT_KEY, INSTITUTION_ATTRIBUTES, PROGRAMME
 from cursus.operators.absorption import absorb
 from cursus.operators.joins import lookup
-from cursus.operators.merge import first_unseen, keep_last, upsert
+from cursus.operators.merge import keep_first, keep_last, upsert
 from cursus.operators.projection import classify, stack
 from cursus.operators.sequence import number_rows
 from cursus.plans import survey_rows
 from cursus.plans.matching import match_names
 from cursus.plans.verdicts import quarantined, verdict_counts
 from cursus.runtime.parallel import concurrently
-from cursus.runtime.scratch import intermediate_scope, materialize
+from cursus.runtime.scratch import materialize
 from cursus.sources.store import Snapshot
 from cursus.sources.warehouse import MADE_UP_CODE_PREFIX, Warehouse, campaign_years, last_issued
 
-QUARANTINE = "survey_quarantine"
+NEEDS = ("institution", "programme", "outcome", "study_field", "campaign")
 CREATED_KIND = "Université"
 
 # In load order. Every degree but the master's loads with the licences.
@@ -49,39 +50,47 @@ class Resolution:
     institutions: DataFrame
 
 
-def load(
-    warehouse: Warehouse,
-    feed: DataFrame,
-    classifiers: Classifiers = STANDARD_CLASSIFIERS,
-    guard: CommitGuard | None = None,
-) -> Sequence[SourceReport]:
-    """Apply a feed, committing the master rows and then the licence rows."""
-    spark, state = warehouse.spark, warehouse.snapshot()
+def digest(warehouse: Warehouse, state: Snapshot, feed: DataFrame) -> Digest:
+    """Reduce the feed to one row per degree, name, label and campaign year."""
     rows = with_turn(survey_rows.triage(feed))
-    with intermediate_scope(spark):
-        digest, issued = concurrently(spark, lambda: _digest(rows, state), lambda: last_issued(state))
-        sightings = digest.where(F.isnotnull("name"))
-        resolution, reports = concurrently(
-            spark,
-            lambda: resolve_names(sightings, state, issued),
-            lambda: source_reports(digest),
-        )
-        reports.sort(key=lambda report: SOURCES.index(report.source))
-        placed = with_institution_id(sightings, resolution)
-        created = new_programmes(placed, state, issued, classifiers)
-        additions = {
-            **dimension_rows(resolution.institutions, created),
-            QUARANTINE: quarantined(rows, _source(), *ARRIVAL),
-        }
-        outcomes = _outcomes_after(reports, placed, created, state)
-        written = warehouse.write_all(
-            additions | outcomes,
-            dict.fromkeys(additions, "source") | dict.fromkeys(outcomes, "year"),
+    valid_turn = F.when(F.col("verdict") == "accepted", F.col("turn"))
+    per_fact = (
+        rows.withColumn("year", nearest_year(F.col("survey_year"), campaign_years(state)))
+        .groupBy(*map(if_loading, ("label", "name", "year")), "level", _source())
+        .agg(
+            F.min("turn").alias("turn"),
+            F.min_by("discipline", "turn").alias("discipline"),
+            F.max_by(F.struct("turn", *SURVEYS.measures), valid_turn).alias("last_valid_row"),
+            *verdict_counts(),
         )
+    )
+    rejected = quarantined(rows, _source(), *ARRIVAL)
+    return Digest.compute(warehouse, per_fact, survey_quarantine=rejected)
+
+
+def apply(
+    warehouse: Warehouse,
+    state: Snapshot,
+    feed: Digest,
+    classifiers: Classifiers,
+    guard: CommitGuard | None = None,
+) -> tuple[Snapshot, Sequence[SourceReport]]:
+    """Commit the master rows of a digested feed, and then the licence rows."""
+    sightings = feed.rows.where(F.isnotnull("name"))
+    issued = last_issued(state)
+    resolution, reports = concurrently(
+        state.spark, lambda: resolve_names(sightings, state, issued), feed.reports
+    )
+    reports.sort(key=lambda report: SOURCES.index(report.source))
+    placed = materialize(with_stored_ids(sightings, resolution, state))
+    created = new_programmes(placed, state, issued, classifiers)
+    outcomes = _outcomes_after(reports, placed, created, state)
+    written = write_changes(warehouse, resolution.institutions, created, **outcomes)
+    additions = {name: written[name] for name in written if name not in outcomes} | feed.quarantine
     for report in reports:
-        share = {name: written[name] for name in additions} | {"outcome": written[report.source]}
+        share = additions | {"outcome": written[report.source]}
         state = commit_source(warehouse, state, report, share, guard)
-    return reports
+    return state, reports
 
 
 def with_turn(rows: DataFrame) -> DataFrame:
@@ -121,23 +130,24 @@ def resolve_names(sightings: DataFrame, state: Snapshot, issued: Mapping[str, in
             ),
         ]
     )
-    return Resolution(materialize(resolved.select("name", "institution_id", "resolution")), created)
+    return Resolution(resolved.select("name", "institution_id", "resolution"), created)
 
 
-def with_institution_id(sightings: DataFrame, resolution: Resolution) -> DataFrame:
-    """Add the ``institution_id`` that each row's name resolves to."""
-    ids = resolution.names.select("name", "institution_id")
-    return lookup(sightings, ids, "name", spread="turn")
+def with_stored_ids(sightings: DataFrame, resolution: Resolution, state: Snapshot) -> DataFrame:
+    """Replace each row's name by its ``institution_id``, and its ``programme_id`` if stored."""
+    names = resolution.names.select("name", "institution_id")
+    stored = state["programme"].select(*PROGRAMME.key, "programme_id")
+    rows = lookup(sightings, names, "name", spread="turn").drop("name")
+    return lookup(rows, stored, PROGRAMME.key, "left", spread="turn")
 
 
 def new_programmes(
     placed: DataFrame, state: Snapshot, issued: Mapping[str, int], classifiers: Classifiers
 ) -> DataFrame:
     """A programme for each discipline that its institution lacks, described by its first row."""
-    key = ["institution_id", "label"]
-    first_rows = first_unseen(
-        placed.select(*key, "turn", "level", "discipline"), state["programme"], key, ["turn"]
-    )
+    unknown = placed.where(F.isnull("programme_id"))
+    described = unknown.select(*PROGRAMME.key, "turn", "level", "discipline")
+    first_rows = keep_first(described, PROGRAMME.key, ["turn"])
     rows = classify(first_rows, field_code=classifiers.discipline_field).drop("discipline")
     numbered = number_rows(rows, ["turn"], "programme_id", issued["programme_id"])
     return with_field_id(numbered, state).withColumn("source", _source())
@@ -148,39 +158,20 @@ def _source() -> Column:
     return F.when(F.col("turn.after_masters"), licence).otherwise(master).alias("source")
 
 
-def _digest(triaged: DataFrame, state: Snapshot) -> DataFrame:
-    """Reduce the feed to one row per degree, name, label and campaign year.
-
-    It holds the ``turn`` and ``discipline`` of the first row, the last valid row and the verdict
-    counts. Rows that do not load fall together under a null name, just to be counted.
-    """
-    loads = F.col("verdict").isin("rejected", "accepted")
-    valid_turn = F.when(F.col("verdict") == "accepted", F.col("turn"))
-    key = (F.when(loads, F.col(name)).alias(name) for name in ("name", "label", "year"))
-    return materialize(
-        triaged.withColumn("year", nearest_year(F.col("survey_year"), campaign_years(state)))
-        .groupBy(_source(), "level", *key)
-        .agg(
-            F.min("turn").alias("turn"),
-            F.min_by("discipline", "turn").alias("discipline"),
-            F.max_by(F.struct("turn", *SURVEYS.measures), valid_turn).alias("last_valid_row"),
-            *verdict_counts(),
-        )
-    )
-
-
 def _outcomes_after(
     reports: Sequence[SourceReport], placed: DataFrame, created: DataFrame, state: Snapshot
 ) -> dict[str, DataFrame]:
     """For each source, the years that it changes as they stand once it and earlier ones apply."""
-    key = ["institution_id", "label"]
-    ids = stack(table.select(*key, "programme_id") for table in (state["programme"], created))
-    rows = lookup(placed.where(F.col("n_accepted") > 0), ids, key, spread="turn")
-    candidates = materialize(rows.select("source", *FACT_KEY, "last_valid_row.*"))
+    new_ids = created.select(*PROGRAMME.key, F.col("programme_id").alias("new_id"))
+    candidates = (
+        lookup(placed.where(F.col("n_accepted") > 0), new_ids, PROGRAMME.key, "left", spread="turn")
+        .withColumn("programme_id", F.coalesce("programme_id", "new_id"))
+        .select("source", *FACT_KEY, "last_valid_row.*")
+    )
     outcomes = {}
     for report in reports:
         changed = F.col("year").isin(*report.years)
-        so_far = F.col("source").isin(*outcomes, report.source)
-        winners = keep_last(candidates.where(changed & so_far).drop("source"), FACT_KEY, ["turn"])
-        outcomes[report.source] = upsert(state["outcome"].where(changed), winners.drop("turn"), FACT_KEY)
+        so_far = candidates.where(changed & F.col("source").isin(*outcomes, report.source))
+        winners = keep_last(so_far.drop("source"), FACT_KEY, ["turn"]).drop("turn")
+        outcomes[report.source] = upsert(state["outcome"].where(changed), winners, FACT_KEY)
     return outcomes

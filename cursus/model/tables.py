@@ -71,6 +71,11 @@ class Table:
         """The columns that readers are meant to see."""
         return [field.name for field in self.fields if not field.bookkeeping]
 
+    @property
+    def measures(self) -> list[str]:
+        """The figures of a fact table."""
+        return [name for name in self.columns if name not in self.key]
+
     @cached_property
     def schema(self) -> StructType:
         """The Spark schema, carrying comments and constraints as column metadata."""

@@ -23,17 +23,19 @@ def lookup(
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(parent):
         return rows.join(F.broadcast(parent), key, how)
+    if fits_broadcast(rows):
+        # So few rows cannot overload a task, whatever their keys.
+        return rows.join(parent, key, how)
     return _salted_join(rows, parent, key, how, spread)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer sizes the rows within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``.
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: from file sizes for a scan, and cautious after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    The size is the optimizer's: measured on the files for a scan, and cautious after a join.
+    """
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _salted_join(

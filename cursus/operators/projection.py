@@ -1,6 +1,6 @@
 """Row-by-row operators: filters, classification, relabelling and stacking."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -19,6 +19,23 @@ def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def convert_together(
+    rows: DataFrame, columns: Sequence[str], convert: Callable[[Column], Column]
+) -> DataFrame:
+    """Replace columns of one type by the elements of ``convert`` applied to their array.
+
+    One lambda over an array keeps the plan small. A copy of a long expression per column would
+    compile to a method that is too large for the JVM to optimise, and run three times slower.
+    """
+    return spread_array(rows, convert(F.array(*columns)), columns)
+
+
+def spread_array(rows: DataFrame, values: Column, columns: Sequence[str]) -> DataFrame:
+    """Set the columns to the elements of an array, which is computed once."""
+    elements = {name: F.get("_values", at) for at, name in enumerate(columns)}
+    return evaluated_once(rows, "_values", values).withColumns(elements).drop("_values")
+
+
 def classify(rows: DataFrame, **targets: KeywordRules) -> DataFrame:
     """Add one column per keyword argument, holding the result of its first rule that applies."""
     lowered = {column: f"_lower_{column}" for rules in targets.values() for column in rules.columns}

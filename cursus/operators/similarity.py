@@ -139,8 +139,9 @@ def _candidates(queries: DataFrame, index: DataFrame) -> DataFrame:
         F.col("size") - F.col("skipped"),
         F.shiftright(size + F.col("size") - unshared, 1),
     )
+    # Size estimates ignore how many rows a generator makes, so a broadcast is ruled out here.
     return (
-        keys.join(index, ["gram", "size"])
+        keys.join(index.hint("merge"), ["gram", "size"])
         .withColumn("at_most", _jaccard(shared_at_most))
         .where(F.col("at_most") > to_beat)
     )

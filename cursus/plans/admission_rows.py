@@ -12,7 +12,7 @@ from cursus.model.rules import INSTITUTION_KIND, TRACK_FIELD, TRACK_LEVEL, Keywo
 from cursus.model.tables import ADMISSION, INSTITUTION_ATTRIBUTES, NO_LABEL, PROGRAMME
 from cursus.operators.constraints import check_measures
 from cursus.operators.merge import keep_last
-from cursus.operators.projection import classify
+from cursus.operators.projection import classify, convert_together, evaluated_once
 from cursus.sources.tables import Source, open_tables
 
 TEXT_COLUMNS = (*INSTITUTION_ATTRIBUTES, "track", "label")
@@ -28,12 +28,8 @@ def kept(feed: DataFrame) -> DataFrame:
 
 def clean(feed: DataFrame) -> DataFrame:
     """The :func:`kept` rows with their measures as numbers, neither rounded nor checked."""
-    return kept(feed).withColumns(
-        {
-            "row_year": F.coalesce(whole_number(F.col("row_year")), "file_year"),
-            **{measure: number(F.col(measure)) for measure in ADMISSIONS.measures},
-        }
-    )
+    rows = convert_together(kept(feed), ADMISSIONS.measures, lambda cells: F.transform(cells, number))
+    return rows.withColumn("row_year", F.coalesce(whole_number(F.col("row_year")), "file_year"))
 
 
 def triage(feed: DataFrame, campaign_years: Sequence[int] | None = None) -> DataFrame:
@@ -100,4 +96,5 @@ def classify_programme(
 
 
 def _tidied(feed: DataFrame) -> DataFrame:
-    return feed.withColumns({"code": strip("code"), **{name: tidy(name) for name in TEXT_COLUMNS}})
+    rows = evaluated_once(feed, "code", strip("code"))
+    return rows.withColumns({name: tidy(name) for name in TEXT_COLUMNS})

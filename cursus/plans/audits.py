@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cursus.functions.numbers import from_french, number
 from cursus.functions.text import cut
-from cursus.model.feeds import ADMISSIONS, SURVEYS
+from cursus.model.feeds import ADMISSIONS, SURVEYS, Feed
 from cursus.model.rules import DISCIPLINE_FIELD, TRACK_FIELD, KeywordRules
 from cursus.model.tables import INSTITUTION, INSTITUTION_ATTRIBUTES, WAREHOUSE_TABLES
 from cursus.operators.projection import classify, evaluated_once, stack
@@ -53,6 +53,28 @@ def audit_load_counts(spark: SparkSession, source: Source) -> DataFrame:
     return verdicts.groupBy("source").agg(F.count("*").alias("n_read"), *verdict_counts())
 
 
+def audit_rejections(spark: SparkSession, source: Source) -> DataFrame:
+    """Per source file and measure, the raw values that get rows rejected, and how many rows."""
+    tables = open_tables(spark, source)
+
+    def culprits(feed: Feed, triaged: DataFrame) -> DataFrame:
+        raw_values = F.array(*(f"cells.{measure}" for measure in feed.measures))
+        by_measure = F.map_from_arrays(F.lit(list(feed.measures)), raw_values)
+        return (
+            triaged.where(F.col("verdict") == "rejected")
+            .withColumn("measure", F.explode(F.split("reasons", ",")))
+            .select(source_name(feed), "measure", by_measure[F.col("measure")].alias("raw_value"))
+        )
+
+    rejections = stack(
+        [
+            culprits(ADMISSIONS, admission_rows.triage(tables[ADMISSIONS.table])),
+            culprits(SURVEYS, survey_rows.triage(tables[SURVEYS.table])),
+        ]
+    )
+    return rejections.groupBy(*rejections.columns).agg(F.count("*").alias("n_rows"))
+
+
 def audit_unparsed_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """The raw values that cleaning turns into null, with their value if they are French numbers."""
     tables = open_tables(spark, source)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cursus.functions.numbers import from_french, number
 from cursus.functions.text import words
-from cursus.model.feeds import FEEDS, Feed
+from cursus.model.feeds import ADMISSIONS, FEEDS, Feed
 from cursus.operators.merge import keep_first
 from cursus.operators.projection import evaluated_once
 from cursus.plans.headers import headers_read
@@ -40,7 +40,7 @@ def repair_column_maps(
       column before it suggests.
     - ``missing``: nothing fits, and ``proposed_position`` is null.
     """
-    files = FeedFiles.open(spark, source)
+    files = FeedFiles.open(spark, source).inspected()
     slots = materialize(headers_read(files, feeds).drop("names"))
     in_place = F.equal_null("found_name", "usual_name")
     of_file = Window.partitionBy("file_id")
@@ -83,6 +83,20 @@ def repair_column_maps(
     )
 
 
+def scan_repaired_files(
+    spark: SparkSession, source: Source | FeedFiles, *, layout: Feed = ADMISSIONS
+) -> DataFrame:
+    """One feed's files staged with the proposed positions, so that shifted columns line up again."""
+    files = FeedFiles.open(spark, source)
+    proposed = F.map_from_entries(F.collect_list(F.struct("column_name", "proposed_position")))
+    own_positions = (
+        repair_column_maps(spark, files.of(layout), feeds=[layout])
+        .groupBy("file_id")
+        .agg(F.array(*(proposed[name] for name in layout.positions)).alias("positions"))
+    )
+    return files.staged(layout, materialize(own_positions))
+
+
 def _guesses(files: FeedFiles, lost: DataFrame, conforming: DataFrame) -> DataFrame:
     """The best ``candidate`` position for each lost column; no position is proposed twice."""
     traits = materialize(_cell_traits(files))

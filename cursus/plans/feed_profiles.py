@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cursus.model.feeds import ADMISSIONS, FEEDS
+from cursus.model.feeds import ADMISSIONS, FEEDS, Feed
 from cursus.model.tables import NO_LABEL
 from cursus.operators.projection import stack
 from cursus.operators.quantiles import QUARTILES, describe
@@ -24,26 +24,7 @@ FREQUENT_VALUES_TRACKED = 4000
 def profile_feed_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Missing and distinct values, longest value and an example of every raw feed column."""
     tables = open_tables(spark, source)
-    cells = stack(
-        tables[feed.table].unpivot(
-            [source_name(feed), "row_id"], list(feed.positions), "column_name", "value"
-        )
-        for feed in FEEDS
-    )
-    filled = F.zeroifnull(F.octet_length("value")) > 0
-    first_value = F.min_by("value", F.when(filled, F.col("first_row")))
-    return (
-        cells.groupBy("source", "column_name", "value")
-        .agg(F.count("*").alias("n"), F.min("row_id").alias("first_row"))
-        .groupBy("source", "column_name")
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.sum(F.when(filled, 0).otherwise(F.col("n"))).alias("n_missing"),
-            F.count_if(filled).alias("n_distinct"),
-            F.zeroifnull(F.max(F.length("value"))).alias("max_length"),
-            F.coalesce(first_value, F.lit(NO_EXAMPLE)).alias("example"),
-        )
-    )
+    return stack(_column_profile(tables[feed.table], feed) for feed in FEEDS)
 
 
 def profile_feed_measures(spark: SparkSession, source: Source) -> DataFrame:
@@ -131,3 +112,22 @@ def approx_frequent_values(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.isnotnull("value") & (F.col("n_rows") >= F.col("total") * min_share))
         .drop("total")
     )
+
+
+def _column_profile(rows: DataFrame, feed: Feed) -> DataFrame:
+    names = list(feed.positions)
+    filled = F.zeroifnull(F.octet_length("value")) > 0
+    first_value = F.min_by("value", F.when(filled, F.col("first_row")))
+    return (
+        rows.select(feed.tag, "row_id", F.posexplode(F.array(*names)).alias("column", "value"))
+        .groupBy(feed.tag, "column", "value")
+        .agg(F.count("*").alias("n"), F.min("row_id").alias("first_row"))
+        .groupBy(source_name(feed), F.get(F.lit(names), "column").alias("column_name"))
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.sum(F.when(filled, 0).otherwise(F.col("n"))).alias("n_missing"),
+            F.count_if(filled).alias("n_distinct"),
+            F.zeroifnull(F.max(F.length("value"))).alias("max_length"),
+            F.coalesce(first_value, F.lit(NO_EXAMPLE)).alias("example"),
+        )
+    )

@@ -21,11 +21,17 @@ def scan_file_status(spark: SparkSession, source: Source | FeedFiles) -> DataFra
 def preview_files(spark: SparkSession, source: Source | FeedFiles, *, n_rows: int = 3) -> DataFrame:
     """The first records of every usable file, one cell to a row, under their header names."""
     files = FeedFiles.open(spark, source)
-    shown = F.sequence(F.lit(1), F.least("n_rows", F.lit(n_rows)).cast("int"))
-    grid = files.columns().where(F.col("n_rows") > 0).withColumn("row_no", F.explode(shown))
-    values = files.cells(files.records.where(F.col("row_no") <= n_rows))
-    return grid.join(values, [*COLUMN, "row_no"], "left").select(
-        "file_id", "row_no", "position", "column_name", "value"
+    return (
+        files.head(n_rows)
+        .join(files.usable.select("file_id", "header"), "file_id")
+        .select("*", F.posexplode("header").alias("position", "column_name"))
+        .select(
+            "file_id",
+            F.col("row_no").cast("int"),
+            "position",
+            "column_name",
+            F.get("values", "position").alias("value"),
+        )
     )
 
 

@@ -11,7 +11,7 @@ from cursus.functions.text import words
 from cursus.model.tables import NO_LABEL, OTHER
 from cursus.operators.joins import lookup
 from cursus.operators.merge import keep_first, keep_last
-from cursus.operators.projection import decimals_as_doubles
+from cursus.operators.projection import decimals_as_doubles, stack
 from cursus.runtime.scratch import materialize
 from cursus.sources.tables import Source, Tables, open_tables
 
@@ -25,33 +25,29 @@ FILLER_WORDS = (
 def link_survey_programmes(spark: SparkSession, source: Source) -> DataFrame:
     """Each admission programme with the surveyed discipline that describes it, and both facts.
 
-    A discipline describes a programme of its own institution if all its subject words occur in the
-    programme's label, whatever their case, accents and order. Of several, the programme itself
-    wins if it was surveyed, then the one with most words, then one of the same level, then one of
-    the same field. ``word_share`` is the share of the programme's words that the discipline
+    A programme that was surveyed under its own label describes itself. Any other is described by a
+    discipline of its institution whose subject words all occur in its label, whatever their case,
+    accents and order. Of several, the one with most words wins, then one of the same level, then
+    one of the same field. ``word_share`` is the share of the programme's words that the discipline
     accounts for. The figures are those of each side's latest year. A discipline that describes no
     programme has one row with a null ``programme_id``.
     """
     programmes = materialize(_programmes_with_facts(open_tables(spark, source)))
-    offered = programmes.where(F.isnotnull("admission")).drop("outcome")
-    surveyed = programmes.where(F.isnotnull("outcome")).drop("admission")
-    surveyed = surveyed.withColumnsRenamed(
-        {name: f"survey_{name}" for name in ("programme_id", "label", "level", "field_id", "words")}
-    )
+    was_offered, was_surveyed = F.isnotnull("admission"), F.isnotnull("outcome")
+    own = ("programme_id", "label", "level", "field_id", "words")
+    twinned = programmes.where(was_surveyed).withColumns({f"survey_{n}": F.col(n) for n in own})
+    surveyed = twinned.drop(*own, "admission")
+    pairs = _describing(surveyed, programmes.where(was_offered & ~was_surveyed).drop("outcome"))
     same_level = F.col("level") == F.col("survey_level")
     same_field = F.equal_null("field_id", "survey_field_id")
-    preference = [
-        F.col("programme_id") != F.col("survey_programme_id"),
-        -F.size("survey_words"),
-        ~same_level,
-        ~same_field,
-        "survey_programme_id",
-    ]
-    links = keep_first(_describing(surveyed, offered), ["programme_id"], preference).select(
+    preference = [-F.size("survey_words"), ~same_level, ~same_field, "survey_programme_id"]
+    word_share = F.try_divide(F.array_size("survey_words"), F.array_size("words"))
+    best = keep_first(pairs, ["programme_id"], preference)
+    links = stack([best, twinned.where(was_offered)]).select(
         "survey_programme_id",
         "programme_id",
         "label",
-        F.round(F.size("survey_words") / F.size("words"), 3).alias("word_share"),
+        F.coalesce(F.round(word_share, 3), F.lit(1.0)).alias("word_share"),
         same_level.alias("same_level"),
         same_field.alias("same_field"),
         "admission",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cursus.functions.text import cut, is_institution_code, strip
 from cursus.model.feeds import ADMISSIONS, FEEDS, SURVEYS
+from cursus.model.tables import INSTITUTION
 from cursus.operators.components import connected_components
 from cursus.operators.containment import first_container
 from cursus.operators.joins import lookup
@@ -90,6 +91,13 @@ def join_key_lookup(spark: SparkSession, source: Source) -> DataFrame:
     return rows.select("row_id", "institution_id", "programme_id", status.alias("status"))
 
 
+def institutions_in_feed(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored institutions that the admission feed mentions: those that a load may affect."""
+    tables = open_tables(spark, source)
+    codes = admission_rows.kept(tables[ADMISSIONS.table]).select("code").distinct()
+    return tables["institution"].join(codes, "code", "left_semi").select(*INSTITUTION.columns)
+
+
 def institution_alias_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of codes that shared names connect: branches, renamings and duplicates."""
     sightings = materialize(_codes_and_names(open_tables(spark, source)).distinct())

@@ -123,6 +123,15 @@ def best_scores(tables: Tables) -> DataFrame:
     return keep_first(scored, ["name", "label"], score_order())
 
 
+def best_programme_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """The best employment score of every reliably surveyed programme, and the year that it is from.
+
+    This is the whole list from which :func:`top_outcome_programmes` picks.
+    """
+    best = best_scores(open_tables(spark, source))
+    return best.select(F.col("name").alias("institution"), "label", "code", "year", "field", "score")
+
+
 def score_leaders(tables: Tables, limit: int) -> DataFrame:
     """The rows of :func:`top_outcome_programmes`, still with the columns of their order."""
     leaders = top_k_capped(

@@ -1,23 +1,8 @@
 -- The best programmes, at most three of a field, with their position.
-WITH ordered AS (
-    SELECT o.*, score, name, p.label, level, f.label AS field,
-           row_number() OVER (ORDER BY score DESC, i.code, p.label, year) AS turn
-    FROM outcome o
-    JOIN ${score_composite} USING (programme_id, year)
-    JOIN programme p USING (programme_id)
-    JOIN institution i USING (institution_id)
-    JOIN study_field f USING (field_id)
-    WHERE respondents >= 30 AND employment_rate IS NOT NULL AND median_salary IS NOT NULL
-      AND f.label <> 'Autre'
-), best AS (
-    FROM ordered QUALIFY turn = min(turn) OVER (PARTITION BY name, label)
-), leaders AS (
-    FROM best QUALIFY row_number() OVER (PARTITION BY field ORDER BY turn) <= 3
-)
 SELECT row_number() OVER (ORDER BY turn) AS position,
        left(name, 55) AS institution, left(name, 40) || ' — ' || left(label, 40) AS programme,
        field, level, employment_rate::DOUBLE AS employment_rate, median_salary,
        pct_managerial::DOUBLE AS pct_managerial, pct_full_time::DOUBLE AS pct_full_time,
        respondents, score
-FROM leaders
+FROM (FROM ${best_scores} QUALIFY row_number() OVER (PARTITION BY field ORDER BY turn) <= 3)
 QUALIFY position <= 15

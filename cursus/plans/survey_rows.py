@@ -10,7 +10,7 @@ from cursus.model.feeds import SURVEYS
 from cursus.model.rules import DISCIPLINE_FIELD, KeywordRules
 from cursus.model.tables import INSTITUTION, NO_LABEL, NO_NAME, OUTCOME, PROGRAMME
 from cursus.operators.constraints import check_measures
-from cursus.operators.projection import classify, evaluated_once
+from cursus.operators.projection import classify, convert_together, evaluated_once
 from cursus.sources.tables import Source, open_tables
 from cursus.sources.warehouse import campaign_years
 
@@ -40,7 +40,9 @@ def kept(feed: DataFrame, horizon: str = FIRST_HORIZON) -> DataFrame:
 
 def clean(feed: DataFrame) -> DataFrame:
     """The :func:`kept` rows with their measures as numbers, neither rounded nor checked."""
-    return kept(feed).withColumns({name: number(from_french(name)) for name in SURVEYS.measures})
+    return convert_together(
+        kept(feed), SURVEYS.measures, lambda cells: F.transform(F.transform(cells, from_french), number)
+    )
 
 
 def checked(rows: DataFrame) -> DataFrame:

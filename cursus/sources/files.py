@@ -1,7 +1,7 @@
 """Downloaded semicolon files, in any mix of encodings and widths, as DataFrames."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cursus.functions import delimited
 from cursus.model.feeds import FEEDS, MISSING_TOKENS, Feed
 from cursus.operators.joins import lookup
-from cursus.operators.projection import evaluated_once, stack
+from cursus.operators.projection import evaluated_once, spread_array, stack
+from cursus.runtime.scratch import materialize
 from cursus.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,7 @@ class FeedFiles:
     large: DataFrame | None = None
     # Their ``file_id``, ``row_no`` and ``record``.
     large_records: DataFrame | None = None
+    known_shapes: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source: "Source | FeedFiles") -> "FeedFiles":
@@ -42,9 +44,21 @@ class FeedFiles:
     @cached_property
     def shapes(self) -> DataFrame:
         """The file columns with ``status``, ``encoding``, ``header``, ``n_columns``, ``n_rows``."""
+        if self.known_shapes is not None:
+            return self.known_shapes
         files = self._decoded.drop("text")
         return files if self.large is None else stack([files, _with_shape(self.large)])
 
+    def of(self, feed: Feed) -> "FeedFiles":
+        """Just the files of one feed."""
+        frames = {"whole": self.whole, "large": self.large, "known_shapes": self.known_shapes}
+        belongs = F.col("feed") == feed.name
+        return replace(self, **{n: f.where(belongs) for n, f in frames.items() if f is not None})
+
+    def inspected(self) -> "FeedFiles":
+        """The same files with their :attr:`shapes` computed once, for a job that asks often."""
+        return replace(self, known_shapes=materialize(self.shapes))
+
     @cached_property
     def usable(self) -> DataFrame:
         """The :attr:`shapes` of the files that can be loaded."""
@@ -70,37 +84,39 @@ class FeedFiles:
         header_cell = F.posexplode("header").alias("position", "column_name")
         return self.usable.select("file_id", "feed", "n_rows", header_cell)
 
-    def cells(self, records: DataFrame | None = None) -> DataFrame:
-        """``(file_id, row_no, position, value)`` for each cell under a header that has a value.
-
-        All :attr:`records` are cut, unless some of them are passed.
-        """
+    def cells(self) -> DataFrame:
+        """``(file_id, row_no, position, value)`` for each cell under a header that has a value."""
         under_header = F.slice("cells", 1, F.col("n_columns"))
         return (
-            _split(self.records if records is None else records)
+            _split(self.records)
             .select("file_id", "row_no", F.posexplode(under_header).alias("position", "value"))
             .withColumn("value", delimited.unquote(F.col("value")))
-            .where(~F.col("value").isin(*MISSING_TOKENS))
+            .where(_has_value(F.col("value")))
         )
 
-    def staged(self, feed: Feed) -> DataFrame:
-        """One feed's records as ``file_id``, ``row_no``, its tag and its cells, by position."""
-        cells = F.col("cells")
-        picked = (
-            _split(self.records.where(F.col("feed") == feed.name))
-            .withColumn("cells", F.slice(cells, 1, F.col("n_columns")))
-            .withColumns({name: F.get(cells, at) for name, at in feed.positions.items()})
-            .withColumns({name: delimited.unquote(F.col(name)) for name in feed.positions})
-        )
-        tokens = [F.lit(token) for token in MISSING_TOKENS]
-        values = (F.when(~F.col(name).isin(tokens), F.col(name)).alias(name) for name in feed.positions)
-        return picked.select("file_id", "row_no", feed.tag, *values)
+    def head(self, n_rows: int) -> DataFrame:
+        """``(file_id, row_no, values)`` for the first records of each file, missing cells as null."""
+        first = self.records.where(F.col("row_no") <= n_rows)
+        values = _values(delimited.raw_cells(F.col("record")))
+        return first.select("file_id", "row_no", values.alias("values"))
+
+    def staged(self, feed: Feed, own_positions: DataFrame | None = None) -> DataFrame:
+        """One feed's records as ``file_id``, ``row_no``, its tag and its cells, by position.
 
-    def log_skipped(self, feed: Feed | None = None) -> None:
+        ``own_positions`` may give a ``file_id`` other ``positions``, in the order of the feed's.
+        """
+        records = _split(self.of(feed).records)
+        positions = F.lit(list(feed.positions.values()))
+        if own_positions is not None:
+            records = lookup(records, own_positions, "file_id", "left", spread="row_no")
+            positions = F.coalesce("positions", positions)
+        picked = F.transform(positions, lambda at: F.when(at < F.col("n_columns"), F.get("cells", at)))
+        rows = spread_array(records, _values(picked), list(feed.positions))
+        return rows.select("file_id", "row_no", feed.tag, *feed.positions)
+
+    def log_skipped(self) -> None:
         """Warn about the files that will give no rows. :attr:`shapes` lists every one of them."""
         skipped = self.shapes.where(F.col("status") != "ok")
-        if feed:
-            skipped = skipped.where(F.col("feed") == feed.name)
         first = skipped.select("file_id", "status").orderBy("file_id").take(MAX_LOGGED_FILES + 1)
         if first:
             listed = [f"{file_id} ({status})" for file_id, status in first[:MAX_LOGGED_FILES]]
@@ -145,3 +161,12 @@ def _with_shape(files: DataFrame) -> DataFrame:
 def _split(records: DataFrame) -> DataFrame:
     runs = records.repartition("file_id", F.floor(F.col("row_no") / RECORDS_PER_RUN))
     return evaluated_once(runs, "cells", delimited.raw_cells(F.col("record")))
+
+
+def _has_value(cell: Column) -> Column:
+    return ~cell.isin(*MISSING_TOKENS)
+
+
+def _values(raw_cells: Column) -> Column:
+    cells = F.transform(raw_cells, delimited.unquote)
+    return F.transform(cells, lambda cell: F.when(_has_value(cell), cell))

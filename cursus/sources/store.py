@@ -161,13 +161,14 @@ class Store:
         tables = {name: self._decode(entry) for name, entry in manifest["tables"].items()}
         return Snapshot(self.spark, tables, version, manifest["marks"], manifest["note"])
 
-    def write(self, rows: DataFrame, partition_by: str | None = None) -> StoredTable:
+    def write(self, rows: DataFrame, partition_by: str | None = None, **options) -> StoredTable:
         """Write rows that stay invisible until a commit lists them."""
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        writer = rows.write.options(**options)
         if partition_by is None:
-            rows.write.parquet(folder)
+            writer.parquet(folder)
             return StoredTable(rows.schema, [Part(folder)])
-        rows.write.partitionBy(partition_by).parquet(folder)
+        writer.partitionBy(partition_by).parquet(folder)
         prefix = f"{partition_by}="
         parts = [
             Part(f"{folder}/{child}", child.removeprefix(prefix))
@@ -213,6 +214,23 @@ class Store:
         written = self.write_all(frames, partition_by)
         return self.commit(self.snapshot(), written, action="publish")
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """Data folders that none of the latest versions lists, for a retention policy to remove.
+
+        A job that is still writing has such folders too, so ask while none is running.
+        """
+        latest = self.latest_version()
+        kept = map(self.snapshot, range(max(latest - keep_versions, 0) + 1, latest + 1))
+        data = f"{self.root}/data/"
+        used = {
+            part.path.removeprefix(data).partition("/")[0]
+            for state in kept
+            for table in state.tables.values()
+            for part in table.parts
+        }
+        written = self._files.children(data) if self._files.exists(data) else []
+        return [data + name for name in written if name not in used]
+
     def _manifest(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}/manifest.json"
 

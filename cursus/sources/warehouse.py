@@ -29,17 +29,18 @@ class Warehouse(Store):
         tables are listed where they lie, not copied, and are never written to.
         """
         warehouse = cls(spark, root)
-        current = warehouse.snapshot()
-        tables = current or open_tables(spark, source)
-        missing = [name for name in WAREHOUSE_TABLES if name not in tables]
-        if missing:
-            raise WarehouseUnavailableError(f"the warehouse lacks {', '.join(missing)}")
-        if not current:
-            if isinstance(tables, Snapshot):
-                adopted = {name: tables.tables[name] for name in WAREHOUSE_TABLES}
-            else:
-                adopted = warehouse.write_tables({name: tables[name] for name in WAREHOUSE_TABLES})
-            warehouse.commit(current, adopted, action="adopt")
+        if warehouse.latest_version():
+            return warehouse
+        tables = open_tables(spark, source)
+        names = [name for name in WAREHOUSE_TABLES if name in tables]
+        if not names:
+            raise WarehouseUnavailableError(f"there is no warehouse at {root or source}")
+        if isinstance(tables, Snapshot):
+            adopted = {name: tables.tables[name] for name in names}
+            warehouse.commit(Snapshot(spark), adopted, tables.marks, action="adopt")
+        else:
+            copied = warehouse.write_tables({name: tables[name] for name in names})
+            warehouse.commit(Snapshot(spark), copied, action="adopt")
         return warehouse
 
     def write_tables(self, frames: Tables) -> dict[str, StoredTable]:
@@ -87,12 +88,11 @@ def last_issued(state: Snapshot) -> dict[str, int]:
     A deletion saves these as marks, so the ids of removed rows are not given out again.
     """
     digits = F.regexp_substr("code", F.lit(rf"(?<=^{MADE_UP_CODE_PREFIX})[0-9]{{1,18}}\z"))
-    used = stack(
-        [
-            state["institution"].select("institution_id", digits.cast("long").alias("code_number")),
-            state["programme"].select("programme_id"),
-        ]
-    )
+    serials = {
+        "institution": ["institution_id", digits.cast("bigint").alias("code_number")],
+        "programme": ["programme_id"],
+    }
+    used = stack(state[name].select(serials[name]) for name in serials if name in state)
     highest = used.agg(*(F.max(name).alias(name) for name in used.columns)).first()
     return {name: max(highest[name] or 0, state.marks.get(name, 0)) for name in used.columns}
 

@@ -11,6 +11,7 @@ from cursus.model.feeds import ADMISSIONS, SURVEYS
 from cursus.operators.projection import stack
 from cursus.plans import admission_rows, survey_rows
 from cursus.runtime.scratch import materialize
+from cursus.runtime.session import configured
 from cursus.sources.landing import Landing
 from cursus.sources.store import Snapshot, Store, StoredTable
 from cursus.sources.tables import Source, literal_table, open_tables
@@ -18,6 +19,7 @@ from cursus.streaming import sink
 from cursus.streaming.replay import DEFAULT_BATCHES
 
 LOG_SCHEMA = "file_id bigint, status string, encoding string, n_rows bigint, n_staged bigint"
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def start_file_intake(
@@ -45,7 +47,10 @@ def start_file_intake(
         log = store.write(entries.join(counts, "file_id", "left").fillna({"n_staged": 0}))
         return sink.appended(state, staged | {"intake_log": log})
 
-    return sink.start(landing.watch(files_per_batch), store, "file_intake", handle, every=every)
+    # Spark would otherwise list a batch's files with one task for each.
+    listing_tasks = str(store.spark.sparkContext.defaultParallelism)
+    with configured(store.spark, {_LISTING_PARALLELISM: listing_tasks}):
+        return sink.start(landing.watch(files_per_batch), store, "file_intake", handle, every=every)
 
 
 def stream_file_intake(

@@ -66,7 +66,7 @@ def stream_admission_kpis(
 ) -> DataFrame:
     """Stream the admission feed; return the headline figures of each campaign year in it."""
     tables, store = open_tables(spark, source), Store(spark, output)
-    feed = replay(tables[ADMISSIONS.table], ADMISSIONS, store, batches)
+    feed = replay(tables, ADMISSIONS, store, batches)
     start_admission_kpis(feed, campaign_years(tables), store).awaitTermination()
     return store.snapshot()["admission_kpi"].select("year", *FIGURES, "avg_access_rate")
 

@@ -52,7 +52,7 @@ def stream_feed_monitor(
 ) -> DataFrame:
     """Stream the admission feed; return its rows, bad codes and invalid rows per day."""
     store = Store(spark, output)
-    feed = replay(open_tables(spark, source)[ADMISSIONS.table], ADMISSIONS, store, batches)
+    feed = replay(open_tables(spark, source), ADMISSIONS, store, batches)
     start_feed_monitor(feed, store).awaitTermination()
     return store.snapshot()["feed_day"]
 
@@ -95,7 +95,7 @@ def stream_new_institutions(
 ) -> DataFrame:
     """Stream the admission feed; return the institution codes in it that the warehouse lacks."""
     tables, store = open_tables(spark, source), Store(spark, output)
-    feed = replay(tables[ADMISSIONS.table], ADMISSIONS, store, batches)
+    feed = replay(tables, ADMISSIONS, store, batches)
     start_new_institutions(feed, tables["institution"], store).awaitTermination()
     return store.snapshot()["new_institution"]
 

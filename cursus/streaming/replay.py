@@ -5,11 +5,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from cursus.model.feeds import INPUT_SCHEMAS, Feed
-from cursus.operators.joins import estimated_bytes
 from cursus.sources.store import Store
+from cursus.sources.tables import Tables
 
 DEFAULT_BATCHES = 3
-_BYTES_PER_FILE = 128 * 2**20
+_FEWEST_ROWS_PER_FILE = 10_000
+_MOST_ROWS_PER_FILE = 2_000_000
 
 
 def follow(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -> DataFrame:
@@ -18,20 +19,20 @@ def follow(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(rows: DataFrame, feed: Feed, store: Store, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def replay(tables: Tables, feed: Feed, store: Store, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """A stored feed as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    The rows are dealt to files in no useful order, once per store, so that a restarted job finds
-    the files that its checkpoint knows.
+    The rows are copied unchanged into enough files to keep every core busy in every batch. That
+    happens once per store, so a restarted job finds the files that its checkpoint knows.
     """
-    inbox = Store(store.spark, f"{store.root}/replay")
+    spark, inbox = store.spark, Store(store.spark, f"{store.root}/replay")
     state = inbox.snapshot()
     if feed.table not in state:
-        files_per_batch = max(
-            math.ceil(estimated_bytes(rows) / _BYTES_PER_FILE / batches),
-            math.ceil(store.spark.sparkContext.defaultParallelism / batches),
-        )
-        dealt = inbox.write(rows.repartition(batches * files_per_batch, "row_id"))
-        state = inbox.commit(state, {feed.table: dealt}, {feed.table: files_per_batch})
+        rows = tables[feed.table]
+        per_batch = math.ceil(rows.count() / batches)
+        per_core = math.ceil(per_batch / spark.sparkContext.defaultParallelism)
+        per_file = min(max(per_core, _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE, per_batch)
+        state = inbox.commit(state, {feed.table: inbox.write(rows, maxRecordsPerFile=per_file)})
     (part,) = state.tables[feed.table].parts
-    return follow(store.spark, part.path, feed, state.marks[feed.table])
+    n_files = len(state[feed.table].inputFiles())
+    return follow(spark, part.path, feed, math.ceil(n_files / batches))

@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cursus.functions.years import nearest_year
 from cursus.jobs.loads import admissions_by_natural_key
-from cursus.loading.admissions import work_out_changes
+from cursus.loading import admissions
+from cursus.loading.changes import write_changes
 from cursus.loading.feeds import without_file
 from cursus.model.feeds import ADMISSIONS, SURVEYS
 from cursus.model.rules import STANDARD_CLASSIFIERS, Classifiers
@@ -44,12 +45,10 @@ def start_admission_upsert(
     """Apply admission rows to the warehouse: dimensions, facts and quarantine in one commit."""
 
     def handle(batch: DataFrame, state: Snapshot) -> Mapping[str, StoredTable]:
-        changes = work_out_changes(state, without_file(batch), classifiers)
-        written = warehouse.write_all(
-            {**changes.additions, "admission": changes.facts},
-            {**dict.fromkeys(changes.additions, "source"), "admission": "year"},
-        )
-        tables = sink.appended(state, written)
+        digest = admissions.digest(warehouse, state, without_file(batch))
+        new, facts = admissions.changes(state, digest, classifiers)
+        written = write_changes(warehouse, new.institutions, new.programmes, admission=facts)
+        tables = sink.appended(state, written | digest.quarantine)
         return tables | {"admission": tables["admission"].keeping_last(FACT_KEY, ["row_id"])}
 
     return sink.start(feed, warehouse, "admission_upsert", handle, every=every)
@@ -64,7 +63,7 @@ def stream_admission_upsert(
 ) -> DataFrame:
     """Stream the admission feed into the warehouse; return the resulting admission facts."""
     target = Warehouse.open(spark, source, warehouse)
-    feed = replay(open_tables(spark, source)[ADMISSIONS.table], ADMISSIONS, target, batches)
+    feed = replay(open_tables(spark, source), ADMISSIONS, target, batches)
     start_admission_upsert(feed, target).awaitTermination()
     return admissions_by_natural_key(target.snapshot())
 
@@ -85,7 +84,7 @@ def start_outcome_upsert(
         rows = materialize(batch)
         valid = rows.where(F.col("verdict") == "accepted")
         names = match_names(valid.select("name").distinct(), dimensions["institution"])
-        placed = lookup(valid, materialize(names), "name", spread="row_id")
+        placed = lookup(valid, names, "name", spread="row_id")
         facts = placed.select(*OUTCOME_KEY, *OUTCOME_ORDER, *SURVEYS.measures)
         written = store.write_all(
             {
@@ -110,7 +109,7 @@ def stream_outcome_upsert(
 ) -> DataFrame:
     """Stream the survey feed; return the latest figures of each known institution's disciplines."""
     tables, store = open_tables(spark, source), Store(spark, output)
-    feed = replay(tables[SURVEYS.table], SURVEYS, store, batches)
+    feed = replay(tables, SURVEYS, store, batches)
     start_outcome_upsert(feed, tables, store).awaitTermination()
     return decimals_as_doubles(store.snapshot()["latest_outcome"]).select(
         *OUTCOME_KEY,

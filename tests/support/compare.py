@@ -1,6 +1,8 @@
 """Comparing results with what SQL or plain Python says they should be."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,13 @@ def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 
 
+def physical_plan(frame, mode="formatted"):
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def assert_same_rows(actual, expected, ordered=False):
     """Rows are equal, up to floating-point error and, unless ``ordered``, their order."""
     actual, expected = list(map(tuple, actual)), list(map(tuple, expected))

@@ -221,6 +221,7 @@ def _odd_warehouse(draw):
         for number in range(1, 12)
     ]
     institutions.append(institution_row(40, "Institut créé", code="I9999998"))
+    institutions.append(institution_row(41, "Hors règles", kind="Lycée", city="v" * 101))
     labels = sorted({subject[:255] for subject in _SUBJECTS if subject})
     programmes = [
         programme_row(
@@ -274,7 +275,8 @@ def _odd_lookups(draw):
     def body():
         whole = json.dumps({"resources": [resource() for _ in range(draw.randint(0, 5))], "n": 1})
         damaged = (whole[:-1], whole + "x", f"[{whole}]", whole.replace('"', "'"), "{}", "<html>", "", None)
-        return draw.choice((whole,) * 12 + damaged + ('{"resources": 3}',))
+        misshapen = ('{"resources": 3}', '{"resources": [3, null, [], {"title": 7, "url": "a.csv"}]}')
+        return draw.choice((whole,) * 12 + damaged + misshapen)
 
     lookups = [
         {

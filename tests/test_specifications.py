@@ -10,6 +10,7 @@ from tests.support.compare import assert_as_specified
 
 QUERIES = all_queries()
 STATED = {path.stem for path in Path(cursus.__file__).parent.glob("*/sql/*.sql")}
+DESCRIBE_THE_MODEL = {"warehouse_init", "validate_constraints"}
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables", "empty_tables"])
@@ -19,6 +20,6 @@ def test_query_matches_its_statement(spark, request, name, tables):
     assert_as_specified(QUERIES[name](spark, folder), name, folder)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED - {"warehouse_init"}))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED - DESCRIBE_THE_MODEL))
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_tables, name):
     assert QUERIES[name](spark, empty_tables).collect() == []

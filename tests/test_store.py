@@ -27,6 +27,8 @@ def test_publishing_replaces_and_earlier_versions_stay_readable(spark, tmp_path)
         assert store.latest_version() == size
     assert open_tables(spark, tmp_path)["numbers"].count() == 6
     assert store.snapshot(2)["numbers"].count() == 2
+    superseded = [store.snapshot(n).tables["numbers"].parts[0].path for n in range(1, 5)]
+    assert store.unused_folders(keep_versions=2) == sorted(superseded)
 
 
 def test_a_failed_write_publishes_none_of_the_tables(spark, tmp_path):

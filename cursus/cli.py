@@ -111,7 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--stage", choices=STAGES, default="all")
     feeds = load.add_mutually_exclusive_group()
     feeds.add_argument("--tables", metavar="FOLDER", help="admission_feed and survey_feed tables")
-    feeds.add_argument("--files", metavar="FOLDER", help="admissions_<year>.csv, survey_<degree>.csv")
+    feeds.add_argument(
+        "--files", metavar="FOLDER", help="admissions_<year>.csv and survey_<degree>.csv files"
+    )
     load.set_defaults(run=_load)
 
     history = commands.add_parser("history", parents=[shared], help="show what each commit did")

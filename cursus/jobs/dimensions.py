@@ -57,12 +57,11 @@ def merge_programmes(
     """
     target = Warehouse.open(spark, source, warehouse)
     state = target.snapshot()
-    first_rows = keep_first(
-        _admission_sightings(spark, source, state), admissions.PROGRAMME_KEY, admissions.CREATION_ORDER
-    )
+    sightings = _admission_sightings(spark, source, state)
+    first_rows = keep_first(sightings, admissions.PROGRAMME_KEY, admissions.CREATION_ORDER)
     unknown = admissions.with_stored_id(first_rows, state).where(F.isnull("programme_id"))
     with intermediate_scope(spark):
-        new = admissions.new_dimensions(materialize(unknown.drop("programme_id")), state, classifiers)
+        new = admissions.new_dimensions(materialize(unknown), state, classifiers)
         tables = _add(target, state, {"institution": new.institutions, "programme": new.programmes})
     return _programme_listing(tables, "code")
 

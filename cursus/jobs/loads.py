@@ -36,7 +36,7 @@ def load_admissions(
     landing: Landing | None = None,
     classifiers: Classifiers = STANDARD_CLASSIFIERS,
 ) -> DataFrame:
-    """Load the admission feed, or the files of ``landing``; return the resulting admission facts."""
+    """Load the admission feed, or the files of ``landing``; return all admission facts."""
     target = Warehouse.open(spark, source, warehouse)
     run_stage(target, landing or source, "admissions", classifiers=classifiers)
     return admissions_by_natural_key(target.snapshot())
@@ -73,7 +73,7 @@ def load_all(
     The stages are ``all``, ``admissions``, ``surveys`` and ``report``, which loads nothing.
     """
     target = Warehouse.open(spark, source, warehouse)
-    before = table_sizes(target.snapshot()).select("table_name", F.col("n_rows").alias("rows_before"))
+    before = table_sizes(target.snapshot()).selectExpr("table_name", "n_rows AS rows_before")
     run_stage(target, landing or source, stage, classifiers=classifiers)
     return before.join(table_sizes(target.snapshot()), "table_name")
 
@@ -95,7 +95,8 @@ def load_restart(spark: SparkSession, source: Source, *, failing_year: int = 202
     for phase, guard in (("stopped", interrupt), ("resumed", None), ("repeated", None)):
         with suppress(DrillInterruption):
             run_stage(Warehouse(spark, root), source, guard=guard)
-        phases.append(table_sizes(open_tables(spark, root)).select(F.lit(phase).alias("phase"), "*"))
+        found = table_sizes(open_tables(spark, root))
+        phases.append(found.select(F.lit(phase).alias("phase"), "*"))
     return stack(phases)
 
 

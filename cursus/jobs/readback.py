@@ -23,7 +23,9 @@ def headcount(table: str) -> Column:
 def table_sizes(tables: Tables) -> DataFrame:
     """``(table_name, n_rows, headcount)`` for the six tables."""
     return stack(
-        tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), headcount(name))
+        tables[name].agg(
+            F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), headcount(name)
+        )
         for name in WAREHOUSE_TABLES
     )
 
@@ -48,7 +50,7 @@ def marking_new_rows(before: Snapshot, after: Snapshot) -> Tables:
     """
 
     def marked(name: str) -> DataFrame:
-        added = after.tables[name].since(before.tables[name]).read(after.spark)
+        added = after.tables[name].without(before.tables[name]).read(after.spark)
         sides = ((before[name], False), (added, True))
         return stack(rows.withColumn(f"is_new_{name}", F.lit(is_new)) for rows, is_new in sides)
 

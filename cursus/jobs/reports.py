@@ -6,14 +6,14 @@ Each reads one state of the warehouse and replaces its tables in one commit.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cursus.functions.text import cut
 from cursus.loading.stages import run_stage
 from cursus.model.tables import ADMISSION, DEFAULT_REPORT_YEAR, FACT_KEY, OUTCOME, Table
 from cursus.operators.projection import decimals_as_doubles, relabel, stack, where_chosen
-from cursus.operators.ranking import top_per_group
+from cursus.operators.ranking import Order, top_per_group
 from cursus.plans import admissions, outcomes
 from cursus.plans.snowflake import with_dimensions
 from cursus.sources.store import Store
@@ -53,7 +53,7 @@ HEADINGS = {
 }
 
 _PROFILE_SHARES = ["avg_pct_women", "avg_pct_scholarship", "avg_pct_honours"]
-_OUTCOME_HEADLINES = ["n_measures", "avg_employment_rate", "avg_median_salary", "avg_pct_managerial"]
+_OUTCOME_KPIS = ["n_measures", "avg_employment_rate", "avg_median_salary", "avg_pct_managerial"]
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ def report_overview(
     tables = open_tables(spark, source)
     sections = {
         "admissions": admissions.admission_kpis(spark, tables, year=year),
-        "outcomes": outcomes.outcome_kpis(spark, tables).select(_OUTCOME_HEADLINES),
+        "outcomes": outcomes.outcome_kpis(spark, tables).select(_OUTCOME_KPIS),
     }
     indicators = stack(
         figures.unpivot(F.lit(name).alias("section"), figures.columns, "metric", "value")
@@ -146,7 +146,7 @@ def report_outcomes(
         "kpis": Section(
             outcomes.outcome_kpis(spark, tables).withColumn("position", F.lit(1)),
             [],
-            _OUTCOME_HEADLINES,
+            _OUTCOME_KPIS,
         ),
         "salary": Section(
             _positioned(outcomes.salary_by_field(spark, tables), outcomes.salary_order()),
@@ -171,7 +171,7 @@ def report_outcomes(
 def report_filter_options(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:
-    """Publish ``filter_option``: the years and study fields that each page has facts to show for."""
+    """Publish ``filter_option``: the years and study fields for which each page has facts."""
     tables = open_tables(spark, source)
 
     def options(page: str, facts: DataFrame) -> DataFrame:
@@ -179,7 +179,8 @@ def report_filter_options(
         as_text = shown.withColumn("year", F.col("year").cast("string"))
         return as_text.unpivot(F.lit(page).alias("page"), ["year", "field"], "filter", "option")
 
-    choices = stack([options("admissions", tables["admission"]), options("outcomes", tables["outcome"])])
+    pages = {"admissions": tables["admission"], "outcomes": tables["outcome"]}
+    choices = stack(options(page, facts) for page, facts in pages.items())
     return Store(spark, output).publish({"filter_option": choices.distinct()})["filter_option"]
 
 
@@ -190,7 +191,9 @@ def export_admission_mart(
     return _publish_mart(Store(spark, output), open_tables(spark, source), ADMISSION)
 
 
-def export_outcome_mart(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def export_outcome_mart(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
     """Publish ``outcome_mart``: every survey fact with all its dimensions, stored by year."""
     return _publish_mart(Store(spark, output), open_tables(spark, source), OUTCOME)
 
@@ -232,9 +235,10 @@ def _publish_mart(store: Store, tables: Tables, fact: Table) -> DataFrame:
     return store.publish({name: decimals_as_doubles(mart)}, {name: "year"})[name]
 
 
-def _positioned(rows: DataFrame, order: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
+def _positioned(rows: DataFrame, order: Order, per: Sequence[str] = ()) -> DataFrame:
     """Number the rows of a finished report, which has at most a few per field, level and year."""
-    return rows.withColumn("position", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
+    in_order = Window.partitionBy(*per).orderBy(*order)
+    return rows.withColumn("position", F.row_number().over(in_order))
 
 
 def _publish_page(store: Store, page: str, sections: Mapping[str, Section]) -> DataFrame:

@@ -49,13 +49,16 @@ def validate_admissions(
     return decimals_as_doubles(checked.select("row_id", "valid", "reasons", *ADMISSIONS.measures))
 
 
-def validate_surveys(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def validate_surveys(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
     """Round the measures of each clean survey row and check them against their bounds.
 
     Publishes ``survey_valid`` and ``survey_invalid``; the latter keeps the raw cells.
     """
     rows = survey_rows.triage(open_tables(spark, source)[SURVEYS.table])
-    measures = ("respondents", "median_salary", "employment_rate", "pct_managerial", "pct_full_time")
+    counts = ("respondents", "median_salary")
+    measures = (*counts, "employment_rate", "pct_managerial", "pct_full_time")
     described = ("survey_year", "level", "name", "label", *measures)
     checked = _publish_apart(Store(spark, output), "survey", rows, described)
     return decimals_as_doubles(checked.select("row_id", "valid", "reasons", *measures))
@@ -133,15 +136,21 @@ def validate_constraints(
     return _one_row_each(summary, "rule", [rule for name in rules for rule in rules[name]])
 
 
-def _publish_apart(store: Store, name: str, triaged: DataFrame, described: tuple[str, ...]) -> DataFrame:
+def _publish_apart(
+    store: Store, name: str, triaged: DataFrame, described: tuple[str, ...]
+) -> DataFrame:
     """Write accepted and rejected rows in one pass and commit them as two tables."""
     verdict = F.col("verdict")
     raw_cells = F.when(verdict == "rejected", F.col("cells")).alias("cells")
     rows = triaged.where(verdict.isin("accepted", "rejected"))
-    written = store.write(rows.select("row_id", *described, "reasons", raw_cells, verdict), "verdict")
+    rows = rows.select("row_id", *described, "reasons", raw_cells, verdict)
+    written = store.write(rows, partition_by="verdict")
     store.commit(
         store.snapshot(),
-        {f"{name}_valid": written.only(["accepted"]), f"{name}_invalid": written.only(["rejected"])},
+        {
+            f"{name}_valid": written.only(["accepted"]),
+            f"{name}_invalid": written.only(["rejected"]),
+        },
         action="validate",
     )
     return written.read(store.spark).withColumn("valid", verdict == "accepted")

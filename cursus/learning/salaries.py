@@ -36,7 +36,10 @@ def estimate_median_salary(
     figures |= {f"lacks_{name}": F.isnull(name) for name in SHARES}
     facts = with_dimensions(tables["outcome"], tables, institution=True).withColumns(figures)
     hasher = FeatureHasher(
-        inputCols=CATEGORIES, categoricalCols=CATEGORIES, outputCol="hashed", numFeatures=CATEGORY_SLOTS
+        inputCols=CATEGORIES,
+        categoricalCols=CATEGORIES,
+        outputCol="hashed",
+        numFeatures=CATEGORY_SLOTS,
     )
     assembler = VectorAssembler(inputCols=["hashed", *figures], outputCol="features")
     described = assembler.transform(hasher.transform(facts))

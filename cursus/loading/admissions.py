@@ -115,7 +115,9 @@ def with_stored_id(rows: DataFrame, state: Snapshot) -> DataFrame:
     return rows.join(stored, PROGRAMME_KEY, "left")
 
 
-def new_dimensions(sightings: DataFrame, state: Snapshot, classifiers: Classifiers) -> NewDimensions:
+def new_dimensions(
+    sightings: DataFrame, state: Snapshot, classifiers: Classifiers
+) -> NewDimensions:
     """Create the programmes of rows that have no stored one, and their institutions if need be."""
     issued = last_issued(state)
     institutions, created = concurrently(

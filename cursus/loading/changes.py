@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,13 +53,10 @@ class Digest:
     quarantine: Mapping[str, StoredTable]
 
     @classmethod
-    def compute(cls, store: Store, rows: DataFrame, **quarantine: DataFrame) -> "Digest":
-        by_source = dict.fromkeys(quarantine, "source")
-        return cls(
-            *concurrently(
-                store.spark, lambda: materialize(rows), lambda: store.write_all(quarantine, by_source)
-            )
-        )
+    def compute(cls, store: Store, rows: DataFrame, **quarantine: DataFrame) -> Self:
+        """Compute the digest and write the quarantine, side by side."""
+        write = partial(store.write_all, quarantine, dict.fromkeys(quarantine, "source"))
+        return cls(*concurrently(store.spark, partial(materialize, rows), write))
 
     def reports(self) -> list[SourceReport]:
         """The verdict counts of each file year or degree."""

@@ -113,7 +113,8 @@ def resolve_names(sightings: DataFrame, state: Snapshot, issued: Mapping[str, in
     )
     is_founder = F.col("name") == F.col("founder")
     serial = F.col("serial")
-    created = number_rows(unknown.where(is_founder).select("name", "turn"), ["turn"], "serial").select(
+    founders = unknown.where(is_founder).select("name", "turn")
+    created = number_rows(founders, ["turn"], "serial").select(
         (serial + issued["institution_id"]).alias("institution_id"),
         F.format_string(f"{MADE_UP_CODE_PREFIX}%07d", serial + issued["code_number"]).alias("code"),
         "name",

@@ -11,25 +11,22 @@ from cursus.operators.projection import convert_together, evaluated_once
 
 
 def check_measures(
-    rows: DataFrame, fields: Sequence[Field], notation: Callable[[Column], Column] | None = None
+    rows: DataFrame, fields: Sequence[Field], *to_plain: Callable[[Column], Column]
 ) -> DataFrame:
     """Turn text columns into the stored type of their fields, and say which do not fit.
 
-    ``notation`` rewrites a cell in plain notation. A measure is rounded first and then tested
+    ``to_plain`` are steps that rewrite a cell in plain notation. A measure is rounded, then tested
     against its bounds; if it fails, it becomes null and is named in ``reasons``. Text that is no
     number becomes null and passes. ``reasons`` is null for a valid row.
     """
     fields = sorted(fields, key=lambda field: field.name)
+    places = [field.places for field in fields]
 
-    def read(cells: Column) -> Column:
-        plain = F.transform(cells, notation) if notation else cells
-        return F.zip_with(plain, F.lit([field.places for field in fields]), to_places)
+    def to_places(cell: Column, index: Column) -> Column:
+        wanted = F.get(F.lit(places), index)
+        return F.coalesce(*(F.when(wanted == n, rounded_number(cell, n)) for n in set(places)))
 
-    def to_places(cell: Column, places: Column) -> Column:
-        choices = sorted({field.places for field in fields})
-        return F.coalesce(*(F.when(places == n, rounded_number(cell, n)) for n in choices))
-
-    rounded = convert_together(rows, [field.name for field in fields], read)
+    rounded = convert_together(rows, [field.name for field in fields], *to_plain, to_places)
     fits = {f.name: F.col(f.name).between(*f.bounds) for f in fields}
     failures = F.concat_ws(",", *(F.when(~fits[f.name], f.name) for f in fields))
     return evaluated_once(rounded, "reasons", F.nullif(failures, F.lit(""))).withColumns(

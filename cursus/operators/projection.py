@@ -19,21 +19,21 @@ def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def spread_array(rows: DataFrame, values: Column, columns: Sequence[str]) -> DataFrame:
+    """Set the columns to the elements of an array, which is computed once."""
+    elements = {name: F.get("_values", at) for at, name in enumerate(columns)}
+    return evaluated_once(rows, "_values", values).withColumns(elements).drop("_values")
+
+
 def convert_together(
-    rows: DataFrame, columns: Sequence[str], convert: Callable[[Column], Column]
+    rows: DataFrame, columns: Sequence[str], *steps: Callable[..., Column]
 ) -> DataFrame:
-    """Replace columns of one type by the elements of ``convert`` applied to their array.
+    """Pass columns of one type through the same steps; a step may also take a column's index.
 
     One lambda over an array keeps the plan small. A copy of a long expression per column would
     compile to a method that is too large for the JVM to optimise, and run three times slower.
     """
-    return spread_array(rows, convert(F.array(*columns)), columns)
-
-
-def spread_array(rows: DataFrame, values: Column, columns: Sequence[str]) -> DataFrame:
-    """Set the columns to the elements of an array, which is computed once."""
-    elements = {name: F.get("_values", at) for at, name in enumerate(columns)}
-    return evaluated_once(rows, "_values", values).withColumns(elements).drop("_values")
+    return spread_array(rows, reduce(F.transform, steps, F.array(*columns)), columns)
 
 
 def classify(rows: DataFrame, **targets: KeywordRules) -> DataFrame:

@@ -62,7 +62,10 @@ def _cumulative(histogram: DataFrame, group: Sequence[str]) -> DataFrame:
     weight_below = F.sum("_weight").over(whole_group.orderBy("_range")) - F.col("_weight")
     range_totals = (
         ranged.groupBy(*group, "_range")
-        .agg(F.sum("weight").alias("_weight"), F.sum(F.expr("weight * double(value)")).alias("_sum"))
+        .agg(
+            F.sum("weight").alias("_weight"),
+            F.sum(F.col("weight") * F.col("value").cast("double")).alias("_sum"),
+        )
         .select(
             *group,
             "_range",

@@ -64,7 +64,8 @@ def most_similar(
         "to_beat", F.greatest("similarity", F.lit(threshold - _SLACK))
     )
     challengers = materialize(_candidates(challenged, index).select("query_id", "id").distinct())
-    best = keep_first(stack([good, measured(challengers)]), ["query_id"], [-F.col("similarity"), "id"])
+    finalists = stack([good, measured(challengers)])
+    best = keep_first(finalists, ["query_id"], [-F.col("similarity"), "id"])
     return best.where(F.col("similarity") >= threshold).select(
         F.col("query_text").alias("text"), "id", "similarity"
     )
@@ -88,7 +89,8 @@ def _trigram_sets(wanted: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("is_query", "text")
         .agg(F.min("id").alias("id"))
         .withColumn("points", F.transform(F.split("text", ""), lambda c: F.ascii(c).cast("bigint")))
-        .select("is_query", "text", "id", F.explode(F.array_distinct(packed_trigrams)).alias("gram"))
+        .withColumn("gram", F.explode(F.array_distinct(packed_trigrams)))
+        .drop("points")
     )
     frequencies = materialize(
         occurrences.groupBy("gram").agg(F.count_if(~F.col("is_query")).alias("frequency"))

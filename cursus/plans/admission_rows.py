@@ -28,7 +28,7 @@ def kept(feed: DataFrame) -> DataFrame:
 
 def clean(feed: DataFrame) -> DataFrame:
     """The :func:`kept` rows with their measures as numbers, neither rounded nor checked."""
-    rows = convert_together(kept(feed), ADMISSIONS.measures, lambda cells: F.transform(cells, number))
+    rows = convert_together(kept(feed), ADMISSIONS.measures, number)
     return rows.withColumn("row_year", F.coalesce(whole_number(F.col("row_year")), "file_year"))
 
 
@@ -71,7 +71,9 @@ def winners(accepted_rows: DataFrame) -> DataFrame:
 def clean_admissions(spark: SparkSession, source: Source) -> DataFrame:
     """The admission feed without rows of malformed codes, with tidy text and numeric measures."""
     rows = clean(open_tables(spark, source)[ADMISSIONS.table])
-    return rows.select("row_id", "file_year", "row_year", "code", *TEXT_COLUMNS, *ADMISSIONS.measures)
+    return rows.select(
+        "row_id", "file_year", "row_year", "code", *TEXT_COLUMNS, *ADMISSIONS.measures
+    )
 
 
 def classify_institution(

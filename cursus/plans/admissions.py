@@ -25,7 +25,8 @@ SELECTIVITY_ORDER = ("access_rate", "code", "label")
 def rankable_facts(tables: Tables, *, institution: bool = True) -> DataFrame:
     """Admission facts that can be ranked: a real rate, enough applications, no placeholder."""
     facts = reliable(tables["admission"], "applications", MIN_APPLICATIONS_NATIONAL)
-    rows = with_dimensions(facts.where("access_rate > 0"), tables, institution=institution, field=True)
+    facts = facts.where(F.col("access_rate") > 0)
+    rows = with_dimensions(facts, tables, institution=institution, field=True)
     return without_placeholders(rows, label=NO_LABEL, field=OTHER, level=OTHER)
 
 
@@ -163,7 +164,9 @@ def admission_rollup(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     places = ["region", "academy"]
     scope = (
-        F.when(F.isnull("region"), "country").when(F.isnull("academy"), "region").otherwise("academy")
+        F.when(F.isnull("region"), "country")
+        .when(F.isnull("academy"), "region")
+        .otherwise("academy")
     )
     return (
         _institution_totals(tables["admission"], tables)

@@ -131,7 +131,7 @@ def admission_change_log(spark: SparkSession, source: Source) -> DataFrame:
     )
     old = F.col("old")
     changed = F.concat_ws(
-        ",", *(F.when(~old[name].eqNullSafe(F.col(name)), name) for name in sorted(ADMISSIONS.measures))
+        ",", *(F.when(~old[m].eqNullSafe(F.col(m)), m) for m in sorted(ADMISSIONS.measures))
     )
     change = F.when(old.isNull(), "inserted").when(changed == "", "unchanged").otherwise("updated")
     return (
@@ -173,7 +173,7 @@ def overwritten_admissions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def institution_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Names and places that the feed has changed since they were stored; loads never update them."""
+    """Names and places that the feed has changed since they were stored, which loads ignore."""
     tables = open_tables(spark, source)
 
     def latest(attribute: str) -> Column:

@@ -44,9 +44,11 @@ def repair_column_maps(
     slots = materialize(headers_read(files, feeds).drop("names"))
     in_place = F.equal_null("found_name", "usual_name")
     of_file = Window.partitionBy("file_id")
-    shift_so_far = F.last(F.col("by_name") - F.col("position"), True).over(of_file.orderBy("position"))
+    by_name = F.when(in_place, F.col("position")).otherwise(F.col("moved_to"))
+    shift = F.col("by_name") - F.col("position")
+    shift_so_far = F.last(shift, ignorenulls=True).over(of_file.orderBy("position"))
     drifted = (
-        slots.withColumn("by_name", F.when(in_place, F.col("position")).otherwise(F.col("moved_to")))
+        slots.withColumn("by_name", by_name)
         .withColumns(
             {
                 "has_drifted": ~F.bool_and(in_place).over(of_file),
@@ -86,7 +88,7 @@ def repair_column_maps(
 def scan_repaired_files(
     spark: SparkSession, source: Source | FeedFiles, *, layout: Feed = ADMISSIONS
 ) -> DataFrame:
-    """One feed's files staged with the proposed positions, so that shifted columns line up again."""
+    """One feed's files staged with the proposed positions, so that shifted columns line up."""
     files = FeedFiles.open(spark, source)
     proposed = F.map_from_entries(F.collect_list(F.struct("column_name", "proposed_position")))
     own_positions = (
@@ -102,7 +104,11 @@ def _guesses(files: FeedFiles, lost: DataFrame, conforming: DataFrame) -> DataFr
     traits = materialize(_cell_traits(files))
     averages = F.struct(*(F.avg(f"traits.{n}").alias(n) for n in _TRAITS))
     # One row per position of the layouts.
-    typical = conforming.join(traits, ["file_id", "position"]).groupBy(*_SLOT).agg(averages.alias("typical"))
+    typical = (
+        conforming.join(traits, ["file_id", "position"])
+        .groupBy(*_SLOT)
+        .agg(averages.alias("typical"))
+    )
     candidates = _rare_headers(files).join(traits, ["file_id", "position"], "left")
     gap = reduce(add, (F.abs(F.col(f"traits.{n}") - F.col(f"typical.{n}")) for n in _TRAITS))
     score = (
@@ -124,7 +130,8 @@ def _guesses(files: FeedFiles, lost: DataFrame, conforming: DataFrame) -> DataFr
 
 def _rare_headers(files: FeedFiles) -> DataFrame:
     """The columns whose lower-cased ``header`` at most half of the feed's files have."""
-    columns = files.columns().select("file_id", "feed", "position", F.lower("column_name").alias("header"))
+    header = F.lower("column_name").alias("header")
+    columns = files.columns().select("file_id", "feed", "position", header)
     n_files = files.usable.groupBy("feed").agg(F.count("*").alias("n_files"))
     # At most twice as many names as a file has columns can be in more than half of the files.
     common = (

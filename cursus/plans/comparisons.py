@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cursus.functions.means import rate_mean, unrounded, weighted_mean, whole_mean
 from cursus.model.tables import DEFAULT_REPORT_YEAR
-from cursus.operators.projection import reliable, stack
-from cursus.plans.outcomes import MIN_RESPONDENTS_TO_COMPARE
+from cursus.operators.projection import stack
+from cursus.plans.outcomes import comparable_facts
 from cursus.plans.snowflake import with_dimensions
 from cursus.sources.tables import Source, Tables, open_tables
 
@@ -63,11 +63,10 @@ def selectivity_vs_outcome(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _both_facts(tables: Tables) -> DataFrame:
-    """Admission facts and reliable outcomes, stacked so that one join and one grouping serve both."""
-    outcomes = reliable(tables["outcome"], "respondents", MIN_RESPONDENTS_TO_COMPARE)
+    """Admission facts and reliable outcomes, stacked so that one join and grouping serve both."""
     return stack(
         [
             tables["admission"].withColumn("is_admission", F.lit(True)),
-            outcomes.withColumn("is_admission", F.lit(False)),
+            comparable_facts(tables).withColumn("is_admission", F.lit(False)),
         ]
     )

@@ -128,7 +128,8 @@ def institution_alias_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 def _surveyed_names(tables: Tables) -> DataFrame:
     rows = survey_rows.kept(tables[SURVEYS.table])
-    return match_names(rows.groupBy("name").agg(F.count("*").alias("n_rows")), tables["institution"])
+    names = rows.groupBy("name").agg(F.count("*").alias("n_rows"))
+    return match_names(names, tables["institution"])
 
 
 def _codes_and_names(tables: Tables) -> DataFrame:

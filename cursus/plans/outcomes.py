@@ -28,6 +28,11 @@ _SHOWN_WITH_SCORE = (
 )
 
 
+def comparable_facts(tables: Tables, *having: str) -> DataFrame:
+    """The survey facts with enough respondents to compare, and with the ``having`` figures."""
+    return reliable(tables["outcome"], "respondents", MIN_RESPONDENTS_TO_COMPARE, having)
+
+
 def outcome_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The headline employment figures over all years, as one row; all 0 without facts."""
     facts = open_tables(spark, source)["outcome"]
@@ -110,12 +115,7 @@ def score_order() -> list[Column | str]:
 
 def best_scores(tables: Tables) -> DataFrame:
     """The best reliable fact of each institution name and programme label, with its ``score``."""
-    facts = reliable(
-        tables["outcome"],
-        "respondents",
-        MIN_RESPONDENTS_TO_COMPARE,
-        ["employment_rate", "median_salary"],
-    )
+    facts = comparable_facts(tables, "employment_rate", "median_salary")
     rows = with_dimensions(facts, tables, institution=True, field=True)
     scored = without_placeholders(rows, field=OTHER).select(
         "name", "label", "code", "year", *_SHOWN_WITH_SCORE, employment_score().alias("score")
@@ -129,7 +129,9 @@ def best_programme_scores(spark: SparkSession, source: Source) -> DataFrame:
     This is the whole list from which :func:`top_outcome_programmes` picks.
     """
     best = best_scores(open_tables(spark, source))
-    return best.select(F.col("name").alias("institution"), "label", "code", "year", "field", "score")
+    return best.select(
+        F.col("name").alias("institution"), "label", "code", "year", "field", "score"
+    )
 
 
 def score_leaders(tables: Tables, limit: int) -> DataFrame:
@@ -152,7 +154,7 @@ def top_outcome_programmes(spark: SparkSession, source: Source, *, limit: int =
 
 
 def _comparable_salaries(tables: Tables) -> DataFrame:
-    facts = reliable(tables["outcome"], "respondents", MIN_RESPONDENTS_TO_COMPARE, ["median_salary"])
+    facts = comparable_facts(tables, "median_salary")
     return with_dimensions(facts, tables, field=True)
 
 

@@ -40,9 +40,7 @@ def kept(feed: DataFrame, horizon: str = FIRST_HORIZON) -> DataFrame:
 
 def clean(feed: DataFrame) -> DataFrame:
     """The :func:`kept` rows with their measures as numbers, neither rounded nor checked."""
-    return convert_together(
-        kept(feed), SURVEYS.measures, lambda cells: F.transform(F.transform(cells, from_french), number)
-    )
+    return convert_together(kept(feed), SURVEYS.measures, from_french, number)
 
 
 def checked(rows: DataFrame) -> DataFrame:
@@ -66,7 +64,8 @@ def triage(feed: DataFrame) -> DataFrame:
         .otherwise("accepted")
     )
     with_year_reason = F.when(bad_year, F.concat_ws(",", "reasons", F.lit("survey_year")))
-    return rows.withColumns({"verdict": verdict, "reasons": F.coalesce(with_year_reason, "reasons")})
+    reasons = F.coalesce(with_year_reason, "reasons")
+    return rows.withColumns({"verdict": verdict, "reasons": reasons})
 
 
 def clean_surveys(spark: SparkSession, source: Source) -> DataFrame:

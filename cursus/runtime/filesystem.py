@@ -44,7 +44,9 @@ class FileSystem:
         return self._files.rename(self._path(source), self._path(target))
 
     def remove(self, folder: str) -> None:
+        """Only for an intermediate folder that this run has named and written itself."""
         self._files.delete(self._path(folder), True)
 
     def remove_at_exit(self, folder: str) -> None:
+        """:meth:`remove`, put off until the application ends."""
         self._files.deleteOnExit(self._path(folder))

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ class FeedFiles:
     known_shapes: DataFrame | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, source: "Source | FeedFiles") -> "FeedFiles":
+    def open(cls, spark: SparkSession, source: Source | Self) -> Self:
         """The files archived in a source's ``feed_files`` table, or files that are open already."""
         return source if isinstance(source, cls) else cls(open_tables(spark, source)["feed_files"])
 
@@ -49,13 +50,13 @@ class FeedFiles:
         files = self._decoded.drop("text")
         return files if self.large is None else stack([files, _with_shape(self.large)])
 
-    def of(self, feed: Feed) -> "FeedFiles":
+    def of(self, feed: Feed) -> Self:
         """Just the files of one feed."""
         frames = {"whole": self.whole, "large": self.large, "known_shapes": self.known_shapes}
         belongs = F.col("feed") == feed.name
         return replace(self, **{n: f.where(belongs) for n, f in frames.items() if f is not None})
 
-    def inspected(self) -> "FeedFiles":
+    def inspected(self) -> Self:
         """The same files with their :attr:`shapes` computed once, for a job that asks often."""
         return replace(self, known_shapes=materialize(self.shapes))
 
@@ -95,7 +96,7 @@ class FeedFiles:
         )
 
     def head(self, n_rows: int) -> DataFrame:
-        """``(file_id, row_no, values)`` for the first records of each file, missing cells as null."""
+        """``(file_id, row_no, values)`` for each file's first records, missing cells as null."""
         first = self.records.where(F.col("row_no") <= n_rows)
         values = _values(delimited.raw_cells(F.col("record")))
         return first.select("file_id", "row_no", values.alias("values"))
@@ -110,7 +111,8 @@ class FeedFiles:
         if own_positions is not None:
             records = lookup(records, own_positions, "file_id", "left", spread="row_no")
             positions = F.coalesce("positions", positions)
-        picked = F.transform(positions, lambda at: F.when(at < F.col("n_columns"), F.get("cells", at)))
+        width = F.col("n_columns")
+        picked = F.transform(positions, lambda at: F.when(at < width, F.get("cells", at)))
         rows = spread_array(records, _values(picked), list(feed.positions))
         return rows.select("file_id", "row_no", feed.tag, *feed.positions)
 

@@ -1,8 +1,10 @@
 """A landing folder: downloaded files lying on shared storage."""
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,7 +35,7 @@ class Landing:
     whole_file_bytes: int = WHOLE_FILE_BYTES
 
     @classmethod
-    def standard(cls, spark: SparkSession, folder: str, years: Iterable[int]) -> "Landing":
+    def standard(cls, spark: SparkSession, folder: str, years: Iterable[int]) -> Self:
         """A folder of ``admissions_<year>.csv``, ``survey_master.csv``, ``survey_licence.csv``."""
         files = [(f"admissions_{year}.csv", ADMISSIONS.name, year, None) for year in years]
         files += [(f"survey_{d}.csv", SURVEYS.name, None, d) for d in ("master", "licence")]
@@ -41,7 +43,7 @@ class Landing:
         return cls(literal_table(spark, ((n, *f) for n, f in enumerate(files, 1)), schema), folder)
 
     @classmethod
-    def unpack(cls, archive: DataFrame, folder: str | None = None) -> "Landing":
+    def unpack(cls, archive: DataFrame, folder: str | None = None) -> Self:
         """Write the files of an archive table to a folder, by default a new one on shared storage.
 
         Each is named after its id, since a name from the data could point outside the folder. A
@@ -120,8 +122,11 @@ class Landing:
 
 
 def _write_files(archive: DataFrame, folder_uri: str) -> None:
+    # Arrow spells two of Hadoop's schemes differently.
+    location = re.sub("^s3a:", "s3:", folder_uri.removeprefix("file:"))
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = fs.FileSystem.from_uri(folder_uri.removeprefix("file:").replace("s3a:", "s3:"))
+        files, folder = fs.FileSystem.from_uri(location)
         for batch in batches:
             for name, content in zip(*batch.to_pydict().values(), strict=True):
                 target, hidden = f"{folder}/{name}", f"{folder}/.{uuid.uuid4().hex}"

@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ class Part:
     partition: str | None = None
     # Otherwise, the values whose rows have been replaced since.
     retired: Sequence[str] = ()
+    # How many times its rows have been merged from smaller parts.
+    generation: int = 0
 
 
 @dataclass(frozen=True)
@@ -61,27 +64,29 @@ class StoredTable:
             nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)
             return spark.range(0).select(*nulls).limit(0)
         rows = stack(self._scan(spark, paths, *scan) for scan, paths in scans.items())
-        return keep_last(rows, self.revision_key, self.revision_order) if self.revision_key else rows
+        if self.revision_key:
+            return keep_last(rows, self.revision_key, self.revision_order)
+        return rows
 
-    def only(self, partitions: Iterable[object]) -> "StoredTable":
+    def only(self, partitions: Iterable[object]) -> Self:
         """Just the parts that hold the given partitions."""
         wanted = {str(value) for value in partitions}
         return replace(self, parts=[part for part in self.parts if part.partition in wanted])
 
-    def since(self, earlier: "StoredTable") -> "StoredTable":
-        """Just the parts that an earlier state of the table did not have."""
-        known = {part.path for part in earlier.parts}
+    def without(self, other: Self) -> Self:
+        """Just the parts that another state of the table does not have."""
+        known = {part.path for part in other.parts}
         return replace(self, parts=[part for part in self.parts if part.path not in known])
 
-    def append(self, rows: "StoredTable") -> "StoredTable":
+    def append(self, rows: Self) -> Self:
         """This table with more rows."""
         return replace(self, parts=[*self.parts, *rows.parts])
 
-    def keeping_last(self, key: Sequence[str], order: Sequence[str]) -> "StoredTable":
+    def keeping_last(self, key: Sequence[str], order: Sequence[str]) -> Self:
         """This table read as the last row of each key, which makes an append an upsert."""
         return replace(self, revision_key=list(key), revision_order=list(order))
 
-    def replace_partitions(self, values: Iterable[object], rows: "StoredTable") -> "StoredTable":
+    def replace_partitions(self, values: Iterable[object], rows: Self) -> Self:
         """This table with ``rows`` in place of all it held in the given partitions."""
         gone = {str(value) for value in values}
         kept = [
@@ -242,4 +247,5 @@ class Store:
     def _decode(self, entry: dict) -> StoredTable:
         parts = [Part(**part) for part in entry["parts"]]
         parts = [p if ":/" in p.path else replace(p, path=f"{self.root}/{p.path}") for p in parts]
-        return StoredTable(**{**entry, "schema": StructType.fromJson(entry["schema"]), "parts": parts})
+        schema = StructType.fromJson(entry["schema"])
+        return StoredTable(**{**entry, "schema": schema, "parts": parts})

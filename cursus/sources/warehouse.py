@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ class Warehouse(Store):
     """A store whose versions all have the six tables, facts being partitioned by year."""
 
     @classmethod
-    def open(cls, spark: SparkSession, source: Source, root: str | None = None) -> "Warehouse":
+    def open(cls, spark: SparkSession, source: Source, root: str | None = None) -> Self:
         """The warehouse that a job is to change.
 
         If ``root`` holds none yet, its first version is the six tables of ``source``. Stored

@@ -83,7 +83,9 @@ def start_new_institutions(
         unknown = materialize(changed).join(institutions.select("code"), "code", "left_anti")
         return _revised(store, state, "new_institution", unknown, ["code"])
 
-    return sink.start(sightings, store, "new_institutions", handle, output_mode="update", every=every)
+    return sink.start(
+        sightings, store, "new_institutions", handle, output_mode="update", every=every
+    )
 
 
 def stream_new_institutions(

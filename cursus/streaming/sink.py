@@ -12,8 +12,7 @@ from cursus.sources.store import Snapshot, Store, StoredTable
 # Takes a batch and the state before it, writes what it needs, and returns the changed tables.
 BatchHandler = Callable[[DataFrame, Snapshot], Mapping[str, StoredTable]]
 
-# A table that readers must merge is rewritten once it has this many parts.
-MAX_REVISED_PARTS = 48
+PARTS_PER_GENERATION = 48
 
 
 def start(
@@ -39,7 +38,8 @@ def start(
             batch.write.format("noop").mode("append").save()
             return
         with intermediate_scope(store.spark):
-            changes = {table: _compacted(store, rows) for table, rows in handle(batch, state).items()}
+            changed = handle(batch, state)
+            changes = {table: _compacted(store, changed[table]) for table in changed}
         store.commit(state, changes, {progress: batch_id}, action="stream", stream=name)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -60,7 +60,16 @@ def appended(state: Snapshot, written: Mapping[str, StoredTable]) -> dict[str, S
     }
 
 
-def _compacted(store: Store, table: StoredTable) -> StoredTable:
-    if not table.revision_key or len(table.parts) < MAX_REVISED_PARTS:
+def _compacted(store: Store, table: StoredTable, generation: int = 0) -> StoredTable:
+    """Merge the parts of a generation into the next once there are many of them.
+
+    That keeps a long-running stream's tables in few parts, while a row is rewritten only a
+    logarithmic number of times.
+    """
+    peers = replace(table, parts=[part for part in table.parts if part.generation == generation])
+    if len(peers.parts) < PARTS_PER_GENERATION:
         return table
-    return replace(store.write(table.read(store.spark), table.partition_by), schema=table.schema)
+    merged = store.write(peers.read(store.spark), table.partition_by)
+    promoted = [replace(part, generation=generation + 1) for part in merged.parts]
+    smaller = replace(table, parts=[*table.without(peers).parts, *promoted])
+    return _compacted(store, smaller, generation + 1)

@@ -86,15 +86,18 @@ def start_outcome_upsert(
         names = match_names(valid.select("name").distinct(), dimensions["institution"])
         placed = lookup(valid, names, "name", spread="row_id")
         facts = placed.select(*OUTCOME_KEY, *OUTCOME_ORDER, *SURVEYS.measures)
+        latest = keep_last(facts.dropna(subset=OUTCOME_KEY), OUTCOME_KEY, OUTCOME_ORDER)
+        unmatched = placed.where(F.isnull("institution_id"))
         written = store.write_all(
             {
-                "latest_outcome": keep_last(facts.dropna(subset=OUTCOME_KEY), OUTCOME_KEY, OUTCOME_ORDER),
-                "parked_survey_row": placed.where(F.isnull("institution_id")).select(*identity, "cells.*"),
+                "latest_outcome": latest,
+                "parked_survey_row": unmatched.select(*identity, "cells.*"),
                 "invalid_survey_row": quarantined(rows, *identity),
             }
         )
         tables = sink.appended(state, written)
-        return tables | {"latest_outcome": tables["latest_outcome"].keeping_last(OUTCOME_KEY, OUTCOME_ORDER)}
+        tables["latest_outcome"] = tables["latest_outcome"].keeping_last(OUTCOME_KEY, OUTCOME_ORDER)
+        return tables
 
     loadable = triaged.where(F.col("verdict") != "filtered")
     return sink.start(loadable, store, "outcome_upsert", handle, every=every)

@@ -42,7 +42,7 @@ def specified_result(name, folder):
 
 
 def assert_as_specified(frame, name, folder):
-    """The DataFrame has the statement's column names, types and rows, and its order if it has one."""
+    """The DataFrame has the statement's columns, types and rows, and its order if it has one."""
     expected, actual = specified_result(name, folder), frame.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     ending = specification(name).strip().splitlines()[-1]

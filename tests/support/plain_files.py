@@ -33,11 +33,16 @@ class PlainFile:
             return "empty"
         return "too_narrow" if self.feed == "survey" and len(self.header) <= 2 else "ok"
 
+    def row_id(self, row_no):
+        """One number that orders rows by file and then within the file."""
+        return self.file_id * 10**6 + row_no
+
     def column(self, position):
         """The cell of every record at a position, or None where it is missing."""
         return [
             record[position]
-            if position < min(len(record), len(self.header)) and record[position] not in MISSING_TOKENS
+            if position < min(len(record), len(self.header))
+            and record[position] not in MISSING_TOKENS
             else None
             for record in self.records
         ]

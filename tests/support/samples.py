@@ -37,7 +37,12 @@ def read_table(folder, name):
 
 
 def admission_row(row_id, **cells):
-    usual = {"file_year": 2023, "code": "0000001A", "name": "Université de Valmer", "label": "Droit"}
+    usual = {
+        "file_year": 2023,
+        "code": "0000001A",
+        "name": "Université de Valmer",
+        "label": "Droit",
+    }
     return {"row_id": row_id, "published_at": PUBLISHED, **usual, **cells}
 
 
@@ -53,7 +58,8 @@ def survey_row(row_id, **cells):
 
 
 def institution_row(institution_id, name, **columns):
-    return {"institution_id": institution_id, "code": f"{institution_id:07d}A", "name": name, **columns}
+    code = f"{institution_id:07d}A"
+    return {"institution_id": institution_id, "code": code, "name": name, **columns}
 
 
 def programme_row(programme_id, institution_id, label, **columns):
@@ -63,7 +69,8 @@ def programme_row(programme_id, institution_id, label, **columns):
 
 def file_row(file_id, content, feed="admissions"):
     tag = {"file_year": 2023} if feed == "admissions" else {"degree": "master"}
-    return {"file_id": file_id, "file_name": f"{file_id}.csv", "feed": feed, "content": content, **tag}
+    name = f"{file_id}.csv"
+    return {"file_id": file_id, "file_name": name, "feed": feed, "content": content, **tag}
 
 
 def as_file(feed, rows, encoding="utf-8"):
@@ -108,8 +115,10 @@ ODD_FILES = (
     b"\xef\xbb\xbf\r\nfili;FILI;fili",
     b"a;b\n1;2\n",
     b"a,b,c\n1,2,3",
-    b'\xef\xbb\xbf"do;maine";"two\nlines";"say ""hi"""\r\n1;2.5;x\r\n\r\n"3";;"NA"\r\n4\r\n5;6;7;8;9',
-    b'ann\xe9e;annee_bis;Disc\n5" pipe;"open\r\n\n\r\n;still ""open""\n";a"b"c\n"";" ";\n \n1e3; 7 ;+.5\n',
+    b'\xef\xbb\xbf"do;maine";"two\nlines";"say ""hi"""\r\n'
+    + b'1;2.5;x\r\n\r\n"3";;"NA"\r\n4\r\n5;6;7;8;9',
+    b"ann\xe9e;annee_bis;Disc\n"
+    + b'5" pipe;"open\r\n\n\r\n;still ""open""\n";a"b"c\n"";" ";\n \n1e3; 7 ;+.5\n',
     b'x;y;z\n"a\n";"b\n";"c\n"\n";";"""";"\n"""\n' + b"1;0.1;\n" * 13 + b"2;0.1;1e999\n",
 )
 
@@ -152,7 +161,8 @@ _SUBJECTS = (
     None,
 )
 _ODD_NUMBERS = (
-    "0", "0.4", "0.5", "-0.4", "-0.5", "-0.004", "100.004", "100.005", "41.005", "1000", "+40", ".5",
+    "0", "0.4", "0.5", "-0.4", "-0.5", "-0.004", "100.004", "100.005", "41.005", "1000",
+    "+40", ".5",
     "60.", "5E1", "1e-400", "1e400", "1e25", "2147483647.4", "2147483647.5", "\t7 ", f"7{NO_BREAK}",
     "100.00499999999999999", "12,5", "1 970", f"1{NO_BREAK}970", "1.850,50", "1d", "0x1F", "inf",
     "NaN", "ns", "-", ".", "", "\N{ARABIC-INDIC DIGIT FIVE}", None,
@@ -191,10 +201,11 @@ def _odd_admission(draw, row_id):
 
 def _odd_survey(draw, row_id):
     situations = ("à 18 mois", "18 mois", "30 mois", "18 mois et 30 mois", "18 MOIS", None)
+    years = ("2010", "2 022,7", "2022", "2024", "2147483647", "2009,9", "3e9", None)
     return survey_row(
         row_id,
         degree=draw.choice(("master", "master", "licence", "Master")),
-        survey_year=draw.choice(("2010", "2 022,7", "2022", "2024", "2147483647", "2009,9", "3e9", None)),
+        survey_year=draw.choice(years),
         code=draw.choice(_CODES),
         name=draw.choice((*_NAMES, *_NAMES[:1] * 8, "Institut de nulle part", None)),
         discipline=draw.choice(_SUBJECTS),
@@ -205,7 +216,8 @@ def _odd_survey(draw, row_id):
 
 def _odd_warehouse(draw):
     def share():
-        return draw.choice((None, *map(Decimal, ("0", "0.05", "10", "10", "33.35", "80.04", "100"))))
+        shares = ("0", "0.05", "10", "10", "33.35", "80.04", "100")
+        return draw.choice((None, *map(Decimal, shares)))
 
     def count(*edges):
         return draw.choice((None, *edges))
@@ -264,18 +276,24 @@ def _odd_warehouse(draw):
 
 
 def _odd_lookups(draw):
+    host = "https://files.example"
+
     def resource():
         members = {
             "title": draw.choice(("Données 2023", "ÉDITION Master", None)),
             "format": draw.choice(("csv", "Text/CSV", " csv", "pdf", None)),
-            "url": draw.choice(("https://files.example/A.CSV", "https://files.example/2023", "", None)),
+            "url": draw.choice((f"{host}/A.CSV", f"{host}/2023", "", None)),
         }
         return {name: value for name, value in members.items() if draw.random() < 0.9}
 
     def body():
         whole = json.dumps({"resources": [resource() for _ in range(draw.randint(0, 5))], "n": 1})
-        damaged = (whole[:-1], whole + "x", f"[{whole}]", whole.replace('"', "'"), "{}", "<html>", "", None)
-        misshapen = ('{"resources": 3}', '{"resources": [3, null, [], {"title": 7, "url": "a.csv"}]}')
+        damaged = (whole[:-1], whole + "x", f"[{whole}]", whole.replace('"', "'"))
+        damaged += ("{}", "<html>", "", None)
+        misshapen = (
+            '{"resources": 3}',
+            '{"resources": [3, null, [], {"title": 7, "url": "a.csv"}]}',
+        )
         return draw.choice((whole,) * 12 + damaged + misshapen)
 
     lookups = [

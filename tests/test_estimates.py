@@ -57,7 +57,8 @@ def test_frequent_values_are_all_found(spark, folder):
     rows = read_table(folder, "admission_feed")
     columns = ("code", "name", "academy", "track", "label")
     exact = Counter((name, row[name]) for row in rows for name in columns if row[name] is not None)
-    found = {row[:2]: row[2] for row in rows_of(feed_profiles.approx_frequent_values(spark, folder))}
+    estimates = feed_profiles.approx_frequent_values(spark, folder)
+    found = {(name, value): n_rows for name, value, n_rows in estimates.collect()}
     assert found.keys() >= {value for value, n in exact.items() if n >= 0.01 * len(rows)}
     for value, estimate in found.items():
         assert exact[value] >= 0.005 * len(rows)
@@ -65,7 +66,8 @@ def test_frequent_values_are_all_found(spark, folder):
 
 
 def test_every_unmatched_name_gets_its_most_similar_institution(spark, folder):
-    stored = {row["institution_id"]: row["name"].lower() for row in read_table(folder, "institution")}
+    institutions = read_table(folder, "institution")
+    stored = {row["institution_id"]: row["name"].lower() for row in institutions}
     best = {
         row["name"]: max(trigram_similarity(row["name"].lower(), name) for name in stored.values())
         for row in specified_result("join_name_contains", folder).to_pylist()
@@ -98,7 +100,10 @@ def test_fields_are_predicted_well_on_held_out_programmes(spark, medium_tables,
     ],
 )
 def test_a_programme_never_learns_from_its_own_field(spark, tmp_path, field_ids, predicted):
-    programmes = [programme_row(n, 1, ("Droit", "")[n], field_id=f) for n, f in enumerate(field_ids)]
+    programmes = [
+        programme_row(1, 1, "Droit", field_id=field_ids[0]),
+        programme_row(2, 1, "", field_id=field_ids[1]),
+    ]
     rows = predict_programme_field(spark, samples.write_tables(tmp_path, programme=programmes))
     assert [row.predicted_code for row in rows.orderBy("programme_id").collect()] == predicted
 
@@ -118,7 +123,10 @@ def test_a_programme_never_learns_from_its_own_salaries(spark, tmp_path):
         tmp_path,
         institution=[institution_row(1, "École")],
         programme=[programme_row(1, 1, "a"), programme_row(2, 1, "b", field_id=None)],
-        outcome=[{"programme_id": p, "year": y, "median_salary": s} for (p, y), s in salaries.items()],
+        outcome=[
+            {"programme_id": programme_id, "year": year, "median_salary": salary}
+            for (programme_id, year), salary in salaries.items()
+        ],
     )
     rows = estimate_median_salary(spark, folder).orderBy("programme_id").collect()
     assert [row.estimated_salary for row in rows] == pytest.approx([3000, 3000, 1000])
@@ -131,7 +139,8 @@ def test_forecast_beats_repeating_the_latest_rate(spark, medium_tables):
     latest = rows.programme_id.map(past.groupby("programme_id").access_rate.last())
     baseline = latest.fillna(past.access_rate.mean())
     assert rows.predicted_rate.between(0, 100).all()
-    errors = [np.sqrt(((rate - rows.actual_rate) ** 2).mean()) for rate in (rows.predicted_rate, baseline)]
+    misses = (rate - rows.actual_rate for rate in (rows.predicted_rate, baseline))
+    errors = [np.sqrt((miss**2).mean()) for miss in misses]
     assert errors[0] < 0.9 * errors[1]
 
 
@@ -140,15 +149,18 @@ def test_forecast_ignores_the_year_that_it_forecasts(spark, odd_tables):
     hidden = F.when(F.col("year") < 2023, F.col("access_rate"))
     blind = tables | {"admission": tables["admission"].withColumn("access_rate", hidden)}
     seen, unseen = (
-        dict(rows_of(forecast_access_rate(spark, source).drop("actual_rate"))) for source in (tables, blind)
+        dict(rows_of(forecast_access_rate(spark, source).drop("actual_rate")))
+        for source in (tables, blind)
     )
     assert len(seen) == tables["admission"].where("year = 2023").count()
     assert seen == pytest.approx(unseen)
-    assert {row.predicted_rate for row in forecast_access_rate(spark, tables, year=2021).collect()} == {None}
+    without_a_past = forecast_access_rate(spark, tables, year=2021)
+    assert {row.predicted_rate for row in without_a_past.collect()} == {None}
 
 
 def test_segments_are_compact_and_published(spark, medium_tables, tmp_path):
-    facts = open_tables(spark, medium_tables)["admission"].where("year = 2023").dropna(subset=MEASURES)
+    facts = open_tables(spark, medium_tables)["admission"]
+    facts = facts.where("year = 2023").dropna(subset=MEASURES)
     segments = segment_programmes(spark, medium_tables, output=tmp_path)
     rows = facts.join(segments, "programme_id", "full").toPandas()
     values = rows[MEASURES].to_numpy(float)

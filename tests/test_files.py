@@ -9,7 +9,12 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from cursus.jobs.files import explore_files, profile_numeric, scan_admission_files, scan_survey_files
+from cursus.jobs.files import (
+    explore_files,
+    profile_numeric,
+    scan_admission_files,
+    scan_survey_files,
+)
 from cursus.model.feeds import ADMISSIONS, FEEDS, SURVEYS
 from cursus.plans import headers
 from cursus.plans.file_profiles import preview_files, scan_file_status
@@ -21,6 +26,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_files import all_files, as_number, usable_files
 
 LAYOUTS = {feed.name: feed for feed in FEEDS}
+LEVELS = {"master": "Master"}
 
 
 @pytest.fixture(params=["medium_tables", "odd_tables"])
@@ -30,8 +36,10 @@ def folder(request):
 
 def statuses(folder):
     return [
-        (f.file_id, f.status, f.encoding, *((len(f.header), len(f.records)) if f.encoding else [None] * 2))
-        for f in all_files(folder)
+        (file.file_id, file.status, file.encoding, len(file.header), len(file.records))
+        if file.encoding
+        else (file.file_id, "absent", None, None, None)
+        for file in all_files(folder)
     ]
 
 
@@ -64,7 +72,7 @@ def test_admission_files_are_staged_by_position(spark, folder):
 
 def test_survey_files_are_staged_with_their_level(spark, folder):
     expected = [
-        (file.file_id, row_no, degree, "Master" if degree == "master" else "Licence Pro", *row.values())
+        (file.file_id, row_no, degree, LEVELS.get(degree, "Licence Pro"), *row.values())
         for file in usable_files(folder, "survey")
         for degree in [file.about["degree"]]
         for row_no, row in enumerate(file.feed_rows(SURVEYS), 1)
@@ -73,8 +81,8 @@ def test_survey_files_are_staged_with_their_level(spark, folder):
 
 
 def test_positions_are_a_setting_and_skipped_files_are_reported(spark, tmp_path, caplog):
-    files = [samples.file_row(1, b"a;b\n1;2;3"), samples.file_row(2, None), samples.file_row(3, b"")]
-    folder = samples.write_tables(tmp_path, feed_files=files)
+    files = map(samples.file_row, (1, 2, 3), (b"a;b\n1;2;3", None, b""))
+    folder = samples.write_tables(tmp_path, feed_files=list(files))
     layout = replace(ADMISSIONS, positions={"code": 1, "name": 2})
     assert rows_of(scan_admission_files(spark, folder, layout=layout)) == [(1, 1, 2023, "2", None)]
     assert "2 (absent), 3 (empty)" in caplog.text
@@ -125,12 +133,15 @@ def test_numeric_profile_is_exact(spark, folder, tmp_path):
 
 
 def test_missing_headers_get_suggestions(spark, folder):
+    def similar(name, header):
+        return "|".join(cell for cell in header if name[:4] in cell.lower()) or None
+
     expected = [
         (
             file.file_id,
             name,
             name in file.header,
-            None if name in file.header else "|".join(h for h in file.header if name[:4] in h.lower()) or None,
+            None if name in file.header else similar(name, file.header),
         )
         for file in usable_files(folder)
         for name in LAYOUTS[file.feed].expected_headers
@@ -161,7 +172,10 @@ def test_join_candidates_keep_their_spelling(spark, folder):
 def test_drift_is_measured_against_the_commonest_header(spark, folder):
     expected = []
     for feed, layout in LAYOUTS.items():
-        names = {f.file_id: dict(enumerate(map(str.lower, f.header))) for f in usable_files(folder, feed)}
+        names = {
+            file.file_id: dict(enumerate(map(str.lower, file.header)))
+            for file in usable_files(folder, feed)
+        }
         for position in layout.positions.values():
             votes = Counter(found[position] for found in names.values() if position in found)
             usual = min(votes, key=lambda name: (-votes[name], name), default=None)
@@ -177,11 +191,12 @@ def test_any_text_is_cut_like_the_csv_module_does(spark, tmp_path, configure, wh
     # Deliberately corrupted text, made up for the test: quotes and line breaks in any position.
     draw = random.Random(7)
     pieces = [b'"', b'"', b'""', b";", b";", b"\n", b"\r\n", b"a", b" ", "é".encode()]
+    endings = [b'x";', b'x";\xe9']
     contents = [
-        b"h;" * 30 + b"\n" + b"".join(draw.choices(pieces, k=300)) + b'x";' + draw.choice([b"", b"\xe9"])
+        b"".join([b"h;" * 30, b"\n", *draw.choices(pieces, k=300), draw.choice(endings)])
         for _ in range(12)
     ]
-    rows = [samples.file_row(n, content) for n, content in enumerate([*contents, *samples.ODD_FILES])]
+    rows = [samples.file_row(*file) for file in enumerate([*contents, *samples.ODD_FILES])]
     folder = samples.write_tables(tmp_path / "tables", feed_files=rows)
     landing = Landing.unpack(open_tables(spark, folder)["feed_files"], str(tmp_path / "in box+1"))
     configure({"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "5"})

@@ -31,7 +31,8 @@ def test_plain_numbers(spark):
 def test_french_numbers(spark):
     read = {"93": 93.0, "12,5": 12.5, "1 970": 1970.0, f"{NO_BREAK}2,1e3": 2100.0}
     refused = ("ns", "nd", "", "-", "1.850,50", f"1{NO_BREAK}970", None)
-    assert_maps(spark, lambda c: numbers.number(numbers.from_french(c)), read | dict.fromkeys(refused))
+    cases = read | dict.fromkeys(refused)
+    assert_maps(spark, lambda cell: numbers.number(numbers.from_french(cell)), cases)
 
 
 def test_rounding_uses_the_digits_as_written(spark):
@@ -60,7 +61,8 @@ def test_bounds_apply_after_rounding(spark):
 
 
 def test_tidying_text(spark):
-    assert_maps(spark, text.tidy, {f"{NO_BREAK}\ta b\n": "a b", " nan ": None, "NaN": "NaN", " ": None})
+    cases = {f"{NO_BREAK}\ta b\n": "a b", " nan ": None, "NaN": "NaN", " ": None, "été": "été"}
+    assert_maps(spark, text.tidy, cases | {f"a{blank}": "a" for blank in text.WHITE_SPACE})
 
 
 def test_institution_codes(spark):
@@ -107,13 +109,23 @@ def test_nearest_year_prefers_the_earlier(spark, choices, cases):
                 (None,): "Autre",
             },
         ),
-        (rules.TRACK_FIELD, {("Droit informatique",): "INFO", ("DROIT",): "DROIT", ("Bio",): "AUTRE"}),
-        (rules.DISCIPLINE_FIELD, {("Économie",): "AUTRE", ("1er degré",): "ECO-GEST", ("Bio",): "BIO"}),
-        (rules.KeywordRules((("yes", {"note": ("A.b",)}),), "no"), {("xa.B",): "yes", ("axb",): "no"}),
+        (
+            rules.TRACK_FIELD,
+            {("Droit informatique",): "INFO", ("DROIT",): "DROIT", ("Bio",): "AUTRE"},
+        ),
+        (
+            rules.DISCIPLINE_FIELD,
+            {("Économie",): "AUTRE", ("1er degré",): "ECO-GEST", ("Bio",): "BIO"},
+        ),
+        (
+            rules.KeywordRules((("yes", {"note": ("A.b",)}),), default="no"),
+            {("xa.B",): "yes", ("axb",): "no"},
+        ),
     ],
 )
 def test_the_first_rule_that_applies_wins(spark, keyword_rules, cases):
-    rows = literal_table(spark, cases, ", ".join(f"{name} string" for name in keyword_rules.columns))
+    schema = ", ".join(f"{name} string" for name in keyword_rules.columns)
+    rows = literal_table(spark, cases, schema)
     assert {row[:-1]: row[-1] for row in rows_of(classify(rows, result=keyword_rules))} == cases
 
 

@@ -77,7 +77,8 @@ def test_an_unreadable_table_does_not_stop_the_counts(spark, tmp_path):
     # Deliberately corrupted for the test.
     (tmp_path / "outcome.parquet").write_bytes(b"not a Parquet file")
     counts = audit_table_counts(spark, folder, names=["outcome", "nowhere", "campaign"]).collect()
-    assert [(row.n_rows, bool(row.error)) for row in counts] == [(None, True), (None, True), (3, False)]
+    assert [row.n_rows for row in counts] == [None, None, 3]
+    assert [bool(row.error) for row in counts] == [True, True, False]
 
 
 def test_invalid_rows_are_stored_apart_with_their_raw_cells(spark, odd_tables, tmp_path):
@@ -87,7 +88,9 @@ def test_invalid_rows_are_stored_apart_with_their_raw_cells(spark, odd_tables, t
     raw = {row["row_id"]: row for row in read_table(odd_tables, "admission_feed")}
     invalid = published["admission_invalid"].collect()
     assert len(invalid) == checked.where("NOT valid").count() > 0
-    assert all(row.reasons and row.cells.asDict().items() < raw[row.row_id].items() for row in invalid)
+    for row in invalid:
+        assert row.reasons
+        assert row.cells.asDict().items() < raw[row.row_id].items()
 
 
 def test_repeated_keys_and_orphans_are_published(spark, tmp_path):
@@ -104,7 +107,8 @@ def test_repeated_keys_and_orphans_are_published(spark, tmp_path):
 def test_stored_values_are_checked_against_every_kind_of_rule(spark, odd_tables, small_tables):
     assert validation.validate_constraints(spark, small_tables).where("n_rows > 0").isEmpty()
     tables = dict(open_tables(spark, odd_tables))
-    tables["campaign"] = tables["campaign"].selectExpr("nullif(campaign_id, 1) campaign_id", "1999 year")
+    broken = ("nullif(campaign_id, 1) AS campaign_id", "1999 AS year")
+    tables["campaign"] = tables["campaign"].selectExpr(*broken)
     assert dict(rows_of(validation.validate_constraints(spark, tables).where("n_rows > 0"))) == {
         "institution.city.max_length": 1,
         "institution.kind.allowed": 1,
@@ -115,7 +119,8 @@ def test_stored_values_are_checked_against_every_kind_of_rule(spark, odd_tables,
 
 def test_files_to_fetch_are_published_and_counted(spark, odd_tables, tmp_path, caplog):
     caplog.set_level(logging.INFO, "cursus")
-    actions = Counter(row.action for row in plan_downloads(spark, odd_tables, output=tmp_path).collect())
+    plan = plan_downloads(spark, odd_tables, output=tmp_path)
+    actions = Counter(row.action for row in plan.collect())
     published = open_tables(spark, tmp_path)
     assert published["file_to_fetch"].count() == actions["fetch"] > 0
     assert published["file_without_url"].count() == actions["no_url"] > 0

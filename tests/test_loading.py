@@ -42,7 +42,8 @@ def test_last_valid_row_wins_and_first_row_describes(spark, tmp_path):
         admission_row(7, label="bad code", code="INVALIDE"),
     ]
     folder, root = samples.write_tables(tmp_path / "in", admission_feed=feed), tmp_path / "out"
-    facts = loads.load_admissions(spark, folder, warehouse=root).select("label", "year", "access_rate")
+    facts = loads.load_admissions(spark, folder, warehouse=root)
+    facts = facts.select("label", "year", "access_rate")
     assert_same_rows(facts.collect(), [("emptied", 2023, None), ("guarded", 2023, 40.0)])
     tables = open_tables(spark, root)
     assert rows_of(tables["institution"].select("institution_id", "city")) == [(1, None)]
@@ -71,9 +72,11 @@ def test_licence_rows_overwrite_master_rows_in_a_commit_of_their_own(spark, tmp_
     assert rows_of(facts.select("institution_ref", "median_salary")) == [("0000009A", 1500)]
     warehouse = Warehouse(spark, tmp_path / "out")
     tables = warehouse.snapshot()
-    assert rows_of(warehouse.snapshot(tables.version - 1)["outcome"].select("median_salary")) == [(2000,)]
+    after_masters = warehouse.snapshot(tables.version - 1)
+    assert rows_of(after_masters["outcome"].select("median_salary")) == [(2000,)]
     assert rows_of(tables["programme"].select("level")) == [("Master",)] * 2
-    created = tables["institution"].where("institution_id = 10").select("code", "name", "kind", "city")
+    created = tables["institution"].where("institution_id = 10")
+    created = created.select("code", "name", "kind", "city")
     assert rows_of(created) == [("I0000001", "Inconnu", "Université", None)]
     assert_same_rows(
         tables["survey_quarantine"].select("row_id", "reasons").collect(),
@@ -154,7 +157,8 @@ def test_a_campaign_year_out_of_range_is_refused(spark, odd_tables, year):
 
 
 def test_yearly_files_load_and_an_absent_one_is_skipped(spark, empty_tables, tmp_path, caplog):
-    content = samples.as_file(ADMISSIONS, [admission_row(1, label="Santé", admitted="7")], "latin-1")
+    row = admission_row(1, label="Santé", admitted="7")
+    content = samples.as_file(ADMISSIONS, [row], "latin-1")
     (tmp_path / "admissions_2022.csv").write_bytes(content)
     landing = Landing.standard(spark, str(tmp_path), [2021, 2022])
     facts = loads.load_admissions(spark, empty_tables, landing=landing)
@@ -167,13 +171,14 @@ def test_rebuilding_from_files_equals_loading_their_rows(spark, request, tmp_pat
     folder = request.getfixturevalue(tables)
     feeds = {
         feed.table: [
-            {**row, "row_id": file.file_id * 10**6 + row_no, feed.tag: file.about[feed.tag] or default}
+            {**row, "row_id": file.row_id(row_no), feed.tag: file.about[feed.tag] or default}
             for file in usable_files(folder, feed.name)
             for row_no, row in enumerate(file.feed_rows(feed))
         ]
         for feed, default in ((ADMISSIONS, 0), (SURVEYS, "unknown"))
     }
-    rows = specified_result("warehouse_after_load", samples.write_tables(tmp_path, **feeds)).to_pylist()
+    as_tables = samples.write_tables(tmp_path, **feeds)
+    rows = specified_result("warehouse_after_load", as_tables).to_pylist()
     institutions = {r["institution_id"]: r for r in rows if r["table_name"] == "institution"}
     codes = {r["field_id"]: r["code"] for r in samples.read_table(tmp_path, "study_field")}
     totals = Counter()
@@ -188,7 +193,8 @@ def test_rebuilding_from_files_equals_loading_their_rows(spark, request, tmp_pat
             institutions[row["institution_id"]]["name"],
             row["level"],
             codes[row["field_id"]],
-            *(totals[row["programme_id"], of] for of in ("admission", "admitted", "outcome", "respondents")),
+            *(totals[row["programme_id"], of] for of in ("admission", "admitted")),
+            *(totals[row["programme_id"], of] for of in ("outcome", "respondents")),
         )
         for row in rows
         if row["table_name"] == "programme"

@@ -81,7 +81,8 @@ def test_quantiles_of_a_group_that_spans_many_tasks(spark):
     ]
     assert_same_rows(describe(histogram, ["name"]).collect(), expected)
     stepped = [
-        (name, *np.quantile(v, [0.25, 0.5, 0.75], method="inverted_cdf")) for name, v in groups.items()
+        (name, *np.quantile(values, [0.25, 0.5, 0.75], method="inverted_cdf"))
+        for name, values in groups.items()
     ]
     assert sorted(rows_of(weighted_quartiles(histogram, ["name"]))) == stepped
 
@@ -118,7 +119,8 @@ def absorbed_one_by_one(names, probe_length):
 def test_absorption_equals_taking_names_one_by_one(spark, claims_per_task):
     # The last two do not contain their own probe, since a final sigma is lower-cased differently.
     names = [*dict.fromkeys(random_texts(5, 400, (2, 12), "abcdA")), "ΑΒΓΣΔ", "ΑΒΓΣΕ"]
-    assert absorbed(spark, names, 4, claims_per_task=claims_per_task) == absorbed_one_by_one(names, 4)
+    found = absorbed(spark, names, 4, claims_per_task=claims_per_task)
+    assert found == absorbed_one_by_one(names, 4)
 
 
 def test_absorbed_names_absorb_nobody_along_a_long_chain(spark):

@@ -11,7 +11,7 @@ from cursus.sources.files import FeedFiles
 from cursus.sources.tables import open_tables
 from tests.support.compare import physical_plan
 
-READ_ONLY = {name: q for name, q in all_queries().items() if q.__module__.startswith("cursus.plans")}
+READ_ONLY = {name: query for name, query in all_queries().items() if ".plans." in query.__module__}
 
 # The JVM does not compile a method with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -43,6 +43,7 @@ def test_staging_compiles_to_methods_that_the_jvm_optimises(spark, small_tables,
     tables, files = open_tables(spark, small_tables), FeedFiles.open(spark, small_tables)
     for feed, steps in ((ADMISSIONS, admission_rows), (SURVEYS, survey_rows)):
         for rows in (tables[feed.table], files.staged(feed)):
-            code = "".join(physical_plan(step(rows), "codegen") for step in (steps.clean, steps.triage))
+            code = physical_plan(steps.clean(rows), "codegen")
+            code += physical_plan(steps.triage(rows), "codegen")
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", code)
             assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD

@@ -56,7 +56,8 @@ def test_only_one_of_two_racing_commits_wins(spark, tmp_path):
 @pytest.mark.parametrize("adopted", [False, True])
 def test_replacing_a_year_leaves_the_others(spark, tmp_path, adopted):
     store = Store(spark, tmp_path)
-    old = store.write(facts(spark, (2021, "a"), (2022, "b"), (2023, "c")), None if adopted else "year")
+    rows = facts(spark, (2021, "a"), (2022, "b"), (2023, "c"))
+    old = store.write(rows, partition_by=None if adopted else "year")
     new = store.write(facts(spark, (2022, "B")), "year")
     table = new.only([]).append(old).replace_partitions([2022, 2023], new)
     store.commit(store.snapshot(), {"facts": table})

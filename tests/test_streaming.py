@@ -52,7 +52,7 @@ def assert_ends_as(table, name, folder):
 
 
 def test_admission_upsert(spark, odd_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(sink, "MAX_REVISED_PARTS", 7)
+    monkeypatch.setattr(sink, "PARTS_PER_GENERATION", 7)
     warehouse = Warehouse.open(spark, odd_tables)
     state = run_roughly(
         spark,
@@ -65,7 +65,8 @@ def test_admission_upsert(spark, odd_tables, tmp_path, monkeypatch):
     assert_ends_as(admissions_by_natural_key(state), "load_admissions", odd_tables)
     assert len(state.tables["admission"].parts) < 7
     checked = specified_result("checked_admissions", odd_tables).to_pylist()
-    invalid = [(r["row_id"], r["reasons"]) for r in checked if r["reasons"] and 2020 < r["year"] < 2024]
+    in_campaign = [row for row in checked if row["year"] in (2021, 2022, 2023)]
+    invalid = [(row["row_id"], row["reasons"]) for row in in_campaign if row["reasons"]]
     assert_same_rows(state["admission_quarantine"].select("row_id", "reasons").collect(), invalid)
 
 
@@ -142,7 +143,7 @@ def test_file_intake_logs_every_file(spark, odd_tables, tmp_path):
     files = [file for file in all_files(odd_tables) if file.about["content"]]
     feeds = {
         feed.table: [
-            {**row, "row_id": file.file_id * 10**6 + n, "degree": "any"}
+            {**row, "row_id": file.row_id(n), "degree": "any"}
             for file in files
             if (file.status, file.feed) == ("ok", feed.name)
             for n, row in enumerate(file.feed_rows(feed))
@@ -155,7 +156,10 @@ def test_file_intake_logs_every_file(spark, odd_tables, tmp_path):
         for name in ("clean_admissions", "clean_surveys")
         for row_id in specified_result(name, as_tables)["row_id"].to_pylist()
     ]
-    expected = [(f.file_id, f.status, f.encoding, len(f.records), kept.count(f.file_id)) for f in files]
+    expected = [
+        (file.file_id, file.status, file.encoding, len(file.records), kept.count(file.file_id))
+        for file in files
+    ]
     assert_same_rows(intake.stream_file_intake(spark, odd_tables).collect(), expected)
 
 
@@ -165,12 +169,15 @@ def test_file_intake_stages_each_file_once_across_restarts(spark, tmp_path):
     landing = Landing(wanted, str(tmp_path), whole_file_bytes=1000)
     arrivals = {
         "survey_master.csv": samples.as_file(SURVEYS, [samples.survey_row(1)]),
-        "admissions_2022.csv": samples.as_file(ADMISSIONS, [samples.admission_row(1)] * 2, "latin-1"),
+        "admissions_2022.csv": samples.as_file(
+            ADMISSIONS, [samples.admission_row(1)] * 2, "latin-1"
+        ),
     }
     for name, content in arrivals.items():
         (tmp_path / name).write_bytes(content)
         intake.start_file_intake(landing, store).awaitTermination()
     state = store.snapshot()
-    assert sorted(rows_of(state["intake_log"])) == [(1, "ok", "latin-1", 2, 2), (2, "ok", "utf-8", 1, 1)]
+    logged = sorted(rows_of(state["intake_log"]))
+    assert logged == [(1, "ok", "latin-1", 2, 2), (2, "ok", "utf-8", 1, 1)]
     assert rows_of(state["staged_admission"].select("name")) == [("Université de Valmer",)] * 2
     assert state["staged_survey"].count() == 1

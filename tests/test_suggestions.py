@@ -10,19 +10,24 @@ from cursus.model.feeds import ADMISSIONS, FEEDS
 from cursus.plans.column_maps import repair_column_maps, scan_repaired_files
 from cursus.plans.linking import FILLER_WORDS, link_survey_programmes
 from tests.support import samples
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows
 from tests.support.plain_files import usable_files
 from tests.support.samples import programme_row, read_table
 
 
 def test_the_most_specific_discipline_of_the_institution_wins(spark, tmp_path):
     surveyed = {1: "Droit", 2: "Droit de la santé", 3: "Chimie", 4: "Non renseigne"}
-    offered = {11: "Licence - DROIT", 12: "Master SANTE et droit", 13: "Adroit", 14: "Non renseigné 2"}
+    offered = {
+        11: "Licence - DROIT",
+        12: "Master SANTE et droit",
+        13: "Adroit",
+        14: "Non renseigné 2",
+    }
     programmes = [programme_row(number, 1, label) for number, label in (surveyed | offered).items()]
     folder = samples.write_tables(
         tmp_path,
         programme=[*programmes, programme_row(15, 2, "Droit")],
-        outcome=[{"programme_id": number, "year": 2021, "median_salary": number} for number in surveyed],
+        outcome=[{"programme_id": n, "year": 2021, "median_salary": n} for n in surveyed],
         admission=[
             {"programme_id": number, "year": year, "admitted": year}
             for number in (*offered, 15)
@@ -45,7 +50,8 @@ def test_links_equal_a_search_over_all_pairs(spark, request, tables):
 
     folder = request.getfixturevalue(tables)
     offered, surveyed = (
-        {row["programme_id"] for row in read_table(folder, fact)} for fact in ("admission", "outcome")
+        {row["programme_id"] for row in read_table(folder, fact)}
+        for fact in ("admission", "outcome")
     )
     programmes = read_table(folder, "programme")
     disciplines = defaultdict(list)
@@ -57,7 +63,8 @@ def test_links_equal_a_search_over_all_pairs(spark, request, tables):
     for row in programmes:
         choices = [
             (other is not row, -len(other["words"]))
-            + (other["level"] != row["level"], other["field_id"] != row["field_id"], other["programme_id"])
+            + (other["level"] != row["level"], other["field_id"] != row["field_id"])
+            + (other["programme_id"],)
             for other in disciplines[row["institution_id"]]
             if other is row or (other["words"] and other["words"] <= row["words"])
         ]
@@ -70,7 +77,7 @@ def test_links_equal_a_search_over_all_pairs(spark, request, tables):
 
 def test_a_damaged_layout_is_read_like_the_original(spark, tmp_path):
     rows = [
-        samples.admission_row(n, capacity=str(20 + n), applications=str(900 + n), access_rate=f"4{n}.5")
+        samples.admission_row(n, capacity=f"2{n}", applications=f"90{n}", access_rate=f"4{n}.5")
         for n in range(8)
     ]
     original = samples.as_file(ADMISSIONS, rows)
@@ -86,9 +93,11 @@ def test_a_damaged_layout_is_read_like_the_original(spark, tmp_path):
     folder = samples.write_tables(tmp_path, feed_files=files)
 
     proposals = repair_column_maps(spark, folder)
-    evidence = {row[:2]: row[2] for row in rows_of(proposals.select("file_id", "column_name", "evidence"))}
+    evidence = {(row.file_id, row.column_name): row.evidence for row in proposals.collect()}
     assert {file_id for file_id, _ in evidence} == {3, 4}
-    assert [evidence[3, name] for name in ("label", "code", "applications")] == ["in_place", "moved", "renamed"]
+    assert evidence[3, "label"] == "in_place"
+    assert evidence[3, "code"] == "moved"
+    assert evidence[3, "applications"] == "renamed"
     assert evidence[4, "access_rate"] == "missing"
     staged = scan_repaired_files(spark, folder)
     intact, repaired = (staged.where(f"file_id = {n}").drop("file_id").collect() for n in (0, 3))
@@ -97,7 +106,8 @@ def test_a_damaged_layout_is_read_like_the_original(spark, tmp_path):
 
 
 def test_proposals_follow_an_inserted_column_through_renamed_headers(spark, medium_tables):
-    headers = {file.file_id: list(map(str.lower, file.header)) for file in usable_files(medium_tables)}
+    files = usable_files(medium_tables)
+    headers = {file.file_id: list(map(str.lower, file.header)) for file in files}
     proposals = repair_column_maps(spark, medium_tables).collect()
     assert {row.feed for row in proposals} == {feed.name for feed in FEEDS}
     for row in proposals:

@@ -17,23 +17,33 @@ from cursus.sources.tables import Source, open_tables
 
 
 def scan_admission_files(
-    spark: SparkSession, source: Source | Landing, *, layout: Feed = ADMISSIONS
+    spark: SparkSession,
+    source: Source | Landing,
+    *,
+    layout: Feed = ADMISSIONS,
+    output: str | None = None,
 ) -> DataFrame:
     """The records of all admission files in a folder as one table, cells picked by position.
 
-    If ``source`` is no landing folder, the files archived in it are unpacked to one first.
+    If ``source`` is no landing folder, the files archived in it are unpacked to one first. Files
+    that give no rows are published as ``skipped_file``.
     """
-    return _scan(spark, source, layout)
+    return _scan(Store(spark, output), source, layout)
 
 
 def scan_survey_files(
-    spark: SparkSession, source: Source | Landing, *, layout: Feed = SURVEYS
+    spark: SparkSession,
+    source: Source | Landing,
+    *,
+    layout: Feed = SURVEYS,
+    output: str | None = None,
 ) -> DataFrame:
     """The records of all usable survey files in a folder, each with its file's degree and level.
 
-    If ``source`` is no landing folder, the files archived in it are unpacked to one first.
+    If ``source`` is no landing folder, the files archived in it are unpacked to one first. Files
+    that give no rows are published as ``skipped_file``.
     """
-    return _scan(spark, source, layout).select(
+    return _scan(Store(spark, output), source, layout).select(
         "file_id", "row_no", "degree", level_of_degree().alias("level"), *layout.positions
     )
 
@@ -44,14 +54,14 @@ def explore_files(
     """Publish everything worth knowing about files before loading them; return the column profile.
 
     The tables are ``column_profile``, ``numeric_profile``, ``preview``, ``missing_column``,
-    ``common_column`` and ``join_candidate``.
+    ``common_column``, ``join_candidate`` and ``skipped_file``.
     """
-    files = FeedFiles.open(spark, source)
+    files, store = FeedFiles.open(spark, source), Store(spark, output)
     with intermediate_scope(spark):
         counting = partial(materialize, file_profiles.value_counts(files))
         counts, files = concurrently(spark, counting, files.inspected)
-        files.log_skipped()
-        published = Store(spark, output).publish(
+        files.report_skipped(store)
+        published = store.publish(
             {
                 "column_profile": file_profiles.column_profile(files, counts),
                 "numeric_profile": _for_reading(file_profiles.numeric_profile(files, counts)),
@@ -78,13 +88,12 @@ def profile_numeric(
     return profile
 
 
-def _scan(spark: SparkSession, source: Source | Landing, layout: Feed) -> DataFrame:
+def _scan(store: Store, source: Source | Landing, layout: Feed) -> DataFrame:
     if not isinstance(source, Landing):
-        source = Landing.unpack(
-            open_tables(spark, source)["feed_files"].where(F.col("feed") == layout.name)
-        )
-    files = source.read().of(layout)
-    files.log_skipped()
+        archive = open_tables(store.spark, source)["feed_files"]
+        source = Landing.unpack(archive.where(F.col("feed") == layout.name))
+    files = source.read()
+    files.report_skipped(store)
     return files.staged(layout)
 
 

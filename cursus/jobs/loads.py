@@ -73,9 +73,10 @@ def load_all(
     The stages are ``all``, ``admissions``, ``surveys`` and ``report``, which loads nothing.
     """
     target = Warehouse.open(spark, source, warehouse)
-    before = table_sizes(target.snapshot()).selectExpr("table_name", "n_rows AS rows_before")
+    before = target.snapshot()
     run_stage(target, landing or source, stage, classifiers=classifiers)
-    return before.join(table_sizes(target.snapshot()), "table_name")
+    earlier = table_sizes(before).select("table_name", F.col("n_rows").alias("rows_before"))
+    return earlier.join(table_sizes(target.snapshot()), "table_name")
 
 
 def load_restart(spark: SparkSession, source: Source, *, failing_year: int = 2022) -> DataFrame:

@@ -19,7 +19,6 @@ ARRIVAL: Sequence[str] = ("file_id", "row_id")
 def feed_rows(spark: SparkSession, source: Source | FeedFiles, feed: Feed) -> DataFrame | None:
     """A feed's raw rows with their :data:`ARRIVAL` columns, or ``None`` if it is absent."""
     if isinstance(source, FeedFiles):
-        source.of(feed).log_skipped()
         return source.staged(feed).withColumnRenamed("row_no", "row_id")
     tables = open_tables(spark, source)
     if feed.table not in tables:

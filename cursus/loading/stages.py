@@ -12,8 +12,8 @@ from cursus.model.rules import STANDARD_CLASSIFIERS, Classifiers
 from cursus.plans.audits import audit_table_counts
 from cursus.runtime.parallel import concurrently
 from cursus.runtime.scratch import intermediate_scope
-from cursus.sources.files import FeedFiles
 from cursus.sources.landing import Landing
+from cursus.sources.store import Snapshot
 from cursus.sources.tables import Source
 from cursus.sources.warehouse import Warehouse, WarehouseUnavailableError
 
@@ -31,7 +31,7 @@ _LOADS = {ADMISSIONS.name: admissions, SURVEYS.name: surveys}
 
 def run_stage(
     warehouse: Warehouse,
-    source: Source | Landing | FeedFiles,
+    source: Source | Landing,
     stage: str = "all",
     *,
     layouts: Sequence[Feed] = FEEDS,
@@ -45,12 +45,13 @@ def run_stage(
     """
     if stage not in STAGES:
         raise ValueError(f"the stage must be one of {', '.join(STAGES)}, not {stage!r}")
-    spark, state = warehouse.spark, warehouse.snapshot()
-    missing = {table for name in STAGES[stage] for table in _LOADS[name].NEEDS} - state.keys()
-    if missing:
+    needed = {table for name in STAGES[stage] for table in _LOADS[name].NEEDS}
+    if missing := needed - warehouse.snapshot().keys():
         raise WarehouseUnavailableError(f"the warehouse lacks {', '.join(sorted(missing))}")
     if isinstance(source, Landing):
         source = source.read()
+        source.report_skipped(warehouse)
+    spark, state = warehouse.spark, warehouse.snapshot()
     feeds = {feed.name: feed for feed in (*FEEDS, *layouts)}
 
     def digested(name: str) -> Digest | None:
@@ -64,9 +65,13 @@ def run_stage(
             if digest:
                 state, applied = _LOADS[name].apply(warehouse, state, digest, classifiers, guard)
                 reports += applied
-    for table, n_rows, error in audit_table_counts(spark, state).collect():
+    _log_table_counts(state)
+    return reports
+
+
+def _log_table_counts(state: Snapshot) -> None:
+    for table, n_rows, error in audit_table_counts(state.spark, state).collect():
         if error:
             log.error("%s cannot be counted: %s", table, error)
         else:
             log.info("%s has %s rows", table, n_rows)
-    return reports

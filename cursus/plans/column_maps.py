@@ -92,7 +92,7 @@ def scan_repaired_files(
     files = FeedFiles.open(spark, source)
     proposed = F.map_from_entries(F.collect_list(F.struct("column_name", "proposed_position")))
     own_positions = (
-        repair_column_maps(spark, files.of(layout), feeds=[layout])
+        repair_column_maps(spark, files, feeds=[layout])
         .groupBy("file_id")
         .agg(F.array(*(proposed[name] for name in layout.positions)).alias("positions"))
     )

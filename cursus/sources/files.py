@@ -13,16 +13,16 @@ from cursus.model.feeds import FEEDS, MISSING_TOKENS, Feed
 from cursus.operators.joins import lookup
 from cursus.operators.projection import evaluated_once, spread_array, stack
 from cursus.runtime.scratch import materialize
+from cursus.sources.store import Store
 from cursus.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)
 
 # What is known about a file before it is opened.
-FILE_COLUMNS = ("file_id", "feed", "file_year", "degree")
+FILE_COLUMNS = ("file_id", "file_name", "feed", "file_year", "degree")
 
 # Records are dealt to tasks in runs of this length, so that a long file is shared by many.
 RECORDS_PER_RUN = 500
-MAX_LOGGED_FILES = 20
 
 
 @dataclass(frozen=True)
@@ -31,9 +31,9 @@ class FeedFiles:
 
     # The file columns and ``content``, which is null for an absent file.
     whole: DataFrame
-    # Files too large to hold whole: the file columns, ``encoding``, ``first_record``, ``n_rows``.
-    large: DataFrame | None = None
-    # Their ``file_id``, ``row_no`` and ``record``.
+    # Files that are not held whole: the file columns, ``encoding``, ``first_record``, ``n_rows``.
+    outlines: tuple[DataFrame, ...] = ()
+    # Their ``file_id``, ``row_no`` and ``record``, if they have any.
     large_records: DataFrame | None = None
     known_shapes: DataFrame | None = None
 
@@ -47,14 +47,7 @@ class FeedFiles:
         """The file columns with ``status``, ``encoding``, ``header``, ``n_columns``, ``n_rows``."""
         if self.known_shapes is not None:
             return self.known_shapes
-        files = self._decoded.drop("text")
-        return files if self.large is None else stack([files, _with_shape(self.large)])
-
-    def of(self, feed: Feed) -> Self:
-        """Just the files of one feed."""
-        frames = {"whole": self.whole, "large": self.large, "known_shapes": self.known_shapes}
-        belongs = F.col("feed") == feed.name
-        return replace(self, **{n: f.where(belongs) for n, f in frames.items() if f is not None})
+        return stack([self._decoded.drop("text"), *map(_with_shape, self.outlines)])
 
     def inspected(self) -> Self:
         """The same files with their :attr:`shapes` computed once, for a job that asks often."""
@@ -63,7 +56,7 @@ class FeedFiles:
     @cached_property
     def usable(self) -> DataFrame:
         """The :attr:`shapes` of the files that can be loaded."""
-        return self.shapes.where(F.col("status") == "ok")
+        return self.shapes.where(_is_usable())
 
     @cached_property
     def records(self) -> DataFrame:
@@ -71,12 +64,12 @@ class FeedFiles:
         columns = (*FILE_COLUMNS, "n_columns")
         numbered = F.posexplode(delimited.records(F.col("text"))).alias("row_no", "record")
         rows = (
-            self._decoded.where(F.col("status") == "ok")
+            self._decoded.where(_is_usable())
             .select(*columns, numbered)
             .withColumn("row_no", F.col("row_no").cast("bigint"))
         )
-        if self.large is not None:
-            large = _with_shape(self.large).where(F.col("status") == "ok").select(*columns)
+        if self.large_records is not None:
+            large = _with_shape(stack(self.outlines)).where(_is_usable()).select(*columns)
             rows = stack([rows, lookup(self.large_records, large, "file_id", spread="row_no")])
         return rows.where(F.col("row_no") > 0)
 
@@ -106,7 +99,7 @@ class FeedFiles:
 
         ``own_positions`` may give a ``file_id`` other ``positions``, in the order of the feed's.
         """
-        records = _split(self.of(feed).records)
+        records = _split(self.records.where(F.col("feed") == feed.name))
         positions = F.lit(list(feed.positions.values()))
         if own_positions is not None:
             records = lookup(records, own_positions, "file_id", "left", spread="row_no")
@@ -116,14 +109,12 @@ class FeedFiles:
         rows = spread_array(records, _values(picked), list(feed.positions))
         return rows.select("file_id", "row_no", feed.tag, *feed.positions)
 
-    def log_skipped(self) -> None:
-        """Warn about the files that will give no rows. :attr:`shapes` lists every one of them."""
-        skipped = self.shapes.where(F.col("status") != "ok")
-        first = skipped.select("file_id", "status").orderBy("file_id").take(MAX_LOGGED_FILES + 1)
-        if first:
-            listed = [f"{file_id} ({status})" for file_id, status in first[:MAX_LOGGED_FILES]]
-            more = " and more" if len(first) > MAX_LOGGED_FILES else ""
-            log.warning("skipping the files %s%s", ", ".join(listed), more)
+    def report_skipped(self, store: Store) -> None:
+        """Publish the files that will give no rows as ``skipped_file``, and warn about them."""
+        skipped = self.shapes.where(~_is_usable()).select(*FILE_COLUMNS, "status")
+        published = store.publish({"skipped_file": skipped})["skipped_file"]
+        for status, n_files in sorted(published.groupBy("status").count().collect()):
+            log.warning("%s files skipped: %s; see skipped_file in %s", status, n_files, store.root)
 
     @cached_property
     def _decoded(self) -> DataFrame:
@@ -143,6 +134,10 @@ class FeedFiles:
         )
 
 
+def _is_usable() -> Column:
+    return F.col("status") == "ok"
+
+
 def _with_shape(files: DataFrame) -> DataFrame:
     header = F.transform(delimited.raw_cells(F.col("first_record")), delimited.unquote)
     min_columns = F.coalesce(*(F.when(F.col("feed") == f.name, f.min_columns) for f in FEEDS))

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cursus.functions.delimited import UTF8
 from cursus.model.feeds import ADMISSIONS, SURVEYS
 from cursus.operators.joins import lookup
 from cursus.operators.projection import stack
@@ -21,15 +22,17 @@ from cursus.sources.large_files import plain_path, read_records
 from cursus.sources.tables import literal_table
 
 # One task reads a file of up to this size; a larger one is shared by many.
-WHOLE_FILE_BYTES = 32 * 2**20
+WHOLE_FILE_BYTES = 64 * 2**20
 
+_WANTED_SCHEMA = "file_id bigint, file_name string, feed string, file_year int, degree string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder, and the files ``wanted`` in it: the file columns and a relative ``file_name``."""
+    """A folder and the files that are expected in it."""
 
+    # The file columns. A file lies at its relative ``file_name``, or at ``stored_as`` if given.
     wanted: DataFrame
     folder: str
     whole_file_bytes: int = WHOLE_FILE_BYTES
@@ -39,102 +42,96 @@ class Landing:
         """A folder of ``admissions_<year>.csv``, ``survey_master.csv``, ``survey_licence.csv``."""
         files = [(f"admissions_{year}.csv", ADMISSIONS.name, year, None) for year in years]
         files += [(f"survey_{d}.csv", SURVEYS.name, None, d) for d in ("master", "licence")]
-        schema = "file_id bigint, file_name string, feed string, file_year int, degree string"
-        return cls(literal_table(spark, ((n, *f) for n, f in enumerate(files, 1)), schema), folder)
+        numbered = ((file_id, *file) for file_id, file in enumerate(files, 1))
+        return cls(literal_table(spark, numbered, _WANTED_SCHEMA), folder)
 
     @classmethod
     def unpack(cls, archive: DataFrame, folder: str | None = None) -> Self:
         """Write the files of an archive table to a folder, by default a new one on shared storage.
 
-        Each is named after its id, since a name from the data could point outside the folder. A
+        Each is stored under its id, since a name from the data could point outside the folder. A
         file that is there already is left alone, so a retried task or a second run does no harm.
         """
         spark = archive.sparkSession
         folder = folder or new_folder(spark, "landing")
         files = FileSystem(spark, folder)
         files.make_folder(folder)
-        named = archive.withColumn("file_name", F.format_string("%d.csv", "file_id"))
-        _write_files(named.where(F.isnotnull("content")), files.qualify(folder))
-        return cls(named.drop("content"), folder)
+        named = archive.withColumn("stored_as", F.format_string("%d.csv", "file_id"))
+        return cls(materialize(_writing_contents(named, files.qualify(folder))), folder)
 
     def read(self) -> FeedFiles:
         """Every wanted file, present or not."""
         spark = self.wanted.sparkSession
         scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.folder)
+        files = self.read_arrivals(self._arrivals(scan))
         # A scan skips files of zero bytes; only its listing tells them from absent ones.
-        listing = literal_table(spark, ([uri] for uri in scan.inputFiles()), "uri string").select(
-            plain_path(F.col("uri")).alias("path"), F.lit(b"").alias("nothing")
+        listed = literal_table(spark, ([uri] for uri in scan.inputFiles()), "uri string")
+        as_if_empty = listed.select(
+            plain_path(F.col("uri")).alias("path"),
+            F.lit(UTF8).alias("encoding"),
+            F.lit(0).alias("n_rows"),
+            F.lit(None).cast("string").alias("first_record"),
         )
-        wanted = self._wanted_paths()
-        files = (
-            wanted.join(listing, "path", "left")
-            .join(self._contents(scan), "path", "left")
-            .withColumn("content", F.coalesce("content", "nothing"))
-        )
-        return self._feed_files(files, scan)
+        unseen = self._wanted_paths().join(scan.select("path"), "path", "left_anti")
+        outlines = unseen.join(as_if_empty, "path", "left").drop("path")
+        return replace(files, outlines=(*files.outlines, outlines))
 
     def watch(self, files_per_batch: int) -> DataFrame:
-        """A stream of the files that arrive in the folder; open a batch with :meth:`read_batch`."""
-        return self._contents(
+        """A stream of the files that arrive; open each batch with :meth:`read_arrivals`."""
+        return self._arrivals(
             self.wanted.sparkSession.readStream.format("binaryFile")
             .schema(_BINARY_FILE_SCHEMA)
             .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
             .load(self.folder)
         )
 
-    def read_batch(self, arrivals: DataFrame) -> FeedFiles:
-        """The wanted files among one batch of :meth:`watch`."""
-        return self._feed_files(arrivals.join(self._wanted_paths(), "path"), arrivals)
-
-    def _wanted_paths(self) -> DataFrame:
-        folder = FileSystem(self.wanted.sparkSession, self.folder).qualify(self.folder)
-        path = F.concat(F.lit(f"{folder}/"), "file_name")
-        return self.wanted.select(*FILE_COLUMNS, path.alias("path"))
-
-    def _contents(self, scan: DataFrame) -> DataFrame:
-        """``path`` and ``length`` of every file, and the ``content`` of the small ones."""
-        small = F.col("length") <= self.whole_file_bytes
-        sizes = scan.select("path", "length", "content")
-        return stack([sizes.where(small), sizes.where(~small).drop("content")])
-
-    def _feed_files(self, files: DataFrame, sizes: DataFrame) -> FeedFiles:
-        is_large = F.zeroifnull("length") > self.whole_file_bytes
-        large = sizes.where(is_large).select("path")
-        if large.isEmpty():
-            return FeedFiles(files)
-        large = materialize(self._wanted_paths().join(large, "path"))
-        # Spark keeps the folder's whole listing in memory anyway, and this is a part of it.
-        paths = [row.path for row in large.select("path").collect()]
-        if not paths:
-            return FeedFiles(files)
-        records = read_records(files.sparkSession, paths)
+    def read_arrivals(self, arrivals: DataFrame) -> FeedFiles:
+        """The wanted files among some that have arrived."""
+        is_small, wanted = F.col("length") <= self.whole_file_bytes, self._wanted_paths()
+        small = lookup(arrivals.where(is_small), wanted, "path", spread="length")
+        # Spark keeps the folder's whole listing in memory anyway, and this is a small part of it.
+        large_paths = [row.path for row in arrivals.where(~is_small).select("path").collect()]
+        if not large_paths:
+            return FeedFiles(small)
+        records = read_records(self.wanted.sparkSession, large_paths)
         summaries = records.groupBy("path", "encoding").agg(
             F.max(F.when(F.col("row_no") == 0, F.col("record"))).alias("first_record"),
             F.max("row_no").alias("n_rows"),
         )
-        shapes = large.join(summaries, "path", "left").fillna({"encoding": "utf-8", "n_rows": 0})
-        with_ids = lookup(records, large.select("path", "file_id"), "path", spread="row_no")
+        large = wanted.where(F.col("path").isin(large_paths)).join(summaries, "path", "left")
+        outlines = materialize(large.fillna({"encoding": UTF8, "n_rows": 0}))
+        with_ids = lookup(records, outlines.select("path", "file_id"), "path", spread="row_no")
         return FeedFiles(
-            files.where(~is_large),
-            materialize(shapes.drop("path")),
-            with_ids.select("file_id", "row_no", "record"),
+            small, (outlines.drop("path"),), with_ids.select("file_id", "row_no", "record")
         )
 
+    def _wanted_paths(self) -> DataFrame:
+        folder = FileSystem(self.wanted.sparkSession, self.folder).qualify(self.folder)
+        relative = "stored_as" if "stored_as" in self.wanted.columns else "file_name"
+        path = F.concat(F.lit(f"{folder}/"), relative)
+        return self.wanted.select(*FILE_COLUMNS, path.alias("path"))
+
+    def _arrivals(self, scan: DataFrame) -> DataFrame:
+        """``path`` and ``length`` of every file, and the ``content`` of the small ones."""
+        is_small = F.col("length") <= self.whole_file_bytes
+        files = scan.select("path", "length", "content")
+        return stack([files.where(is_small), files.where(~is_small).drop("content")])
+
 
-def _write_files(archive: DataFrame, folder_uri: str) -> None:
+def _writing_contents(archive: DataFrame, folder_uri: str) -> DataFrame:
+    """The archive without ``content``, which its tasks write to the folder as they run."""
     # Arrow spells two of Hadoop's schemes differently.
     location = re.sub("^s3a:", "s3:", folder_uri.removeprefix("file:"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = fs.FileSystem.from_uri(location)
         for batch in batches:
-            for name, content in zip(*batch.to_pydict().values(), strict=True):
+            for name, content in zip(batch["stored_as"], batch["content"], strict=True):
                 target, hidden = f"{folder}/{name}", f"{folder}/.{uuid.uuid4().hex}"
-                if files.get_file_info(target).type == fs.FileType.NotFound:
+                if content.is_valid and files.get_file_info(target).type == fs.FileType.NotFound:
                     with files.open_output_stream(hidden) as stream:
-                        stream.write(content)
+                        stream.write(content.as_buffer())
                     files.move(hidden, target)
-        yield from ()
+            yield batch.drop_columns("content")
 
-    written = archive.select("file_name", "content").mapInArrow(write, "file_name string")
-    written.write.format("noop").mode("append").save()
+    return archive.mapInArrow(write, archive.drop("content").schema)

@@ -166,6 +166,15 @@ class Store:
         tables = {name: self._decode(entry) for name, entry in manifest["tables"].items()}
         return Snapshot(self.spark, tables, version, manifest["marks"], manifest["note"])
 
+    def blank(self) -> Snapshot:
+        """A base for a commit that discards all tables and makes every stream start anew."""
+        version = self.latest_version()
+        return Snapshot(self.spark, version=version, marks={"discarded_up_to": version})
+
+    def stream_folder(self, name: str) -> str:
+        """Where a stream that writes to this store keeps files of its own."""
+        return f"{self.root}/streams/{self.snapshot().marks.get('discarded_up_to', 0)}/{name}"
+
     def write(self, rows: DataFrame, partition_by: str | None = None, **options) -> StoredTable:
         """Write rows that stay invisible until a commit lists them."""
         folder = f"{self.root}/data/{uuid.uuid4().hex}"

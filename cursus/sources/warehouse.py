@@ -13,6 +13,7 @@ from cursus.sources.store import Snapshot, Store, StoredTable
 from cursus.sources.tables import Source, Tables, open_tables
 
 MADE_UP_CODE_PREFIX = "I"
+_SERIALS = ("institution_id", "code_number", "programme_id")
 
 
 class WarehouseUnavailableError(RuntimeError):
@@ -38,7 +39,8 @@ class Warehouse(Store):
             raise WarehouseUnavailableError(f"there is no warehouse at {root or source}")
         if isinstance(tables, Snapshot):
             adopted = {name: tables.tables[name] for name in names}
-            warehouse.commit(Snapshot(spark), adopted, tables.marks, action="adopt")
+            issued = {name: mark for name, mark in tables.marks.items() if name in _SERIALS}
+            warehouse.commit(Snapshot(spark), adopted, issued, action="adopt")
         else:
             copied = warehouse.write_tables({name: tables[name] for name in names})
             warehouse.commit(Snapshot(spark), copied, action="adopt")
@@ -61,8 +63,7 @@ class Warehouse(Store):
             name: StoredTable(model.schema, partition_by=model.partition_by)
             for name, model in WAREHOUSE_TABLES.items()
         }
-        blank = Snapshot(self.spark, version=self.latest_version())
-        return self.commit(blank, empty | self.write_tables(seeds), action="reset")
+        return self.commit(self.blank(), empty | self.write_tables(seeds), action="reset")
 
 
 def campaign_years(tables: Tables) -> list[int]:

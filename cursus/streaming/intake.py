@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cursus.model.feeds import ADMISSIONS, SURVEYS
 from cursus.operators.projection import stack
 from cursus.plans import admission_rows, survey_rows
-from cursus.runtime.scratch import materialize
 from cursus.runtime.session import configured
+from cursus.sources.files import FeedFiles
 from cursus.sources.landing import Landing
 from cursus.sources.store import Snapshot, Store, StoredTable
 from cursus.sources.tables import Source, literal_table, open_tables
@@ -31,21 +31,10 @@ def start_file_intake(
     """
 
     def handle(arrivals: DataFrame, state: Snapshot) -> Mapping[str, StoredTable]:
-        files = landing.read_batch(materialize(arrivals))
-        staged = store.write_all(
-            {
-                "staged_admission": admission_rows.clean(files.staged(ADMISSIONS)),
-                "staged_survey": survey_rows.clean(files.staged(SURVEYS)),
-            }
-        )
-        counts = (
-            stack(table.read(store.spark).select("file_id") for table in staged.values())
-            .groupBy("file_id")
-            .agg(F.count("*").alias("n_staged"))
-        )
-        entries = files.shapes.select("file_id", "status", "encoding", "n_rows")
-        log = store.write(entries.join(counts, "file_id", "left").fillna({"n_staged": 0}))
-        return sink.appended(state, staged | {"intake_log": log})
+        try:
+            return sink.appended(state, _stage(store, landing.read_arrivals(arrivals.persist())))
+        finally:
+            arrivals.unpersist()
 
     # Spark would otherwise list a batch's files with one task for each.
     listing_tasks = str(store.spark.sparkContext.defaultParallelism)
@@ -62,8 +51,26 @@ def stream_file_intake(
 ) -> DataFrame:
     """Take in the archived files through a landing folder; return the intake log."""
     store = Store(spark, output)
-    landing = Landing.unpack(open_tables(spark, source)["feed_files"], f"{store.root}/landing")
+    archive = open_tables(spark, source)["feed_files"]
+    landing = Landing.unpack(archive, store.stream_folder("landing"))
     files_per_batch = max(1, math.ceil(landing.wanted.count() / batches))
     start_file_intake(landing, store, files_per_batch).awaitTermination()
     state = store.snapshot()
     return state["intake_log"] if "intake_log" in state else literal_table(spark, [], LOG_SCHEMA)
+
+
+def _stage(store: Store, files: FeedFiles) -> dict[str, StoredTable]:
+    staged = store.write_all(
+        {
+            "staged_admission": admission_rows.clean(files.staged(ADMISSIONS)),
+            "staged_survey": survey_rows.clean(files.staged(SURVEYS)),
+        }
+    )
+    counts = (
+        stack(table.read(store.spark).select("file_id") for table in staged.values())
+        .groupBy("file_id")
+        .agg(F.count("*").alias("n_staged"))
+    )
+    entries = files.shapes.select("file_id", "status", "encoding", "n_rows")
+    log = entries.join(counts, "file_id", "left").fillna({"n_staged": 0})
+    return staged | {"intake_log": store.write(log)}

@@ -25,7 +25,7 @@ def replay(tables: Tables, feed: Feed, store: Store, batches: int = DEFAULT_BATC
     The rows are copied unchanged into enough files to keep every core busy in every batch. That
     happens once per store, so a restarted job finds the files that its checkpoint knows.
     """
-    spark, inbox = store.spark, Store(store.spark, f"{store.root}/replay")
+    spark, inbox = store.spark, Store(store.spark, store.stream_folder("replay"))
     state = inbox.snapshot()
     if feed.table not in state:
         rows = tables[feed.table]

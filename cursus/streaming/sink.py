@@ -46,7 +46,7 @@ def start(
     return (
         stream.writeStream.foreachBatch(apply)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
+        .option("checkpointLocation", store.stream_folder(name))
         .trigger(**trigger)
         .start()
     )

@@ -84,8 +84,11 @@ def test_positions_are_a_setting_and_skipped_files_are_reported(spark, tmp_path,
     files = map(samples.file_row, (1, 2, 3), (b"a;b\n1;2;3", None, b""))
     folder = samples.write_tables(tmp_path, feed_files=list(files))
     layout = replace(ADMISSIONS, positions={"code": 1, "name": 2})
-    assert rows_of(scan_admission_files(spark, folder, layout=layout)) == [(1, 1, 2023, "2", None)]
-    assert "2 (absent), 3 (empty)" in caplog.text
+    staged = scan_admission_files(spark, folder, layout=layout, output=tmp_path / "out")
+    assert rows_of(staged) == [(1, 1, 2023, "2", None)]
+    skipped = open_tables(spark, tmp_path / "out")["skipped_file"].select("file_name", "status")
+    assert sorted(rows_of(skipped)) == [("2.csv", "absent"), ("3.csv", "empty")]
+    assert "absent files skipped: 1" in caplog.text
 
 
 def test_preview_shows_the_first_three_records(spark, folder):
@@ -111,7 +114,7 @@ def test_exploring_profiles_every_column_and_publishes_all_findings(spark, folde
     ]
     assert_same_rows(explore_files(spark, folder, output=tmp_path).collect(), expected)
     published = open_tables(spark, tmp_path)
-    assert len(published) == 6
+    assert len(published) == 7
     assert not any(table.isEmpty() for table in published.values())
 
 
@@ -201,7 +204,7 @@ def test_any_text_is_cut_like_the_csv_module_does(spark, tmp_path, configure, wh
     landing = Landing.unpack(open_tables(spark, folder)["feed_files"], str(tmp_path / "in box+1"))
     configure({"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "5"})
     files = replace(landing, whole_file_bytes=whole_file_bytes).read()
-    assert (files.large is not None) == (whole_file_bytes == 0)
+    assert (files.large_records is not None) == (whole_file_bytes == 0)
     assert_same_rows(scan_file_status(spark, files).collect(), statuses(folder))
     expected = [
         (file_id, row_no, position, cell)

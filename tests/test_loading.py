@@ -163,7 +163,7 @@ def test_yearly_files_load_and_an_absent_one_is_skipped(spark, empty_tables, tmp
     landing = Landing.standard(spark, str(tmp_path), [2021, 2022])
     facts = loads.load_admissions(spark, empty_tables, landing=landing)
     assert rows_of(facts.select("label", "year", "admitted")) == [("Santé", 2022, 7)]
-    assert "(absent)" in caplog.text
+    assert "absent files skipped: 3" in caplog.text
 
 
 @pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cursus.jobs.loads import admissions_by_natural_key
+from cursus.jobs.maintenance import warehouse_init
 from cursus.model.feeds import ADMISSIONS, SURVEYS
 from cursus.operators.projection import decimals_as_doubles
 from cursus.sources.landing import Landing
@@ -139,6 +140,23 @@ def test_a_replay_takes_several_batches_and_is_not_repeated(spark, odd_tables, t
     assert_as_specified(days, "stream_feed_monitor", odd_tables)
 
 
+def test_a_copied_or_reset_warehouse_streams_from_the_start(spark, tmp_path):
+    first, second = (
+        samples.write_tables(tmp_path / name, admission_feed=[samples.admission_row(1, label=name)])
+        for name in ("first", "second")
+    )
+
+    def labels_after_streaming(feed, root):
+        facts = upserts.stream_admission_upsert(spark, feed, warehouse=root)
+        return sorted(row.label for row in facts.collect())
+
+    assert labels_after_streaming(first, tmp_path / "original") == ["first"]
+    copy = Warehouse.open(spark, tmp_path / "original").root
+    assert labels_after_streaming(second, copy) == ["first", "second"]
+    warehouse_init(spark, warehouse=copy)
+    assert labels_after_streaming(second, copy) == ["second"]
+
+
 def test_file_intake_logs_every_file(spark, odd_tables, tmp_path):
     files = [file for file in all_files(odd_tables) if file.about["content"]]
     feeds = {

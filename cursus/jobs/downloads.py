@@ -44,9 +44,9 @@ def plan_downloads(spark: SparkSession, source: Source, *, output: str | None =
     """
     tables = open_tables(spark, source)
     urls = chosen_urls(tables["catalog_lookups"]).select("lookup_id", "file_name", "url").distinct()
-    present = tables["feed_files"].where(F.isnotnull("content")).select("file_name", "file_id")
+    present = tables["feed_files"].groupBy("file_name").agg(F.count("content").alias("copies"))
     action = (
-        F.when(F.isnull("url"), "no_url").when(F.isnotnull("file_id"), "present").otherwise("fetch")
+        F.when(F.isnull("url"), "no_url").when(F.col("copies") > 0, "present").otherwise("fetch")
     )
     plan, counts = materialize_observing(
         lookup(urls, present, "file_name", "left", spread="lookup_id").select(

@@ -56,7 +56,7 @@ def forecast_access_rate(
         rows.where("is_offered").select(
             "programme_id",
             "actual_rate",
-            clamp(forecast, *ADMISSION["access_rate"].bounds).alias("predicted_rate"),
+            clamp(F.round(forecast, 2), *ADMISSION["access_rate"].bounds).alias("predicted_rate"),
             F.coalesce("latest_rate", mean).alias("baseline_rate"),
         ),
         model=_root_mean_squared_error("predicted_rate"),

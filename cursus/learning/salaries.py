@@ -63,5 +63,5 @@ def estimate_median_salary(
 def _train(examples: DataFrame) -> Predictor:
     regression = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
     model = regression.fit(examples.withColumn("label", F.log("median_salary")))
-    estimate = clamp(F.exp("prediction"), *OUTCOME["median_salary"].bounds)
+    estimate = clamp(F.round(F.exp("prediction"), 2), *OUTCOME["median_salary"].bounds)
     return lambda rows: model.transform(rows).withColumn("estimated_salary", estimate)

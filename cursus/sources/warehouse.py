@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cursus.model.tables import CAMPAIGN, WAREHOUSE_TABLES, Table
 from cursus.operators.projection import stack
 from cursus.sources.store import Snapshot, Store, StoredTable
-from cursus.sources.tables import Source, Tables, open_tables
+from cursus.sources.tables import Source, Tables, literal_table, open_tables
 
 MADE_UP_CODE_PREFIX = "I"
 _SERIALS = ("institution_id", "code_number", "programme_id")
@@ -46,32 +46,34 @@ class Warehouse(Store):
             warehouse.commit(Snapshot(spark), copied, action="adopt")
         return warehouse
 
-    def write_tables(self, frames: Tables) -> dict[str, StoredTable]:
-        """Write whole warehouse tables in the model's layout, ready for a commit."""
+    def write_tables(self, frames: Tables, *, by_year: bool = True) -> dict[str, StoredTable]:
+        """Write whole warehouse tables with the model's columns and rules, ready for a commit."""
         models = {name: WAREHOUSE_TABLES[name] for name in frames}
         written = self.write_all(
             {name: _conform(frames[name], model) for name, model in models.items()},
-            {name: model.partition_by for name, model in models.items()},
+            {name: model.partition_by for name, model in models.items() if by_year},
         )
-        return {name: replace(written[name], schema=model.schema) for name, model in models.items()}
+        return {
+            name: replace(written[name], schema=model.schema, partition_by=model.partition_by)
+            for name, model in models.items()
+        }
 
     def reset(self, study_fields: DataFrame, campaigns: DataFrame) -> Snapshot:
-        """Commit a version that holds these two tables and nothing else."""
-        seeds = {"study_field": study_fields, "campaign": campaigns}
-        campaign_years(seeds)
-        empty = {
-            name: StoredTable(model.schema, partition_by=model.partition_by)
-            for name, model in WAREHOUSE_TABLES.items()
-        }
-        return self.commit(self.blank(), empty | self.write_tables(seeds), action="reset")
+        """Commit a version in which only these two of the six tables have rows."""
+        frames = {n: literal_table(self.spark, [], t.schema) for n, t in WAREHOUSE_TABLES.items()}
+        frames |= {"study_field": study_fields, "campaign": campaigns}
+        years = campaign_years(frames)
+        # Unless it is split by year, even a table without rows leaves a file with its types.
+        written = self.write_tables(frames, by_year=False)
+        return self.commit(self.blank(), written, action="reset", years=years)
 
 
 def campaign_years(tables: Tables) -> list[int]:
-    """The campaign years, ascending. Their allowed range keeps the list short."""
+    """The campaign years, ascending. One outside the allowed range is refused, so they are few."""
     first, last = CAMPAIGN["year"].bounds
     # One row more than the range has room for is enough to expose a year outside it.
-    rows = tables["campaign"].select("year").orderBy("year").limit(last - first + 2).collect()
-    years = [row.year for row in rows]
+    stored = tables["campaign"].select("year").distinct().orderBy("year")
+    years = [row.year for row in stored.take(last - first + 2)]
     require_campaign_years(years)
     return years
 

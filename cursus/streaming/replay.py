@@ -5,10 +5,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from cursus.model.feeds import INPUT_SCHEMAS, Feed
-from cursus.sources.store import Store
+from cursus.sources.store import Snapshot, Store, StoredTable
 from cursus.sources.tables import Tables
 
 DEFAULT_BATCHES = 3
+_MANY_FILES = 16
 _FEWEST_ROWS_PER_FILE = 10_000
 _MOST_ROWS_PER_FILE = 2_000_000
 
@@ -22,17 +23,24 @@ def follow(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -
 def replay(tables: Tables, feed: Feed, store: Store, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """A stored feed as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    The rows are copied unchanged into enough files to keep every core busy in every batch. That
-    happens once per store, so a restarted job finds the files that its checkpoint knows.
+    A folder of many files is followed where it lies. Any other table is first copied, unchanged,
+    into enough files to keep every core busy in every batch.
     """
-    spark, inbox = store.spark, Store(store.spark, store.stream_folder("replay"))
+    rows = tables[feed.table]
+    stored = tables.tables[feed.table] if isinstance(tables, Snapshot) else None
+    if not (stored and len(stored.parts) == 1 and len(rows.inputFiles()) >= _MANY_FILES):
+        stored = _copy_in_pieces(rows, feed.table, store, batches)
+    n_files = len(stored.read(store.spark).inputFiles())
+    return follow(store.spark, stored.parts[0].path, feed, math.ceil(n_files / batches))
+
+
+def _copy_in_pieces(rows: DataFrame, name: str, store: Store, batches: int) -> StoredTable:
+    """The copy is made once per store, so a restarted job finds the files of its checkpoint."""
+    inbox = Store(store.spark, store.stream_folder("replay"))
     state = inbox.snapshot()
-    if feed.table not in state:
-        rows = tables[feed.table]
+    if name not in state:
         per_batch = math.ceil(rows.count() / batches)
-        per_core = math.ceil(per_batch / spark.sparkContext.defaultParallelism)
+        per_core = math.ceil(per_batch / store.spark.sparkContext.defaultParallelism)
         per_file = min(max(per_core, _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE, per_batch)
-        state = inbox.commit(state, {feed.table: inbox.write(rows, maxRecordsPerFile=per_file)})
-    (part,) = state.tables[feed.table].parts
-    n_files = len(state[feed.table].inputFiles())
-    return follow(spark, part.path, feed, math.ceil(n_files / batches))
+        state = inbox.commit(state, {name: inbox.write(rows, maxRecordsPerFile=per_file)})
+    return state.tables[name]

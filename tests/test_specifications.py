@@ -6,6 +6,7 @@ import pytest
 
 import cursus
 from cursus.catalogue import all_queries
+from tests.support import samples
 from tests.support.compare import assert_as_specified
 
 QUERIES = all_queries()
@@ -20,6 +21,16 @@ def test_query_matches_its_statement(spark, request, name, tables):
     assert_as_specified(QUERIES[name](spark, folder), name, folder)
 
 
+@pytest.mark.parametrize("years", [[], [2023, 2021]], ids=["no_campaign", "gap"])
+@pytest.mark.parametrize(
+    "name", ["audit_load_counts", "join_nearest_year", "load_all", "programme_turnover"]
+)
+def test_other_campaign_years(spark, tmp_path, name, years):
+    campaigns = [{"campaign_id": year, "year": year} for year in years]
+    folder = samples.write_tables(tmp_path, **samples.odd_rows(seed=2), campaign=campaigns)
+    assert_as_specified(QUERIES[name](spark, folder), name, folder)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED - DESCRIBE_THE_MODEL))
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_tables, name):
     assert QUERIES[name](spark, empty_tables).collect() == []

@@ -140,6 +140,15 @@ def test_a_replay_takes_several_batches_and_is_not_repeated(spark, odd_tables, t
     assert_as_specified(days, "stream_feed_monitor", odd_tables)
 
 
+def test_a_feed_of_many_files_is_streamed_where_it_lies(spark, odd_tables, tmp_path):
+    feed = open_tables(spark, odd_tables)[ADMISSIONS.table]
+    feed.repartition(18).write.parquet(str(tmp_path / f"{ADMISSIONS.table}.parquet"))
+    days = monitors.stream_feed_monitor(spark, tmp_path, output=tmp_path / "out")
+    assert_as_specified(days, "stream_feed_monitor", odd_tables)
+    assert Store(spark, tmp_path / "out").latest_version() == 3
+    assert not list(tmp_path.rglob("replay"))
+
+
 def test_a_copied_or_reset_warehouse_streams_from_the_start(spark, tmp_path):
     first, second = (
         samples.write_tables(tmp_path / name, admission_feed=[samples.admission_row(1, label=name)])

@@ -17,12 +17,21 @@ from cursus.loading.stages import STAGES
 from cursus.plans.ad_hoc import warehouse_query
 from cursus.runtime.session import build_session
 from cursus.sources.landing import Landing
-from cursus.sources.store import Store
+from cursus.sources.store import MissingTableError, Store
 from cursus.sources.tables import literal_table
 from cursus.sources.warehouse import Warehouse, campaign_years
 
 log = logging.getLogger("cursus")
 
+_EXPECTED_ERRORS = (
+    MissingTableError,
+    OSError,
+    Py4JJavaError,
+    PySparkException,
+    RuntimeError,
+    ValueError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -40,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result.write.parquet(arguments.save)
         else:
             result.show(arguments.show, truncate=200)
-    except (OSError, RuntimeError, ValueError, PySparkException, Py4JJavaError) as error:
+    except _EXPECTED_ERRORS as error:
         log.error("%s failed: %s", arguments.command, error)
         return 1
     return 0
@@ -78,7 +87,11 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return all_queries()[arguments.name](spark, arguments.source, **dict(arguments.settings))
+    query, settings = all_queries()[arguments.name], dict(arguments.settings)
+    accepted = inspect.getfullargspec(query).kwonlyargs
+    if unknown := settings.keys() - accepted:
+        raise ValueError(f"{arguments.name} takes {accepted}, not {sorted(unknown)}")
+    return query(spark, arguments.source, **settings)
 
 
 def _setting(text: str) -> tuple[str, object]:

@@ -31,7 +31,8 @@ def merge_institutions(
     """Add the institutions of the admission feed that the warehouse lacks; return all of them."""
     target = Warehouse.open(spark, source, warehouse)
     state = target.snapshot()
-    sightings = _admission_sightings(spark, source, state).drop("label")
+    feed = open_tables(spark, source)[ADMISSIONS.table]
+    sightings = _admission_sightings(feed, state).drop("label")
     with intermediate_scope(spark):
         created = admissions.new_institutions(sightings, state, last_issued(state), classifiers)
         tables = _add(target, state, {"institution": created})
@@ -57,9 +58,10 @@ def merge_programmes(
     """
     target = Warehouse.open(spark, source, warehouse)
     state = target.snapshot()
-    sightings = _admission_sightings(spark, source, state)
+    feed = open_tables(spark, source)[ADMISSIONS.table]
+    sightings = _admission_sightings(feed, state)
     first_rows = keep_first(sightings, admissions.PROGRAMME_KEY, admissions.CREATION_ORDER)
-    unknown = admissions.with_stored_id(first_rows, state).where(F.isnull("programme_id"))
+    unknown = admissions.with_stored_id(first_rows, feed, state).where(F.isnull("programme_id"))
     with intermediate_scope(spark):
         new = admissions.new_dimensions(materialize(unknown), state, classifiers)
         tables = _add(target, state, {"institution": new.institutions, "programme": new.programmes})
@@ -104,9 +106,9 @@ def merge_survey_programmes(
     return _programme_listing(tables, "institution_ref")
 
 
-def _admission_sightings(spark: SparkSession, source: Source, state: Snapshot) -> DataFrame:
-    feed = without_file(open_tables(spark, source)[ADMISSIONS.table])
-    rows = admission_rows.kept(feed.where(F.col("file_year").isin(campaign_years(state))))
+def _admission_sightings(feed: DataFrame, state: Snapshot) -> DataFrame:
+    in_campaign = feed.where(F.col("file_year").isin(campaign_years(state)))
+    rows = admission_rows.kept(without_file(in_campaign))
     return admission_rows.keyed(rows).select(*admission_rows.FEED_KEY, *admissions.DESCRIPTION)
 
 

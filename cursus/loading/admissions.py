@@ -20,8 +20,8 @@ from cursus.loading.changes import (
 from cursus.loading.feeds import ARRIVAL
 from cursus.model.feeds import ADMISSIONS
 from cursus.model.rules import Classifiers
-from cursus.model.tables import FACT_KEY, INSTITUTION, INSTITUTION_ATTRIBUTES
-from cursus.operators.joins import lookup
+from cursus.model.tables import FACT_KEY, INSTITUTION, INSTITUTION_ATTRIBUTES, PROGRAMME
+from cursus.operators.joins import fits_broadcast, lookup
 from cursus.operators.merge import first_unseen, keep_first, upsert
 from cursus.operators.projection import classify, stack
 from cursus.operators.sequence import number_rows
@@ -67,7 +67,8 @@ def digest(warehouse: Warehouse, state: Snapshot, feed: DataFrame) -> Digest:
         )
     )
     rejected = quarantined(rows.where(F.col("file_year").isin(years)), "source", *ARRIVAL)
-    return Digest.compute(warehouse, with_stored_id(per_fact, state), admission_quarantine=rejected)
+    identified = with_stored_id(per_fact, feed, state)
+    return Digest.compute(warehouse, identified, admission_quarantine=rejected)
 
 
 def apply(
@@ -109,10 +110,16 @@ def changes(
     return new, identified.where(F.col("n_accepted") > 0).select(*FACT_KEY, "last_valid_row.*")
 
 
-def with_stored_id(rows: DataFrame, state: Snapshot) -> DataFrame:
-    """Add the stored ``programme_id``, if any, to rows of which a programme has only a few."""
-    stored = programmes(state, institution=True).select(*PROGRAMME_KEY, "programme_id")
-    return rows.join(stored, PROGRAMME_KEY, "left")
+def with_stored_id(rows: DataFrame, feed: DataFrame, state: Snapshot) -> DataFrame:
+    """Add the stored ``programme_id``, if any, to a feed's rows once few are left per programme."""
+    if fits_broadcast(state["programme"]) or not fits_broadcast(feed):
+        stored = programmes(state, institution=True)
+    else:
+        # A small feed, such as one batch of a stream, must not shuffle the large dimensions.
+        mentioned = admission_rows.keyed(admission_rows.kept(feed)).select(*PROGRAMME_KEY)
+        owned = state["institution"].join(F.broadcast(mentioned.distinct()), "code")
+        stored = state["programme"].join(F.broadcast(owned), list(PROGRAMME.key))
+    return rows.join(stored.select(*PROGRAMME_KEY, "programme_id"), PROGRAMME_KEY, "left")
 
 
 def new_dimensions(

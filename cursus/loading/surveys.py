@@ -105,12 +105,9 @@ def resolve_names(sightings: DataFrame, state: Snapshot, issued: Mapping[str, in
     it does not is an institution created for it, with the next free id and made-up code.
     """
     names = sightings.groupBy("name").agg(F.min("turn").alias("turn"))
-    matched = match_names(names, state["institution"])
-    unknown = absorb(
-        matched.where(F.isnull("institution_id")).select(
-            "name", "turn", "probe", F.lower("name").alias("text")
-        )
-    )
+    matched = materialize(match_names(names, state["institution"]))
+    unmatched = matched.where(F.isnull("institution_id")).withColumn("text", F.lower("name"))
+    unknown = materialize(absorb(unmatched).select("name", "turn", "founder"))
     is_founder = F.col("name") == F.col("founder")
     serial = F.col("serial")
     founders = unknown.where(is_founder).select("name", "turn")
@@ -138,7 +135,7 @@ def with_stored_ids(sightings: DataFrame, resolution: Resolution, state: Snapsho
     """Replace each row's name by its ``institution_id``, and its ``programme_id`` if stored."""
     names = resolution.names.select("name", "institution_id")
     stored = state["programme"].select(*PROGRAMME.key, "programme_id")
-    rows = lookup(sightings, names, "name", spread="turn").drop("name")
+    rows = lookup(sightings, names, "name", spread="turn", computed=True).drop("name")
     return lookup(rows, stored, PROGRAMME.key, "left", spread="turn")
 
 

@@ -52,7 +52,7 @@ def absorb(names: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFram
     founders = heads.join(absorbers, "name", "left").select(
         "_family", F.coalesce("absorber", "name").alias("founder")
     )
-    return lookup(names, materialize(founders), "_family", spread="name").drop("_family")
+    return lookup(names, founders, "_family", spread="name", computed=True).drop("_family")
 
 
 def _claims_of_founders(claims: DataFrame, claims_per_task: int) -> DataFrame:

@@ -8,11 +8,14 @@ texts. A small index of how probes begin says which substrings are worth cutting
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cursus.operators.joins import fits_broadcast, lookup
+from cursus.runtime.scratch import materialize
+
 # A probe is indexed under the longest of these beginnings that it has.
 _ANCHOR_WIDTHS = (8, 4, 1)
 
-# Beginnings are hashed into this many slots, which bounds the broadcast index whatever the
-# number of probes. A shared slot only lets a few more substrings through.
+# Beginnings are hashed into this many slots, which keeps the index small enough to broadcast
+# for any number of probes. A shared slot only lets a few more substrings through.
 _INDEX_SLOTS = 2**18
 
 
@@ -27,11 +30,15 @@ def candidate_probes(texts: DataFrame, probes: DataFrame) -> DataFrame:
     index = probes.groupBy(_slot(F.substr("probe", F.lit(1), anchor_width)).alias("_slot")).agg(
         F.collect_set(length).alias("_lengths")
     )
-    return (
+    if not fits_broadcast(probes):
+        index = materialize(index)
+    anchors = (
         texts.withColumn("_start", F.explode(F.sequence(F.lit(1), F.length("text"))))
         .withColumn("_width", F.explode(F.lit(list(_ANCHOR_WIDTHS))))
         .withColumn("_slot", _slot(F.substr("text", "_start", "_width")))
-        .join(F.broadcast(index), "_slot")
+    )
+    return (
+        lookup(anchors, index, "_slot", spread="text")
         .withColumn("_length", F.explode("_lengths"))
         .where(F.col("_start") + F.col("_length") <= F.length("text") + 1)
         .select(*texts.columns, F.substr("text", "_start", "_length").alias("probe"))

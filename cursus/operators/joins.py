@@ -5,12 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cursus.runtime.scratch import materialize
+
 MAX_HOT_KEYS = 256
 HOT_KEY_SAMPLE = 0.01
 
 
 def lookup(
-    rows: DataFrame, parent: DataFrame, on: str | Sequence[str], how: str = "inner", *, spread: str
+    rows: DataFrame,
+    parent: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    spread: str,
+    computed: bool = False,
 ) -> DataFrame:
     """Join ``rows``, in which one key may be very common, to a ``parent`` in which none is.
 
@@ -18,7 +26,8 @@ def lookup(
     are. A larger one is shuffled, and the rows of the commonest keys are dealt over all shuffle
     partitions by the column ``spread``, which should vary within a key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Estimates for a ``computed``
+    parent, such as an aggregate, are far too high, so it is written and measured if that matters.
     """
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(parent):
@@ -26,6 +35,8 @@ def lookup(
     if fits_broadcast(rows):
         # So few rows cannot overload a task, whatever their keys.
         return rows.join(parent, key, how)
+    if computed:
+        return lookup(rows, materialize(parent), key, how, spread=spread)
     return _salted_join(rows, parent, key, how, spread)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cursus.operators.joins import lookup
-from cursus.runtime.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -62,7 +61,7 @@ def rank_by_counting(rows: DataFrame, group: Sequence[str], value: str, spread:
             F.sum("count").over(whole_group).alias("n_ranked"),
         )
     )
-    return lookup(rows, materialize(ranks), [*group, value], spread=spread)
+    return lookup(rows, ranks, [*group, value], spread=spread, computed=True)
 
 
 def with_previous(

@@ -92,13 +92,11 @@ def _trigram_sets(wanted: DataFrame, known: DataFrame) -> DataFrame:
         .withColumn("gram", F.explode(F.array_distinct(packed_trigrams)))
         .drop("points")
     )
-    frequencies = materialize(
-        occurrences.groupBy("gram").agg(F.count_if(~F.col("is_query")).alias("frequency"))
-    )
+    frequencies = occurrences.groupBy("gram").agg(F.count_if(~F.col("is_query")).alias("frequency"))
     bit = F.pmod(F.hash("gram"), 64 * len(_BITMAP_WORDS))
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     return materialize(
-        lookup(occurrences, frequencies, "gram", spread="text")
+        lookup(occurrences, materialize(frequencies), "gram", spread="text")
         .groupBy("is_query", "text", "id")
         .agg(
             F.sort_array(F.collect_list(F.struct("frequency", "gram")))["gram"].alias("grams"),

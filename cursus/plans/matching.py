@@ -26,8 +26,8 @@ def match_names(names: DataFrame, institutions: DataFrame) -> DataFrame:
     """
     probes = materialize(names.withColumn("probe", F.lower(cut("name", PROBE_LENGTH))))
     texts = institutions.select("institution_id", F.lower("name").alias("text"))
-    matches = materialize(first_container(probes, texts, "institution_id"))
-    return lookup(probes, matches, "probe", "left", spread="name")
+    matches = first_container(probes, texts, "institution_id")
+    return lookup(probes, matches, "probe", "left", spread="name", computed=True)
 
 
 def join_name_contains(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,7 +46,7 @@ def name_match_audit(spark: SparkSession, source: Source) -> DataFrame:
     names = _surveyed_names(tables).select("name", F.col("institution_id").alias("id_by_name"))
     codes = tables["institution"].select("code", F.col("institution_id").alias("id_by_code"))
     rows = survey_rows.kept(tables[SURVEYS.table]).withColumn("code", strip("code"))
-    rows = lookup(rows, materialize(names), "name", "left", spread="row_id")
+    rows = lookup(rows, names, "name", "left", spread="row_id", computed=True)
     verdict = (
         F.when(by_name == by_code, "agree")
         .when(by_name != by_code, "conflict")
@@ -68,7 +68,8 @@ def similar_institution_names(
     """
     tables = open_tables(spark, source)
     text = F.lower("name").alias("text")
-    unmatched = _surveyed_names(tables).where(F.isnull("institution_id")).select("name", text)
+    names = _surveyed_names(tables)
+    unmatched = materialize(names.where(F.isnull("institution_id")).select("name", text))
     stored = tables["institution"].select(text, F.col("institution_id").alias("id"))
     return unmatched.join(most_similar(unmatched, stored, threshold), "text").select(
         "name", F.col("id").alias("institution_id"), "similarity"
@@ -108,12 +109,12 @@ def institution_alias_groups(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("code").alias("hub"), F.count("*").alias("n_codes"))
         .where(F.col("n_codes") > 1)
     )
-    links = lookup(named, materialize(hubs), "name", spread="code").select("code", "hub")
+    links = lookup(named, hubs, "name", spread="code", computed=True).select("code", "hub")
     members = connected_components(links).withColumnRenamed("node", "code")
     groups = members.groupBy("component").agg(
         F.min("code").alias("group_code"), F.count("*").alias("group_size")
     )
-    grouped = lookup(members, materialize(groups), "component", spread="code")
+    grouped = lookup(members, groups, "component", spread="code", computed=True)
     return (
         sightings.select("code")
         .distinct()

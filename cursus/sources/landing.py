@@ -89,8 +89,9 @@ class Landing:
         """The wanted files among some that have arrived."""
         is_small, wanted = F.col("length") <= self.whole_file_bytes, self._wanted_paths()
         small = lookup(arrivals.where(is_small), wanted, "path", spread="length")
+        too_large = arrivals.where(~is_small).select("path").join(wanted, "path", "left_semi")
         # Spark keeps the folder's whole listing in memory anyway, and this is a small part of it.
-        large_paths = [row.path for row in arrivals.where(~is_small).select("path").collect()]
+        large_paths = [row.path for row in too_large.collect()]
         if not large_paths:
             return FeedFiles(small)
         records = read_records(self.wanted.sparkSession, large_paths)

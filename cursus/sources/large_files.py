@@ -34,7 +34,7 @@ def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
         .select(*_BLOCK, (F.sum(n_started).over(_blocks_so_far()) - n_started).alias("offset"))
     )
     text = delimited.decode(F.col("line").cast("binary"), F.col("encoding"))
-    numbered = lookup(lines, materialize(offsets), _BLOCK, spread="line_id").withColumns(
+    numbered = lookup(lines, offsets, _BLOCK, spread="line_id", computed=True).withColumns(
         {
             "row_no": F.col("offset") + F.col("started_in_block") - 1,
             "record": F.when(F.col("ends_inside"), text).otherwise(
@@ -89,7 +89,7 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
     )
     previous_end = F.lag("ends_inside").over(Window.partitionBy(*_BLOCK).orderBy("line_id"))
     return (
-        lookup(lines, materialize(entries), _BLOCK, spread="line_id")
+        lookup(lines, entries, _BLOCK, spread="line_id", computed=True)
         .withColumn("ends_inside", F.coalesce("forces", F.col("entry") != F.col("flips")))
         .withColumn("starts_inside", F.coalesce(previous_end, "entry"))
         .drop("forces", "flips", "entry")

@@ -30,6 +30,10 @@ class ConcurrentCommitError(RuntimeError):
     """Another writer committed first. Nothing was changed; run the job again."""
 
 
+class MissingTableError(KeyError):
+    """A source lacks a table that was asked of it."""
+
+
 @dataclass(frozen=True)
 class Part:
     """One Parquet folder or file of a table."""
@@ -123,6 +127,8 @@ class Snapshot(Mapping[str, DataFrame]):
     note: Mapping[str, object] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise MissingTableError(f"there is no table {name}, only {', '.join(self.tables)}")
         return self.tables[name].read(self.spark)
 
     def __contains__(self, name: object) -> bool:

@@ -35,6 +35,13 @@ def test_loading_into_nothing_fails_before_it_writes(tmp_path, small_tables):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_mistakes_are_explained(small_tables, tmp_path, caplog):
+    assert main(["run", "admission_kpis", small_tables, "yaer=2022"]) == 1
+    assert "takes ['year'], not ['yaer']" in caplog.text
+    assert main(["run", "admission_kpis", str(tmp_path)]) == 1
+    assert "there is no table admission" in caplog.text
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert "selectivity_ranking           The most selective" in capsys.readouterr().out

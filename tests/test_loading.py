@@ -7,14 +7,23 @@ from pyspark.sql import functions as F
 
 from cursus.jobs import dimensions, loads
 from cursus.jobs.validation import validate_references, validate_unique
+from cursus.loading import admissions
 from cursus.loading.stages import run_stage
 from cursus.model.feeds import ADMISSIONS, FEEDS, SURVEYS
 from cursus.model.tables import WAREHOUSE_TABLES
+from cursus.plans import admission_rows
+from cursus.runtime.scratch import materialize
 from cursus.sources.landing import Landing
 from cursus.sources.tables import open_tables
 from cursus.sources.warehouse import Warehouse, WarehouseUnavailableError
 from tests.support import samples
-from tests.support.compare import assert_as_specified, assert_same_rows, rows_of, specified_result
+from tests.support.compare import (
+    assert_as_specified,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    specified_result,
+)
 from tests.support.plain_files import usable_files
 from tests.support.samples import admission_row, institution_row, survey_row
 
@@ -130,6 +139,18 @@ def test_ids_and_rows_do_not_depend_on_the_partitioning(spark, odd_tables, loade
     assert contents(warehouse) == contents(loaded)
 
 
+def test_a_small_feed_does_not_shuffle_the_dimensions(spark, medium_tables, configure):
+    state = open_tables(spark, medium_tables)
+    feed = materialize(state[ADMISSIONS.table].orderBy("row_id").limit(60))
+    keys = admission_rows.keyed(admission_rows.kept(feed)).select("code", "label").distinct()
+    expected = rows_of(admissions.with_stored_id(keys, feed, state))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20000"})
+    found = admissions.with_stored_id(keys, feed, state)
+    assert physical_plan(found, "simple").count("BroadcastHashJoin") == 2
+    assert_same_rows(found.collect(), expected)
+    assert any(programme_id for _, _, programme_id in expected)
+
+
 def test_merging_again_adds_nothing(spark, odd_tables, tmp_path):
     for expect_new in (True, False):
         merged = dimensions.merge_programmes(spark, odd_tables, warehouse=tmp_path)

@@ -1,7 +1,7 @@
 """Jobs that create, rewrite and delete from a warehouse."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,16 +83,16 @@ def delete_cascade(
         programmes = materialize(theirs.select("programme_id"))
         doomed = {"institution": institutions}
         doomed |= dict.fromkeys(("programme", "admission", "outcome"), programmes)
+        remaining = target.write_tables(
+            {name: state[name].join(ids, ids.columns, "left_anti") for name, ids in doomed.items()}
+        )
 
-        def split(name: str, how: str) -> DataFrame:
-            return state[name].join(doomed[name], doomed[name].columns, how)
+    def loss(name: str) -> int:
+        return state[name].count() - remaining[name].read(spark).count()
 
-        remaining, issued, *losses = concurrently(
-            spark,
-            lambda: target.write_tables({name: split(name, "left_anti") for name in doomed}),
-            lambda: last_issued(state),
-            *(split(name, "left_semi").count for name in doomed),
-        )
+    issued, *losses = concurrently(
+        spark, partial(last_issued, state), *(partial(loss, name) for name in doomed)
+    )
     deleted = dict(zip(doomed, losses, strict=True))
     after = target.commit(state, remaining, issued, action="delete", deleted=deleted)
     log.info("rows deleted: %s", deleted)

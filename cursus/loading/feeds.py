@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cursus.model.feeds import Feed
+from cursus.runtime.scratch import materialize
 from cursus.sources.files import FeedFiles
 from cursus.sources.tables import Source, open_tables
 
@@ -19,7 +20,8 @@ ARRIVAL: Sequence[str] = ("file_id", "row_id")
 def feed_rows(spark: SparkSession, source: Source | FeedFiles, feed: Feed) -> DataFrame | None:
     """A feed's raw rows with their :data:`ARRIVAL` columns, or ``None`` if it is absent."""
     if isinstance(source, FeedFiles):
-        return source.staged(feed).withColumnRenamed("row_no", "row_id")
+        # A load reads its feed twice, and cutting wide records is the costly part of that.
+        return materialize(source.staged(feed).withColumnRenamed("row_no", "row_id"))
     tables = open_tables(spark, source)
     if feed.table not in tables:
         log.warning("skipping %s, which is absent", feed.table)

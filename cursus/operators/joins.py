@@ -9,6 +9,7 @@ from cursus.runtime.scratch import materialize
 
 MAX_HOT_KEYS = 256
 HOT_KEY_SAMPLE = 0.01
+SALTS_PER_PARTITION = 4
 
 
 def lookup(
@@ -52,22 +53,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def _salted_join(
     rows: DataFrame, parent: DataFrame, key: list[str], how: str, spread: str
 ) -> DataFrame:
-    # The sample only decides which keys are split; the result is the same whichever it finds.
     key_hash = F.xxhash64(*key)
-    commonest = (
-        rows.select(key_hash.alias("key_hash"))
-        .sample(HOT_KEY_SAMPLE, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    hot = [row.key_hash for row in commonest.collect()]
+    partitions = rows.sparkSession._jconf.numShufflePartitions()
+    hot = _hot_values(rows.select(key_hash.alias("value")), min_share=0.25 / partitions)
     if not hot:
         return rows.join(parent, key, how)
-    partitions = rows.sparkSession._jconf.numShufflePartitions()
-    n_salts = F.when(key_hash.isin(hot), 4 * partitions).otherwise(1)
+    n_salts = F.when(key_hash.isin(hot), SALTS_PER_PARTITION * partitions).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread), n_salts))
     salted_parent = parent.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted_rows.join(salted_parent, [*key, "_salt"], how).drop("_salt")
+
+
+def _hot_values(values: DataFrame, min_share: float) -> list[int]:
+    """The commonest values, going by a sample. The join is the same whichever it finds."""
+    counts = values.sample(HOT_KEY_SAMPLE, seed=0).rollup("value").agg(F.count("*").alias("n"))
+    # The rollup's grand total comes first.
+    found = counts.orderBy(F.desc("n"), "value").take(MAX_HOT_KEYS + 1)
+    return [row.value for row in found[1:] if row.n > min_share * found[0].n]

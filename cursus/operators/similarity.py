@@ -54,17 +54,19 @@ def most_similar(
         )
 
     thinned = top_per_group(index, ["gram", "size"], [F.xxhash64("id", "gram")], first_look)
+    # Size estimates ignore how many rows a generator makes, so the hints rule out a broadcast.
+    hopeful = queries.withColumn("to_beat", F.lit(threshold - _SLACK))
     promising = (
-        _candidates(queries.withColumn("to_beat", F.lit(threshold - _SLACK)), thinned)
+        _candidates(hopeful, thinned.hint("shuffle_hash"))
         .groupBy("query_id")
         .agg(F.max_by("id", "at_most").alias("id"))
     )
     good = materialize(measured(materialize(promising)))
-    challenged = queries.join(good.select("query_id", "similarity"), "query_id", "left").withColumn(
-        "to_beat", F.greatest("similarity", F.lit(threshold - _SLACK))
+    challenged = hopeful.join(good.select("query_id", "similarity"), "query_id", "left").withColumn(
+        "to_beat", F.greatest("similarity", "to_beat")
     )
-    challengers = materialize(_candidates(challenged, index).select("query_id", "id").distinct())
-    finalists = stack([good, measured(challengers)])
+    challengers = _candidates(challenged, index.hint("merge")).select("query_id", "id").distinct()
+    finalists = stack([good, measured(materialize(challengers))])
     best = keep_first(finalists, ["query_id"], [-F.col("similarity"), "id"])
     return best.where(F.col("similarity") >= threshold).select(
         F.col("query_text").alias("text"), "id", "similarity"
@@ -139,9 +141,8 @@ def _candidates(queries: DataFrame, index: DataFrame) -> DataFrame:
         F.col("size") - F.col("skipped"),
         F.shiftright(size + F.col("size") - unshared, 1),
     )
-    # Size estimates ignore how many rows a generator makes, so a broadcast is ruled out here.
     return (
-        keys.join(index.hint("merge"), ["gram", "size"])
+        keys.join(index, ["gram", "size"])
         .withColumn("at_most", _jaccard(shared_at_most))
         .where(F.col("at_most") > to_beat)
     )

@@ -29,7 +29,7 @@ def build_session(
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings inside the block only. A stream started in it keeps them."""
+    """Change SQL settings inside the block only."""
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from cursus.model.feeds import INPUT_SCHEMAS
 from cursus.model.tables import WAREHOUSE_TABLES
 from cursus.runtime.filesystem import FileSystem
-from cursus.sources.store import Part, Snapshot, Store, StoredTable
+from cursus.sources.store import Part, Store, StoredTable
 
 Tables = Mapping[str, DataFrame]
 Source = str | os.PathLike | Tables
@@ -21,12 +22,13 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of a source, by name.
 
     A source is the root of a store, whose latest version is then pinned, or a folder with one
-    ``<table>.parquet`` per table, or tables that are open already.
+    ``<table>.parquet`` per table, or both at once, or tables that are open already.
     """
     if isinstance(source, Mapping):
         return source
     store = Store(spark, os.fspath(source))
-    return store.snapshot() or _folder_tables(spark, store.root)
+    committed = store.snapshot()
+    return replace(committed, tables={**_folder_tables(spark, store.root), **committed.tables})
 
 
 def literal_table(
@@ -38,17 +40,14 @@ def literal_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _folder_tables(spark: SparkSession, folder: str) -> Snapshot:
+def _folder_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
     files = FileSystem(spark, folder)
     if not files.exists(folder):
         raise FileNotFoundError(f"there are no tables at {folder}")
     declared = {name: (schema, None) for name, schema in INPUT_SCHEMAS.items()}
     declared |= {name: (t.schema, t.partition_by) for name, t in WAREHOUSE_TABLES.items()}
-    return Snapshot(
-        spark,
-        {
-            name: StoredTable(schema, [Part(path)], partition_by)
-            for name, (schema, partition_by) in declared.items()
-            if files.exists(path := f"{folder}/{name}.parquet")
-        },
-    )
+    return {
+        name: StoredTable(schema, [Part(path)], partition_by)
+        for name, (schema, partition_by) in declared.items()
+        if files.exists(path := f"{folder}/{name}.parquet")
+    }

@@ -19,7 +19,6 @@ from cursus.streaming import sink
 from cursus.streaming.replay import DEFAULT_BATCHES
 
 LOG_SCHEMA = "file_id bigint, status string, encoding string, n_rows bigint, n_staged bigint"
-_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def start_file_intake(
@@ -27,7 +26,8 @@ def start_file_intake(
 ) -> StreamingQuery:
     """Append the cleaned rows of new files to ``staged_admission`` and ``staged_survey``.
 
-    Every file, usable or not, gets a row in ``intake_log`` in the same commit.
+    Every file, usable or not, gets a row in ``intake_log`` in the same commit. Large batches run
+    much faster under the settings of :func:`many_small_files`.
     """
 
     def handle(arrivals: DataFrame, state: Snapshot) -> Mapping[str, StoredTable]:
@@ -36,10 +36,16 @@ def start_file_intake(
         finally:
             arrivals.unpersist()
 
-    # Spark would otherwise list a batch's files with one task for each.
-    listing_tasks = str(store.spark.sparkContext.defaultParallelism)
-    with configured(store.spark, {_LISTING_PARALLELISM: listing_tasks}):
-        return sink.start(landing.watch(files_per_batch), store, "file_intake", handle, every=every)
+    return sink.start(landing.watch(files_per_batch), store, "file_intake", handle, every=every)
+
+
+def many_small_files(spark: SparkSession) -> dict[str, str]:
+    """Session settings that keep Spark from spending a task on every few files of a batch."""
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+        "spark.sql.files.openCostInBytes": "256k",
+    }
 
 
 def stream_file_intake(
@@ -54,7 +60,8 @@ def stream_file_intake(
     archive = open_tables(spark, source)["feed_files"]
     landing = Landing.unpack(archive, store.stream_folder("landing"))
     files_per_batch = max(1, math.ceil(landing.wanted.count() / batches))
-    start_file_intake(landing, store, files_per_batch).awaitTermination()
+    with configured(spark, many_small_files(spark)):
+        start_file_intake(landing, store, files_per_batch).awaitTermination()
     state = store.snapshot()
     return state["intake_log"] if "intake_log" in state else literal_table(spark, [], LOG_SCHEMA)
 

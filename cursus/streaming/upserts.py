@@ -42,7 +42,10 @@ def start_admission_upsert(
     classifiers: Classifiers = STANDARD_CLASSIFIERS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Apply admission rows to the warehouse: dimensions, facts and quarantine in one commit."""
+    """Apply admission rows to the warehouse: dimensions, facts and quarantine in one commit.
+
+    Stored dimension rows never change, so the first batch that mentions one describes it.
+    """
 
     def handle(batch: DataFrame, state: Snapshot) -> Mapping[str, StoredTable]:
         digest = admissions.digest(warehouse, state, without_file(batch))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cursus.functions.text import strip
 
 # Spark's casts also accept "1d", "inf" and hexadecimal forms, so a pattern says what a number is.
-_DECIMAL = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*|)|\.[0-9]+)(?:|[eE][+-]?[0-9]+)\s*\z"
+_DECIMAL = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 _INTEGER = r"^\s*[+-]?[0-9]+\s*\z"
-_ORDINARY = r"^[0-9]{1,12}(?:\.[0-9]*|)\z"
+# The usual cell, which needs no test of its magnitude.
+_ORDINARY = r"^[0-9]{1,12}(?:\.[0-9]*)?\z"
 
 _NEGLIGIBLE = 1e-9
 _HUGE = 1e12

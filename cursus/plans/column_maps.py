@@ -7,9 +7,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cursus.functions.numbers import from_french, number
+from cursus.functions.numbers import clamp, from_french, number
 from cursus.functions.text import words
 from cursus.model.feeds import ADMISSIONS, FEEDS, Feed
+from cursus.operators.joins import lookup
 from cursus.operators.merge import keep_first
 from cursus.operators.projection import evaluated_once
 from cursus.plans.headers import headers_read
@@ -17,14 +18,16 @@ from cursus.runtime.scratch import materialize
 from cursus.sources.files import FeedFiles
 from cursus.sources.tables import Source, literal_table
 
-# What a candidate's cells, header and position each count for, and the total that it must reach.
-CONTENT_WEIGHT = 0.45
+# What each sign counts for in favour of a candidate, and the total that it must reach.
+LOOKS_WEIGHT = 0.4
+VOCABULARY_WEIGHT = 0.4
 HEADER_WEIGHT = 0.3
-POSITION_WEIGHT = 0.25
+POSITION_WEIGHT = 0.3
 MIN_CONFIDENCE = 0.5
 
 _SLOT = ["feed", "position"]
-_TRAITS = ("numeric_share", "magnitude", "length")
+_COLUMN = ["file_id", "position"]
+_TRAITS = ("numeric", "magnitude", "length")
 
 
 def repair_column_maps(
@@ -35,9 +38,9 @@ def repair_column_maps(
     ``evidence`` says how each column was found:
 
     - ``in_place`` or ``moved``: under the header that most files use for it.
-    - ``renamed``: under a header that is rare in the feed, by how much its cells look like the
-      column's cells in other files, how alike the names are, and how near it is to where the
-      column before it suggests.
+    - ``renamed``: under a header that is rare in the feed. The signs are how much its cells look
+      like the column's in other files, how many of its texts occur there, how alike the headers
+      are, and how near it lies to where the column before it suggests.
     - ``missing``: nothing fits, and ``proposed_position`` is null.
     """
     files = FeedFiles.open(spark, source).inspected()
@@ -80,7 +83,7 @@ def repair_column_maps(
             F.coalesce("by_name", "candidate").alias("proposed_position"),
             F.nvl2("by_name", "usual_name", "header").alias("header"),
             evidence.alias("evidence"),
-            F.nvl2("by_name", F.lit(1.0), F.round("score", 3)).alias("confidence"),
+            F.nvl2("by_name", F.lit(1.0), clamp(F.round("score", 3), 0, 1)).alias("confidence"),
         )
     )
 
@@ -101,31 +104,35 @@ def scan_repaired_files(
 
 def _guesses(files: FeedFiles, lost: DataFrame, conforming: DataFrame) -> DataFrame:
     """The best ``candidate`` position for each lost column; no position is proposed twice."""
-    traits = materialize(_cell_traits(files))
-    averages = F.struct(*(F.avg(f"traits.{n}").alias(n) for n in _TRAITS))
+    contents = materialize(_contents(files))
+    usual = lookup(contents, conforming.select("feed", *_COLUMN), _COLUMN, spread="text")
+    rare = materialize(_rare_headers(files))
+    unusual = lookup(contents, rare, _COLUMN, "left_semi", spread="text")
     # One row per position of the layouts.
-    typical = (
-        conforming.join(traits, ["file_id", "position"])
-        .groupBy(*_SLOT)
-        .agg(averages.alias("typical"))
-    )
-    candidates = _rare_headers(files).join(traits, ["file_id", "position"], "left")
-    gap = reduce(add, (F.abs(F.col(f"traits.{n}") - F.col(f"typical.{n}")) for n in _TRAITS))
-    score = (
-        # A file without rows speaks neither for nor against a candidate.
-        CONTENT_WEIGHT * F.coalesce(F.exp(-gap), F.lit(0.5))
-        + HEADER_WEIGHT * _likeness("header", "usual_name")
-        + POSITION_WEIGHT / (1 + F.abs(F.col("candidate") - F.col("likely_position")))
-    )
+    typical = usual.groupBy(*_SLOT).agg(_looks().alias("typical"))
+    looks = unusual.groupBy(*_COLUMN).agg(_looks().alias("looks"), F.sum("n").alias("n_cells"))
+    candidates = rare.join(looks, _COLUMN, "left").withColumnRenamed("position", "candidate")
     scored = (
         lost.join(F.broadcast(typical), _SLOT, "left")
-        .join(candidates.withColumnRenamed("position", "candidate"), "file_id")
-        .select("file_id", "position", "candidate", "header", score.alias("score"))
+        .join(candidates, "file_id")
+        .join(_familiar_texts(unusual, usual), ["file_id", "candidate", *_SLOT], "left")
+        .select(*_COLUMN, "candidate", "header", _score().alias("score"))
         .where(F.col("score") >= MIN_CONFIDENCE)
     )
     best_first = [-F.col("score"), "position", "candidate"]
     claimed = keep_first(scored, ["file_id", "candidate"], best_first)
-    return keep_first(claimed, ["file_id", "position"], best_first)
+    return keep_first(claimed, _COLUMN, best_first)
+
+
+def _score() -> Column:
+    gap = reduce(add, (F.abs(F.col(f"looks.{n}") - F.col(f"typical.{n}")) for n in _TRAITS))
+    return (
+        # A file without rows speaks neither for nor against a candidate.
+        LOOKS_WEIGHT * F.coalesce(F.exp(-gap), F.lit(0.5))
+        + VOCABULARY_WEIGHT * F.zeroifnull(F.col("n_familiar") / F.col("n_cells"))
+        + HEADER_WEIGHT * _likeness("header", "usual_name")
+        + POSITION_WEIGHT / (1 + F.abs(F.col("candidate") - F.col("likely_position")))
+    )
 
 
 def _rare_headers(files: FeedFiles) -> DataFrame:
@@ -143,16 +150,35 @@ def _rare_headers(files: FeedFiles) -> DataFrame:
     return columns.join(F.broadcast(common), ["feed", "header"], "left_anti").drop("feed")
 
 
-def _cell_traits(files: FeedFiles) -> DataFrame:
-    """What the cells of each column look like, on scales where a difference of 1 is large."""
+def _contents(files: FeedFiles) -> DataFrame:
+    """Each column's distinct texts and, as one row, its numbers, with ``n`` and summed traits."""
     figure = F.col("figure")
-    traits = F.struct(
-        F.avg(figure.isNotNull().cast("int")).alias("numeric_share"),
-        F.zeroifnull(F.avg(F.log10(1 + F.abs(figure)))).alias("magnitude"),
-        F.avg(F.log10(F.length("value"))).alias("length"),
+    return (
+        evaluated_once(files.cells(), "figure", number(from_french("value")))
+        .groupBy(*_COLUMN, F.when(figure.isNull(), F.col("value")).alias("text"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count(figure).alias("numeric"),
+            F.zeroifnull(F.sum(F.log10(1 + F.abs(figure)))).alias("magnitude"),
+            F.sum(F.log10(F.length("value"))).alias("length"),
+        )
+    )
+
+
+def _looks() -> Column:
+    """Aggregate: the mean traits of some cells, on scales where a difference of 1 is large."""
+    return F.struct(*((F.sum(trait) / F.sum("n")).alias(trait) for trait in _TRAITS))
+
+
+def _familiar_texts(unusual: DataFrame, usual: DataFrame) -> DataFrame:
+    """How many cells of each candidate hold a text that other files have at each position."""
+    vocabulary = usual.select(*_SLOT, "text").dropna().distinct()
+    texts = unusual.withColumnRenamed("position", "candidate")
+    return (
+        lookup(texts, vocabulary, "text", spread="file_id", computed=True)
+        .groupBy("file_id", "candidate", *_SLOT)
+        .agg(F.sum("n").alias("n_familiar"))
     )
-    cells = evaluated_once(files.cells(), "figure", number(from_french("value")))
-    return cells.groupBy("file_id", "position").agg(traits.alias("traits"))
 
 
 def _likeness(first: str, second: str) -> Column:

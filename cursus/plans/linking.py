@@ -23,7 +23,7 @@ FILLER_WORDS = (
 
 
 def link_survey_programmes(spark: SparkSession, source: Source) -> DataFrame:
-    """Each admission programme with the surveyed discipline that describes it, and both facts.
+    """Each surveyed discipline with the admission programmes that it describes, and both facts.
 
     A programme that was surveyed under its own label describes itself. Any other is described by a
     discipline of its institution whose subject words all occur in its label, whatever their case,
@@ -52,7 +52,10 @@ def link_survey_programmes(spark: SparkSession, source: Source) -> DataFrame:
         same_field.alias("same_field"),
         "admission",
     )
-    return surveyed.join(links, "survey_programme_id", "left").select(
+    links = materialize(links)
+    linked = lookup(links, surveyed, "survey_programme_id", spread="programme_id")
+    in_use = links.select("survey_programme_id").distinct()
+    return stack([linked, surveyed.join(in_use, "survey_programme_id", "left_anti")]).select(
         "institution_id",
         "survey_programme_id",
         F.col("survey_label").alias("discipline"),
@@ -111,4 +114,5 @@ def _describing(surveyed: DataFrame, offered: DataFrame) -> DataFrame:
         spread="survey_programme_id",
     )
     rarest = keep_first(counted, ["survey_programme_id"], ["count", "word"])
-    return by_word.join(rarest, key).where(F.size(F.array_except("survey_words", "words")) == 0)
+    meetings = lookup(by_word, rarest, key, spread="programme_id", computed=True)
+    return meetings.where(F.size(F.array_except("survey_words", "words")) == 0)

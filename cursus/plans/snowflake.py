@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cursus.operators.joins import lookup
+from cursus.operators.joins import fits_broadcast, lookup
 from cursus.sources.tables import Tables
 
 
@@ -15,7 +15,28 @@ def programmes(
     The field's label and code are called ``field`` and ``field_code``. Programmes without a field
     drop out, unless it is optional.
     """
-    rows = tables["programme"]
+    return _with_parents(tables["programme"], tables, institution, field, field_optional)
+
+
+def with_dimensions(
+    facts: DataFrame, tables: Tables, *, institution: bool = False, field: bool = False
+) -> DataFrame:
+    """Facts with the columns of their :func:`programmes`.
+
+    Small dimensions are broadcast to the facts one by one. Large ones are joined with each other
+    first, which is where keys are skewed. The facts are then shuffled once, by ``programme_id``, of
+    which they have at most one row per year.
+    """
+    stored = tables["programme"]
+    if fits_broadcast(stored):
+        rows = facts.join(F.broadcast(stored), "programme_id")
+        return _with_parents(rows, tables, institution, field)
+    return facts.join(_with_parents(stored, tables, institution, field), "programme_id")
+
+
+def _with_parents(
+    rows: DataFrame, tables: Tables, institution: bool, field: bool, field_optional: bool = False
+) -> DataFrame:
     if field:
         fields = tables["study_field"].select(
             "field_id", F.col("code").alias("field_code"), F.col("label").alias("field"), "sector"
@@ -25,14 +46,3 @@ def programmes(
     if institution:
         rows = lookup(rows, tables["institution"], "institution_id", spread="programme_id")
     return rows
-
-
-def with_dimensions(
-    facts: DataFrame, tables: Tables, *, institution: bool = False, field: bool = False
-) -> DataFrame:
-    """Facts with the columns of their :func:`programmes`.
-
-    The skewed joins happen among the dimensions first. The large join is then on ``programme_id``,
-    of which a fact table has at most one row per year.
-    """
-    return facts.join(programmes(tables, institution=institution, field=field), "programme_id")

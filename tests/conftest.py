@@ -30,7 +30,7 @@ def small_tables():
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    """A folder of generated tables with enough rows to judge estimates by."""
+    """A folder of generated tables with enough rows to measure estimates on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -33,6 +33,11 @@ def test_filters_and_columns_reach_the_scan(spark, small_tables):
     assert "ReadSchema: struct<row_id:bigint,code:string,track:string>" in plan
 
 
+def test_small_dimensions_come_to_the_facts(spark, small_tables):
+    plan = physical_plan(admissions.selectivity_ranking(spark, small_tables), "simple")
+    assert re.findall(r"Build\w+", plan) == ["BuildRight"] * 3
+
+
 def test_groups_are_cut_short_before_the_shuffle(spark, small_tables):
     plan = physical_plan(admissions.top_selective_by_academy(spark, small_tables), "simple")
     assert re.search(r"WindowGroupLimit .* Partial", plan)

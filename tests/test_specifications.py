@@ -21,6 +21,23 @@ def test_query_matches_its_statement(spark, request, name, tables):
     assert_as_specified(QUERIES[name](spark, folder), name, folder)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "delete_cascade",
+        "export_admission_mart",
+        "institution_alias_groups",
+        "join_key_lookup",
+        "name_match_audit",
+        "salary_distribution",
+        "selectivity_ranks_all",
+    ],
+)
+def test_joins_give_the_same_without_broadcasts(spark, medium_tables, name):
+    assert_as_specified(QUERIES[name](spark, medium_tables), name, medium_tables)
+
+
 @pytest.mark.parametrize("years", [[], [2023, 2021]], ids=["no_campaign", "gap"])
 @pytest.mark.parametrize(
     "name", ["audit_load_counts", "join_nearest_year", "load_all", "programme_turnover"]

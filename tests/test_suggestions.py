@@ -1,5 +1,7 @@
 """Links between the two kinds of programmes, and repaired column maps."""
 
+import csv
+import io
 import re
 import unicodedata
 from collections import defaultdict
@@ -10,7 +12,7 @@ from cursus.model.feeds import ADMISSIONS, FEEDS
 from cursus.plans.column_maps import repair_column_maps, scan_repaired_files
 from cursus.plans.linking import FILLER_WORDS, link_survey_programmes
 from tests.support import samples
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_files import usable_files
 from tests.support.samples import programme_row, read_table
 
@@ -105,6 +107,20 @@ def test_a_damaged_layout_is_read_like_the_original(spark, tmp_path):
     assert_same_rows(repaired, intact)
 
 
+def test_text_columns_are_found_by_their_cells_alone(spark, medium_tables, tmp_path):
+    longest = max(usable_files(medium_tables, "admissions"), key=lambda file: len(file.records))
+    width = len(longest.header)
+    mirrored = io.StringIO()
+    csv.writer(mirrored, delimiter=";").writerows(
+        [range(width), *(record[::-1] for record in longest.records if len(record) == width)]
+    )
+    files = [*read_table(medium_tables, "feed_files"), samples.file_row(0, mirrored.getvalue())]
+    proposals = repair_column_maps(spark, samples.write_tables(tmp_path, feed_files=files))
+    found = dict(rows_of(proposals.where("file_id = 0").select("column_name", "proposed_position")))
+    for name in ("status", "code", "name", "department", "region", "academy", "track"):
+        assert found[name] == width - 1 - ADMISSIONS.positions[name]
+
+
 def test_proposals_follow_an_inserted_column_through_renamed_headers(spark, medium_tables):
     files = usable_files(medium_tables)
     headers = {file.file_id: list(map(str.lower, file.header)) for file in files}

@@ -1,5 +1,6 @@
 """Every query that SQL can state returns exactly what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,11 +15,26 @@ STATED = {path.stem for path in Path(cursus.__file__).parent.glob("*/sql/*.sql")
 DESCRIBE_THE_MODEL = {"warehouse_init", "validate_constraints"}
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The outcome of each selected comparison. A tiny query uses one core, so they overlap."""
+
+    def compare(name, folder):
+        assert_as_specified(QUERIES[name](spark, folder), name, folder)
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+            for name, tables in cases
+        }
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("name", sorted(STATED & QUERIES.keys()))
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_as_specified(QUERIES[name](spark, folder), name, folder)
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

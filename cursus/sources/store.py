@@ -11,6 +11,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Self
@@ -232,7 +233,10 @@ class Store:
     ) -> Snapshot:
         """Replace the named tables, all at the same moment."""
         written = self.write_all(frames, partition_by)
-        return self.commit(self.snapshot(), written, action="publish")
+        # These tables do not depend on the store's state, so a lost race is simply run again.
+        while True:
+            with suppress(ConcurrentCommitError):
+                return self.commit(self.snapshot(), written, action="publish")
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """Data folders that none of the latest versions lists, for a retention policy to remove.

@@ -48,11 +48,9 @@ def start_admission_kpis(
             terms = [_contribution(contenders.withColumn("sign", F.lit(1)))]
         new_codes = store.write(codes)
         terms.append(new_codes.read(spark).withColumn("n_institutions", F.lit(1)))
-        tables = sink.appended(state, {"kpi_winner": winners, "kpi_institution": new_codes})
-        return tables | {
-            "kpi_winner": tables["kpi_winner"].keeping_last(FEED_KEY, ["row_id"]),
-            "admission_kpi": store.write(_added_up(stack(terms))),
-        }
+        written = {"kpi_winner": winners, "kpi_institution": new_codes}
+        memory = sink.appended(state, written, kpi_winner=sink.Upsert(FEED_KEY, ["row_id"]))
+        return memory | {"admission_kpi": store.write(_added_up(stack(terms)))}
 
     return sink.start(accepted, store, "admission_kpis", handle, every=every)
 

@@ -105,5 +105,5 @@ def stream_new_institutions(
 def _revised(
     store: Store, state: Snapshot, name: str, changed: DataFrame, key: Sequence[str]
 ) -> dict[str, StoredTable]:
-    grown = sink.appended(state, {name: store.write(changed)})
-    return {name: grown[name].keeping_last(key, ["n_rows"])}
+    most_rows_wins = {name: sink.Upsert(key, ["n_rows"])}
+    return sink.appended(state, {name: store.write(changed)}, **most_rows_wins)

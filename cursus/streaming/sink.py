@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,13 @@ BatchHandler = Callable[[DataFrame, Snapshot], Mapping[str, StoredTable]]
 PARTS_PER_GENERATION = 48
 
 
+class Upsert(NamedTuple):
+    """Which rows of a table are revisions of each other, and how they are ordered."""
+
+    key: Sequence[str]
+    order: Sequence[str]
+
+
 def start(
     stream: DataFrame,
     store: Store,
@@ -52,12 +60,18 @@ def start(
     )
 
 
-def appended(state: Snapshot, written: Mapping[str, StoredTable]) -> dict[str, StoredTable]:
-    """The state's tables with the written rows added; the first batch creates them."""
-    return {
+def appended(
+    state: Snapshot, written: Mapping[str, StoredTable], **upserts: Upsert
+) -> dict[str, StoredTable]:
+    """The state's tables with the written rows added; the first batch creates them.
+
+    The tables named in ``upserts`` keep only the last row of each key.
+    """
+    tables = {
         name: state.tables[name].append(rows) if name in state else rows
         for name, rows in written.items()
     }
+    return tables | {name: tables[name].keeping_last(*rule) for name, rule in upserts.items()}
 
 
 def _compacted(store: Store, table: StoredTable, generation: int = 0) -> StoredTable:

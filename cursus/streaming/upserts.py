@@ -15,7 +15,7 @@ from cursus.functions.years import nearest_year
 from cursus.jobs.loads import admissions_by_natural_key
 from cursus.loading import admissions
 from cursus.loading.changes import write_changes
-from cursus.loading.feeds import without_file
+from cursus.loading.feeds import ARRIVAL, without_file
 from cursus.model.feeds import ADMISSIONS, SURVEYS
 from cursus.model.rules import STANDARD_CLASSIFIERS, Classifiers
 from cursus.model.tables import FACT_KEY
@@ -51,8 +51,12 @@ def start_admission_upsert(
         digest = admissions.digest(warehouse, state, without_file(batch))
         new, facts = admissions.changes(state, digest, classifiers)
         written = write_changes(warehouse, new.institutions, new.programmes, admission=facts)
-        tables = sink.appended(state, written | digest.quarantine)
-        return tables | {"admission": tables["admission"].keeping_last(FACT_KEY, ["row_id"])}
+        return sink.appended(
+            state,
+            written | digest.quarantine,
+            admission=sink.Upsert(FACT_KEY, ["row_id"]),
+            admission_quarantine=sink.Upsert(ARRIVAL, ["row_id"]),
+        )
 
     return sink.start(feed, warehouse, "admission_upsert", handle, every=every)
 
@@ -98,9 +102,14 @@ def start_outcome_upsert(
                 "invalid_survey_row": quarantined(rows, *identity),
             }
         )
-        tables = sink.appended(state, written)
-        tables["latest_outcome"] = tables["latest_outcome"].keeping_last(OUTCOME_KEY, OUTCOME_ORDER)
-        return tables
+        each_row_once = sink.Upsert(["row_id"], ["row_id"])
+        return sink.appended(
+            state,
+            written,
+            latest_outcome=sink.Upsert(OUTCOME_KEY, OUTCOME_ORDER),
+            parked_survey_row=each_row_once,
+            invalid_survey_row=each_row_once,
+        )
 
     loadable = triaged.where(F.col("verdict") != "filtered")
     return sink.start(loadable, store, "outcome_upsert", handle, every=every)

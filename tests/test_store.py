@@ -1,6 +1,7 @@
 """Versions of a store, and intermediate tables on shared storage."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -53,6 +54,12 @@ def test_only_one_of_two_racing_commits_wins(spark, tmp_path):
     assert sorted(concurrently(spark, *[attempt] * 6)) == [0, 0, 0, 0, 0, 1]
 
 
+def test_racing_publications_all_arrive(spark, tmp_path):
+    store, names = Store(spark, tmp_path), ["a", "b", "c", "d"]
+    concurrently(spark, *(partial(store.publish, {name: spark.range(1)}) for name in names))
+    assert sorted(store.snapshot()) == names
+
+
 @pytest.mark.parametrize("adopted", [False, True])
 def test_replacing_a_year_leaves_the_others(spark, tmp_path, adopted):
     store = Store(spark, tmp_path)

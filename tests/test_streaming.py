@@ -1,13 +1,14 @@
 """Streams end in the same tables however rows are batched, delayed, interrupted and replayed."""
 
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cursus.jobs.loads import admissions_by_natural_key
-from cursus.jobs.maintenance import warehouse_init
+from cursus.jobs.maintenance import warehouse_init, warehouse_write
 from cursus.model.feeds import ADMISSIONS, SURVEYS
 from cursus.operators.projection import decimals_as_doubles
 from cursus.sources.landing import Landing
@@ -149,6 +150,23 @@ def test_a_feed_of_many_files_is_streamed_where_it_lies(spark, odd_tables, tmp_p
     assert not list(tmp_path.rglob("replay"))
 
 
+def test_rows_that_are_delivered_twice_change_nothing(spark, odd_tables, tmp_path):
+    warehouse, inbox = Warehouse.open(spark, odd_tables), tmp_path / "inbox"
+    inbox.mkdir()
+    states = []
+    for copy in ("first", "second"):
+        shutil.copy(f"{odd_tables}/{ADMISSIONS.table}.parquet", inbox / f"{copy}.parquet")
+        feed = follow(spark, str(inbox), ADMISSIONS, files_per_batch=1)
+        upserts.start_admission_upsert(feed, warehouse).awaitTermination()
+        states.append(warehouse.snapshot())
+    warehouse_write(spark, warehouse.root, warehouse=warehouse.root, times=1)
+    once, twice, compacted = *states, warehouse.snapshot()
+    assert not compacted.tables["admission"].revision_key
+    for name, rows in once.items():
+        assert_same_rows(twice[name].collect(), rows.collect())
+        assert_same_rows(compacted[name].collect(), rows.collect())
+
+
 def test_a_copied_or_reset_warehouse_streams_from_the_start(spark, tmp_path):
     first, second = (
         samples.write_tables(tmp_path / name, admission_feed=[samples.admission_row(1, label=name)])

@@ -32,7 +32,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 class Landing:
     """A folder and the files that are expected in it."""
 
-    # The file columns. A file lies at its relative ``file_name``, or at ``stored_as`` if given.
+    # The file columns. A file is looked for at its relative ``file_name``, unless a column
+    # ``stored_as`` says where it was put, or with null that it never arrived.
     wanted: DataFrame
     folder: str
     whole_file_bytes: int = WHOLE_FILE_BYTES
@@ -56,7 +57,8 @@ class Landing:
         folder = folder or new_folder(spark, "landing")
         files = FileSystem(spark, folder)
         files.make_folder(folder)
-        named = archive.withColumn("stored_as", F.format_string("%d.csv", "file_id"))
+        stored_as = F.when(F.isnotnull("content"), F.format_string("%d.csv", "file_id"))
+        named = archive.withColumn("stored_as", stored_as)
         return cls(materialize(_writing_contents(named, files.qualify(folder))), folder)
 
     def read(self) -> FeedFiles:
@@ -64,17 +66,7 @@ class Landing:
         spark = self.wanted.sparkSession
         scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.folder)
         files = self.read_arrivals(self._arrivals(scan))
-        # A scan skips files of zero bytes; only its listing tells them from absent ones.
-        listed = literal_table(spark, ([uri] for uri in scan.inputFiles()), "uri string")
-        as_if_empty = listed.select(
-            plain_path(F.col("uri")).alias("path"),
-            F.lit(UTF8).alias("encoding"),
-            F.lit(0).alias("n_rows"),
-            F.lit(None).cast("string").alias("first_record"),
-        )
-        unseen = self._wanted_paths().join(scan.select("path"), "path", "left_anti")
-        outlines = unseen.join(as_if_empty, "path", "left").drop("path")
-        return replace(files, outlines=(*files.outlines, outlines))
+        return replace(files, outlines=(*files.outlines, self._unseen(scan)))
 
     def watch(self, files_per_batch: int) -> DataFrame:
         """A stream of the files that arrive; open each batch with :meth:`read_arrivals`."""
@@ -112,6 +104,22 @@ class Landing:
         path = F.concat(F.lit(f"{folder}/"), relative)
         return self.wanted.select(*FILE_COLUMNS, path.alias("path"))
 
+    def _unseen(self, scan: DataFrame) -> DataFrame:
+        """Outlines of the wanted files that a scan skips: absent ones and those of zero bytes."""
+        unseen = self._wanted_paths().join(scan.select("path"), "path", "left_anti")
+        if "stored_as" in self.wanted.columns:
+            exists = F.isnotnull("path")
+        else:
+            listed = literal_table(scan.sparkSession, zip(scan.inputFiles()), "uri string")
+            unseen = unseen.join(listed, F.col("path") == plain_path(F.col("uri")), "left")
+            exists = F.isnotnull("uri")
+        return unseen.select(
+            *FILE_COLUMNS,
+            F.when(exists, UTF8).alias("encoding"),
+            F.when(exists, 0).alias("n_rows"),
+            F.lit(None).cast("string").alias("first_record"),
+        )
+
     def _arrivals(self, scan: DataFrame) -> DataFrame:
         """``path`` and ``length`` of every file, and the ``content`` of the small ones."""
         is_small = F.col("length") <= self.whole_file_bytes

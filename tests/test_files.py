@@ -91,6 +91,20 @@ def test_positions_are_a_setting_and_skipped_files_are_reported(spark, tmp_path,
     assert "absent files skipped: 1" in caplog.text
 
 
+def test_a_folder_tells_empty_files_from_absent_ones(spark, tmp_path):
+    folder = tmp_path / "in box+1"
+    folder.mkdir()
+    contents = {"admissions_2022.csv": b"", "survey_master.csv": b"a;b;c\n1", "unwanted.csv": b"x"}
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    files = Landing.standard(spark, str(folder), [2022]).read()
+    assert sorted(rows_of(scan_file_status(spark, files))) == [
+        (1, "empty", "utf-8", 0, 0),
+        (2, "ok", "utf-8", 3, 1),
+        (3, "absent", None, None, None),
+    ]
+
+
 def test_preview_shows_the_first_three_records(spark, folder):
     expected = [
         (file_id, row_no, position, name, cell)

@@ -1,6 +1,9 @@
-WITH first_rows AS (
+WITH keyed AS (
+    SELECT code, left(coalesce(label, 'Non renseigne'), 255) AS label, file_year AS year, row_id
+    FROM ${kept_admissions}
+), first_rows AS (
     SELECT institution_id, label, year, row_id
-    FROM ${checked_admissions} JOIN ${institutions_after_admissions} USING (code)
+    FROM keyed JOIN ${institutions_after_admissions} USING (code)
     WHERE year IN (SELECT year FROM campaign)
     QUALIFY row_number() OVER (PARTITION BY code, label ORDER BY year, row_id) = 1
 )

@@ -1,8 +1,8 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 They lie in the ``sql`` folders beside the code, one file per result. They are written to be
-obviously right rather than fast, and the tests compare every query with its statement. A statement
-uses another one by naming it as ``${name}``.
+obviously right rather than fast, so they suit small tables only. The tests compare every query with
+its statement. A statement uses another one by naming it as ``${name}``.
 """
 
 import re

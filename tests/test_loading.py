@@ -10,6 +10,7 @@ from cursus.jobs.validation import validate_references, validate_unique
 from cursus.loading import admissions
 from cursus.loading.stages import run_stage
 from cursus.model.feeds import ADMISSIONS, FEEDS, SURVEYS
+from cursus.model.rules import Classifiers, KeywordRules
 from cursus.model.tables import WAREHOUSE_TABLES
 from cursus.plans import admission_rows
 from cursus.runtime.scratch import materialize
@@ -177,6 +178,19 @@ def test_a_campaign_year_out_of_range_is_refused(spark, odd_tables, year):
         loads.add_campaign_year(spark, odd_tables, year=year)
 
 
+def test_opening_a_campaign_twice_equals_opening_it_once(spark, odd_tables, tmp_path):
+    for _ in range(2):
+        totals = loads.add_campaign_year(spark, odd_tables, warehouse=tmp_path)
+    assert_as_specified(totals, "add_campaign_year", odd_tables)
+
+
+def test_a_load_classifies_by_the_rules_that_it_is_given(spark, tmp_path):
+    folder = samples.write_tables(tmp_path, admission_feed=[admission_row(1, track="MIAGE")])
+    own = Classifiers(track_field=KeywordRules((("MIAGE", {"track": ("miage",)}),), "AUTRE"))
+    merged = dimensions.merge_programmes(spark, folder, classifiers=own)
+    assert rows_of(merged.select("field_code")) == [("MIAGE",)]
+
+
 def test_yearly_files_load_and_an_absent_one_is_skipped(spark, empty_tables, tmp_path, caplog):
     row = admission_row(1, label="Santé", admitted="7")
     content = samples.as_file(ADMISSIONS, [row], "latin-1")

@@ -134,6 +134,21 @@ def test_new_institutions(spark, odd_tables, tmp_path):
     assert_ends_as(state["new_institution"], "stream_new_institutions", odd_tables)
 
 
+def test_a_polling_stream_picks_up_later_files(spark, odd_tables, tmp_path):
+    table, store = pq.read_table(f"{odd_tables}/{ADMISSIONS.table}.parquet"), Store(spark)
+    feed = follow(spark, str(tmp_path), ADMISSIONS, files_per_batch=1)
+    query = monitors.start_feed_monitor(feed, store, every="100 milliseconds")
+    try:
+        for number, rows in enumerate((table[:200], table[200:])):
+            pq.write_table(rows, tmp_path / ".arriving")
+            (tmp_path / ".arriving").rename(tmp_path / f"{number}.parquet")
+            query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_ends_as(store.snapshot()["feed_day"], "stream_feed_monitor", odd_tables)
+
+
 def test_a_replay_takes_several_batches_and_is_not_repeated(spark, odd_tables, tmp_path):
     for _ in range(2):
         days = monitors.stream_feed_monitor(spark, odd_tables, output=tmp_path)

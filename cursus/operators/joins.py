@@ -50,6 +50,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has, whatever the case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def _salted_join(
     rows: DataFrame, parent: DataFrame, key: list[str], how: str, spread: str
 ) -> DataFrame:
@@ -59,9 +67,10 @@ def _salted_join(
     if not hot:
         return rows.join(parent, key, how)
     n_salts = F.when(key_hash.isin(hot), SALTS_PER_PARTITION * partitions).otherwise(1)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread), n_salts))
-    salted_parent = parent.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted_rows.join(salted_parent, [*key, "_salt"], how).drop("_salt")
+    salt = unused_name("salt", rows, parent)
+    salted_rows = rows.withColumn(salt, F.pmod(F.hash(spread), n_salts))
+    salted_parent = parent.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted_rows.join(salted_parent, [*key, salt], how).drop(salt)
 
 
 def _hot_values(values: DataFrame, min_share: float) -> list[int]:

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -58,6 +58,13 @@ def materialize_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and free the tables that it wrote on the way."""
+    enclosing = copy_context()
+    with intermediate_scope(spark):
+        return enclosing.run(materialize, build())
+
+
 @contextmanager
 def intermediate_scope(spark: SparkSession) -> Iterator[None]:
     """Free the tables that :func:`materialize` writes inside the block when it ends."""

@@ -4,4 +4,11 @@ Queries and jobs are functions of ``(spark, source)``, where ``source`` is a fol
 tables, the root of a warehouse, or tables that are already open. The README lists them.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -38,16 +38,17 @@ def lookup(
         return rows.join(parent, key, how)
     if computed:
         return lookup(rows, materialize(parent), key, how, spread=spread)
-    return _salted_join(rows, parent, key, how, spread)
+    return salted_join(rows, parent, key, how, spread)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return size_in_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
-    The size is the optimizer's: measured on the files for a scan, and cautious after a join.
-    """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """The optimizer's figure: measured on the files for a scan, and cautious after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def unused_name(name: str, *tables: DataFrame) -> str:
@@ -58,9 +59,10 @@ def unused_name(name: str, *tables: DataFrame) -> str:
     return name
 
 
-def _salted_join(
+def salted_join(
     rows: DataFrame, parent: DataFrame, key: list[str], how: str, spread: str
 ) -> DataFrame:
+    """The shuffled form of :func:`lookup`."""
     key_hash = F.xxhash64(*key)
     partitions = rows.sparkSession._jconf.numShufflePartitions()
     hot = _hot_values(rows.select(key_hash.alias("value")), min_share=0.25 / partitions)

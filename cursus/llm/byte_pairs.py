@@ -38,7 +38,9 @@ class BytePairCodec:
     """Column expressions that encode and decode by the ranks in a ``.tiktoken`` file.
 
     They work row by row without a shuffle, so repeated rows agree, an empty table stays empty and
-    other columns play no part. There are no special tokens. Only the driver reads the file.
+    other columns play no part. There are no special tokens. The file is read once, where
+    the codec is made. What counts as a letter or digit follows the Unicode version of the
+    ``regex`` package, so the very newest characters may split differently in another library.
     """
 
     def __init__(self, spark: SparkSession, ranks_file: str | Path):

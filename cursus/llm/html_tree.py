@@ -1,5 +1,6 @@
 """A forgiving HTML reader that yields a page's elements and its blocks of text."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -23,6 +24,9 @@ _ENDS = {
     "tr": ({"tr"}, {"table"}),
     "a": ({"a"}, set()),
 }
+_TAG_START = re.compile("<[A-Za-z/!?]")
+# Eight digits are past the last character already, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -51,8 +55,10 @@ def parse(html: str) -> tuple[list[Element], list[Run]]:
     Missing end tags are implied, stray ones are ignored and character references are decoded.
     """
     reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    # As in a browser, a marked section is a comment, and a tag or comment left open ends the page.
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!_["))
+    if not _TAG_START.match(reader.rawdata):
+        reader.close()
     return reader.elements, reader.runs
 
 

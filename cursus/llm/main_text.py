@@ -250,10 +250,15 @@ def _pass_points_up(block: _Block) -> None:
 
 
 def _container(best: _Node) -> _Node:
-    """The article around the best node, or else the outermost node that adds nothing to it."""
+    """The article around the best node, or else the outermost node that adds nothing to it.
+
+    A list, quotation or table is only a part of some prose, but a cell can be a page's column.
+    """
     if best.tag == "article" or best.article:
         return best.article or best
-    while best.parent and (best.tag in _PROSE or best.parent.n_blocks == best.n_blocks):
+    while best.parent and best.tag != "td":
+        if best.tag not in _PROSE and best.parent.n_blocks > best.n_blocks:
+            break
         best = best.parent
     return best
 
@@ -264,7 +269,7 @@ def _continues(sibling: _Node, container: _Node, best_score: float) -> bool:
         return False
     is_alike = sibling.tag == container.tag and sibling.words == container.words
     is_strong = sibling.score >= max(LEAST_SIBLING_POINTS, SIBLING_SHARE * best_score)
-    if container.tag in ("article", "main"):
+    if container.tag in ("article", "main", "td"):
         return is_alike and is_strong
     classes = [node.element.attributes.get("class") for node in (sibling, container)]
     is_next_part = is_alike and classes[0] == classes[1] and (classes[0] or sibling.tag == "section")

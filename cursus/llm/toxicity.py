@@ -29,6 +29,7 @@ _EDGE_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„
 _SHORTEST_LENGTH = 50
 _USUAL_LENGTH = 256
 _PRIOR_TEXTS = 4
+_CHANCE_DEVIATIONS = 3
 
 
 def fit_toxicity(
@@ -102,16 +103,20 @@ def word_features(texts: pa.Array) -> SparseRows:
 
 
 def _severity_lift(rows: SparseRows, ratings: np.ndarray, n_columns: int) -> np.ndarray:
-    """A prior that lets a word weigh only as much as its texts are more severe than usual.
+    """A prior that lets a word weigh only as much as its texts pass some grade unusually often.
 
     Toxicity lies in few words. Without the prior, the model would rather memorise each training
-    text by its many rare and harmless ones.
+    text by its many harmless ones, which would then add up in any long text.
     """
-    severities = np.repeat((ratings - ratings.min()) / np.ptp(ratings), np.diff(rows.offsets))
-    usual = (severities.sum() + 0.5) / (len(severities) + 1)
-    excess = np.bincount(rows.columns, severities - usual, n_columns)
-    n_texts = np.bincount(rows.columns, minlength=n_columns)
-    return np.maximum(excess / (n_texts + _PRIOR_TEXTS) / (1 - usual), 0) ** 2
+    n_texts, scales = np.bincount(rows.columns, minlength=n_columns), np.zeros(n_columns)
+    for grade in np.unique(ratings)[1:]:
+        passes = np.repeat(ratings >= grade, np.diff(rows.offsets))
+        usual = (passes.sum() + 0.5) / (len(passes) + 1)
+        excess = np.maximum(np.bincount(rows.columns, passes, n_columns) - usual * n_texts, 0)
+        by_chance = _CHANCE_DEVIATIONS**2 * n_texts * usual * (1 - usual)
+        most = (n_texts + _PRIOR_TEXTS) * (1 - usual)
+        scales = np.maximum(scales, (excess**2 - by_chance) / most**2)
+    return scales
 
 
 def document_toxicity(spark: SparkSession, source: str) -> DataFrame:

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cursus.llm.frames import sifted
 from cursus.operators.joins import lookup
 from cursus.runtime.scratch import materialize, materialize_observing
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _SETTLED = 1e-3
-_SIEVE_SLOTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -76,12 +76,9 @@ def _specific_patterns(edges: DataFrame, texts: DataFrame, settings: Bootstrap)
         .select(F.inline(F.arrays_zip(previous, "word")))
         .select(F.explode(_patterns(F.col("previous"), F.col("word"))).alias("pattern"))
     )
-    # The sieve has a fixed number of slots, so it can be broadcast however many patterns there
-    # are. Whatever else slips through is counted too, and then finds no partner in the join.
-    sieve = F.broadcast(supported.select(_slot().alias("slot")).distinct())
+    relevant, _ = sifted(occurrences, F.col("pattern"), supported.select("pattern"))
     return (
-        occurrences.join(sieve, _slot() == F.col("slot"), "left_semi")
-        .groupBy("pattern")
+        relevant.groupBy("pattern")
         .count()
         .join(supported, "pattern")
         .where(F.col("n_mentions") >= settings.min_specificity * F.col("count"))
@@ -121,7 +118,3 @@ def _words(text: Column) -> Column:
 
 def _patterns(previous: Column, word: Column) -> Column:
     return F.array(word, F.concat(previous, F.lit(" "), word))
-
-
-def _slot() -> Column:
-    return F.pmod(F.xxhash64("pattern"), _SIEVE_SLOTS)

@@ -1,12 +1,15 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cursus.operators.joins import unused_name
-from cursus.runtime.scratch import materialize, materialize_observing
+from cursus.runtime.scratch import materialize_observing
+
+SIEVE_WORDS = 1 << 22
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,6 +34,29 @@ def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     )
 
 
+def sifted(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the one column of ``wanted``, and those where it is not.
+
+    Sifting wide rows before a join with few keys spares most of them the shuffle. The sieve is a
+    Bloom filter of at most ``SIEVE_WORDS`` 64-bit words, so it can be broadcast for any number of
+    keys. Beyond some tens of millions, it merely lets more rows through to the join.
+    """
+
+    def word_and_mask(value: Column) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(value), F.lit(1).cast("long")
+        places = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (32, 40, 48))
+        bits = (F.call_function("shiftleft", one, place) for place in places)
+        return F.pmod(hashed, SIEVE_WORDS), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+    word, bits = (unused_name(name, rows) for name in ("word", "bits"))
+    wanted_word, wanted_mask = word_and_mask(F.col(*wanted.columns))
+    sieve = wanted.groupBy(wanted_word.alias(word)).agg(F.bit_or(wanted_mask).alias(bits))
+    own_word, mask = word_and_mask(key)
+    marked = rows.join(F.broadcast(sieve), own_word == F.col(word), "left")
+    passes = F.col(bits).isNotNull() & (F.col(bits).bitwiseAND(mask) == mask)
+    return marked.where(passes).drop(word, bits), marked.where(~passes).drop(word, bits)
+
+
 def with_total_before(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str
 ) -> DataFrame:

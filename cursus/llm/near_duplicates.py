@@ -11,7 +11,7 @@ So every link within a bucket is found, and every link is confirmed on the full
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cursus.llm.frames import one_row_per_id, read_table
+from cursus.llm.frames import one_row_per_id, read_table, sifted
 from cursus.llm.jaccard import SHINGLES_PER_BLOCK, confirmed_links
 from cursus.llm.minhash import sketch
 from cursus.llm.words import SHINGLE_WORDS
@@ -113,7 +113,9 @@ def drop_near_duplicates(
     classes = near_duplicate_classes(documents, percent, id_column=id_column, text=text)
     dropped_id = unused_name("dropped_id", documents)
     dropped = classes.where(~F.col("kept")).select(F.col("doc_id").alias(dropped_id))
-    return documents.join(dropped, F.col(id_column) == F.col(dropped_id), "left_anti")
+    own_id = F.col(id_column).cast("long")
+    suspect, safe = sifted(documents, own_id, dropped)
+    return safe.union(suspect.join(dropped.hint("merge"), own_id == F.col(dropped_id), "left_anti"))
 
 
 def _with_originals(sketches: DataFrame) -> DataFrame:

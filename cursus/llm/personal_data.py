@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cursus.llm.context_patterns import Bootstrap, patterns_before, trusted_patterns
-from cursus.llm.frames import read_table
-from cursus.operators.joins import lookup, unused_name
+from cursus.llm.frames import read_table, sifted
+from cursus.operators.joins import lookup, salted_join, unused_name
 from cursus.runtime.scratch import materialize, materialize_result
 
 
@@ -145,8 +145,11 @@ def _with_findings(
         rows.sparkSession,
         lambda: _spans(texts, bootstrap).groupBy("text_key").agg(summary.alias("found")),
     )
+    findings = findings.toDF(key, found)
     keyed = rows.withColumn(key, _text_key(text))
-    return lookup(keyed, findings.toDF(key, found), key, "left", spread=id_column).drop(key), found
+    suspect, clean = sifted(keyed, F.col(key), findings.select(key))
+    joined = salted_join(suspect, findings.hint("merge"), [key], "left", spread=id_column)
+    return joined.unionByName(clean, allowMissingColumns=True).drop(key), found
 
 
 def _spans(texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:

@@ -48,8 +48,10 @@ def confirmed_links(
                 links = []
         yield _link_batch(links)
 
+    # Size estimates ignore how many rows a generator makes, so the hint rules out a broadcast.
     return (
-        lookup(_cells(members, blocks), texts, "doc_id", spread="cell")
+        _cells(members, blocks)
+        .join(texts.hint("merge"), "doc_id")
         .select("cell", "doc_id", "component", "is_probe", "text")
         .repartition("cell")
         .sortWithinPartitions("cell")

@@ -16,7 +16,7 @@ from cursus.llm.jaccard import SHINGLES_PER_BLOCK, confirmed_links
 from cursus.llm.minhash import sketch
 from cursus.llm.words import SHINGLE_WORDS
 from cursus.operators.components import connected_components
-from cursus.operators.joins import lookup, unused_name
+from cursus.operators.joins import lookup, salted_join, unused_name
 from cursus.runtime.scratch import materialize, materialize_result
 
 SIMILARITY_PERCENT = 80
@@ -88,7 +88,9 @@ def near_duplicate_classes(
             materialize(texts.select("doc_id", described).select("doc_id", "sketch.*"))
         )
         members = materialize(_shared_buckets(sketches.where("doc_id = original_id")))
-        candidates = materialize(texts.join(members.select("doc_id").distinct(), "doc_id"))
+        member_ids = members.select("doc_id").distinct()
+        likely, _ = sifted(texts, F.col("doc_id"), member_ids)
+        candidates = materialize(likely.join(member_ids.hint("merge"), "doc_id"))
         settings = (candidates, percent, width, shingles_per_block)
         first_links = materialize(confirmed_links(_around_leaders(members, percent), *settings))
         unsettled = _unsettled(members, connected_components(first_links))
@@ -135,11 +137,14 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The members of the buckets that have several, each with its bucket's ``leader``."""
     entries = originals.select(F.explode("buckets").alias("group"), "doc_id", "n_shingles")
     shared = materialize(entries.groupBy("group").count().where("count > 1").select("group"))
-    members = materialize(lookup(entries, shared, "group", "left_semi", spread="doc_id"))
-    leaders = materialize(
-        members.groupBy("group").agg(F.min(F.struct("n_shingles", "doc_id")).alias("leader"))
+    members = materialize(sifted(entries, F.col("group"), shared)[0])
+    leaders = (
+        members.groupBy("group")
+        .agg(F.min(F.struct("n_shingles", "doc_id")).alias("leader"), F.count("*").alias("size"))
+        .where("size > 1")
+        .drop("size")
     )
-    return lookup(members, leaders, "group", spread="doc_id")
+    return salted_join(members, leaders.hint("merge"), ["group"], "inner", spread="doc_id")
 
 
 def _around_leaders(members: DataFrame, percent: int) -> DataFrame:

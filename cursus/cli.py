@@ -5,15 +5,20 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from typing import get_args
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from cursus.catalogue import all_queries
+from cursus.jobs.files import explore_folder
 from cursus.jobs.loads import load_all
-from cursus.jobs.maintenance import warehouse_init
+from cursus.jobs.maintenance import publish_warehouse, warehouse_init
+from cursus.jobs.readback import table_sizes
 from cursus.loading.stages import STAGES
+from cursus.model.feeds import FEEDS, Feed
 from cursus.plans.ad_hoc import warehouse_query
 from cursus.runtime.session import build_session
 from cursus.sources.landing import Landing
@@ -62,15 +67,39 @@ def _init(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     state = Warehouse.open(spark, arguments.warehouse, arguments.warehouse).snapshot()
     landing = arguments.files and Landing.standard(spark, arguments.files, campaign_years(state))
+    years, degrees = arguments.year, arguments.degree
+    implied = "all" if bool(years) == bool(degrees) else "admissions" if years else "surveys"
     return load_all(
         spark,
         arguments.tables or state,
-        stage=arguments.stage,
+        stage=arguments.stage or implied,
         warehouse=arguments.warehouse,
         landing=landing,
+        years=years,
+        degrees=degrees,
+        layouts=_layouts(arguments.positions),
     )
 
 
+def _layouts(positions: Sequence[tuple[str, object]]) -> list[Feed]:
+    """The standard layouts with some ``<feed>.<column>`` at another position."""
+    maps = {feed.name: dict(feed.positions) for feed in FEEDS}
+    for name, position in positions:
+        feed, _, column = name.partition(".")
+        if column not in maps.get(feed, ()) or not isinstance(position, int) or position < 0:
+            raise ValueError(f"expected a position such as admissions.label=16, not {name}")
+        maps[feed][column] = position
+    return [replace(feed, positions=maps[feed.name]) for feed in FEEDS]
+
+
+def _explore(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return explore_folder(spark, arguments.folder, output=arguments.output).orderBy("file_name")
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return table_sizes(publish_warehouse(spark, arguments.warehouse, arguments.warehouse).snapshot())
+
+
 def _history(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     store = Store(spark, arguments.store)
     if arguments.unused_beyond:
@@ -91,7 +120,11 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     accepted = inspect.getfullargspec(query).kwonlyargs
     if unknown := settings.keys() - accepted:
         raise ValueError(f"{arguments.name} takes {accepted}, not {sorted(unknown)}")
-    return query(spark, arguments.source, **settings)
+    if not arguments.files:
+        return query(spark, arguments.source, **settings)
+    if Landing not in get_args(query.__annotations__["source"]):
+        raise ValueError(f"{arguments.name} reads tables, not files")
+    return query(spark, Landing.discover(spark, arguments.source), **settings)
 
 
 def _setting(text: str) -> tuple[str, object]:
@@ -121,7 +154,20 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", parents=[shared], help="load feeds into a warehouse")
     load.add_argument("warehouse")
-    load.add_argument("--stage", choices=STAGES, default="all")
+    load.add_argument("--stage", choices=STAGES, help="by default all, or what is named below")
+    load.add_argument("--year", type=int, action="append", help="load only this admission year")
+    load.add_argument(
+        "--degree", choices=("master", "licence"), action="append", help="load only this survey"
+    )
+    load.add_argument(
+        "--position",
+        type=_setting,
+        action="append",
+        default=[],
+        dest="positions",
+        metavar="FEED.COLUMN=N",
+        help="read a column of the files from another position",
+    )
     feeds = load.add_mutually_exclusive_group()
     feeds.add_argument("--tables", metavar="FOLDER", help="admission_feed and survey_feed tables")
     feeds.add_argument(
@@ -129,6 +175,15 @@ def _parser() -> argparse.ArgumentParser:
     )
     load.set_defaults(run=_load)
 
+    explore = commands.add_parser("explore", parents=[shared], help="profile a folder of files")
+    explore.add_argument("folder")
+    explore.add_argument("--output", metavar="STORE", help="where to publish the detailed tables")
+    explore.set_defaults(run=_explore)
+
+    compact = commands.add_parser("compact", parents=[shared], help="rewrite a warehouse's tables")
+    compact.add_argument("warehouse")
+    compact.set_defaults(run=_compact)
+
     history = commands.add_parser("history", parents=[shared], help="show what each commit did")
     history.add_argument("store")
     history.add_argument(
@@ -146,5 +201,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=all_queries(), metavar="name")
     run.add_argument("source")
     run.add_argument("settings", nargs="*", type=_setting, metavar="name=value")
+    run.add_argument("--files", action="store_true", help="the source is a plain folder of files")
     run.set_defaults(run=_run)
     return parser

@@ -16,7 +16,7 @@ LATIN1 = "latin-1"
 # Every quantifier is possessive, so matching takes linear time and no stack on cells of any size.
 _QUOTED_BODY = r'[^"]*+(?:""[^"]*+)*+'
 _OPENING_QUOTE = r'(?<![^;\n])"'
-_RECORD = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{_QUOTED_BODY}"?+|"|\r(?!\n))++'
+RECORD_PATTERN = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{_QUOTED_BODY}"?+|"|\r(?!\n))++'
 _SEPARATOR_AND_CELL = rf';((?:"{_QUOTED_BODY}"?+)?+[^;]*+)'
 _WHOLE_CELLS = rf'(?:(?:"{_QUOTED_BODY}"|(?!"))[^;]*+;)*+'
 _LEFT_OPEN = rf'{_WHOLE_CELLS}"{_QUOTED_BODY}'
@@ -40,12 +40,17 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def records(text: Column) -> Column:
     """The records of a text, in order, without line ends and empty lines."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
 
 
 def first_record(text: Column) -> Column:
     """The first of :func:`records`, or null, without cutting the others."""
-    return F.regexp_substr(text, F.lit(_RECORD))
+    return F.regexp_substr(text, F.lit(RECORD_PATTERN))
+
+
+def leading_records(text: Column, count: int) -> Column:
+    """The start of a text, up to the end of that many :func:`records`."""
+    return F.regexp_extract(text, rf"^(?:(?:\r?\n)*+{RECORD_PATTERN}){{0,{count}}}+", 0)
 
 
 def raw_cells(record: Column) -> Column:

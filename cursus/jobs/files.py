@@ -1,18 +1,20 @@
 """Jobs that stage and explore downloaded files."""
 
+import os
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cursus.model.feeds import ADMISSIONS, SURVEYS, Feed
+from cursus.model.feeds import ADMISSIONS, FEEDS, SURVEYS, Feed
 from cursus.plans import file_profiles, headers
 from cursus.plans.survey_rows import level_of_degree
 from cursus.runtime.parallel import concurrently
-from cursus.runtime.scratch import intermediate_scope, materialize
-from cursus.sources.files import FeedFiles
+from cursus.runtime.scratch import intermediate_scope, materialize, materialize_result
+from cursus.sources.files import FeedFiles, Files
 from cursus.sources.landing import Landing
-from cursus.sources.store import Store
+from cursus.sources.store import Snapshot, Store, StoredTable
 from cursus.sources.tables import Source, open_tables
 
 
@@ -48,51 +50,100 @@ def scan_survey_files(
     )
 
 
-def explore_files(
-    spark: SparkSession, source: Source | FeedFiles, *, output: str | None = None
-) -> DataFrame:
+def explore_files(spark: SparkSession, source: Files, *, output: str | None = None) -> DataFrame:
     """Publish everything worth knowing about files before loading them; return the column profile.
 
     The tables are ``column_profile``, ``numeric_profile``, ``preview``, ``missing_column``,
-    ``common_column``, ``join_candidate`` and ``skipped_file``.
+    ``common_column``, ``join_candidate`` and ``skipped_file``. The files are read once.
     """
-    files, store = FeedFiles.open(spark, source), Store(spark, output)
     with intermediate_scope(spark):
-        counting = partial(materialize, file_profiles.value_counts(files))
-        counts, files = concurrently(spark, counting, files.inspected)
-        files.report_skipped(store)
-        published = store.publish(
-            {
-                "column_profile": file_profiles.column_profile(files, counts),
-                "numeric_profile": _for_reading(file_profiles.numeric_profile(files, counts)),
-                "preview": file_profiles.preview_files(spark, files),
-                "missing_column": headers.schema_missing_columns(spark, files).where("NOT found"),
-                "common_column": headers.schema_common_columns(spark, files),
-                "join_candidate": headers.schema_join_candidates(spark, files),
-            }
-        )
-    return published["column_profile"]
+        files, summaries = _summarised(FeedFiles.open(spark, source))
+        return _publish_findings(Store(spark, output), files, summaries)["column_profile"]
 
 
-def profile_numeric(
-    spark: SparkSession, source: Source | FeedFiles, *, output: str | None = None
+def explore_folder(
+    spark: SparkSession, folder: str | os.PathLike, *, output: str | None = None
 ) -> DataFrame:
+    """Profile every file under a folder, whatever its name; return what each holds and lacks.
+
+    That summary is published as ``file_summary``, with the ``file_id`` by which the tables of
+    :func:`explore_files` beside it refer to a file. Nothing is loaded.
+    """
+    expected = headers.per_feed(FEEDS, lambda feed: feed.expected_headers)
+    n_lacking = F.zeroifnull(F.array_size(F.array_except(expected, "header")))
+    with intermediate_scope(spark):
+        landing = Landing.discover(spark, os.fspath(folder))
+        files, summaries = _summarised(FeedFiles.open(spark, landing))
+        totals = (
+            file_profiles.column_profile(summaries)
+            .groupBy("file_id")
+            .agg(
+                F.count_if(F.col("inferred_type") != "text").cast("int").alias("n_numeric_columns"),
+                F.sum("n_missing").alias("n_missing_cells"),
+            )
+        )
+        summary = (
+            files.shapes.join(landing.wanted.select("file_id", "n_bytes"), "file_id")
+            .join(totals, "file_id", "left")
+            .select(
+                *("file_id", "file_name", "feed", "n_bytes", "status", "encoding"),
+                *("n_columns", "n_rows", "n_numeric_columns", "n_missing_cells"),
+                F.when(F.col("status") == "ok", n_lacking).alias("n_expected_missing"),
+            )
+        )
+        published = _publish_findings(Store(spark, output), files, summaries, file_summary=summary)
+    return published["file_summary"].drop("file_id")
+
+
+def profile_numeric(spark: SparkSession, source: Files, *, output: str | None = None) -> DataFrame:
     """Exact statistics of every numeric column of every file.
 
     They are published, rounded to two places, as ``numeric_profile``.
     """
-    files = FeedFiles.open(spark, source)
-    counts = materialize(file_profiles.value_counts(files).drop("text", "first_row"))
-    profile = materialize(file_profiles.numeric_profile(files, counts))
+
+    def statistics() -> DataFrame:
+        _, summaries = _summarised(FeedFiles.open(spark, source))
+        return file_profiles.numeric_profile(summaries)
+
+    profile = materialize_result(spark, statistics)
     Store(spark, output).publish({"numeric_profile": _for_reading(profile)})
     return profile
 
 
+def _summarised(files: FeedFiles) -> tuple[FeedFiles, DataFrame]:
+    summaries = materialize(file_profiles.column_summaries(files))
+    return replace(files, known_shapes=file_profiles.summarised_shapes(summaries)), summaries
+
+
+def _publish_findings(
+    store: Store, files: FeedFiles, summaries: DataFrame, **more: DataFrame
+) -> Snapshot:
+    spark = store.spark
+
+    def write_statistics() -> StoredTable:
+        return store.write(_for_reading(file_profiles.numeric_profile(summaries)))
+
+    others = {
+        "column_profile": file_profiles.column_profile(summaries),
+        "preview": file_profiles.summarised_preview(summaries),
+        "missing_column": headers.schema_missing_columns(spark, files).where("NOT found"),
+        "common_column": headers.schema_common_columns(spark, files),
+        "join_candidate": headers.schema_join_candidates(spark, files),
+    }
+    statistics, written, _ = concurrently(
+        spark,
+        write_statistics,
+        partial(store.write_all, others | more),
+        partial(files.report_skipped, store),
+    )
+    return store.publish_written(written | {"numeric_profile": statistics})
+
+
 def _scan(store: Store, source: Source | Landing, layout: Feed) -> DataFrame:
     if not isinstance(source, Landing):
         archive = open_tables(store.spark, source)["feed_files"]
         source = Landing.unpack(archive.where(F.col("feed") == layout.name))
-    files = source.read()
+    files = FeedFiles.open(store.spark, source)
     files.report_skipped(store)
     return files.staged(layout)
 

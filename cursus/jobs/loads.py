@@ -1,22 +1,35 @@
 """Jobs that load the feeds into the warehouse."""
 
+import logging
+from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cursus.jobs.readback import FACT_TOTALS, marking_new_rows, table_sizes, with_fact_totals
+from cursus.jobs.readback import (
+    FACT_TOTALS,
+    marking_new_rows,
+    table_sizes,
+    table_slices,
+    with_fact_totals,
+)
 from cursus.loading.stages import run_stage
-from cursus.model.feeds import ADMISSIONS
+from cursus.model.feeds import ADMISSIONS, FEEDS, SURVEYS, Feed
 from cursus.model.rules import STANDARD_CLASSIFIERS, Classifiers
-from cursus.model.tables import CAMPAIGN, OUTCOME
+from cursus.model.tables import ADMISSION, CAMPAIGN, OUTCOME, Table
 from cursus.operators.projection import decimals_as_doubles, stack
+from cursus.plans import column_maps
 from cursus.plans.admission_rows import FEED_KEY
 from cursus.plans.snowflake import programmes, with_dimensions
+from cursus.runtime.scratch import intermediate_scope
+from cursus.sources.files import FeedFiles
 from cursus.sources.landing import Landing
 from cursus.sources.tables import Source, Tables, open_tables
 from cursus.sources.warehouse import Warehouse, campaign_years, require_campaign_years
 
+log = logging.getLogger(__name__)
+
 
 class DrillInterruption(RuntimeError):
     """The failure that :func:`load_restart` provokes."""
@@ -34,11 +47,18 @@ def load_admissions(
     *,
     warehouse: str | None = None,
     landing: Landing | None = None,
+    years: Sequence[int] | None = None,
+    layouts: Sequence[Feed] = FEEDS,
+    position_maps: DataFrame | None = None,
     classifiers: Classifiers = STANDARD_CLASSIFIERS,
 ) -> DataFrame:
-    """Load the admission feed, or the files of ``landing``; return all admission facts."""
+    """Load the admission feed, or the files of ``landing``; return all admission facts.
+
+    The other settings are those of :func:`~cursus.loading.stages.run_stage`.
+    """
     target = Warehouse.open(spark, source, warehouse)
-    run_stage(target, landing or source, "admissions", classifiers=classifiers)
+    reading = {"layouts": layouts, "position_maps": position_maps, "classifiers": classifiers}
+    run_stage(target, landing or source, "admissions", years=years, **reading)
     return admissions_by_natural_key(target.snapshot())
 
 
@@ -48,15 +68,20 @@ def load_outcomes(
     *,
     warehouse: str | None = None,
     landing: Landing | None = None,
+    degrees: Sequence[str] | None = None,
+    layouts: Sequence[Feed] = FEEDS,
+    position_maps: DataFrame | None = None,
     classifiers: Classifiers = STANDARD_CLASSIFIERS,
 ) -> DataFrame:
-    """Load the survey feed, or the files of ``landing``; return the resulting outcome facts."""
+    """Load the survey feed, or the files of ``landing``; return the resulting outcome facts.
+
+    The other settings are those of :func:`~cursus.loading.stages.run_stage`.
+    """
     target = Warehouse.open(spark, source, warehouse)
     before = target.snapshot()
-    run_stage(target, landing or source, "surveys", classifiers=classifiers)
-    tables = marking_new_rows(before, target.snapshot())
-    facts = with_dimensions(tables["outcome"], tables, institution=True)
-    return decimals_as_doubles(facts.select("institution_ref", "label", "year", *OUTCOME.measures))
+    reading = {"layouts": layouts, "position_maps": position_maps, "classifiers": classifiers}
+    run_stage(target, landing or source, "surveys", degrees=degrees, **reading)
+    return _facts_by_reference(marking_new_rows(before, target.snapshot()), OUTCOME)
 
 
 def load_all(
@@ -66,19 +91,89 @@ def load_all(
     stage: str = "all",
     warehouse: str | None = None,
     landing: Landing | None = None,
+    years: Sequence[int] | None = None,
+    degrees: Sequence[str] | None = None,
+    layouts: Sequence[Feed] = FEEDS,
+    position_maps: DataFrame | None = None,
     classifiers: Classifiers = STANDARD_CLASSIFIERS,
 ) -> DataFrame:
     """Run a stage of the load, by default all of it; return each table's size before and after.
 
-    The stages are ``all``, ``admissions``, ``surveys`` and ``report``, which loads nothing.
+    The stages are ``all``, ``admissions``, ``surveys`` and ``report``, which loads nothing. The
+    other settings are those of :func:`~cursus.loading.stages.run_stage`.
     """
     target = Warehouse.open(spark, source, warehouse)
     before = target.snapshot()
-    run_stage(target, landing or source, stage, classifiers=classifiers)
+    reading = {"layouts": layouts, "position_maps": position_maps, "classifiers": classifiers}
+    run_stage(target, landing or source, stage, years=years, degrees=degrees, **reading)
     earlier = table_sizes(before).select("table_name", F.col("n_rows").alias("rows_before"))
     return earlier.join(table_sizes(target.snapshot()), "table_name")
 
 
+def load_one_source(
+    spark: SparkSession,
+    source: Source,
+    *,
+    year: int | None = 2022,
+    degree: str | None = "master",
+    warehouse: str | None = None,
+    landing: Landing | None = None,
+) -> DataFrame:
+    """Load one admission year, then one survey degree; return the table sizes after each.
+
+    This is the load for a corrected file: all other rows of the feeds leave no trace. Give
+    ``None`` for the year or the degree to load only the other.
+    """
+    phases = {}
+    if year is not None:
+        phases[f"{ADMISSIONS.name}_{year}"] = "admissions"
+    if degree is not None:
+        phases[f"{SURVEYS.name}_{degree}"] = "surveys"
+    if not phases:
+        raise ValueError("name a year or a degree to load")
+    target, sizes = Warehouse.open(spark, source, warehouse), []
+    for phase, stage in phases.items():
+        run_stage(target, landing or source, stage, years=[year], degrees=[degree])
+        sizes.append(table_slices(target.snapshot()).select(F.lit(phase).alias("phase"), "*"))
+    return stack(sizes)
+
+
+def load_drifted_files(
+    spark: SparkSession,
+    source: Source,
+    *,
+    warehouse: str | None = None,
+    landing: Landing | None = None,
+    layouts: Sequence[Feed] = FEEDS,
+    proposals: DataFrame | None = None,
+) -> DataFrame:
+    """Load files whose columns have shifted, each by a position map of its own; return all facts.
+
+    ``proposals`` has a ``proposed_position`` per ``file_id`` and ``column_name``, as
+    ``repair_column_maps`` gives them. By default only headers are trusted: a file in which a usual
+    header has moved is read by its headers, and the columns whose header it lacks stay null. The
+    maps in use are published as ``position_map``.
+
+    Without ``landing``, the files archived in ``source`` are unpacked to a folder first.
+    """
+    target = Warehouse.open(spark, source, warehouse)
+    before = target.snapshot()
+    with intermediate_scope(spark):
+        landing = landing or Landing.unpack(open_tables(spark, source)["feed_files"])
+        files = FeedFiles.open(spark, landing).inspected()
+        if proposals is None:
+            proposals = column_maps.positions_by_header(files, layouts)
+        in_use = target.publish({"position_map": proposals})["position_map"]
+        figures = in_use.agg(F.count_distinct("file_id"), F.count_if(F.isnull("proposed_position")))
+        log.warning("files read by a position map: %d, columns left null: %d", *figures.first())
+        run_stage(target, files, layouts=layouts, position_maps=column_maps.position_maps(in_use))
+    tables = marking_new_rows(before, target.snapshot())
+    return stack(
+        _facts_by_reference(tables, fact).select(F.lit(fact.name).alias("table_name"), "*")
+        for fact in (ADMISSION, OUTCOME)
+    )
+
+
 def load_restart(spark: SparkSession, source: Source, *, failing_year: int = 2022) -> DataFrame:
     """A recovery drill on a copy of the warehouse: interrupt a load, resume it, then repeat it.
 
@@ -144,3 +239,8 @@ def rebuild_from_files(
         "field_code",
         *FACT_TOTALS,
     )
+
+
+def _facts_by_reference(tables: Tables, fact: Table) -> DataFrame:
+    facts = with_dimensions(tables[fact.name], tables, institution=True)
+    return decimals_as_doubles(facts.select("institution_ref", "label", "year", *fact.measures))

@@ -1,6 +1,7 @@
 """Jobs that create, rewrite and delete from a warehouse."""
 
 import logging
+from dataclasses import replace
 from functools import partial, reduce
 from operator import add
 
@@ -15,6 +16,7 @@ from cursus.operators.joins import lookup
 from cursus.operators.projection import stack
 from cursus.runtime.parallel import concurrently
 from cursus.runtime.scratch import intermediate_scope, materialize
+from cursus.sources.store import StoredTable
 from cursus.sources.tables import Source, Tables, literal_table, open_tables
 from cursus.sources.warehouse import Warehouse, last_issued
 
@@ -49,18 +51,24 @@ def warehouse_init(
     return columns.join(counts, "table_name")
 
 
+def publish_warehouse(spark: SparkSession, tables: Source, root: str | None = None) -> Warehouse:
+    """Write six tables as the next version of a warehouse. Onto itself, that compacts one."""
+    given, target = open_tables(spark, tables), Warehouse(spark, root)
+    written = target.write_tables({name: given[name] for name in WAREHOUSE_TABLES})
+    target.commit(target.snapshot(), written, action="publish")
+    return target
+
+
 def warehouse_write(
-    spark: SparkSession, source: Source, *, warehouse: str | None = None, times: int = 2
+    spark: SparkSession, source: Source, *, warehouse: str | None = None
 ) -> DataFrame:
     """Publish six tables as one warehouse version; return row and null counts per table and year.
 
-    By default they are published twice, which shows that a version replaces the one before it
-    instead of adding to it. Publishing a warehouse onto itself once compacts it.
+    They are written once. The same files are then published over that version, so that the counts
+    also show that a version replaces the one before it instead of adding to it.
     """
-    tables, target = open_tables(spark, source), Warehouse(spark, warehouse)
-    frames = {name: tables[name] for name in WAREHOUSE_TABLES}
-    for _ in range(times):
-        target.commit(target.snapshot(), target.write_tables(frames), action="publish")
+    target = publish_warehouse(spark, source, warehouse)
+    target.publish_written({name: target.snapshot().tables[name] for name in WAREHOUSE_TABLES})
     published = target.snapshot()
     return stack(_slices(published[name], model) for name, model in WAREHOUSE_TABLES.items())
 
@@ -70,8 +78,9 @@ def delete_cascade(
 ) -> DataFrame:
     """Remove the institutions in ``closure_requests`` with their programmes and facts.
 
-    The four tables change in one commit, which records how many rows each lost. The result counts
-    the remaining rows of each table by institution or programme id.
+    The four tables change in one commit, which records how many rows each lost. Only the parts
+    that lose rows are rewritten. The result counts the remaining rows of each table by institution
+    or programme id.
     """
     target = Warehouse.open(spark, source, warehouse)
     state = target.snapshot()
@@ -83,17 +92,12 @@ def delete_cascade(
         programmes = materialize(theirs.select("programme_id"))
         doomed = {"institution": institutions}
         doomed |= dict.fromkeys(("programme", "admission", "outcome"), programmes)
-        remaining = target.write_tables(
-            {name: state[name].join(ids, ids.columns, "left_anti") for name, ids in doomed.items()}
+        issued, *results = concurrently(
+            spark,
+            partial(last_issued, state),
+            *(partial(_without, target, state.tables[name], ids) for name, ids in doomed.items()),
         )
-
-    def loss(name: str) -> int:
-        return state[name].count() - remaining[name].read(spark).count()
-
-    issued, *losses = concurrently(
-        spark, partial(last_issued, state), *(partial(loss, name) for name in doomed)
-    )
-    deleted = dict(zip(doomed, losses, strict=True))
+    remaining, deleted = (dict(zip(doomed, part, strict=True)) for part in zip(*results))
     after = target.commit(state, remaining, issued, action="delete", deleted=deleted)
     log.info("rows deleted: %s", deleted)
     return stack(
@@ -104,6 +108,22 @@ def delete_cascade(
     )
 
 
+def _without(target: Warehouse, table: StoredTable, ids: DataFrame) -> tuple[StoredTable, int]:
+    """The table without the rows that have these ids, and how many those were."""
+    # A patch can stand in for rows of any part, so with one all parts go together.
+    groups = [table.parts] if table.patch().parts else [[part] for part in table.parts] or [[]]
+    numbered = stack(
+        replace(table, parts=parts).read(target.spark).withColumn("group", F.lit(number))
+        for number, parts in enumerate(groups)
+    )
+    losses = dict(numbered.join(ids, ids.columns, "left_semi").groupBy("group").count().collect())
+    if not losses:
+        return table, 0
+    hit = replace(table, parts=[part for number in sorted(losses) for part in groups[number]])
+    rest = hit.read(target.spark).join(ids, ids.columns, "left_anti")
+    return table.without(hit).append(target.write(rest, table.partition_by)), sum(losses.values())
+
+
 def _standard_seeds(spark: SparkSession) -> Tables:
     return {
         "study_field": literal_table(spark, STUDY_FIELDS, STUDY_FIELD.schema),

@@ -30,6 +30,23 @@ def table_sizes(tables: Tables) -> DataFrame:
     )
 
 
+def table_slices(tables: Tables) -> DataFrame:
+    """``(table_name, slice, n_rows, headcount)``: dimensions whole, facts per campaign year."""
+    years = tables["campaign"].select("year").distinct()
+
+    def sizes(name: str) -> DataFrame:
+        figures = (F.count("*").alias("n_rows"), headcount(name))
+        if name not in HEADCOUNTS:
+            return tables[name].agg(F.lit("all").alias("slice"), *figures)
+        by_year = years.join(tables[name].groupBy("year").agg(*figures), "year", "left").fillna(0)
+        return by_year.select(F.col("year").cast("string").alias("slice"), "n_rows", "headcount")
+
+    return stack(
+        sizes(name).select(F.lit(name).alias("table_name"), "*")
+        for name in ("institution", "programme", *HEADCOUNTS)
+    )
+
+
 def with_fact_totals(rows: DataFrame, tables: Tables, by: str) -> DataFrame:
     """Add :data:`FACT_TOTALS` for each row's ``year`` or ``programme_id``; 0 without facts."""
     facts = stack(

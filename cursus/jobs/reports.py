@@ -14,8 +14,9 @@ from cursus.loading.stages import run_stage
 from cursus.model.tables import ADMISSION, DEFAULT_REPORT_YEAR, FACT_KEY, OUTCOME, Table
 from cursus.operators.projection import decimals_as_doubles, relabel, stack, where_chosen
 from cursus.operators.ranking import Order, top_per_group
-from cursus.plans import admissions, outcomes
+from cursus.plans import admissions, linking, outcomes
 from cursus.plans.snowflake import with_dimensions
+from cursus.runtime.scratch import intermediate_scope
 from cursus.sources.store import Store
 from cursus.sources.tables import Source, Tables, open_tables
 from cursus.sources.warehouse import Warehouse, campaign_years
@@ -198,6 +199,16 @@ def export_outcome_mart(
     return _publish_mart(Store(spark, output), open_tables(spark, source), OUTCOME)
 
 
+def export_programme_guide(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
+    """Publish ``programme_guide``: each admission fact beside its best survey, stored by year."""
+    name = "programme_guide"
+    with intermediate_scope(spark):
+        guide = linking.programme_guide(open_tables(spark, source))
+        return Store(spark, output).publish({name: guide}, {name: "year"})[name]
+
+
 def refresh_admission_trend(
     spark: SparkSession, source: Source, *, warehouse: str | None = None, output: str | None = None
 ) -> DataFrame:

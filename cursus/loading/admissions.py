@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from cursus.loading.changes import (
     SourceReport,
     commit_source,
     if_loading,
+    rejection_columns,
     with_field_id,
     write_changes,
 )
@@ -27,8 +28,9 @@ from cursus.operators.projection import classify, stack
 from cursus.operators.sequence import number_rows
 from cursus.plans import admission_rows
 from cursus.plans.snowflake import programmes
-from cursus.plans.verdicts import quarantined, source_name, verdict_counts
+from cursus.plans.verdicts import source_name, verdict_counts
 from cursus.runtime.parallel import concurrently
+from cursus.runtime.scratch import materialize
 from cursus.sources.store import Snapshot
 from cursus.sources.warehouse import Warehouse, campaign_years, last_issued
 
@@ -49,26 +51,25 @@ class NewDimensions:
     programmes: DataFrame
 
 
-def digest(warehouse: Warehouse, state: Snapshot, feed: DataFrame) -> Digest:
+def digest(state: Snapshot, feed: DataFrame) -> Digest:
     """Reduce the feed to one row per fact, with its ``programme_id`` if that is stored."""
-    years = campaign_years(state)
-    rows = admission_rows.triage(feed, years).withColumn("source", source_name(ADMISSIONS))
+    rows = admission_rows.triage(feed, campaign_years(state))
+    rejected_at, rejection = rejection_columns(F.col("verdict") == "rejected")
     arrival = F.struct(*ARRIVAL)
     valid_arrival = F.when(F.col("verdict") == "accepted", arrival)
     # Row numbers within files cannot be compared with the ids of rows that are streamed in later.
     row_id = F.when(F.isnull("file_id"), F.col("row_id")).alias("row_id")
     per_fact = (
         admission_rows.keyed(rows)
-        .groupBy(*map(if_loading, PROGRAMME_KEY), "year", "source")
+        .groupBy(*map(if_loading, PROGRAMME_KEY), "year", source_name(ADMISSIONS), rejected_at)
         .agg(
             F.min_by(F.struct(*DESCRIPTION), arrival).alias("first_row"),
             F.max_by(F.struct(*ADMISSIONS.measures, row_id), valid_arrival).alias("last_valid_row"),
+            rejection,
             *verdict_counts(),
         )
     )
-    rejected = quarantined(rows.where(F.col("file_year").isin(years)), "source", *ARRIVAL)
-    identified = with_stored_id(per_fact, feed, state)
-    return Digest.compute(warehouse, identified, admission_quarantine=rejected)
+    return Digest(materialize(with_stored_id(per_fact, feed, state)), "admission_quarantine")
 
 
 def apply(
@@ -79,15 +80,25 @@ def apply(
     guard: CommitGuard | None = None,
 ) -> tuple[Snapshot, Sequence[SourceReport]]:
     """Commit each campaign year of a digested feed on its own, earliest first."""
-    (new, facts), reports = concurrently(
-        state.spark, lambda: changes(state, feed, classifiers), feed.reports
+    (new, facts), reports, changed = concurrently(
+        state.spark,
+        lambda: changes(state, feed, classifiers),
+        feed.reports,
+        lambda: _changed_years(state, feed),
+    )
+    reports = [replace(r, years=[changed[r.source]]) if r.source in changed else r for r in reports]
+    is_changed = F.col("year").isin(*changed.values())
+    merged = upsert(state["admission"].where(is_changed), facts.where(is_changed), FACT_KEY)
+    written = write_changes(
+        warehouse,
+        new.institutions,
+        new.programmes,
+        feed.new_rejections(state),
+        {"admission": merged} if changed else {},
     )
-    years = [year for report in reports for year in report.years]
-    merged = upsert(state["admission"].where(F.col("year").isin(years)), facts, FACT_KEY)
-    written = write_changes(warehouse, new.institutions, new.programmes, admission=merged)
     for report in reports:
         if report.n_accepted or report.n_rejected:
-            state = commit_source(warehouse, state, report, written | feed.quarantine, guard)
+            state = commit_source(warehouse, state, report, written, guard)
         else:
             log.warning("skipping a year without a campaign or without usable rows, %s", report)
     return state, reports
@@ -148,6 +159,16 @@ def new_institutions(
     return number_rows(rows, CREATION_ORDER, "institution_id", issued["institution_id"])
 
 
+def _changed_years(state: Snapshot, feed: Digest) -> dict[str, int]:
+    """The year of each source that has a fact which is not stored just so already."""
+    facts = feed.rows.where(F.col("n_accepted") > 0)
+    figures = facts.select("last_valid_row.*").columns
+    stored = state["admission"].select(*FACT_KEY, F.struct(*figures).alias("last_valid_row"))
+    differing = facts.where(F.isnotnull("programme_id")).join(stored, stored.columns, "left_anti")
+    changing = stack([facts.where(F.isnull("programme_id")), differing])
+    return dict(changing.select("source", "year").distinct().collect())
+
+
 def _new_programmes(
     sightings: DataFrame, issued: Mapping[str, int], classifiers: Classifiers
 ) -> DataFrame:

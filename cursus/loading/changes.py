@@ -3,17 +3,14 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cursus.loading.feeds import ARRIVAL
 from cursus.model.tables import INSTITUTION, PROGRAMME
 from cursus.operators.joins import lookup
 from cursus.plans.verdicts import VERDICTS
-from cursus.runtime.parallel import concurrently
-from cursus.runtime.scratch import materialize
 from cursus.sources.store import Snapshot, Store, StoredTable
 from cursus.sources.tables import Tables
 
@@ -34,7 +31,7 @@ class SourceReport:
     n_rejected: int
     n_accepted: int
     # The campaign years whose facts the accepted rows change.
-    years: Sequence[int]
+    years: Sequence[int] = ()
 
     def __str__(self) -> str:
         return (
@@ -47,28 +44,41 @@ class SourceReport:
 class Digest:
     """All that a load needs of a feed. Later steps never go back to the feed itself."""
 
-    # One row per fact, with its first row, its last valid row and its verdict counts.
+    # One row per fact, with its first row, its last valid row and its verdict counts. A row that
+    # broke a rule stays apart, and only it keeps its raw cells, as ``rejection``.
     rows: DataFrame
-    # The rows that broke a rule, written by ``source`` but not yet committed, by table name.
-    quarantine: Mapping[str, StoredTable]
+    quarantine_table: str
 
-    @classmethod
-    def compute(cls, store: Store, rows: DataFrame, **quarantine: DataFrame) -> Self:
-        """Compute the digest and write the quarantine, side by side."""
-        write = partial(store.write_all, quarantine, dict.fromkeys(quarantine, "source"))
-        return cls(*concurrently(store.spark, partial(materialize, rows), write))
+    def new_rejections(self, state: Tables) -> dict[str, DataFrame]:
+        """The rows that the quarantine lacks so far, under the name of its table."""
+        rejected = self.rows.where(F.isnotnull("rejected_at")).select(
+            "source", "rejected_at.*", "rejection.reasons", "rejection.cells.*"
+        )
+        return not_yet_stored(state, **{self.quarantine_table: rejected})
 
     def reports(self) -> list[SourceReport]:
         """The verdict counts of each file year or degree."""
-        totals = self.rows.groupBy("source").agg(
-            *(F.sum(f"n_{verdict}") for verdict in VERDICTS),
-            F.sort_array(F.collect_set(F.when(F.col("n_accepted") > 0, F.col("year")))),
-        )
-        reports = []
-        for source, n_filtered, *n_others, years in sorted(totals.collect()):
-            n_kept = sum(n_others)
-            reports.append(SourceReport(source, n_filtered + n_kept, n_kept, *n_others, years))
-        return reports
+        totals = self.rows.groupBy("source").sum(*(f"n_{verdict}" for verdict in VERDICTS))
+        return [
+            SourceReport(source, n_filtered + sum(n_others), sum(n_others), *n_others)
+            for source, n_filtered, *n_others in sorted(totals.collect())
+        ]
+
+
+def rejection_columns(is_rejected: Column) -> tuple[Column, Column]:
+    """The key that keeps a rejected row apart in a digest, and the aggregate with its cells."""
+    return (
+        F.when(is_rejected, F.struct(*ARRIVAL)).alias("rejected_at"),
+        F.max(F.when(is_rejected, F.struct("reasons", "cells"))).alias("rejection"),
+    )
+
+
+def not_yet_stored(state: Tables, **additions: DataFrame) -> dict[str, DataFrame]:
+    """For each named table, the distinct given rows that it does not hold yet."""
+    return {
+        name: rows.subtract(state[name].select(*rows.columns)) if name in state else rows.distinct()
+        for name, rows in additions.items()
+    }
 
 
 def if_loading(column: str) -> Column:
@@ -83,15 +93,20 @@ def with_field_id(programmes: DataFrame, tables: Tables) -> DataFrame:
 
 
 def write_changes(
-    store: Store, institutions: DataFrame, programmes: DataFrame, **facts: DataFrame
+    store: Store,
+    institutions: DataFrame,
+    programmes: DataFrame,
+    rejections: Mapping[str, DataFrame],
+    facts: Mapping[str, DataFrame],
 ) -> dict[str, StoredTable]:
-    """Write new dimension rows by the ``source`` that brought them, and facts by year."""
-    dimensions = {
+    """Write new dimension rows and rejections by the ``source`` they came from, facts by year."""
+    additions = {
         INSTITUTION.name: institutions.select(*INSTITUTION.columns, "source"),
         PROGRAMME.name: programmes.select(*PROGRAMME.columns, "source"),
+        **rejections,
     }
-    layout = dict.fromkeys(dimensions, "source") | dict.fromkeys(facts, "year")
-    return store.write_all(dimensions | facts, layout)
+    layout = dict.fromkeys(additions, "source") | dict.fromkeys(facts, "year")
+    return store.write_all({**additions, **facts}, layout)
 
 
 def commit_source(
@@ -103,17 +118,15 @@ def commit_source(
 ) -> Snapshot:
     """Commit one source's share of the ``written`` tables.
 
-    Its dimension rows are appended. Its facts replace the years that it changes, and its
-    quarantined rows replace those of its last load, so that loading again changes nothing.
+    Its dimension rows and rejections are appended, and its facts replace the years that it changes.
     """
     changes = {}
     for name, rows in written.items():
         current = state.tables.get(name, rows.only([]))
-        if name in (INSTITUTION.name, PROGRAMME.name):
-            changes[name] = current.append(rows.only([report.source]))
+        if rows.partition_by == "year":
+            changes[name] = current.replace_partitions(report.years, rows.only(report.years))
         else:
-            share = report.years if rows.partition_by == "year" else [report.source]
-            changes[name] = current.replace_partitions(share, rows.only(share))
+            changes[name] = current.append(rows.only([report.source]))
     if guard:
         guard(report.source)
     committed = store.commit(state, changes, action="load", **asdict(report))

@@ -17,11 +17,16 @@ log = logging.getLogger(__name__)
 ARRIVAL: Sequence[str] = ("file_id", "row_id")
 
 
-def feed_rows(spark: SparkSession, source: Source | FeedFiles, feed: Feed) -> DataFrame | None:
+def feed_rows(
+    spark: SparkSession,
+    source: Source | FeedFiles,
+    feed: Feed,
+    position_maps: DataFrame | None = None,
+) -> DataFrame | None:
     """A feed's raw rows with their :data:`ARRIVAL` columns, or ``None`` if it is absent."""
     if isinstance(source, FeedFiles):
-        # A load reads its feed twice, and cutting wide records is the costly part of that.
-        return materialize(source.staged(feed).withColumnRenamed("row_no", "row_id"))
+        # Joins go by size, and that of the few picked cells is known only once they are written.
+        return materialize(source.staged(feed, position_maps).withColumnRenamed("row_no", "row_id"))
     tables = open_tables(spark, source)
     if feed.table not in tables:
         log.warning("skipping %s, which is absent", feed.table)

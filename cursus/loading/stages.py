@@ -4,6 +4,9 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from cursus.loading import admissions, surveys
 from cursus.loading.changes import CommitGuard, Digest, SourceReport
 from cursus.loading.feeds import feed_rows
@@ -12,9 +15,9 @@ from cursus.model.rules import STANDARD_CLASSIFIERS, Classifiers
 from cursus.plans.audits import audit_table_counts
 from cursus.runtime.parallel import concurrently
 from cursus.runtime.scratch import intermediate_scope
+from cursus.sources.files import FeedFiles, Files
 from cursus.sources.landing import Landing
 from cursus.sources.store import Snapshot
-from cursus.sources.tables import Source
 from cursus.sources.warehouse import Warehouse, WarehouseUnavailableError
 
 log = logging.getLogger(__name__)
@@ -31,15 +34,22 @@ _LOADS = {ADMISSIONS.name: admissions, SURVEYS.name: surveys}
 
 def run_stage(
     warehouse: Warehouse,
-    source: Source | Landing,
+    source: Files,
     stage: str = "all",
     *,
+    years: Sequence[int] | None = None,
+    degrees: Sequence[str] | None = None,
     layouts: Sequence[Feed] = FEEDS,
+    position_maps: DataFrame | None = None,
     classifiers: Classifiers = STANDARD_CLASSIFIERS,
     guard: CommitGuard | None = None,
 ) -> list[SourceReport]:
     """Load a stage's feeds from tables or files, and log the size of every table at the end.
 
+    ``years`` and ``degrees`` restrict the admissions and the surveys; other rows leave no trace.
+    Files are read by the ``layouts`` of their feeds, unless ``position_maps`` has a row for them,
+    as :meth:`FeedFiles.staged` describes.
+
     An absent feed is reported and the others still load. Loading is idempotent, so a load that
     stopped is resumed by running it again.
     """
@@ -48,28 +58,36 @@ def run_stage(
     needed = {table for name in STAGES[stage] for table in _LOADS[name].NEEDS}
     if missing := needed - warehouse.snapshot().keys():
         raise WarehouseUnavailableError(f"the warehouse lacks {', '.join(sorted(missing))}")
-    if isinstance(source, Landing):
-        source = source.read()
-        source.report_skipped(warehouse)
-    spark, state = warehouse.spark, warehouse.snapshot()
-    feeds = {feed.name: feed for feed in (*FEEDS, *layouts)}
+    spark, feeds = warehouse.spark, {feed.name: feed for feed in (*FEEDS, *layouts)}
+    chosen = {ADMISSIONS.name: (F.col("file_year"), years), SURVEYS.name: (surveys.degree(), degrees)}
 
-    def digested(name: str) -> Digest | None:
-        rows = feed_rows(spark, source, feeds[name])
-        return None if rows is None else _LOADS[name].digest(warehouse, state, rows)
+    def digested(name: str, state: Snapshot) -> Digest | None:
+        rows, (tag, wanted) = feed_rows(spark, source, feeds[name], position_maps), chosen[name]
+        if rows is None:
+            return None
+        return _LOADS[name].digest(state, rows if wanted is None else rows.where(tag.isin(*wanted)))
 
     reports = []
     with intermediate_scope(spark):
-        digests = concurrently(spark, *(partial(digested, name) for name in STAGES[stage]))
+        if isinstance(source, Landing | FeedFiles):
+            source = FeedFiles.open(spark, source)
+            source.report_skipped(warehouse)
+        state = warehouse.snapshot()
+        digests = concurrently(spark, *(partial(digested, name, state) for name in STAGES[stage]))
         for name, digest in zip(STAGES[stage], digests, strict=True):
             if digest:
                 state, applied = _LOADS[name].apply(warehouse, state, digest, classifiers, guard)
                 reports += applied
+    asked = {f"{name}_{tag}" for name in STAGES[stage] for tag in chosen[name][1] or ()}
+    for lacking in sorted(asked - {report.source for report in reports}):
+        log.warning("skipping %s, which has no rows", lacking)
     _log_table_counts(state)
     return reports
 
 
 def _log_table_counts(state: Snapshot) -> None:
+    if not log.isEnabledFor(logging.INFO):
+        return
     for table, n_rows, error in audit_table_counts(state.spark, state).collect():
         if error:
             log.error("%s cannot be counted: %s", table, error)

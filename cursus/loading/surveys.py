@@ -1,7 +1,7 @@
 """The survey load: institutions resolved by name, then programmes, then facts."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from cursus.loading.changes import (
     SourceReport,
     commit_source,
     if_loading,
+    rejection_columns,
     with_field_id,
     write_changes,
 )
@@ -22,16 +23,24 @@ from cursus.model.rules import Classifiers
 from cursus.model.tables import FACT_KEY, INSTITUTION_ATTRIBUTES, PROGRAMME
 from cursus.operators.absorption import absorb
 from cursus.operators.joins import lookup
-from cursus.operators.merge import keep_first, keep_last, upsert
+from cursus.operators.merge import keep_first, upsert
 from cursus.operators.projection import classify, stack
 from cursus.operators.sequence import number_rows
 from cursus.plans import survey_rows
 from cursus.plans.matching import match_names
-from cursus.plans.verdicts import quarantined, verdict_counts
+from cursus.plans.verdicts import broke_a_rule, verdict_counts
 from cursus.runtime.parallel import concurrently
-from cursus.runtime.scratch import materialize
+from cursus.runtime.scratch import materialize, materialize_observing
 from cursus.sources.store import Snapshot
-from cursus.sources.warehouse import MADE_UP_CODE_PREFIX, Warehouse, campaign_years, last_issued
+from cursus.sources.tables import Tables
+from cursus.sources.warehouse import (
+    MADE_UP_CODE_DIGITS,
+    MADE_UP_CODE_PREFIX,
+    Warehouse,
+    campaign_years,
+    code_number,
+    last_issued,
+)
 
 NEEDS = ("institution", "programme", "outcome", "study_field", "campaign")
 CREATED_KIND = "Université"
@@ -50,22 +59,23 @@ class Resolution:
     institutions: DataFrame
 
 
-def digest(warehouse: Warehouse, state: Snapshot, feed: DataFrame) -> Digest:
+def digest(state: Tables, feed: DataFrame) -> Digest:
     """Reduce the feed to one row per degree, name, label and campaign year."""
     rows = with_turn(survey_rows.triage(feed))
+    rejected_at, rejection = rejection_columns(broke_a_rule())
     valid_turn = F.when(F.col("verdict") == "accepted", F.col("turn"))
     per_fact = (
         rows.withColumn("year", nearest_year(F.col("survey_year"), campaign_years(state)))
-        .groupBy(*map(if_loading, ("label", "name", "year")), "level", _source())
+        .groupBy(*map(if_loading, ("label", "name", "year")), "level", _source(), rejected_at)
         .agg(
             F.min("turn").alias("turn"),
             F.min_by("discipline", "turn").alias("discipline"),
             F.max_by(F.struct("turn", *SURVEYS.measures), valid_turn).alias("last_valid_row"),
+            rejection,
             *verdict_counts(),
         )
     )
-    rejected = quarantined(rows, _source(), *ARRIVAL)
-    return Digest.compute(warehouse, per_fact, survey_quarantine=rejected)
+    return Digest(materialize(per_fact), "survey_quarantine")
 
 
 def apply(
@@ -81,39 +91,57 @@ def apply(
     resolution, reports = concurrently(
         state.spark, lambda: resolve_names(sightings, state, issued), feed.reports
     )
-    reports.sort(key=lambda report: SOURCES.index(report.source))
     placed = materialize(with_stored_ids(sightings, resolution, state))
     created = new_programmes(placed, state, issued, classifiers)
-    outcomes = _outcomes_after(reports, placed, created, state)
-    written = write_changes(warehouse, resolution.institutions, created, **outcomes)
-    additions = {name: written[name] for name in written if name not in outcomes} | feed.quarantine
+    outcomes, years = _outcomes_after(placed, created, state)
+    rejections = feed.new_rejections(state)
+    written = write_changes(warehouse, resolution.institutions, created, rejections, outcomes)
+    additions = {name: written[name] for name in written if name not in outcomes}
+    reports = [replace(r, years=years[name]) for name in SOURCES for r in reports if r.source == name]
     for report in reports:
-        share = additions | {"outcome": written[report.source]}
-        state = commit_source(warehouse, state, report, share, guard)
+        facts = {"outcome": written[report.source]} if report.years else {}
+        state = commit_source(warehouse, state, report, additions | facts, guard)
     return state, reports
 
 
+def degree() -> Column:
+    """The degree under which a feed row loads: ``master``, or ``licence`` for any other."""
+    return F.when(F.col("degree") == "master", "master").otherwise("licence")
+
+
 def with_turn(rows: DataFrame) -> DataFrame:
     """Add ``turn``, the row's place in the order of loading."""
     return rows.withColumn("turn", F.struct(survey_rows.load_order(), *ARRIVAL))
 
 
-def resolve_names(sightings: DataFrame, state: Snapshot, issued: Mapping[str, int]) -> Resolution:
-    """Resolve each ``name`` as if the names were handled one by one, by their first ``turn``.
+def sort_out_names(sightings: DataFrame, institutions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The names that match a stored ``institution_id``, and the others with their ``founder``.
 
-    A name that matches no stored institution may match one created for an earlier name. Only if
-    it does not is an institution created for it, with the next free id and made-up code.
+    The result is that of handling the names one by one, by their first ``turn``. A name that
+    matches no stored institution may match that of an earlier founder, and else is one itself.
     """
     names = sightings.groupBy("name").agg(F.min("turn").alias("turn"))
-    matched = materialize(match_names(names, state["institution"]))
-    unmatched = matched.where(F.isnull("institution_id")).withColumn("text", F.lower("name"))
-    unknown = materialize(absorb(unmatched).select("name", "turn", "founder"))
+    is_unknown = F.isnull("institution_id")
+    matched, seen = materialize_observing(
+        match_names(names, institutions), n_unknown=F.count_if(is_unknown)
+    )
+    unknown = matched.where(is_unknown).withColumn("text", F.lower("name"))
+    if seen["n_unknown"]:
+        unknown = materialize(absorb(unknown).select("name", "turn", "founder"))
+    else:
+        unknown = unknown.select("name", "turn", F.col("name").alias("founder"))
+    return matched.where(~is_unknown), unknown
+
+
+def resolve_names(sightings: DataFrame, state: Tables, issued: Mapping[str, int]) -> Resolution:
+    """Give each founder of :func:`sort_out_names` an institution, with the next free id and code."""
+    known, unknown = sort_out_names(sightings, state["institution"])
     is_founder = F.col("name") == F.col("founder")
-    serial = F.col("serial")
-    founders = unknown.where(is_founder).select("name", "turn")
-    created = number_rows(founders, ["turn"], "serial").select(
-        (serial + issued["institution_id"]).alias("institution_id"),
-        F.format_string(f"{MADE_UP_CODE_PREFIX}%07d", serial + issued["code_number"]).alias("code"),
+    founders = number_rows(unknown.where(is_founder).select("name", "turn"), ["turn"], "serial")
+    code = F.format_string(f"{MADE_UP_CODE_PREFIX}%0{MADE_UP_CODE_DIGITS}d", "code_number")
+    created = _with_code_numbers(founders, state["institution"], issued["code_number"]).select(
+        (F.col("serial") + issued["institution_id"]).alias("institution_id"),
+        code.alias("code"),
         "name",
         *(F.lit(None).cast("string").alias(c) for c in INSTITUTION_ATTRIBUTES if c != "name"),
         F.lit(CREATED_KIND).alias("kind"),
@@ -122,7 +150,7 @@ def resolve_names(sightings: DataFrame, state: Snapshot, issued: Mapping[str, in
     founder_ids = created.select(F.col("name").alias("founder"), "institution_id")
     resolved = stack(
         [
-            matched.where(F.isnotnull("institution_id")).withColumn("resolution", F.lit("stored")),
+            known.withColumn("resolution", F.lit("stored")),
             lookup(unknown, founder_ids, "founder", spread="name").withColumn(
                 "resolution", F.when(is_founder, "created").otherwise("absorbed")
             ),
@@ -156,20 +184,58 @@ def _source() -> Column:
     return F.when(F.col("turn.after_masters"), licence).otherwise(master).alias("source")
 
 
+def _with_code_numbers(founders: DataFrame, stored: DataFrame, highest: int) -> DataFrame:
+    """Codes count up from the highest so far, and after the last one fill the gaps below it."""
+    n_codes, n_founders = 10**MADE_UP_CODE_DIGITS, founders.count()
+    if highest + n_founders < n_codes:
+        return founders.withColumn("code_number", F.col("serial") + highest)
+    free = (
+        stored.sparkSession.range(n_codes)
+        .toDF("code_number")
+        .join(stored.select(code_number()).dropna(), "code_number", "left_anti")
+        .withColumn("distance", F.pmod(F.col("code_number") - highest - 1, n_codes))
+    )
+    coded = materialize(founders.join(number_rows(free, ["distance"], "serial"), "serial"))
+    if coded.count() < n_founders:
+        raise ValueError(f"{n_founders} new institutions need more made-up codes than are left")
+    return coded
+
+
 def _outcomes_after(
-    reports: Sequence[SourceReport], placed: DataFrame, created: DataFrame, state: Snapshot
-) -> dict[str, DataFrame]:
-    """For each source, the years that it changes as they stand once it and earlier ones apply."""
+    placed: DataFrame, created: DataFrame, state: Tables
+) -> tuple[dict[str, DataFrame], dict[str, list[int]]]:
+    """For each source, the years that it changes, and their facts once it has been applied.
+
+    If the stored facts are already what both sources together leave, neither changes anything.
+    """
     new_ids = created.select(*PROGRAMME.key, F.col("programme_id").alias("new_id"))
-    candidates = (
-        lookup(placed.where(F.col("n_accepted") > 0), new_ids, PROGRAMME.key, "left", spread="turn")
+    valid = placed.where((F.col("n_accepted") > 0) & F.isnotnull("year"))
+    figures, turn = F.struct(*SURVEYS.measures), F.col("turn")
+    untouched = [name for name in state["outcome"].columns if name not in SURVEYS.measures]
+    master, licence = SOURCES
+
+    def years_that_differ(one: str, other: str) -> Column:
+        found = F.collect_set(F.when(~F.equal_null(one, other), F.col("year")))
+        return F.sort_array(found)
+
+    versions, years = materialize_observing(
+        lookup(valid, new_ids, PROGRAMME.key, "left", spread="turn")
         .withColumn("programme_id", F.coalesce("programme_id", "new_id"))
-        .select("source", *FACT_KEY, "last_valid_row.*")
+        .select(*FACT_KEY, "last_valid_row.*")
+        .groupBy(*FACT_KEY)
+        .agg(
+            F.max_by(figures, F.when(~turn["after_masters"], turn)).alias(master),
+            F.max_by(figures, turn).alias(licence),
+        )
+        .join(state["outcome"].select(*untouched, figures.alias("stored")), list(FACT_KEY), "left")
+        .withColumn(master, F.coalesce(master, "stored")),
+        **{master: years_that_differ("stored", master), licence: years_that_differ(master, licence)},
+        in_the_end=years_that_differ("stored", licence),
     )
+    changed = {source: list(years[source]) if years["in_the_end"] else [] for source in SOURCES}
     outcomes = {}
-    for report in reports:
-        changed = F.col("year").isin(*report.years)
-        so_far = candidates.where(changed & F.col("source").isin(*outcomes, report.source))
-        winners = keep_last(so_far.drop("source"), FACT_KEY, ["turn"]).drop("turn")
-        outcomes[report.source] = upsert(state["outcome"].where(changed), winners, FACT_KEY)
-    return outcomes
+    for source in filter(changed.get, SOURCES):
+        is_changed = F.col("year").isin(changed[source])
+        facts = versions.where(is_changed & F.isnotnull(source)).select(*untouched, f"{source}.*")
+        outcomes[source] = upsert(state["outcome"].where(is_changed), facts, FACT_KEY)
+    return outcomes, changed

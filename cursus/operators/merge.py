@@ -35,13 +35,24 @@ def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFra
     key = list(key)
     if set(updates.columns) == set(stored.columns):
         # A small batch can be broadcast to an anti join, which spares the table its shuffle.
-        return stored.join(updates.select(*key), key, "left_anti").unionByName(updates)
+        untouched = stored.join(updates.select(*key), key, "left_anti")
+        return untouched.unionByName(updates).select(*stored.columns)
     replaced = [column for column in updates.columns if column not in key]
     merged = stored.join(updates.select(*key, F.struct(*replaced).alias("_update")), key, "full")
     current = F.coalesce("_update", F.struct(*replaced))
     return merged.withColumns({column: current[column] for column in replaced}).drop("_update")
 
 
+def later_than_stored(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The ``rows``, one per key, that come later in ``order`` than the stored row of their key."""
+    rivals = stored.join(rows.select(*key), list(key), "left_semi")
+    turns = rivals.select(*key, F.struct(*order).alias("_stored"))
+    is_later = F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))
+    return rows.join(turns, list(key), "left").where(is_later).select(*rows.columns)
+
+
 def _keep(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,

@@ -15,7 +15,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cursus.operators.joins import lookup
+from cursus.operators.joins import lookup, salted_join
 from cursus.operators.merge import keep_first
 from cursus.operators.projection import stack
 from cursus.operators.ranking import top_per_group
@@ -142,7 +142,7 @@ def _candidates(queries: DataFrame, index: DataFrame) -> DataFrame:
         F.shiftright(size + F.col("size") - unshared, 1),
     )
     return (
-        keys.join(index, ["gram", "size"])
+        salted_join(keys, index, ["gram", "size"], "inner", spread="query_id")
         .withColumn("at_most", _jaccard(shared_at_most))
         .where(F.col("at_most") > to_beat)
     )

@@ -16,7 +16,6 @@ from cursus.model.tables import INSTITUTION, INSTITUTION_ATTRIBUTES, WAREHOUSE_T
 from cursus.operators.projection import classify, evaluated_once, stack
 from cursus.plans import admission_rows, survey_rows
 from cursus.plans.admission_rows import FEED_KEY
-from cursus.plans.snowflake import with_dimensions
 from cursus.plans.verdicts import source_name, verdict_counts
 from cursus.runtime.parallel import concurrently
 from cursus.sources.tables import Source, literal_table, open_tables
@@ -66,12 +65,9 @@ def audit_rejections(spark: SparkSession, source: Source) -> DataFrame:
             .select(source_name(feed), "measure", by_measure[F.col("measure")].alias("raw_value"))
         )
 
-    rejections = stack(
-        [
-            culprits(ADMISSIONS, admission_rows.triage(tables[ADMISSIONS.table])),
-            culprits(SURVEYS, survey_rows.triage(tables[SURVEYS.table])),
-        ]
-    )
+    admissions = admission_rows.triage(tables[ADMISSIONS.table], campaign_years(tables))
+    surveys = survey_rows.triage(tables[SURVEYS.table])
+    rejections = stack([culprits(ADMISSIONS, admissions), culprits(SURVEYS, surveys)])
     return rejections.groupBy(*rejections.columns).agg(F.count("*").alias("n_rows"))
 
 
@@ -122,32 +118,6 @@ def classifier_disagreement(
     )
 
 
-def admission_change_log(spark: SparkSession, source: Source) -> DataFrame:
-    """A dry run of the admission load: which facts it would insert, update or leave alone."""
-    tables = open_tables(spark, source)
-    accepted = admission_rows.accepted(tables[ADMISSIONS.table], campaign_years(tables))
-    stored = with_dimensions(tables["admission"], tables, institution=True).select(
-        *FEED_KEY, F.struct(*ADMISSIONS.measures).alias("old")
-    )
-    old = F.col("old")
-    changed = F.concat_ws(
-        ",", *(F.when(~old[m].eqNullSafe(F.col(m)), m) for m in sorted(ADMISSIONS.measures))
-    )
-    change = F.when(old.isNull(), "inserted").when(changed == "", "unchanged").otherwise("updated")
-    return (
-        admission_rows.winners(accepted)
-        .join(stored, list(FEED_KEY), "left")
-        .select(
-            *FEED_KEY,
-            "row_id",
-            change.alias("change"),
-            F.when(change == "updated", changed).alias("changed_columns"),
-            old["access_rate"].cast("double").alias("old_access_rate"),
-            F.col("access_rate").cast("double").alias("new_access_rate"),
-        )
-    )
-
-
 def overwritten_admissions(spark: SparkSession, source: Source) -> DataFrame:
     """Keys with several valid rows, and the applications and admissions that last-wins discards."""
     tables = open_tables(spark, source)

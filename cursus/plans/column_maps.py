@@ -15,8 +15,8 @@ from cursus.operators.merge import keep_first
 from cursus.operators.projection import evaluated_once
 from cursus.plans.headers import headers_read
 from cursus.runtime.scratch import materialize
-from cursus.sources.files import FeedFiles
-from cursus.sources.tables import Source, literal_table
+from cursus.sources.files import FeedFiles, Files
+from cursus.sources.tables import literal_table
 
 # What each sign counts for in favour of a candidate, and the total that it must reach.
 LOOKS_WEIGHT = 0.4
@@ -31,7 +31,7 @@ _TRAITS = ("numeric", "magnitude", "length")
 
 
 def repair_column_maps(
-    spark: SparkSession, source: Source | FeedFiles, *, feeds: Sequence[Feed] = FEEDS
+    spark: SparkSession, source: Files, *, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
     """A whole corrected position map for every file that differs from the usual layout.
 
@@ -47,11 +47,10 @@ def repair_column_maps(
     slots = materialize(headers_read(files, feeds).drop("names"))
     in_place = F.equal_null("found_name", "usual_name")
     of_file = Window.partitionBy("file_id")
-    by_name = F.when(in_place, F.col("position")).otherwise(F.col("moved_to"))
     shift = F.col("by_name") - F.col("position")
     shift_so_far = F.last(shift, ignorenulls=True).over(of_file.orderBy("position"))
     drifted = (
-        slots.withColumn("by_name", by_name)
+        slots.withColumn("by_name", _by_name())
         .withColumns(
             {
                 "has_drifted": ~F.bool_and(in_place).over(of_file),
@@ -61,11 +60,6 @@ def repair_column_maps(
         .where("has_drifted")
     )
     guesses = _guesses(files, drifted.where(F.isnull("by_name")), slots.where(in_place))
-    names = literal_table(
-        spark,
-        ((feed.name, at, name) for feed in feeds for name, at in feed.positions.items()),
-        "feed string, position int, column_name string",
-    )
     evidence = (
         F.when(in_place, "in_place")
         .when(F.isnotnull("by_name"), "moved")
@@ -74,7 +68,7 @@ def repair_column_maps(
     )
     return (
         drifted.join(guesses, ["file_id", "position"], "left")
-        .join(F.broadcast(names), _SLOT)
+        .join(F.broadcast(_column_names(spark, feeds)), _SLOT)
         .select(
             "file_id",
             "feed",
@@ -89,17 +83,43 @@ def repair_column_maps(
 
 
 def scan_repaired_files(
-    spark: SparkSession, source: Source | FeedFiles, *, layout: Feed = ADMISSIONS
+    spark: SparkSession, source: Files, *, layout: Feed = ADMISSIONS
 ) -> DataFrame:
     """One feed's files staged with the proposed positions, so that shifted columns line up."""
-    files = FeedFiles.open(spark, source)
-    proposed = F.map_from_entries(F.collect_list(F.struct("column_name", "proposed_position")))
-    own_positions = (
-        repair_column_maps(spark, files, feeds=[layout])
-        .groupBy("file_id")
-        .agg(F.array(*(proposed[name] for name in layout.positions)).alias("positions"))
+    files = FeedFiles.open(spark, source).inspected()
+    proposals = repair_column_maps(spark, files, feeds=[layout])
+    return files.staged(layout, materialize(position_maps(proposals)))
+
+
+def position_maps(proposals: DataFrame) -> DataFrame:
+    """Rows of :func:`repair_column_maps` as the ``(file_id, positions)`` that loads take."""
+    entries = F.sort_array(F.collect_list(F.struct("column_name", "proposed_position")))
+    return proposals.groupBy("file_id").agg(F.map_from_entries(entries).alias("positions"))
+
+
+def positions_by_header(files: FeedFiles, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Proposals that guess nothing, for the files in which some usual header has moved.
+
+    A column whose usual header such a file lacks has no ``proposed_position``.
+    """
+    has_moved = F.bool_or(_by_name() != F.col("position")).over(Window.partitionBy("file_id"))
+    return (
+        headers_read(files, feeds)
+        .withColumn("has_moved", has_moved)
+        .where("has_moved")
+        .join(F.broadcast(_column_names(files.shapes.sparkSession, feeds)), _SLOT)
+        .select("file_id", "column_name", _by_name().alias("proposed_position"))
     )
-    return files.staged(layout, materialize(own_positions))
+
+
+def _by_name() -> Column:
+    in_place = F.equal_null("found_name", "usual_name")
+    return F.when(in_place, F.col("position")).otherwise(F.col("moved_to"))
+
+
+def _column_names(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
+    rows = ((feed.name, at, name) for feed in feeds for name, at in feed.positions.items())
+    return literal_table(spark, rows, "feed string, position int, column_name string")
 
 
 def _guesses(files: FeedFiles, lost: DataFrame, conforming: DataFrame) -> DataFrame:

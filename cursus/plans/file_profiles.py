@@ -4,26 +4,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cursus.functions.numbers import is_integer, number
+from cursus.operators.projection import evaluated_once
 from cursus.operators.quantiles import describe
 from cursus.plans.feed_profiles import NO_EXAMPLE
-from cursus.sources.files import FeedFiles
-from cursus.sources.tables import Source
+from cursus.sources.files import FeedFiles, Files
 
 COLUMN = ["file_id", "position"]
+PREVIEW_ROWS = 3
 
 
-def scan_file_status(spark: SparkSession, source: Source | FeedFiles) -> DataFrame:
+def scan_file_status(spark: SparkSession, source: Files) -> DataFrame:
     """Whether each wanted file can be loaded, with its encoding and size."""
     shapes = FeedFiles.open(spark, source).shapes
     return shapes.select("file_id", "status", "encoding", "n_columns", "n_rows")
 
 
-def preview_files(spark: SparkSession, source: Source | FeedFiles, *, n_rows: int = 3) -> DataFrame:
+def preview_files(spark: SparkSession, source: Files, *, n_rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first records of every usable file, one cell to a row, under their header names."""
-    files = FeedFiles.open(spark, source)
     return (
-        files.head(n_rows)
-        .join(files.usable.select("file_id", "header"), "file_id")
+        FeedFiles.open(spark, source)
+        .head(n_rows)
         .select("*", F.posexplode("header").alias("position", "column_name"))
         .select(
             "file_id",
@@ -35,56 +35,78 @@ def preview_files(spark: SparkSession, source: Source | FeedFiles, *, n_rows: in
     )
 
 
-def value_counts(files: FeedFiles) -> DataFrame:
-    """Each column's distinct values, with their number of rows, first row and numeric reading."""
-    return (
-        files.cells()
-        .groupBy(*COLUMN, F.col("value").alias("text"))
-        .agg(F.count("*").alias("weight"), F.min("row_no").alias("first_row"))
-        .withColumn("value", number(F.col("text")))
+def column_summaries(files: FeedFiles) -> DataFrame:
+    """All that profiles need of each of :meth:`FeedFiles.column_runs`, from one pass.
+
+    Of its texts, a run keeps an example and the cells of the preview. It keeps its ``numbers``
+    only if it holds nothing else.
+    """
+    runs = evaluated_once(files.column_runs(), "filled", F.array_compact("values"))
+    runs = evaluated_once(runs, "numbers", F.array_compact(F.transform("filled", number)))
+    has_text = F.size("numbers") < F.size("filled")
+    n_previewed = F.greatest(PREVIEW_ROWS + 1 - F.col("first_row"), F.lit(0)).cast("int")
+    return runs.select(
+        *COLUMN,
+        "column_name",
+        "first_row",
+        "shape",
+        F.size("values").alias("n_rows"),
+        F.size("filled").alias("n_filled"),
+        has_text.alias("has_text"),
+        F.forall("filled", is_integer).alias("all_integers"),
+        F.get("filled", 0).alias("example"),
+        F.slice("values", 1, n_previewed).alias("previewed"),
+        F.when(~has_text, F.col("numbers")).alias("numbers"),
     )
 
 
-def column_profile(files: FeedFiles, counts: DataFrame) -> DataFrame:
-    """Type, missing cells and an example of every column, from :func:`value_counts`."""
-    seen = counts.groupBy(*COLUMN).agg(
-        F.sum("weight").alias("n_filled"),
-        F.bool_or(F.isnull("value")).alias("has_text"),
-        F.bool_and(is_integer(F.col("text"))).alias("all_integers"),
-        F.min_by("text", "first_row").alias("example"),
-    )
-    n_rows, n_missing = F.col("n_rows"), F.col("n_missing")
+def summarised_shapes(summaries: DataFrame) -> DataFrame:
+    """:attr:`FeedFiles.shapes`, from :func:`column_summaries`."""
+    return summaries.where(F.isnotnull("shape.status")).select("shape.*")
+
+
+def summarised_preview(summaries: DataFrame) -> DataFrame:
+    """:func:`preview_files`, from :func:`column_summaries`."""
+    row_no = (F.col("first_row") + F.col("index")).cast("int").alias("row_no")
+    cells = summaries.select("*", F.posexplode("previewed").alias("index", "value"))
+    return cells.select("file_id", row_no, "position", "column_name", "value")
+
+
+def column_profile(summaries: DataFrame) -> DataFrame:
+    """Type, missing cells and an example of every column, from :func:`column_summaries`."""
+    n_rows = F.sum("n_rows")
+    n_missing = n_rows - F.sum("n_filled")
     inferred_type = (
-        F.when((n_rows == 0) | F.col("has_text"), "text")
-        .when((n_missing == 0) & F.col("all_integers"), "integer")
+        F.when((n_rows == 0) | F.bool_or("has_text"), "text")
+        .when((n_missing == 0) & F.bool_and("all_integers"), "integer")
         .otherwise("float")
     )
+    example = F.min_by("example", F.when(F.isnotnull("example"), F.col("first_row")))
     return (
-        files.columns()
-        .join(seen, COLUMN, "left")
-        .withColumn("n_missing", n_rows - F.zeroifnull("n_filled"))
-        .select(
-            *COLUMN,
-            "column_name",
+        summaries.where(F.isnotnull("position"))
+        .groupBy(*COLUMN, "column_name")
+        .agg(
             inferred_type.alias("inferred_type"),
-            n_rows,
-            n_missing,
+            n_rows.alias("n_rows"),
+            n_missing.alias("n_missing"),
             _percentage(n_missing, n_rows).alias("pct_missing"),
-            F.coalesce("example", F.lit(NO_EXAMPLE)).alias("example"),
+            F.coalesce(example, F.lit(NO_EXAMPLE)).alias("example"),
         )
     )
 
 
-def numeric_profile(files: FeedFiles, counts: DataFrame) -> DataFrame:
-    """Exact statistics of every column that holds only numbers, from :func:`value_counts`."""
-    has_text = counts.where(F.isnull("value")).select(*COLUMN).distinct()
-    numbers = counts.where(F.isnotnull("value")).select(*COLUMN, "value", "weight")
+def numeric_profile(summaries: DataFrame) -> DataFrame:
+    """Exact statistics of every column that holds only numbers, from :func:`column_summaries`."""
+    histogram = (
+        summaries.select(*COLUMN, F.explode("numbers").alias("value"))
+        .groupBy(*COLUMN, "value")
+        .agg(F.count("*").alias("weight"))
+    )
     return (
-        files.columns()
-        .where(F.col("n_rows") > 0)
+        column_profile(summaries)
+        .where(F.col("inferred_type") != "text")
         .select(*COLUMN, "column_name")
-        .join(has_text, COLUMN, "left_anti")
-        .join(describe(numbers, COLUMN), COLUMN, "left")
+        .join(describe(histogram, COLUMN), COLUMN, "left")
         .fillna({"n_values": 0})
     )
 

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from cursus.functions.text import cut
 from cursus.model.feeds import ADMISSIONS, FEEDS, SURVEYS, Feed
 from cursus.operators.merge import keep_first
-from cursus.sources.files import FeedFiles
-from cursus.sources.tables import Source
+from cursus.sources.files import FeedFiles, Files
 
 # A header resembles a missing one if it contains this many of its first letters.
 SIMILAR_START = 4
 
 
 def schema_missing_columns(
-    spark: SparkSession, source: Source | FeedFiles, *, feeds: Sequence[Feed] = FEEDS
+    spark: SparkSession, source: Files, *, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
     """Whether each file has each expected header, and similar names for those that it lacks."""
     found = F.array_contains("header", F.col("expected"))
@@ -34,7 +33,7 @@ def schema_missing_columns(
     )
 
 
-def schema_common_columns(spark: SparkSession, source: Source | FeedFiles) -> DataFrame:
+def schema_common_columns(spark: SparkSession, source: Files) -> DataFrame:
     """The column names, ignoring case, that admission files and survey files both use."""
     names = F.array_distinct(F.transform("header", F.lower))
     return (
@@ -50,7 +49,7 @@ def schema_common_columns(spark: SparkSession, source: Source | FeedFiles) -> Da
 
 
 def schema_join_candidates(
-    spark: SparkSession, source: Source | FeedFiles, *, feeds: Sequence[Feed] = FEEDS
+    spark: SparkSession, source: Files, *, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
     """The columns whose names suggest a subject of study, by which the feeds could be linked."""
     hints = per_feed(feeds, lambda feed: feed.subject_hints)
@@ -64,7 +63,7 @@ def schema_join_candidates(
 
 
 def schema_drift(
-    spark: SparkSession, source: Source | FeedFiles, *, feeds: Sequence[Feed] = FEEDS
+    spark: SparkSession, source: Files, *, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
     """Where a file has an unusual header at a position that loads read without looking."""
     rows = headers_read(FeedFiles.open(spark, source), feeds)

@@ -7,11 +7,14 @@ stores them as different programmes and the two facts of one course never meet.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cursus.functions.scores import employment_score
 from cursus.functions.text import words
-from cursus.model.tables import NO_LABEL, OTHER
+from cursus.model.tables import FACT_KEY, NO_LABEL, OTHER
 from cursus.operators.joins import lookup
 from cursus.operators.merge import keep_first, keep_last
 from cursus.operators.projection import decimals_as_doubles, stack
+from cursus.plans.outcomes import comparable_facts
+from cursus.plans.snowflake import with_dimensions
 from cursus.runtime.scratch import materialize
 from cursus.sources.tables import Source, Tables, open_tables
 
@@ -69,6 +72,34 @@ def link_survey_programmes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def programme_guide(tables: Tables) -> DataFrame:
+    """Every admission fact with one reliable survey fact of its year or an earlier one, if any.
+
+    It comes from the linked discipline that covers most of the programme's words, and of that
+    from the latest year.
+    """
+    facts = tables["admission"]
+    links = link_survey_programmes(facts.sparkSession, tables).where(F.isnotnull("programme_id"))
+    links = materialize(links.select("programme_id", "survey_programme_id", "word_share"))
+    surveys = comparable_facts(tables).select(
+        F.col("programme_id").alias("survey_programme_id"),
+        F.col("year").alias("outcome_year"),
+        *("employment_rate", "median_salary", "respondents"),
+        employment_score().alias("score"),
+    )
+    candidates = (
+        lookup(links, surveys, "survey_programme_id", spread="programme_id")
+        .join(facts.select(*FACT_KEY), "programme_id")
+        .where(F.col("outcome_year") <= F.col("year"))
+    )
+    preference = [-F.col("word_share"), -F.col("outcome_year"), "survey_programme_id"]
+    return decimals_as_doubles(
+        with_dimensions(facts, tables, institution=True)
+        .select(*FACT_KEY, "code", "label", "applications", "admitted", "access_rate")
+        .join(keep_first(candidates, FACT_KEY, preference).drop("word_share"), list(FACT_KEY), "left")
+    )
+
+
 def subject_words(label: str) -> Column:
     """The distinct words of a label that can tell subjects apart; none for a placeholder."""
     meaningful = F.array_except(words(label), F.lit(list(FILLER_WORDS)))

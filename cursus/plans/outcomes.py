@@ -126,11 +126,16 @@ def best_scores(tables: Tables) -> DataFrame:
 def best_programme_scores(spark: SparkSession, source: Source) -> DataFrame:
     """The best employment score of every reliably surveyed programme, and the year that it is from.
 
-    This is the whole list from which :func:`top_outcome_programmes` picks.
+    Unlike :func:`top_outcome_programmes`, it keeps programmes of any field or none, and keeps
+    institutions of the same name apart. Of equal scores the earliest counts.
     """
-    best = best_scores(open_tables(spark, source))
-    return best.select(
-        F.col("name").alias("institution"), "label", "code", "year", "field", "score"
+    tables = open_tables(spark, source)
+    scores = comparable_facts(tables, "employment_rate", "median_salary").select(
+        "programme_id", "year", employment_score().alias("score")
+    )
+    best = keep_first(scores, ["programme_id"], [-F.col("score"), "year"])
+    return with_dimensions(best, tables, institution=True, field=True, field_optional=True).select(
+        "programme_id", F.col("name").alias("institution"), "label", "code", "year", "field", "score"
     )
 
 

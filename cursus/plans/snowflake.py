@@ -19,7 +19,12 @@ def programmes(
 
 
 def with_dimensions(
-    facts: DataFrame, tables: Tables, *, institution: bool = False, field: bool = False
+    facts: DataFrame,
+    tables: Tables,
+    *,
+    institution: bool = False,
+    field: bool = False,
+    field_optional: bool = False,
 ) -> DataFrame:
     """Facts with the columns of their :func:`programmes`.
 
@@ -27,15 +32,15 @@ def with_dimensions(
     first, which is where keys are skewed. The facts are then shuffled once, by ``programme_id``, of
     which they have at most one row per year.
     """
-    stored = tables["programme"]
+    stored, parents = tables["programme"], (institution, field, field_optional)
     if fits_broadcast(stored):
         rows = facts.join(F.broadcast(stored), "programme_id")
-        return _with_parents(rows, tables, institution, field)
-    return facts.join(_with_parents(stored, tables, institution, field), "programme_id")
+        return _with_parents(rows, tables, *parents)
+    return facts.join(_with_parents(stored, tables, *parents), "programme_id")
 
 
 def _with_parents(
-    rows: DataFrame, tables: Tables, institution: bool, field: bool, field_optional: bool = False
+    rows: DataFrame, tables: Tables, institution: bool, field: bool, field_optional: bool
 ) -> DataFrame:
     if field:
         fields = tables["study_field"].select(

@@ -18,7 +18,11 @@ def source_name(feed: Feed) -> Column:
     return F.concat_ws("_", F.lit(feed.name), feed.tag).alias("source")
 
 
+def broke_a_rule() -> Column:
+    """Whether a triaged row belongs in the quarantine."""
+    return F.isnotnull("reasons") & (F.col("verdict") != "filtered")
+
+
 def quarantined(triaged: DataFrame, *identity: Column | str) -> DataFrame:
     """The rows that broke a rule: their ``identity``, the ``reasons`` and their raw cells."""
-    broke_a_rule = F.isnotnull("reasons") & (F.col("verdict") != "filtered")
-    return triaged.where(broke_a_rule).select(*identity, "reasons", "cells.*")
+    return triaged.where(broke_a_rule()).select(*identity, "reasons", "cells.*")

@@ -17,6 +17,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._files.getFileStatus(self._path(path)).isDirectory()
+
     def children(self, folder: str) -> list[str]:
         """The names directly inside ``folder``, sorted."""
         listing = self._files.listStatus(self._path(folder))

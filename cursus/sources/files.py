@@ -1,4 +1,7 @@
-"""Downloaded semicolon files, in any mix of encodings and widths, as DataFrames."""
+"""Downloaded semicolon files, in any mix of encodings and widths, as DataFrames.
+
+A file, or a piece of a large one, is decoded, cut and reduced to the wanted cells in one task.
+"""
 
 import logging
 from dataclasses import dataclass, replace
@@ -9,48 +12,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cursus.functions import delimited
-from cursus.model.feeds import FEEDS, MISSING_TOKENS, Feed
-from cursus.operators.joins import lookup
+from cursus.model.feeds import FEEDS, FILE_COLUMNS, MISSING_TOKENS, Feed
+from cursus.operators.joins import fits_broadcast, lookup
 from cursus.operators.projection import evaluated_once, spread_array, stack
 from cursus.runtime.scratch import materialize
+from cursus.sources.landing import Contents, Landing
 from cursus.sources.store import Store
 from cursus.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)
 
-# What is known about a file before it is opened.
-FILE_COLUMNS = ("file_id", "file_name", "feed", "file_year", "degree")
-
-# Records are dealt to tasks in runs of this length, so that a long file is shared by many.
+# How many records are turned into columns at a time.
 RECORDS_PER_RUN = 500
 
+_SHAPE = (*FILE_COLUMNS, "status", "encoding", "header", "n_columns", "n_rows")
+
 
 @dataclass(frozen=True)
 class FeedFiles:
     """A set of wanted files. A file that cannot be used has a status and stops nothing."""
 
-    # The file columns and ``content``, which is null for an absent file.
-    whole: DataFrame
-    # Files that are not held whole: the file columns, ``encoding``, ``first_record``, ``n_rows``.
-    outlines: tuple[DataFrame, ...] = ()
-    # Their ``file_id``, ``row_no`` and ``record``, if they have any.
-    large_records: DataFrame | None = None
+    contents: Contents
     known_shapes: DataFrame | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, source: Source | Self) -> Self:
-        """The files archived in a source's ``feed_files`` table, or files that are open already."""
-        return source if isinstance(source, cls) else cls(open_tables(spark, source)["feed_files"])
+    def open(cls, spark: SparkSession, source: "Files") -> Self:
+        """The files of a landing folder, those archived in ``feed_files``, or ones already open."""
+        if isinstance(source, cls):
+            return source
+        if isinstance(source, Landing):
+            return cls(source.contents())
+        archive = open_tables(spark, source)["feed_files"]
+        if fits_broadcast(archive):
+            # So small an archive is a single split, which would leave all other cores idle.
+            archive = archive.repartition(spark.sparkContext.defaultParallelism, "file_id")
+        return cls(Contents(archive))
 
     @cached_property
     def shapes(self) -> DataFrame:
         """The file columns with ``status``, ``encoding``, ``header``, ``n_columns``, ``n_rows``."""
         if self.known_shapes is not None:
             return self.known_shapes
-        return stack([self._decoded.drop("text"), *map(_with_shape, self.outlines)])
+        outlines = [] if self.contents.outlines is None else [_with_shape(self.contents.outlines)]
+        return stack(files.select(*_SHAPE) for files in (self._whole_texts, *outlines))
 
     def inspected(self) -> Self:
         """The same files with their :attr:`shapes` computed once, for a job that asks often."""
+        if self.known_shapes is not None:
+            return self
         return replace(self, known_shapes=materialize(self.shapes))
 
     @cached_property
@@ -58,21 +67,6 @@ class FeedFiles:
         """The :attr:`shapes` of the files that can be loaded."""
         return self.shapes.where(_is_usable())
 
-    @cached_property
-    def records(self) -> DataFrame:
-        """The data records of usable files: file columns, ``n_columns``, ``row_no``, ``record``."""
-        columns = (*FILE_COLUMNS, "n_columns")
-        numbered = F.posexplode(delimited.records(F.col("text"))).alias("row_no", "record")
-        rows = (
-            self._decoded.where(_is_usable())
-            .select(*columns, numbered)
-            .withColumn("row_no", F.col("row_no").cast("bigint"))
-        )
-        if self.large_records is not None:
-            large = _with_shape(stack(self.outlines)).where(_is_usable()).select(*columns)
-            rows = stack([rows, lookup(self.large_records, large, "file_id", spread="row_no")])
-        return rows.where(F.col("row_no") > 0)
-
     def columns(self) -> DataFrame:
         """The column catalogue: one row per header cell of each usable file."""
         header_cell = F.posexplode("header").alias("position", "column_name")
@@ -82,31 +76,72 @@ class FeedFiles:
         """``(file_id, row_no, position, value)`` for each cell under a header that has a value."""
         under_header = F.slice("cells", 1, F.col("n_columns"))
         return (
-            _split(self.records)
+            _split(self._texts)
             .select("file_id", "row_no", F.posexplode(under_header).alias("position", "value"))
             .withColumn("value", delimited.unquote(F.col("value")))
             .where(_has_value(F.col("value")))
         )
 
     def head(self, n_rows: int) -> DataFrame:
-        """``(file_id, row_no, values)`` for each file's first records, missing cells as null."""
-        first = self.records.where(F.col("row_no") <= n_rows)
-        values = _values(delimited.raw_cells(F.col("record")))
-        return first.select("file_id", "row_no", values.alias("values"))
+        """``(file_id, row_no, header, values)`` for the first records, missing cells as null."""
+        starts = self._texts.where(F.col("n_before") <= n_rows).withColumn(
+            "text", delimited.leading_records(F.col("text"), n_rows + 1)
+        )
+        first = _split(starts).where(F.col("row_no") <= n_rows)
+        return first.select("file_id", "row_no", "header", _values(F.col("cells")).alias("values"))
+
+    def column_runs(self) -> DataFrame:
+        """The ``values`` of each column in each run of records, missing cells as null.
+
+        A run is named by ``file_id`` and ``first_row``, a column by ``position`` and
+        ``column_name``. One row of every file also has its ``shape``; for a file that cannot be
+        used, that row has nothing else.
+        """
+        has_header, position = F.col("n_before") == 0, F.col("position")
+        skipped = has_header.cast("int")
+        last = F.greatest(F.array_size("records") - 1, skipped)
+        runs = F.transform(
+            F.sequence(skipped, last, F.lit(RECORDS_PER_RUN)),
+            lambda at: F.struct(
+                (F.col("n_before") + at).alias("first_row"),
+                F.slice("records", at + 1, RECORDS_PER_RUN).alias("run"),
+            ),
+        )
+        columns = F.transform(
+            F.when(_is_usable(), F.col("header")),
+            lambda name, at: F.struct(
+                at.alias("position"),
+                name.alias("column_name"),
+                _values(F.transform("run", lambda cells: F.get(cells, at))).alias("values"),
+            ),
+        )
+        records = F.when(_is_usable(), delimited.records(F.col("text")))
+        is_first = has_header & (F.col("first_row") == 1) & (F.zeroifnull(position) == 0)
+        return (
+            evaluated_once(self._texts, "records", records)
+            .select(*_SHAPE, "n_before", F.inline(runs))
+            .transform(evaluated_once, "run", F.transform("run", delimited.raw_cells))
+            .select(*_SHAPE, "n_before", "first_row", F.inline_outer(columns))
+            .withColumn("shape", F.when(is_first, F.struct(*_SHAPE)))
+            .select("file_id", "first_row", position, "column_name", "values", "shape")
+        )
 
-    def staged(self, feed: Feed, own_positions: DataFrame | None = None) -> DataFrame:
+    def staged(self, feed: Feed, position_maps: DataFrame | None = None) -> DataFrame:
         """One feed's records as ``file_id``, ``row_no``, its tag and its cells, by position.
 
-        ``own_positions`` may give a ``file_id`` other ``positions``, in the order of the feed's.
+        ``position_maps`` may give a ``file_id`` its own ``positions``, as a map from column names.
+        A column that such a map lacks is null.
         """
-        records = _split(self.records.where(F.col("feed") == feed.name))
+        texts = self._texts.where(F.col("feed") == feed.name)
         positions = F.lit(list(feed.positions.values()))
-        if own_positions is not None:
-            records = lookup(records, own_positions, "file_id", "left", spread="row_no")
+        if position_maps is not None:
+            in_order = F.array(*(F.col("positions")[name] for name in feed.positions))
+            own = position_maps.select("file_id", in_order.alias("positions"))
+            texts = lookup(texts, own, "file_id", "left", spread="n_before")
             positions = F.coalesce("positions", positions)
         width = F.col("n_columns")
         picked = F.transform(positions, lambda at: F.when(at < width, F.get("cells", at)))
-        rows = spread_array(records, _values(picked), list(feed.positions))
+        rows = spread_array(_split(texts), _values(picked), list(feed.positions))
         return rows.select("file_id", "row_no", feed.tag, *feed.positions)
 
     def report_skipped(self, store: Store) -> None:
@@ -117,9 +152,18 @@ class FeedFiles:
             log.warning("%s files skipped: %s; see skipped_file in %s", status, n_files, store.root)
 
     @cached_property
-    def _decoded(self) -> DataFrame:
+    def _texts(self) -> DataFrame:
+        """Whole files and pieces alike: the file's shape, ``text`` and ``n_before``."""
+        texts = [self._whole_texts]
+        if self.contents.pieces is not None:
+            decoded = delimited.decode(F.col("content"), F.col("encoding"))
+            texts.append(_with_shape(self.contents.pieces).withColumn("text", decoded))
+        return stack(rows.select(*_SHAPE, "n_before", "text") for rows in texts)
+
+    @cached_property
+    def _whole_texts(self) -> DataFrame:
         content, text = F.col("content"), F.col("text")
-        files = evaluated_once(self.whole, "encoding", delimited.encoding_of(content))
+        files = evaluated_once(self.contents.whole, "encoding", delimited.encoding_of(content))
         files = files.withColumn("text", delimited.decode(content, F.col("encoding")))
         files = evaluated_once(files, "text", delimited.without_byte_order_mark(text))
         n_rows = F.greatest(F.size(delimited.records(text)) - 1, F.lit(0))
@@ -130,10 +174,16 @@ class FeedFiles:
                 "encoding",
                 delimited.first_record(text).alias("first_record"),
                 F.when(text.isNotNull(), n_rows).cast("bigint").alias("n_rows"),
+                F.lit(0).cast("bigint").alias("n_before"),
+                F.lit(False).alias("is_unreadable"),
             )
         )
 
 
+# Anything that :meth:`FeedFiles.open` takes.
+Files = Source | Landing | FeedFiles
+
+
 def _is_usable() -> Column:
     return F.col("status") == "ok"
 
@@ -144,6 +194,7 @@ def _with_shape(files: DataFrame) -> DataFrame:
     n_columns = F.when(F.isnotnull("encoding"), F.zeroifnull(F.array_size("header")))
     status = (
         F.when(F.isnull("encoding"), "absent")
+        .when(F.col("is_unreadable"), "unreadable")
         .when(n_columns == 0, "empty")
         .when(n_columns < min_columns, "too_narrow")
         .otherwise("ok")
@@ -155,9 +206,16 @@ def _with_shape(files: DataFrame) -> DataFrame:
     )
 
 
-def _split(records: DataFrame) -> DataFrame:
-    runs = records.repartition("file_id", F.floor(F.col("row_no") / RECORDS_PER_RUN))
-    return evaluated_once(runs, "cells", delimited.raw_cells(F.col("record")))
+def _split(texts: DataFrame) -> DataFrame:
+    """The ``row_no`` and raw ``cells`` of each data record in the usable texts."""
+    numbered = F.posexplode(delimited.records(F.col("text"))).alias("index", "record")
+    records = (
+        texts.where(_is_usable())
+        .select("*", numbered)
+        .withColumn("row_no", F.col("n_before") + F.col("index"))
+        .where(F.col("row_no") > 0)
+    )
+    return evaluated_once(records, "cells", delimited.raw_cells(F.col("record")))
 
 
 def _has_value(cell: Column) -> Column:

@@ -1,31 +1,40 @@
 """A landing folder: downloaded files lying on shared storage."""
 
-import re
-import uuid
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
-from typing import Self
-
-import pyarrow as pa
-from pyarrow import fs
+import math
+from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cursus.functions.delimited import UTF8
-from cursus.model.feeds import ADMISSIONS, SURVEYS
+from cursus.functions import delimited
+from cursus.model.feeds import ADMISSIONS, FEEDS, FILE_COLUMNS, SURVEYS
 from cursus.operators.joins import lookup
-from cursus.operators.projection import stack
+from cursus.operators.sequence import number_rows
 from cursus.runtime.filesystem import FileSystem
-from cursus.runtime.scratch import materialize, new_folder
-from cursus.sources.files import FILE_COLUMNS, FeedFiles
-from cursus.sources.large_files import plain_path, read_records
+from cursus.runtime.scratch import materialize, materialize_observing, new_folder
+from cursus.sources.folders import Folder
+from cursus.sources.large_files import find_pieces
 from cursus.sources.tables import literal_table
 
-# One task reads a file of up to this size; a larger one is shared by many.
-WHOLE_FILE_BYTES = 64 * 2**20
+# A file of up to this size is read as one value; a larger one is cut into pieces of about it.
+BLOCK_BYTES = 16 * 2**20
+BYTES_PER_TASK = 128 * 2**20
 
 _WANTED_SCHEMA = "file_id bigint, file_name string, feed string, file_year int, degree string"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FEWEST_BYTES_PER_TASK = 2**20
+
+
+class Contents(NamedTuple):
+    """The bytes of some files, each row with the file columns."""
+
+    # Files with their ``content``, which is null for an absent one.
+    whole: DataFrame
+    # Larger files, with ``encoding``, ``first_record``, ``n_rows`` and ``is_unreadable``.
+    outlines: DataFrame | None = None
+    # Their pieces: the outline, ``content``, and how many records come before it as ``n_before``.
+    pieces: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -36,7 +45,8 @@ class Landing:
     # ``stored_as`` says where it was put, or with null that it never arrived.
     wanted: DataFrame
     folder: str
-    whole_file_bytes: int = WHOLE_FILE_BYTES
+    whole_file_bytes: int = BLOCK_BYTES
+    block_bytes: int = BLOCK_BYTES
 
     @classmethod
     def standard(cls, spark: SparkSession, folder: str, years: Iterable[int]) -> Self:
@@ -46,12 +56,37 @@ class Landing:
         numbered = ((file_id, *file) for file_id, file in enumerate(files, 1))
         return cls(literal_table(spark, numbered, _WANTED_SCHEMA), folder)
 
+    @classmethod
+    def discover(cls, spark: SparkSession, folder: str) -> Self:
+        """All files in a folder and its subfolders, numbered by name and with their ``n_bytes``.
+
+        The last part of a path tells the feed by how it starts, and may name a year or degree.
+        """
+        files = FileSystem(spark, folder)
+        if not files.exists(folder):
+            raise FileNotFoundError(f"there is no folder {folder}")
+        own_name = F.substring_index("name", "/", -1)
+        feed = F.coalesce(*(F.when(own_name.startswith(f.name), f.name) for f in FEEDS))
+        year = F.regexp_substr(own_name, F.lit("(?<![0-9])20[0-9]{2}(?![0-9])")).cast("int")
+        degree = F.regexp_substr(own_name, F.lit("master|licence"))
+        found = materialize(
+            Folder(files.qualify(folder))
+            .listing(spark)
+            .select(
+                F.col("name").alias("file_name"),
+                feed.alias("feed"),
+                F.when(feed == ADMISSIONS.name, year).alias("file_year"),
+                F.when(feed == SURVEYS.name, degree).alias("degree"),
+                "n_bytes",
+            )
+        )
+        return cls(number_rows(found, ["file_name"], "file_id"), folder)
+
     @classmethod
     def unpack(cls, archive: DataFrame, folder: str | None = None) -> Self:
         """Write the files of an archive table to a folder, by default a new one on shared storage.
 
-        Each is stored under its id, since a name from the data could point outside the folder. A
-        file that is there already is left alone, so a retried task or a second run does no harm.
+        Each is stored under its id, since names from the data may repeat or point anywhere.
         """
         spark = archive.sparkSession
         folder = folder or new_folder(spark, "landing")
@@ -59,88 +94,57 @@ class Landing:
         files.make_folder(folder)
         stored_as = F.when(F.isnotnull("content"), F.format_string("%d.csv", "file_id"))
         named = archive.withColumn("stored_as", stored_as)
-        return cls(materialize(_writing_contents(named, files.qualify(folder))), folder)
-
-    def read(self) -> FeedFiles:
-        """Every wanted file, present or not."""
-        spark = self.wanted.sparkSession
-        scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.folder)
-        files = self.read_arrivals(self._arrivals(scan))
-        return replace(files, outlines=(*files.outlines, self._unseen(scan)))
-
-    def watch(self, files_per_batch: int) -> DataFrame:
-        """A stream of the files that arrive; open each batch with :meth:`read_arrivals`."""
-        return self._arrivals(
-            self.wanted.sparkSession.readStream.format("binaryFile")
-            .schema(_BINARY_FILE_SCHEMA)
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-            .load(self.folder)
+        written = Folder(files.qualify(folder)).writing(named, "stored_as", "content")
+        return cls(materialize(written), folder)
+
+    @property
+    def location(self) -> str:
+        """The folder in its absolute form, with its scheme."""
+        return FileSystem(self.wanted.sparkSession, self.folder).qualify(self.folder)
+
+    def placed(self) -> DataFrame:
+        """The file columns of the wanted files, and the name that each is ``stored_as``."""
+        name = "stored_as" if "stored_as" in self.wanted.columns else "file_name"
+        return self.wanted.select(*FILE_COLUMNS, F.col(name).alias("stored_as"))
+
+    def contents(self) -> Contents:
+        """Every wanted file, present or not. Only names are shuffled; tasks then fetch the bytes."""
+        folder, size = Folder(self.location), F.zeroifnull("n_bytes")
+        files, seen = materialize_observing(
+            self.placed().withColumn("n_bytes", folder.size("stored_as")),
+            in_small=F.sum(F.when(size <= self.whole_file_bytes, size)),
+            in_large=F.sum(F.when(size > self.whole_file_bytes, size)),
+        )
+        whole = (
+            files.where(size <= self.whole_file_bytes)
+            .repartition(self._tasks_for(seen["in_small"]), "file_id")
+            .withColumn("content", folder.content("stored_as", F.lit(0), "n_bytes", required=False))
         )
+        if not seen["in_large"]:
+            return Contents(whole)
 
-    def read_arrivals(self, arrivals: DataFrame) -> FeedFiles:
-        """The wanted files among some that have arrived."""
-        is_small, wanted = F.col("length") <= self.whole_file_bytes, self._wanted_paths()
-        small = lookup(arrivals.where(is_small), wanted, "path", spread="length")
-        too_large = arrivals.where(~is_small).select("path").join(wanted, "path", "left_semi")
-        # Spark keeps the folder's whole listing in memory anyway, and this is a small part of it.
-        large_paths = [row.path for row in too_large.collect()]
-        if not large_paths:
-            return FeedFiles(small)
-        records = read_records(self.wanted.sparkSession, large_paths)
-        summaries = records.groupBy("path", "encoding").agg(
-            F.max(F.when(F.col("row_no") == 0, F.col("record"))).alias("first_record"),
-            F.max("row_no").alias("n_rows"),
+        large, n_tasks = files.where(size > self.whole_file_bytes), self._tasks_for(seen["in_large"])
+        cuts = materialize(find_pieces(large, folder, self.block_bytes, n_tasks)).withColumn(
+            "piece_bytes", F.when(~F.col("is_unreadable"), F.col("piece_bytes"))
         )
-        large = wanted.where(F.col("path").isin(large_paths)).join(summaries, "path", "left")
-        outlines = materialize(large.fillna({"encoding": UTF8, "n_rows": 0}))
-        with_ids = lookup(records, outlines.select("path", "file_id"), "path", spread="row_no")
-        return FeedFiles(
-            small, (outlines.drop("path"),), with_ids.select("file_id", "row_no", "record")
+        content = folder.content("stored_as", F.col("start"), "piece_bytes", required=True)
+        place = ("start", "piece_bytes", "n_before")
+        outlines = materialize(
+            large.join(cuts.where("n_before = 0"), "file_id")
+            .repartition(n_tasks, "file_id")
+            .withColumn("text", delimited.decode(content, F.col("encoding")))
+            .withColumn("first_record", delimited.first_record(F.col("text")))
+            .drop("text", *place)
         )
-
-    def _wanted_paths(self) -> DataFrame:
-        folder = FileSystem(self.wanted.sparkSession, self.folder).qualify(self.folder)
-        relative = "stored_as" if "stored_as" in self.wanted.columns else "file_name"
-        path = F.concat(F.lit(f"{folder}/"), relative)
-        return self.wanted.select(*FILE_COLUMNS, path.alias("path"))
-
-    def _unseen(self, scan: DataFrame) -> DataFrame:
-        """Outlines of the wanted files that a scan skips: absent ones and those of zero bytes."""
-        unseen = self._wanted_paths().join(scan.select("path"), "path", "left_anti")
-        if "stored_as" in self.wanted.columns:
-            exists = F.isnotnull("path")
-        else:
-            listed = literal_table(scan.sparkSession, zip(scan.inputFiles()), "uri string")
-            unseen = unseen.join(listed, F.col("path") == plain_path(F.col("uri")), "left")
-            exists = F.isnotnull("uri")
-        return unseen.select(
-            *FILE_COLUMNS,
-            F.when(exists, UTF8).alias("encoding"),
-            F.when(exists, 0).alias("n_rows"),
-            F.lit(None).cast("string").alias("first_record"),
+        pieces = (
+            lookup(cuts.select("file_id", *place), outlines, "file_id", spread="start")
+            .repartition(n_tasks, "file_id", "start")
+            .withColumn("content", content)
         )
+        return Contents(whole, outlines, pieces)
 
-    def _arrivals(self, scan: DataFrame) -> DataFrame:
-        """``path`` and ``length`` of every file, and the ``content`` of the small ones."""
-        is_small = F.col("length") <= self.whole_file_bytes
-        files = scan.select("path", "length", "content")
-        return stack([files.where(is_small), files.where(~is_small).drop("content")])
-
-
-def _writing_contents(archive: DataFrame, folder_uri: str) -> DataFrame:
-    """The archive without ``content``, which its tasks write to the folder as they run."""
-    # Arrow spells two of Hadoop's schemes differently.
-    location = re.sub("^s3a:", "s3:", folder_uri.removeprefix("file:"))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = fs.FileSystem.from_uri(location)
-        for batch in batches:
-            for name, content in zip(batch["stored_as"], batch["content"], strict=True):
-                target, hidden = f"{folder}/{name}", f"{folder}/.{uuid.uuid4().hex}"
-                if content.is_valid and files.get_file_info(target).type == fs.FileType.NotFound:
-                    with files.open_output_stream(hidden) as stream:
-                        stream.write(content.as_buffer())
-                    files.move(hidden, target)
-            yield batch.drop_columns("content")
-
-    return archive.mapInArrow(write, archive.drop("content").schema)
+    def _tasks_for(self, n_bytes: int | None) -> int:
+        cores = self.wanted.sparkSession.sparkContext.defaultParallelism
+        n_bytes = n_bytes or 1
+        to_keep_busy = min(cores, math.ceil(n_bytes / _FEWEST_BYTES_PER_TASK))
+        return max(to_keep_busy, math.ceil(n_bytes / BYTES_PER_TASK))

@@ -1,114 +1,134 @@
-"""Cutting files of any size into numbered records, many tasks to a file.
+"""Finding where a file of any size can be cut into pieces of whole records.
 
-Spark's text source splits a file into blocks of physical lines. A line break inside a quoted cell
-does not end a record, so a block cannot be cut without knowing whether it starts inside quotes.
-Each line acts on that state in one of three ways: it keeps it, flips it, or forces it to a value.
-A block as a whole acts in one of the same three ways. So one running calculation over the lines of
-each block, and the same one over the blocks of each file, gives the state at every line.
+A line break inside a quoted cell does not end a record, so a block of a file cannot be cut without
+knowing whether it starts inside quotes. Each block is therefore summed up for both cases, and one
+walk over a file's summaries picks the true ones. No text is shuffled, and the pieces are then read
+by the very expressions that read a small file.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
-from pyspark.sql import functions as F
-
-from cursus.functions import delimited
-from cursus.operators.joins import lookup
-from cursus.operators.projection import stack
-from cursus.runtime.scratch import materialize
-
-_BLOCK = ["path", "block"]
-
-
-def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``(path, encoding, row_no, record)`` for every record; the header is row 0."""
-    lines = _with_quote_state(_read_lines(spark, paths))
-    blank = ~F.col("starts_inside") & F.col("line").isin("", "\r")
-    lines = materialize(
-        lines.where(~blank).withColumn(
-            "started_in_block", F.count_if(~F.col("starts_inside")).over(_lines_so_far())
-        )
-    )
-    n_started = F.col("n_started")
-    offsets = (
-        lines.groupBy(*_BLOCK)
-        .agg(F.max("started_in_block").alias("n_started"))
-        .select(*_BLOCK, (F.sum(n_started).over(_blocks_so_far()) - n_started).alias("offset"))
-    )
-    text = delimited.decode(F.col("line").cast("binary"), F.col("encoding"))
-    numbered = lookup(lines, offsets, _BLOCK, spread="line_id", computed=True).withColumns(
-        {
-            "row_no": F.col("offset") + F.col("started_in_block") - 1,
-            "record": F.when(F.col("ends_inside"), text).otherwise(
-                F.regexp_replace(text, r"\r\z", "")
-            ),
-        }
-    )
-    spans_lines = F.col("starts_inside") | F.col("ends_inside")
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line_id", "record")))
-    rejoined = (
-        numbered.where(spans_lines)
-        .groupBy("path", "encoding", "row_no")
-        .agg(F.array_join(pieces["record"], "\n").alias("record"))
-    )
-    return stack([rejoined, numbered.where(~spans_lines).select(*rejoined.columns)])
-
-
-def plain_path(uri: Column) -> Column:
-    """A percent-encoded file URI in the plain form that the binary file source uses."""
-    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(unescaped, r"^(\w+):///", "$1:/")
-
-
-def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    line = F.col("value")
-    from_outside = delimited.ends_inside_quotes(line, starts_inside=False)
-    from_inside = delimited.ends_inside_quotes(line, starts_inside=True)
-    return spark.read.text(paths, lineSep="\n").select(
-        plain_path(F.col("_metadata.file_path")).alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        line.alias("line"),
-        F.when(from_outside == from_inside, from_outside).alias("forces"),
-        (from_outside & ~from_inside).alias("flips"),
-    )
+import re
+from collections.abc import Iterator
 
-
-def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """Say of each line whether it ``starts_inside`` and ``ends_inside`` a quoted cell."""
-    lines = materialize(_accumulate_effects(lines, _lines_so_far()))
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.max_by("forces", "line_id").alias("forces"),
-        F.max_by("flips", "line_id").alias("flips"),
-        F.bool_and(F.is_valid_utf8("line")).alias("is_utf8"),
-    )
-    block_order = Window.partitionBy("path").orderBy("block")
-    all_utf8 = F.bool_and("is_utf8").over(Window.partitionBy("path"))
-    entries = _accumulate_effects(blocks, _blocks_so_far()).select(
-        *_BLOCK,
-        F.lag(F.coalesce("forces", "flips"), default=False).over(block_order).alias("entry"),
-        F.when(all_utf8, delimited.UTF8).otherwise(delimited.LATIN1).alias("encoding"),
-    )
-    previous_end = F.lag("ends_inside").over(Window.partitionBy(*_BLOCK).orderBy("line_id"))
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from cursus.functions.delimited import LATIN1, RECORD_PATTERN, UTF8
+from cursus.sources.folders import Folder
+
+# Only a quote that never closes, or a file without line ends, makes a piece this large.
+MAX_PIECE_BYTES = 512 * 2**20
+
+_RECORD = re.compile(RECORD_PATTERN.encode())
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
+_LOOK_AHEAD_BYTES = 64 * 2**10
+_SUMMARY_SCHEMA = (
+    "file_id bigint, file_bytes bigint, start bigint, is_utf8 boolean, "
+    "readings array<struct<first_start: bigint, n_started: bigint, ends_inside: boolean>>"
+)
+_PIECE_SCHEMA = (
+    "file_id bigint, encoding string, n_rows bigint, is_unreadable boolean, "
+    "start bigint, piece_bytes bigint, n_before bigint"
+)
+
+
+def find_pieces(files: DataFrame, folder: Folder, block_bytes: int, n_tasks: int) -> DataFrame:
+    """The pieces of ``(file_id, stored_as, n_bytes)``: ``start``, ``piece_bytes`` and ``n_before``.
+
+    ``n_before`` counts the earlier records, so the header's piece has 0. Every piece also has its
+    file's ``encoding`` and ``n_rows``, and whether it ``is_unreadable`` for too large a record.
+    """
+    summary_schema = to_arrow_schema(StructType.fromDDL(_SUMMARY_SCHEMA))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = folder.connect()
+        for batch in batches:
+            for block in batch.to_pylist():
+                with storage.open_input_file(block.pop("stored_as")) as file:
+                    summary = _summary(file, block["start"], block["start"] + block_bytes)
+                yield pa.RecordBatch.from_pylist([block | summary], summary_schema)
+
+    def walk(summaries: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(_pieces(summaries.sort_by("start").to_pylist()))
+
+    starts = F.sequence(F.lit(0), F.col("file_bytes") - 1, F.lit(block_bytes))
     return (
-        lookup(lines, entries, _BLOCK, spread="line_id", computed=True)
-        .withColumn("ends_inside", F.coalesce("forces", F.col("entry") != F.col("flips")))
-        .withColumn("starts_inside", F.coalesce(previous_end, "entry"))
-        .drop("forces", "flips", "entry")
+        files.select("file_id", "stored_as", F.col("n_bytes").alias("file_bytes"))
+        .withColumn("start", F.explode(starts))
+        .repartition(n_tasks, "file_id", "start")
+        .mapInArrow(summarise, _SUMMARY_SCHEMA)
+        .groupBy("file_id")
+        .applyInArrow(walk, _PIECE_SCHEMA)
     )
 
 
-def _accumulate_effects(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Replace each step's own ``forces`` and ``flips`` by the joint effect of all up to it."""
-    odd_flips = F.col("flips")
-    # A forced value is stored as if no flip had happened yet, so later flips apply by parity.
-    last_forced = F.last(F.col("forces") != odd_flips, ignorenulls=True).over(so_far)
-    return steps.withColumn("flips", F.count_if("flips").over(so_far) % 2 == 1).withColumn(
-        "forces", last_forced != odd_flips
-    )
-
-
-def _lines_so_far() -> WindowSpec:
-    return Window.partitionBy(*_BLOCK).orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
-
-
-def _blocks_so_far() -> WindowSpec:
-    return Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
+def _summary(file: pa.NativeFile, start: int, stop: int) -> dict:
+    """Two readings of the lines that start in a block: from outside quotes and from inside.
+
+    The first block cannot start inside. Its second reading is that without a byte-order mark.
+    """
+    first = _next_line(file, start, stop)
+    last = _next_line(file, stop, stop + MAX_PIECE_BYTES) if first < stop else first
+    lines = file.read_at(last - first, first)
+    if start == 0:
+        unmarked = lines.removeprefix(_BYTE_ORDER_MARK)
+        second = _reading(unmarked, len(lines) - len(unmarked))
+    else:
+        second = _reading(b'"' + lines, first - 1, n_continued=1)
+    return {"is_utf8": _is_utf8(lines), "readings": [_reading(lines, first), second]}
+
+
+def _next_line(file: pa.NativeFile, start: int, limit: int) -> int:
+    """Where the first line at or after ``start`` begins, or else the limit or the file's end."""
+    if start == 0:
+        return 0
+    limit = min(limit, file.size())
+    for at in range(start - 1, limit, _LOOK_AHEAD_BYTES):
+        found = file.read_at(min(_LOOK_AHEAD_BYTES, limit - at), at).find(b"\n")
+        if found >= 0:
+            return at + found + 1
+    return limit
+
+
+def _reading(lines: bytes, offset: int, n_continued: int = 0) -> dict:
+    """Only inside quotes does a record take in the line end that closes the block."""
+    n_started, first_start, end = 0, 0, -1
+    for n_started, record in enumerate(_RECORD.finditer(lines), 1 - n_continued):
+        end = record.end()
+        if n_started == 1:
+            first_start = offset + record.start()
+    return {"first_start": first_start, "n_started": n_started, "ends_inside": end == len(lines)}
+
+
+def _is_utf8(content: bytes) -> bool:
+    try:
+        content.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _pieces(summaries: list[dict]) -> list[dict]:
+    is_utf8 = all(block["is_utf8"] for block in summaries)
+    cuts, n_records, case = [], 0, is_utf8
+    for block in summaries:
+        reading = block["readings"][case]
+        if reading["n_started"]:
+            cuts.append((reading["first_start"], n_records))
+        n_records, case = n_records + reading["n_started"], reading["ends_inside"]
+
+    file_bytes = summaries[0]["file_bytes"]
+    starts, counts = zip(*(cuts or [(file_bytes, 0)]), strict=True)
+    sizes = [stop - start for start, stop in zip(starts, (*starts[1:], file_bytes), strict=True)]
+    whole = {
+        "file_id": summaries[0]["file_id"],
+        "encoding": UTF8 if is_utf8 else LATIN1,
+        "n_rows": max(n_records - 1, 0),
+        "is_unreadable": max(sizes) > MAX_PIECE_BYTES,
+    }
+    return [
+        whole | {"start": start, "piece_bytes": size, "n_before": n_before}
+        for start, size, n_before in zip(starts, sizes, counts, strict=True)
+    ]

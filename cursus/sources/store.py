@@ -8,6 +8,7 @@ Nothing is ever overwritten or deleted.
 """
 
 import json
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -20,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cursus.operators.merge import keep_last
+from cursus.operators.merge import upsert
 from cursus.operators.projection import stack
 from cursus.runtime.filesystem import FileSystem
 from cursus.runtime.parallel import concurrently
 from cursus.runtime.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another writer committed first. Nothing was changed; run the job again."""
@@ -44,8 +47,8 @@ class Part:
     partition: str | None = None
     # Otherwise, the values whose rows have been replaced since.
     retired: Sequence[str] = ()
-    # How many times its rows have been merged from smaller parts.
-    generation: int = 0
+    # Set for a table's one patch: its rows stand in for the other parts' rows with this key.
+    patch_key: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -55,11 +58,11 @@ class StoredTable:
     schema: StructType
     parts: Sequence[Part] = ()
     partition_by: str | None = None
-    # Set while parts hold several revisions of a key; readers then get the last in this order.
-    revision_key: Sequence[str] = ()
-    revision_order: Sequence[str] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
+        for part in self.parts:
+            if part.patch_key:
+                return upsert(self.base().read(spark), self.patch().read(spark), part.patch_key)
         scans = defaultdict(list)
         for part in self.parts:
             partitioned = self.partition_by and part.partition is not None
@@ -68,10 +71,20 @@ class StoredTable:
         if not scans:
             nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)
             return spark.range(0).select(*nulls).limit(0)
-        rows = stack(self._scan(spark, paths, *scan) for scan, paths in scans.items())
-        if self.revision_key:
-            return keep_last(rows, self.revision_key, self.revision_order)
-        return rows
+        return stack(self._scan(spark, paths, *scan) for scan, paths in scans.items())
+
+    def base(self) -> Self:
+        """The table as it is without its patch."""
+        return replace(self, parts=[part for part in self.parts if not part.patch_key])
+
+    def patch(self) -> Self:
+        """The rows of the patch, as a table of their own."""
+        return replace(self, parts=[replace(p, patch_key=()) for p in self.parts if p.patch_key])
+
+    def patched(self, rows: Self, key: Sequence[str]) -> Self:
+        """The base with the single part of ``rows`` as its patch."""
+        (part,) = rows.parts
+        return replace(self, parts=[*self.base().parts, replace(part, patch_key=list(key))])
 
     def only(self, partitions: Iterable[object]) -> Self:
         """Just the parts that hold the given partitions."""
@@ -85,11 +98,8 @@ class StoredTable:
 
     def append(self, rows: Self) -> Self:
         """This table with more rows."""
-        return replace(self, parts=[*self.parts, *rows.parts])
-
-    def keeping_last(self, key: Sequence[str], order: Sequence[str]) -> Self:
-        """This table read as the last row of each key, which makes an append an upsert."""
-        return replace(self, revision_key=list(key), revision_order=list(order))
+        column = rows.partition_by if rows.partition_by in self.schema.names else self.partition_by
+        return replace(self, parts=[*self.parts, *rows.parts], partition_by=column)
 
     def replace_partitions(self, values: Iterable[object], rows: Self) -> Self:
         """This table with ``rows`` in place of all it held in the given partitions."""
@@ -146,8 +156,9 @@ class Store:
     """The versions under one root folder; without a root, a new folder on shared storage."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        root = str(root or new_folder(spark, "store"))
         self.spark = spark
+        self._is_unnamed = not root
+        root = str(root or new_folder(spark, "store"))
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
 
@@ -226,13 +237,19 @@ class Store:
             self._files.rename(draft, manifest.rpartition("/")[0])
         if self._files.read_text(manifest) != text:
             raise ConcurrentCommitError(f"{self.root} already has a version {version}")
+        # Nobody could find a store that they did not name unless it is announced.
+        level = logging.WARNING if self._is_unnamed and version == 1 else logging.INFO
+        log.log(level, "committed version %d of %s", version, self.root)
         return Snapshot(self.spark, tables, version, marks, note)
 
     def publish(
         self, frames: Mapping[str, DataFrame], partition_by: Mapping[str, str | None] | None = None
     ) -> Snapshot:
         """Replace the named tables, all at the same moment."""
-        written = self.write_all(frames, partition_by)
+        return self.publish_written(self.write_all(frames, partition_by))
+
+    def publish_written(self, written: Mapping[str, StoredTable]) -> Snapshot:
+        """:meth:`publish` for tables that are written already."""
         # These tables do not depend on the store's state, so a lost race is simply run again.
         while True:
             with suppress(ConcurrentCommitError):
@@ -264,7 +281,11 @@ class Store:
         return asdict(replace(table, schema=table.schema.jsonValue(), parts=parts))
 
     def _decode(self, entry: dict) -> StoredTable:
-        parts = [Part(**part) for part in entry["parts"]]
+        parts = [
+            Part(part["path"], part["partition"], part["retired"], part.get("patch_key", ()))
+            for part in entry["parts"]
+        ]
+        if entry.get("revision_key"):
+            raise ValueError(f"fold the streamed revisions in {self.root} with version 0.1 first")
         parts = [p if ":/" in p.path else replace(p, path=f"{self.root}/{p.path}") for p in parts]
-        schema = StructType.fromJson(entry["schema"])
-        return StoredTable(**{**entry, "schema": schema, "parts": parts})
+        return StoredTable(StructType.fromJson(entry["schema"]), parts, entry["partition_by"])

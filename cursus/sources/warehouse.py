@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import replace
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cursus.model.tables import CAMPAIGN, WAREHOUSE_TABLES, Table
@@ -13,6 +13,7 @@ from cursus.sources.store import Snapshot, Store, StoredTable
 from cursus.sources.tables import Source, Tables, literal_table, open_tables
 
 MADE_UP_CODE_PREFIX = "I"
+MADE_UP_CODE_DIGITS = 7
 _SERIALS = ("institution_id", "code_number", "programme_id")
 
 
@@ -86,14 +87,19 @@ def require_campaign_years(years: Iterable[int | None]) -> None:
             raise ValueError(f"a campaign year must lie from {first} to {last}, not {year}")
 
 
+def code_number() -> Column:
+    """The number in an institution's code if that was made up, else null."""
+    digits = rf"(?<=^{MADE_UP_CODE_PREFIX})[0-9]{{{MADE_UP_CODE_DIGITS}}}\z"
+    return F.regexp_substr("code", F.lit(digits)).cast("bigint").alias("code_number")
+
+
 def last_issued(state: Snapshot) -> dict[str, int]:
     """The highest ``institution_id``, ``programme_id`` and ``code_number`` ever used, or 0.
 
     A deletion saves these as marks, so the ids of removed rows are not given out again.
     """
-    digits = F.regexp_substr("code", F.lit(rf"(?<=^{MADE_UP_CODE_PREFIX})[0-9]{{1,18}}\z"))
     serials = {
-        "institution": ["institution_id", digits.cast("bigint").alias("code_number")],
+        "institution": ["institution_id", code_number()],
         "programme": ["programme_id"],
     }
     used = stack(state[name].select(serials[name]) for name in serials if name in state)

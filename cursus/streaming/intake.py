@@ -1,7 +1,8 @@
 """Staging the files that arrive in a landing folder, each exactly once."""
 
-import math
+import logging
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,33 +11,51 @@ from pyspark.sql.streaming import StreamingQuery
 from cursus.model.feeds import ADMISSIONS, SURVEYS
 from cursus.operators.projection import stack
 from cursus.plans import admission_rows, survey_rows
+from cursus.runtime.scratch import intermediate_scope, materialize_observing
 from cursus.runtime.session import configured
 from cursus.sources.files import FeedFiles
+from cursus.sources.folders import Folder
 from cursus.sources.landing import Landing
 from cursus.sources.store import Snapshot, Store, StoredTable
 from cursus.sources.tables import Source, literal_table, open_tables
 from cursus.streaming import sink
-from cursus.streaming.replay import DEFAULT_BATCHES
+from cursus.streaming.replay import DEFAULT_BATCHES, MAX_FILES_PER_BATCH, arriving_files, batch_size
+
+log = logging.getLogger(__name__)
 
 LOG_SCHEMA = "file_id bigint, status string, encoding string, n_rows bigint, n_staged bigint"
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN_FROM_SPARK = "(^|/)[._]"
+
 
 def start_file_intake(
-    landing: Landing, store: Store, files_per_batch: int = 1000, every: str | None = None
+    landing: Landing,
+    store: Store,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append the cleaned rows of new files to ``staged_admission`` and ``staged_survey``.
 
-    Every file, usable or not, gets a row in ``intake_log`` in the same commit. Large batches run
-    much faster under the settings of :func:`many_small_files`.
+    Every wanted file, usable or not, gets a row in ``intake_log`` in the same commit. A file that
+    is not wanted yet waits in ``pending_file``, and is staged by the first start that lists it.
+    Each start also stages the wanted files whose names Spark's watch skips as hidden.
+
+    Large batches run much faster under the settings of :func:`many_small_files`.
     """
+    _take_in_overdue(landing, store)
+    arrivals = (
+        arriving_files(store.spark, files_per_batch)
+        .format("binaryFile")
+        .schema(_BINARY_FILE_SCHEMA)
+        .load(landing.folder, recursiveFileLookup=True)
+        .select(F.substr("path", F.lit(len(landing.location) + 2)).alias("stored_as"))
+    )
 
-    def handle(arrivals: DataFrame, state: Snapshot) -> Mapping[str, StoredTable]:
-        try:
-            return sink.appended(state, _stage(store, landing.read_arrivals(arrivals.persist())))
-        finally:
-            arrivals.unpersist()
+    def handle(batch: DataFrame, state: Snapshot) -> Mapping[str, StoredTable]:
+        return _take_in(landing, store, state, batch)
 
-    return sink.start(landing.watch(files_per_batch), store, "file_intake", handle, every=every)
+    return sink.start(arrivals, store, "file_intake", handle, every=every)
 
 
 def many_small_files(spark: SparkSession) -> dict[str, str]:
@@ -59,25 +78,54 @@ def stream_file_intake(
     store = Store(spark, output)
     archive = open_tables(spark, source)["feed_files"]
     landing = Landing.unpack(archive, store.stream_folder("landing"))
-    files_per_batch = max(1, math.ceil(landing.wanted.count() / batches))
+    files_per_batch = batch_size(landing.wanted.count(), batches)
     with configured(spark, many_small_files(spark)):
-        start_file_intake(landing, store, files_per_batch).awaitTermination()
-    state = store.snapshot()
+        state = sink.caught_up(start_file_intake(landing, store, files_per_batch), store)
     return state["intake_log"] if "intake_log" in state else literal_table(spark, [], LOG_SCHEMA)
 
 
-def _stage(store: Store, files: FeedFiles) -> dict[str, StoredTable]:
-    staged = store.write_all(
+def _take_in_overdue(landing: Landing, store: Store) -> None:
+    state, wanted = store.snapshot(), landing.placed()
+    overdue = wanted.where(F.col("stored_as").rlike(_HIDDEN_FROM_SPARK))
+    if "intake_log" in state:
+        unlogged = overdue.join(state["intake_log"], "file_id", "left_anti")
+        overdue = stack([unlogged, wanted.join(state["pending_file"], "stored_as", "left_semi")])
+    has_arrived = Folder(landing.location).size("stored_as") > 0
+    with intermediate_scope(store.spark):
+        names, seen = materialize_observing(
+            overdue.select("stored_as").where(has_arrived), n_files=F.count("*")
+        )
+        if seen["n_files"]:
+            store.commit(state, _take_in(landing, store, state, names), action="take in")
+
+
+def _take_in(
+    landing: Landing, store: Store, state: Snapshot, names: DataFrame
+) -> dict[str, StoredTable]:
+    """Stage the wanted files among those named and those that were pending."""
+    if "pending_file" in state:
+        names = stack([names, state["pending_file"]])
+    is_wanted = F.isnotnull("file_id")
+    arrived, seen = materialize_observing(
+        names.distinct().join(landing.placed(), "stored_as", "left"),
+        n_pending=F.count_if(~is_wanted),
+    )
+    if seen["n_pending"]:
+        log.warning("unlisted files waiting: %s; see pending_file", seen["n_pending"])
+    files = FeedFiles.open(store.spark, replace(landing, wanted=arrived.where(is_wanted)))
+    written = store.write_all(
         {
             "staged_admission": admission_rows.clean(files.staged(ADMISSIONS)),
             "staged_survey": survey_rows.clean(files.staged(SURVEYS)),
+            "pending_file": arrived.where(~is_wanted).select("stored_as"),
         }
     )
+    pending = {"pending_file": written.pop("pending_file")}
     counts = (
-        stack(table.read(store.spark).select("file_id") for table in staged.values())
+        stack(table.read(store.spark).select("file_id") for table in written.values())
         .groupBy("file_id")
         .agg(F.count("*").alias("n_staged"))
     )
     entries = files.shapes.select("file_id", "status", "encoding", "n_rows")
-    log = entries.join(counts, "file_id", "left").fillna({"n_staged": 0})
-    return staged | {"intake_log": store.write(log)}
+    entries = entries.join(counts, "file_id", "left").fillna({"n_staged": 0})
+    return sink.appended(state, written | {"intake_log": store.write(entries)}) | pending

@@ -1,20 +1,23 @@
 """Live headline admission figures, in which a correction takes back what it corrects.
 
-The figures are kept as sums. A batch adds the rows that now win their key and subtracts the rows
-that they displace, so it never aggregates the facts of earlier batches again.
+The figures are kept as sums, and Spark's streaming state remembers what each programme and each
+institution adds to them. A batch touches only the state of its own keys, and yields the difference
+between what they add now and what they added before.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cursus.functions.means import fraction, rounded
 from cursus.model.feeds import ADMISSIONS
+from cursus.operators.joins import size_in_bytes
 from cursus.operators.projection import stack
 from cursus.plans import admission_rows
-from cursus.plans.admission_rows import FEED_KEY
 from cursus.sources.store import Snapshot, Store, StoredTable
 from cursus.sources.tables import Source, open_tables
 from cursus.sources.warehouse import campaign_years
@@ -22,37 +25,49 @@ from cursus.streaming import sink
 from cursus.streaming.replay import DEFAULT_BATCHES, replay
 
 FIGURES = ("n_programmes", "n_institutions", "total_applications", "total_admitted")
-_SUMS = (*FIGURES, "rate_hundredths", "n_rates")
+FEWEST_STATE_GROUPS = 64
+FEED_BYTES_PER_STATE_GROUP = 16 * 2**10
+
+_SUMS = [*FIGURES, "rate_hundredths", "n_rates"]
+_KEY = ["year", "key"]
+_TYPES = {"year": "int", "key": "string"} | dict.fromkeys(("row_id", *_SUMS), "bigint")
+_GROUPS_MARK = "state_groups:admission_kpis"
 
 
 def start_admission_kpis(
-    feed: DataFrame, years: Sequence[int], store: Store, every: str | None = None
+    feed: DataFrame,
+    years: Sequence[int],
+    store: Store,
+    every: str | None = None,
+    state_groups: int = 2**16,
 ) -> StreamingQuery:
     """Publish ``admission_kpi`` for the given campaign years after every batch.
 
-    ``kpi_winner`` and ``kpi_institution`` remember what the figures have counted so far.
+    Keys are hashed into ``state_groups``, each of which is loaded as a whole; a few hundred
+    programmes to a group are best. The first start fixes that number for the store.
     """
-    spark = store.spark
-    accepted = admission_rows.accepted(feed, years).select(
-        *FEED_KEY, "row_id", "applications", "admitted", "access_rate"
+    state_groups = store.snapshot().marks.get(_GROUPS_MARK, state_groups)
+    shares = _shares(admission_rows.accepted(feed, years))
+    changes = (
+        # Each task first reduces a common key to one row, so no group is flooded by it.
+        shares.mapInPandas(lambda batches: map(_latest, batches), shares.schema)
+        .withColumn("group", F.pmod(F.xxhash64(*_KEY), state_groups))
+        .groupBy("group")
+        .applyInPandasWithState(
+            _corrections,
+            shares.select("year", *_SUMS).schema,
+            ", ".join(f"{name} array<{data_type}>" for name, data_type in _TYPES.items()),
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
     )
 
     def handle(batch: DataFrame, state: Snapshot) -> Mapping[str, StoredTable]:
-        winners = store.write(admission_rows.winners(batch))
-        contenders = winners.read(spark)
-        codes = contenders.select("year", "code").distinct()
-        if "admission_kpi" in state:
-            codes = codes.join(state["kpi_institution"], ["year", "code"], "left_anti")
-            terms = [state["admission_kpi"], _corrections(contenders, state["kpi_winner"])]
-        else:
-            terms = [_contribution(contenders.withColumn("sign", F.lit(1)))]
-        new_codes = store.write(codes)
-        terms.append(new_codes.read(spark).withColumn("n_institutions", F.lit(1)))
-        written = {"kpi_winner": winners, "kpi_institution": new_codes}
-        memory = sink.appended(state, written, kpi_winner=sink.Upsert(FEED_KEY, ["row_id"]))
-        return memory | {"admission_kpi": store.write(_added_up(stack(terms)))}
-
-    return sink.start(accepted, store, "admission_kpis", handle, every=every)
+        terms = stack([batch, state["admission_kpi"]]) if "admission_kpi" in state else batch
+        return {"admission_kpi": store.write(_added_up(terms))}
+
+    marks = {_GROUPS_MARK: state_groups}
+    return sink.start(changes, store, "admission_kpis", handle, every=every, marks=marks)
 
 
 def stream_admission_kpis(
@@ -64,38 +79,51 @@ def stream_admission_kpis(
 ) -> DataFrame:
     """Stream the admission feed; return the headline figures of each campaign year in it."""
     tables, store = open_tables(spark, source), Store(spark, output)
-    feed = replay(tables, ADMISSIONS, store, batches)
-    start_admission_kpis(feed, campaign_years(tables), store).awaitTermination()
-    return store.snapshot()["admission_kpi"].select("year", *FIGURES, "avg_access_rate")
-
-
-def _corrections(contenders: DataFrame, stored: DataFrame) -> DataFrame:
-    """What changes where a contender has no predecessor or a higher ``row_id`` than it."""
-    key = list(FEED_KEY)
-    figures = [name for name in contenders.columns if name not in key]
+    groups = size_in_bytes(tables[ADMISSIONS.table]) // FEED_BYTES_PER_STATE_GROUP
+    query = start_admission_kpis(
+        replay(tables, ADMISSIONS, store, batches),
+        campaign_years(tables),
+        store,
+        state_groups=min(max(groups, FEWEST_STATE_GROUPS), 2**40),
+    )
+    return sink.caught_up(query, store)["admission_kpi"].select("year", *FIGURES, "avg_access_rate")
 
-    def signed(rows: DataFrame, sign: int, name: str) -> DataFrame:
-        return rows.select(*key, F.struct(*figures, F.lit(sign).alias("sign")).alias(name))
 
-    predecessors = stored.join(contenders.select(*key), key, "left_semi")
-    return _contribution(
-        signed(contenders, 1, "new")
-        .join(signed(predecessors, -1, "old"), key, "left")
-        .where(F.isnull("old") | (F.col("new.row_id") > F.col("old.row_id")))
-        .select("year", F.inline(F.array("new", "old")))
-    )
+def _shares(accepted: DataFrame) -> DataFrame:
+    """What a row adds to the sums while it is the latest of its programme, and of its code."""
 
+    def share(key: Column, **amounts: Column) -> Column:
+        filled = (F.zeroifnull(amounts.get(n, F.lit(0))).cast("bigint").alias(n) for n in _SUMS)
+        return F.struct("year", key.alias("key"), "row_id", *filled)
 
-def _contribution(rows: DataFrame) -> DataFrame:
-    sign = F.col("sign").cast("bigint")
-    return rows.select(
-        "year",
-        sign.alias("n_programmes"),
-        (sign * F.col("applications")).alias("total_applications"),
-        (sign * F.col("admitted")).alias("total_admitted"),
-        (sign * (F.col("access_rate") * 100).cast("bigint")).alias("rate_hundredths"),
-        F.when(F.isnotnull("access_rate"), sign).alias("n_rates"),
+    of_programme = share(
+        F.concat_ws(":", "code", "label"),
+        n_programmes=F.lit(1),
+        total_applications=F.col("applications"),
+        total_admitted=F.col("admitted"),
+        rate_hundredths=F.col("access_rate") * 100,
+        n_rates=F.isnotnull("access_rate").cast("int"),
     )
+    of_institution = share(F.col("code"), n_institutions=F.lit(1))
+    return accepted.select(F.inline(F.array(of_programme, of_institution)))
+
+
+def _latest(shares: pd.DataFrame) -> pd.DataFrame:
+    return shares.sort_values("row_id", ascending=False, kind="stable").drop_duplicates(_KEY)
+
+
+def _corrections(
+    group: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    earlier = pd.DataFrame(dict(zip(_TYPES, state.get, strict=True))) if state.exists else None
+    current = earlier
+    for batch in batches:
+        current = _latest(pd.concat([current, batch[list(_TYPES)]]))
+    state.update(tuple(current[name].tolist() for name in _TYPES))
+    change = current.groupby("year")[_SUMS].sum()
+    if earlier is not None:
+        change -= earlier.groupby("year")[_SUMS].sum().reindex(change.index, fill_value=0)
+    yield change.reset_index()
 
 
 def _added_up(terms: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Running counts over the admission feed.
 
 Spark keeps the counts as streaming state and hands each batch only the groups that it changed.
-A group's row count only grows, so of its stored revisions the one with most rows is current.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +37,7 @@ def start_feed_monitor(feed: DataFrame, store: Store, every: str | None = None)
     )
 
     def handle(changed: DataFrame, state: Snapshot) -> Mapping[str, StoredTable]:
-        return _revised(store, state, "feed_day", changed, ["day", "file_year"])
+        return sink.upserted(store, state, "feed_day", materialize(changed), ["day", "file_year"])
 
     return sink.start(counts, store, "feed_monitor", handle, output_mode="update", every=every)
 
@@ -53,8 +52,7 @@ def stream_feed_monitor(
     """Stream the admission feed; return its rows, bad codes and invalid rows per day."""
     store = Store(spark, output)
     feed = replay(open_tables(spark, source), ADMISSIONS, store, batches)
-    start_feed_monitor(feed, store).awaitTermination()
-    return store.snapshot()["feed_day"]
+    return sink.caught_up(start_feed_monitor(feed, store), store)["feed_day"]
 
 
 def start_new_institutions(
@@ -81,7 +79,7 @@ def start_new_institutions(
     def handle(changed: DataFrame, state: Snapshot) -> Mapping[str, StoredTable]:
         # Joining after the aggregation means that a giant institution is a single row by now.
         unknown = materialize(changed).join(institutions.select("code"), "code", "left_anti")
-        return _revised(store, state, "new_institution", unknown, ["code"])
+        return sink.upserted(store, state, "new_institution", unknown, ["code"])
 
     return sink.start(
         sightings, store, "new_institutions", handle, output_mode="update", every=every
@@ -98,12 +96,5 @@ def stream_new_institutions(
     """Stream the admission feed; return the institution codes in it that the warehouse lacks."""
     tables, store = open_tables(spark, source), Store(spark, output)
     feed = replay(tables, ADMISSIONS, store, batches)
-    start_new_institutions(feed, tables["institution"], store).awaitTermination()
-    return store.snapshot()["new_institution"]
-
-
-def _revised(
-    store: Store, state: Snapshot, name: str, changed: DataFrame, key: Sequence[str]
-) -> dict[str, StoredTable]:
-    most_rows_wins = {name: sink.Upsert(key, ["n_rows"])}
-    return sink.appended(state, {name: store.write(changed)}, **most_rows_wins)
+    query = start_new_institutions(feed, tables["institution"], store)
+    return sink.caught_up(query, store)["new_institution"]

@@ -1,46 +1,82 @@
 """Reading a feed as a stream."""
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cursus.model.feeds import INPUT_SCHEMAS, Feed
-from cursus.sources.store import Snapshot, Store, StoredTable
+from cursus.runtime.filesystem import FileSystem
+from cursus.sources.store import Snapshot, Store
 from cursus.sources.tables import Tables
 
 DEFAULT_BATCHES = 3
-_MANY_FILES = 16
+MAX_FILES_PER_BATCH = 1000
+
 _FEWEST_ROWS_PER_FILE = 10_000
 _MOST_ROWS_PER_FILE = 2_000_000
+# By default Spark ignores a file that is dated a week before the newest one that it has seen.
+_ANY_AGE = "365000d"
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of new files that takes every one, however old its modification time is."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+
+
+def batch_size(n_files: int, batches: int) -> int:
+    """The files per batch that make that many batches, or more if each would be too large."""
+    return min(max(math.ceil(n_files / batches), 1), MAX_FILES_PER_BATCH)
 
 
 def follow(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, under the feed's declared schema."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[feed.table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return arriving_files(spark, files_per_batch).schema(INPUT_SCHEMAS[feed.table]).parquet(folder)
 
 
 def replay(tables: Tables, feed: Feed, store: Store, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """A stored feed as a stream of about ``batches`` batches, to backfill a streaming job.
+    """A stored feed as a stream, to backfill a streaming job or to let it catch up.
+
+    A plain folder of Parquet files is followed where it lies. Any other table cannot be followed,
+    so each run copies the rows that no earlier run has copied to the store's inbox.
+    """
+    spark, rows = store.spark, tables[feed.table]
+    folder = _plain_folder(spark, tables, feed.table)
+    if folder:
+        n_files = rows.select("_metadata.file_path").distinct().count()
+    else:
+        inbox = store.stream_folder(f"inbox/{feed.table}")
+        folder, n_files = f"{inbox}/delivered/*", _deliver_unseen(rows, inbox, batches)
+    return follow(spark, folder, feed, batch_size(n_files, batches))
+
+
+def _plain_folder(spark: SparkSession, tables: Tables, name: str) -> str | None:
+    paths = [part.path for part in tables.tables[name].parts] if isinstance(tables, Snapshot) else []
+    is_plain = len(paths) == 1 and paths[0].endswith(f"/{name}.parquet")
+    return paths[0] if is_plain and FileSystem(spark, paths[0]).is_folder(paths[0]) else None
+
+
+def _deliver_unseen(rows: DataFrame, inbox: str, batches: int) -> int:
+    """Add the rows with a new ``row_id`` in one step; return about how many files they make.
 
-    A folder of many files is followed where it lies. Any other table is first copied, unchanged,
-    into enough files to keep every core busy in every batch.
+    Those are enough files to keep every core busy in every batch.
     """
-    rows = tables[feed.table]
-    stored = tables.tables[feed.table] if isinstance(tables, Snapshot) else None
-    if not (stored and len(stored.parts) == 1 and len(rows.inputFiles()) >= _MANY_FILES):
-        stored = _copy_in_pieces(rows, feed.table, store, batches)
-    n_files = len(stored.read(store.spark).inputFiles())
-    return follow(store.spark, stored.parts[0].path, feed, math.ceil(n_files / batches))
-
-
-def _copy_in_pieces(rows: DataFrame, name: str, store: Store, batches: int) -> StoredTable:
-    """The copy is made once per store, so a restarted job finds the files of its checkpoint."""
-    inbox = Store(store.spark, store.stream_folder("replay"))
-    state = inbox.snapshot()
-    if name not in state:
-        per_batch = math.ceil(rows.count() / batches)
-        per_core = math.ceil(per_batch / store.spark.sparkContext.defaultParallelism)
-        per_file = min(max(per_core, _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE, per_batch)
-        state = inbox.commit(state, {name: inbox.write(rows, maxRecordsPerFile=per_file)})
-    return state.tables[name]
+    spark, delivered = rows.sparkSession, f"{inbox}/delivered"
+    files = FileSystem(spark, inbox)
+    files.make_folder(delivered)
+    n_deliveries = len(files.children(delivered))
+    if n_deliveries:
+        seen = spark.read.schema("row_id bigint").parquet(f"{delivered}/*")
+        rows = rows.join(seen, "row_id", "left_anti")
+    n_rows = rows.count()
+    if n_deliveries and not n_rows:
+        return 0
+    per_batch = math.ceil(n_rows / batches) or 1
+    per_core = math.ceil(per_batch / spark.sparkContext.defaultParallelism)
+    per_file = min(max(per_core, _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE, per_batch)
+    draft = f"{inbox}/draft-{uuid.uuid4().hex}"
+    rows.write.option("maxRecordsPerFile", per_file).parquet(draft)
+    if not files.rename(draft, f"{delivered}/{n_deliveries:06d}"):
+        raise OSError(f"{draft} could not be delivered")
+    return math.ceil(n_rows / per_file)

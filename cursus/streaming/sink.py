@@ -1,26 +1,25 @@
-"""Applying each batch of a stream to a store exactly once."""
+"""Applying each batch of a stream to a store exactly once.
+
+An upsert is settled when it is written. Its rows join the table's patch, which stays small next to
+the table and is folded into it once it has grown or the stream has caught up.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cursus.operators.joins import fits_broadcast, size_in_bytes
+from cursus.operators.merge import upsert
 from cursus.runtime.scratch import intermediate_scope
 from cursus.sources.store import Snapshot, Store, StoredTable
 
 # Takes a batch and the state before it, writes what it needs, and returns the changed tables.
 BatchHandler = Callable[[DataFrame, Snapshot], Mapping[str, StoredTable]]
 
-PARTS_PER_GENERATION = 48
-
-
-class Upsert(NamedTuple):
-    """Which rows of a table are revisions of each other, and how they are ordered."""
-
-    key: Sequence[str]
-    order: Sequence[str]
+MAX_PATCH_SHARE = 0.05
 
 
 def start(
@@ -31,6 +30,7 @@ def start(
     *,
     output_mode: str = "append",
     every: str | None = None,
+    marks: Mapping[str, int] | None = None,
 ) -> StreamingQuery:
     """Start a query that stops when it has caught up or, given ``every``, polls at that interval.
 
@@ -46,9 +46,9 @@ def start(
             batch.write.format("noop").mode("append").save()
             return
         with intermediate_scope(store.spark):
-            changed = handle(batch, state)
-            changes = {table: _compacted(store, changed[table]) for table in changed}
-        store.commit(state, changes, {progress: batch_id}, action="stream", stream=name)
+            changes = handle(batch, state)
+        reached = {**(marks or {}), progress: batch_id}
+        store.commit(state, changes, reached, action="stream", stream=name)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -60,30 +60,42 @@ def start(
     )
 
 
-def appended(
-    state: Snapshot, written: Mapping[str, StoredTable], **upserts: Upsert
-) -> dict[str, StoredTable]:
-    """The state's tables with the written rows added; the first batch creates them.
+def caught_up(query: StreamingQuery, store: Store) -> Snapshot:
+    """Wait for a query to end and fold its patches in, so that readers get plain scans again."""
+    query.awaitTermination()
+    state = store.snapshot()
+    folded = {name: _folded(store, t) for name, t in state.tables.items() if t.patch().parts}
+    return store.commit(state, folded, action="fold patches") if folded else state
 
-    The tables named in ``upserts`` keep only the last row of each key.
-    """
-    tables = {
+
+def appended(state: Snapshot, written: Mapping[str, StoredTable]) -> dict[str, StoredTable]:
+    """The state's tables with the written rows added; the first batch creates them."""
+    return {
         name: state.tables[name].append(rows) if name in state else rows
         for name, rows in written.items()
     }
-    return tables | {name: tables[name].keeping_last(*rule) for name, rule in upserts.items()}
-
 
-def _compacted(store: Store, table: StoredTable, generation: int = 0) -> StoredTable:
-    """Merge the parts of a generation into the next once there are many of them.
 
-    That keeps a long-running stream's tables in few parts, while a row is rewritten only a
-    logarithmic number of times.
-    """
-    peers = replace(table, parts=[part for part in table.parts if part.generation == generation])
-    if len(peers.parts) < PARTS_PER_GENERATION:
-        return table
-    merged = store.write(peers.read(store.spark), table.partition_by)
-    promoted = [replace(part, generation=generation + 1) for part in merged.parts]
-    smaller = replace(table, parts=[*table.without(peers).parts, *promoted])
-    return _compacted(store, smaller, generation + 1)
+def upserted(
+    store: Store, state: Snapshot, name: str, rows: DataFrame, key: Sequence[str]
+) -> dict[str, StoredTable]:
+    """The table of that name with ``rows``, one per key, in the place of those that it had."""
+    if name not in state:
+        return {name: store.write(rows)}
+    table = state.tables[name]
+    patch = store.write(upsert(table.patch().read(store.spark), rows, key))
+    table = table.patched(patch, key)
+    recent, base = patch.read(store.spark), table.base().read(store.spark)
+    if fits_broadcast(recent) or size_in_bytes(recent) <= MAX_PATCH_SHARE * size_in_bytes(base):
+        return {name: table}
+    return {name: _folded(store, table)}
+
+
+def _folded(store: Store, table: StoredTable) -> StoredTable:
+    """The same rows without a patch. Partitions that it does not touch are not rewritten."""
+    rows, column = table.read(store.spark), table.partition_by
+    if column is None:
+        return replace(table, parts=store.write(rows).parts)
+    touched = [row[0] for row in table.patch().read(store.spark).select(column).distinct().collect()]
+    written = store.write(rows.where(F.col(column).isin(touched)), column)
+    return table.base().replace_partitions(touched, written)

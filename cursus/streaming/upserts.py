@@ -1,11 +1,11 @@
 """Streams that keep facts current.
 
-A batch only appends its own last row of each fact. Readers take the last across batches, by the
-order of the feed and not of arrival, so late and repeated rows displace nothing and a batch costs
-no rewrite of the table.
+A fact remembers the feed row that it came from. A batch replaces it only with a row that is later
+in the order of the feed, not of arrival, so late and repeated rows displace nothing.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 from cursus.functions.years import nearest_year
 from cursus.jobs.loads import admissions_by_natural_key
 from cursus.loading import admissions
-from cursus.loading.changes import write_changes
-from cursus.loading.feeds import ARRIVAL, without_file
+from cursus.loading.changes import not_yet_stored
+from cursus.loading.feeds import without_file
 from cursus.model.feeds import ADMISSIONS, SURVEYS
 from cursus.model.rules import STANDARD_CLASSIFIERS, Classifiers
-from cursus.model.tables import FACT_KEY
+from cursus.model.tables import FACT_KEY, INSTITUTION, PROGRAMME
 from cursus.operators.joins import lookup
-from cursus.operators.merge import keep_last
+from cursus.operators.merge import keep_last, later_than_stored
 from cursus.operators.projection import decimals_as_doubles
 from cursus.plans import survey_rows
 from cursus.plans.matching import match_names
 from cursus.plans.verdicts import quarantined
-from cursus.runtime.scratch import materialize
+from cursus.runtime.parallel import concurrently
+from cursus.runtime.scratch import materialize, materialize_observing
 from cursus.sources.store import Snapshot, Store, StoredTable
 from cursus.sources.tables import Source, Tables, open_tables
 from cursus.sources.warehouse import Warehouse, campaign_years
@@ -48,15 +49,19 @@ def start_admission_upsert(
     """
 
     def handle(batch: DataFrame, state: Snapshot) -> Mapping[str, StoredTable]:
-        digest = admissions.digest(warehouse, state, without_file(batch))
+        digest = admissions.digest(state, without_file(batch))
         new, facts = admissions.changes(state, digest, classifiers)
-        written = write_changes(warehouse, new.institutions, new.programmes, admission=facts)
-        return sink.appended(
-            state,
-            written | digest.quarantine,
-            admission=sink.Upsert(FACT_KEY, ["row_id"]),
-            admission_quarantine=sink.Upsert(ARRIVAL, ["row_id"]),
+        later = later_than_stored(materialize(facts), state["admission"], FACT_KEY, ["row_id"])
+        additions = digest.new_rejections(state) | {
+            INSTITUTION.name: new.institutions.select(*INSTITUTION.columns),
+            PROGRAMME.name: new.programmes.select(*PROGRAMME.columns),
+        }
+        updated, added = concurrently(
+            warehouse.spark,
+            partial(sink.upserted, warehouse, state, "admission", later, FACT_KEY),
+            partial(warehouse.write_all, additions),
         )
+        return updated | sink.appended(state, added)
 
     return sink.start(feed, warehouse, "admission_upsert", handle, every=every)
 
@@ -71,8 +76,7 @@ def stream_admission_upsert(
     """Stream the admission feed into the warehouse; return the resulting admission facts."""
     target = Warehouse.open(spark, source, warehouse)
     feed = replay(open_tables(spark, source), ADMISSIONS, target, batches)
-    start_admission_upsert(feed, target).awaitTermination()
-    return admissions_by_natural_key(target.snapshot())
+    return admissions_by_natural_key(sink.caught_up(start_admission_upsert(feed, target), target))
 
 
 def start_outcome_upsert(
@@ -82,7 +86,10 @@ def start_outcome_upsert(
 
     Rows whose name matches nobody go to ``parked_survey_row`` as they came, ready to be the feed
     of a full load, which can create institutions. Invalid rows go to ``invalid_survey_row``.
+    ``matched_name`` remembers each name's match for as long as the institutions stay the same.
     """
+    institutions = dimensions["institution"]
+    (edition,) = institutions.agg(F.bit_xor(F.xxhash64("institution_id", "name"))).first()
     year = nearest_year(F.col("survey_year"), campaign_years(dimensions))
     identity = ("row_id", "published_at", "degree")
     triaged = survey_rows.triage(feed).select("*", year.alias("year"), survey_rows.load_order())
@@ -90,26 +97,25 @@ def start_outcome_upsert(
     def handle(batch: DataFrame, state: Snapshot) -> Mapping[str, StoredTable]:
         rows = materialize(batch)
         valid = rows.where(F.col("verdict") == "accepted")
-        names = match_names(valid.select("name").distinct(), dimensions["institution"])
-        placed = lookup(valid, materialize(names), "name", spread="row_id")
+        names = _matched_names(store, state, valid, institutions, edition or 0)
+        current = names.read(store.spark).where(F.col("edition") == (edition or 0))
+        placed = lookup(valid, current, "name", spread="row_id")
         facts = placed.select(*OUTCOME_KEY, *OUTCOME_ORDER, *SURVEYS.measures)
         latest = keep_last(facts.dropna(subset=OUTCOME_KEY), OUTCOME_KEY, OUTCOME_ORDER)
-        unmatched = placed.where(F.isnull("institution_id"))
-        written = store.write_all(
-            {
-                "latest_outcome": latest,
-                "parked_survey_row": unmatched.select(*identity, "cells.*"),
-                "invalid_survey_row": quarantined(rows, *identity),
-            }
-        )
-        each_row_once = sink.Upsert(["row_id"], ["row_id"])
-        return sink.appended(
+        if "latest_outcome" in state:
+            stored = state["latest_outcome"]
+            latest = later_than_stored(materialize(latest), stored, OUTCOME_KEY, OUTCOME_ORDER)
+        set_aside = not_yet_stored(
             state,
-            written,
-            latest_outcome=sink.Upsert(OUTCOME_KEY, OUTCOME_ORDER),
-            parked_survey_row=each_row_once,
-            invalid_survey_row=each_row_once,
+            parked_survey_row=placed.where(F.isnull("institution_id")).select(*identity, "cells.*"),
+            invalid_survey_row=quarantined(rows, *identity),
+        )
+        updated, added = concurrently(
+            store.spark,
+            partial(sink.upserted, store, state, "latest_outcome", latest, OUTCOME_KEY),
+            partial(store.write_all, set_aside),
         )
+        return updated | sink.appended(state, added) | {"matched_name": names}
 
     loadable = triaged.where(F.col("verdict") != "filtered")
     return sink.start(loadable, store, "outcome_upsert", handle, every=every)
@@ -125,9 +131,23 @@ def stream_outcome_upsert(
     """Stream the survey feed; return the latest figures of each known institution's disciplines."""
     tables, store = open_tables(spark, source), Store(spark, output)
     feed = replay(tables, SURVEYS, store, batches)
-    start_outcome_upsert(feed, tables, store).awaitTermination()
-    return decimals_as_doubles(store.snapshot()["latest_outcome"]).select(
+    state = sink.caught_up(start_outcome_upsert(feed, tables, store), store)
+    return decimals_as_doubles(state["latest_outcome"]).select(
         *OUTCOME_KEY,
         "row_id",
         *("employment_rate", "pct_managerial", "pct_full_time", "median_salary", "respondents"),
     )
+
+
+def _matched_names(
+    store: Store, state: Snapshot, rows: DataFrame, institutions: DataFrame, edition: int
+) -> StoredTable:
+    """``matched_name``, grown by the names in ``rows`` that this edition has not matched yet."""
+    names = rows.select("name", F.lit(edition).cast("bigint").alias("edition"))
+    unseen, seen = materialize_observing(
+        not_yet_stored(state, matched_name=names)["matched_name"], n_names=F.count("*")
+    )
+    if "matched_name" in state and not seen["n_names"]:
+        return state.tables["matched_name"]
+    matches = store.write(match_names(unseen, institutions).drop("probe"))
+    return sink.appended(state, {"matched_name": matches})["matched_name"]

@@ -20,11 +20,14 @@ def test_init_load_and_query(tmp_path, capsys):
         return capsys.readouterr().out
 
     assert "study_field" in printed("init", root)
-    assert "4321" in printed("load", root, "--files", str(inbox), "--stage", "admissions")
+    assert "4321" in printed("load", root, "--files", str(inbox), "--year", "2022")
     assert "4321" in printed("load", root, "--stage", "report")
     assert "4321" in printed("run", "admission_kpis", root, "year=2022")
     assert "4322" in printed("sql", root, "SELECT admitted + :more FROM admission", "more=1")
     assert "admissions_2022" in printed("history", root)
+    assert "4321" in printed("compact", root)
+    assert "admissions_2022.csv" in printed("explore", str(inbox))
+    assert "0000001A" in printed("run", "preview_files", str(inbox), "--files")
     printed("init", root)
     assert "/data/" in printed("history", root, "--unused-beyond", "1")
 
@@ -40,6 +43,8 @@ def test_mistakes_are_explained(small_tables, tmp_path, caplog):
     assert "takes ['year'], not ['yaer']" in caplog.text
     assert main(["run", "admission_kpis", str(tmp_path)]) == 1
     assert "there is no table admission" in caplog.text
+    assert main(["run", "admission_kpis", str(tmp_path), "--files"]) == 1
+    assert "reads tables, not files" in caplog.text
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

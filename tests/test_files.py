@@ -11,13 +11,22 @@ import pytest
 
 from cursus.jobs.files import (
     explore_files,
+    explore_folder,
     profile_numeric,
     scan_admission_files,
     scan_survey_files,
 )
 from cursus.model.feeds import ADMISSIONS, FEEDS, SURVEYS
 from cursus.plans import headers
-from cursus.plans.file_profiles import preview_files, scan_file_status
+from cursus.plans.file_profiles import (
+    column_profile,
+    column_summaries,
+    preview_files,
+    scan_file_status,
+    summarised_preview,
+    summarised_shapes,
+)
+from cursus.sources import large_files
 from cursus.sources.files import FeedFiles
 from cursus.sources.landing import Landing
 from cursus.sources.tables import open_tables
@@ -57,6 +66,28 @@ def inferred_type(cells):
     return "integer" if whole else "float"
 
 
+def previews(folder):
+    return [
+        (file_id, row_no, position, name, cell)
+        for file_id, position, name, cells in columns(folder)
+        for row_no, cell in enumerate(cells[:3], 1)
+    ]
+
+
+def column_profiles(folder):
+    return [
+        (
+            *about,
+            inferred_type(cells),
+            len(cells),
+            cells.count(None),
+            float(round(Fraction(100 * cells.count(None), len(cells)), 1)) if cells else None,
+            next((cell for cell in cells if cell is not None), "N/A"),
+        )
+        for *about, cells in columns(folder)
+    ]
+
+
 def test_status_encoding_and_shape(spark, folder):
     assert_same_rows(scan_file_status(spark, folder).collect(), statuses(folder))
 
@@ -97,7 +128,7 @@ def test_a_folder_tells_empty_files_from_absent_ones(spark, tmp_path):
     contents = {"admissions_2022.csv": b"", "survey_master.csv": b"a;b;c\n1", "unwanted.csv": b"x"}
     for name, content in contents.items():
         (folder / name).write_bytes(content)
-    files = Landing.standard(spark, str(folder), [2022]).read()
+    files = Landing.standard(spark, str(folder), [2022])
     assert sorted(rows_of(scan_file_status(spark, files))) == [
         (1, "empty", "utf-8", 0, 0),
         (2, "ok", "utf-8", 3, 1),
@@ -106,27 +137,12 @@ def test_a_folder_tells_empty_files_from_absent_ones(spark, tmp_path):
 
 
 def test_preview_shows_the_first_three_records(spark, folder):
-    expected = [
-        (file_id, row_no, position, name, cell)
-        for file_id, position, name, cells in columns(folder)
-        for row_no, cell in enumerate(cells[:3], 1)
-    ]
-    assert_same_rows(preview_files(spark, folder).collect(), expected)
+    assert_same_rows(preview_files(spark, folder).collect(), previews(folder))
 
 
 def test_exploring_profiles_every_column_and_publishes_all_findings(spark, folder, tmp_path):
-    expected = [
-        (
-            *about,
-            inferred_type(cells),
-            len(cells),
-            cells.count(None),
-            float(round(Fraction(100 * cells.count(None), len(cells)), 1)) if cells else None,
-            next((cell for cell in cells if cell is not None), "N/A"),
-        )
-        for *about, cells in columns(folder)
-    ]
-    assert_same_rows(explore_files(spark, folder, output=tmp_path).collect(), expected)
+    profile = explore_files(spark, folder, output=tmp_path)
+    assert_same_rows(profile.collect(), column_profiles(folder))
     published = open_tables(spark, tmp_path)
     assert len(published) == 7
     assert not any(table.isEmpty() for table in published.values())
@@ -204,7 +220,7 @@ def test_drift_is_measured_against_the_commonest_header(spark, folder):
 
 
 @pytest.mark.parametrize("whole_file_bytes", [2**20, 0], ids=["whole", "in_blocks"])
-def test_any_text_is_cut_like_the_csv_module_does(spark, tmp_path, configure, whole_file_bytes):
+def test_any_text_is_cut_like_the_csv_module_does(spark, tmp_path, whole_file_bytes):
     # Deliberately corrupted text, made up for the test: quotes and line breaks in any position.
     draw = random.Random(7)
     pieces = [b'"', b'"', b'""', b";", b";", b"\n", b"\r\n", b"a", b" ", "é".encode()]
@@ -216,9 +232,8 @@ def test_any_text_is_cut_like_the_csv_module_does(spark, tmp_path, configure, wh
     rows = [samples.file_row(*file) for file in enumerate([*contents, *samples.ODD_FILES])]
     folder = samples.write_tables(tmp_path / "tables", feed_files=rows)
     landing = Landing.unpack(open_tables(spark, folder)["feed_files"], str(tmp_path / "in box+1"))
-    configure({"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "5"})
-    files = replace(landing, whole_file_bytes=whole_file_bytes).read()
-    assert (files.large_records is not None) == (whole_file_bytes == 0)
+    files = FeedFiles.open(spark, replace(landing, whole_file_bytes=whole_file_bytes, block_bytes=7))
+    assert (files.contents.pieces is not None) == (whole_file_bytes == 0)
     assert_same_rows(scan_file_status(spark, files).collect(), statuses(folder))
     expected = [
         (file_id, row_no, position, cell)
@@ -227,6 +242,78 @@ def test_any_text_is_cut_like_the_csv_module_does(spark, tmp_path, configure, wh
         if cell is not None
     ]
     assert_same_rows(files.cells().collect(), expected)
+    assert_same_rows(preview_files(spark, files).collect(), previews(folder))
+    summaries = column_summaries(files)
+    assert_same_rows(column_profile(summaries).collect(), column_profiles(folder))
+    assert_same_rows(summarised_preview(summaries).collect(), previews(folder))
+    assert_same_rows(summarised_shapes(summaries).collect(), files.shapes.collect())
+
+
+# Deliberately awkward files, made up for the test: content, header and records.
+EDGE_FILES = {
+    "marked.csv": (b'\xef\xbb\xbf"a;b";c\n\xe9;2;3\n', ['ï»¿"a', 'b"', "c"], [["é", "2", "3"]]),
+    "lone return.csv": (b"a;b\n1;2\r", ["a", "b"], [["1", "2\r"]]),
+    "open quote.csv": (b'a\n"x\ny\n', ["a"], [["x\ny\n"]]),
+    "adm[1].csv": (b"a\n1\n", ["a"], [["1"]]),
+    "_adm.csv": (b"a\n2\n", ["a"], [["2"]]),
+    ".hidden/a:b {50%}*.csv": (b"a\n3\n", ["a"], [["3"]]),
+}
+
+
+@pytest.mark.parametrize("whole_file_bytes", [2**20, 0], ids=["whole", "in_blocks"])
+def test_size_and_name_never_decide_how_a_file_is_read(spark, tmp_path, whole_file_bytes):
+    folder = tmp_path / "in"
+    (folder / ".hidden").mkdir(parents=True)
+    (tmp_path / "outside.csv").write_bytes(b"a\n4\n")
+    for name, (content, _, _) in EDGE_FILES.items():
+        (folder / name).write_bytes(content)
+    absent = ["../outside.csv", ".hidden", "adm1.csv"]
+    rows = [{**samples.file_row(n, None), "file_name": f} for n, f in enumerate([*EDGE_FILES, *absent])]
+    wanted = open_tables(spark, samples.write_tables(tmp_path, feed_files=rows))["feed_files"]
+    files = FeedFiles.open(spark, Landing(wanted, str(folder), whole_file_bytes, block_bytes=3))
+
+    shapes = {row.file_name: (row.status, row.header) for row in files.shapes.collect()}
+    present = {name: ("ok", header) for name, (_, header, _) in EDGE_FILES.items()}
+    assert shapes == present | dict.fromkeys(absent, ("absent", None))
+    found = files.head(5).orderBy("file_id").collect()
+    assert [[row["values"]] for row in found] == [records for _, _, records in EDGE_FILES.values()]
+
+
+def test_a_file_with_an_endless_record_stops_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "MAX_PIECE_BYTES", 100)
+    (tmp_path / "admissions_2021.csv").write_bytes(b'a\n"never closed' + b"\n1" * 200)
+    (tmp_path / "admissions_2022.csv").write_bytes(b"a" + b"\n1" * 200)
+    landing = replace(Landing.discover(spark, str(tmp_path)), whole_file_bytes=0, block_bytes=20)
+    files = FeedFiles.open(spark, landing)
+    assert dict(rows_of(files.shapes.select("file_year", "status"))) == {2021: "unreadable", 2022: "ok"}
+    assert files.staged(ADMISSIONS).count() == 200
+
+
+def test_a_plain_folder_is_explored_without_a_list(spark, tmp_path):
+    long = b"cod_uai;n;late\n" + b"x;1;\n" * 700 + b"x;NA;text\n"
+    contents = {
+        "admissions/lot 1/admissions_2022.csv": long,
+        "admissions/_copy": long,
+        "survey.csv": b"a;b\n1;2",
+        "survey[2].csv": b"annee;diplome;\xe9\n",
+        ".Survey": b"",
+    }
+    for name, content in contents.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    expected = [
+        ("admissions", len(long), "ok", "utf-8", 3, 701, 1, 701, 13),
+        (None, len(long), "ok", "utf-8", 3, 701, 1, 701, 0),
+        ("survey", 7, "too_narrow", "utf-8", 2, 1, None, None, None),
+        ("survey", 16, "ok", "latin-1", 3, 0, 0, 0, 9),
+        (None, 0, "empty", "utf-8", 0, 0, None, None, None),
+    ]
+    found = explore_folder(spark, tmp_path / "in", output=tmp_path / "out").collect()
+    assert {row.file_name: row[1:] for row in found} == dict(zip(contents, expected, strict=True))
+    published = open_tables(spark, tmp_path / "out")
+    assert len(published) == 8
+    assert rows_of(published["numeric_profile"].select("n_values", "mean")) == [(700, 1.0)] * 2
+    assert published["preview"].count() == 2 * 3 * 3
 
 
 def test_a_huge_cell_needs_no_stack(spark, tmp_path):

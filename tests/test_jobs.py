@@ -21,7 +21,7 @@ from tests.support.samples import institution_row, read_table
 
 
 def test_init_resets_a_filled_warehouse(spark, odd_tables, tmp_path):
-    maintenance.warehouse_write(spark, odd_tables, warehouse=tmp_path, times=1)
+    maintenance.publish_warehouse(spark, odd_tables, tmp_path)
     created = maintenance.warehouse_init(spark, odd_tables, warehouse=tmp_path)
     columns = {row[:2]: row[2:] for row in rows_of(created)}
     assert len(columns) == 36
@@ -60,6 +60,23 @@ def test_deleting_reports_its_losses_and_can_be_repeated(spark, odd_tables, tmp_
     assert set(losses[1].values()) == {0}
 
 
+def test_deleting_rewrites_only_the_parts_that_lose_rows(spark, tmp_path):
+    folder = samples.write_tables(
+        tmp_path / "in",
+        institution=[institution_row(1, "Ouvert"), institution_row(2, "Fermé")],
+        programme=[samples.programme_row(1, 1, "Droit"), samples.programme_row(2, 2, "Droit")],
+        admission=[{"programme_id": n, "year": y} for n, y in ((1, 2021), (1, 2022), (2, 2022))],
+        closure_requests=[{"code": "0000002A"}],
+    )
+    warehouse = maintenance.publish_warehouse(spark, folder, tmp_path / "out")
+    for _ in range(2):
+        maintenance.delete_cascade(spark, folder, warehouse=warehouse.root)
+    before, after, again = (warehouse.snapshot(version).tables for version in (1, 2, 3))
+    rewritten = after["admission"].without(before["admission"])
+    assert rows_of(rewritten.read(spark).select("programme_id", "year")) == [(1, 2022)]
+    assert again == after
+
+
 def test_the_id_of_a_deleted_institution_is_not_reused(spark, tmp_path):
     folder = samples.write_tables(
         tmp_path / "in",

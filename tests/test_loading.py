@@ -1,19 +1,22 @@
 """What loads store, and that they can be split, stopped and repeated."""
 
+import shutil
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cursus.jobs import dimensions, loads
 from cursus.jobs.validation import validate_references, validate_unique
-from cursus.loading import admissions
+from cursus.loading import admissions, surveys
 from cursus.loading.stages import run_stage
 from cursus.model.feeds import ADMISSIONS, FEEDS, SURVEYS
 from cursus.model.rules import Classifiers, KeywordRules
 from cursus.model.tables import WAREHOUSE_TABLES
 from cursus.plans import admission_rows
 from cursus.runtime.scratch import materialize
+from cursus.sources import warehouse as warehouse_module
 from cursus.sources.landing import Landing
 from cursus.sources.tables import open_tables
 from cursus.sources.warehouse import Warehouse, WarehouseUnavailableError
@@ -124,14 +127,57 @@ def test_a_stopped_load_resumes_to_the_same_warehouse(spark, odd_tables, loaded,
 
 
 def test_loading_year_by_year_equals_loading_at_once(spark, odd_tables, loaded):
-    tables, warehouse = open_tables(spark, odd_tables), Warehouse.open(spark, odd_tables)
+    warehouse = Warehouse.open(spark, odd_tables)
     for year in (2021, 2022, 2023):
-        one_year = tables[ADMISSIONS.table].where(F.col("file_year") == year)
-        run_stage(warehouse, {ADMISSIONS.table: one_year}, "admissions")
-    run_stage(warehouse, tables, "surveys")
+        others = warehouse.snapshot()["admission"].where(F.col("year") != year)
+        run_stage(warehouse, odd_tables, "admissions", years=[year])
+        assert others.exceptAll(warehouse.snapshot()["admission"]).isEmpty()
+    for degree in ("master", "licence"):
+        run_stage(warehouse, odd_tables, "surveys", degrees=[degree])
+    assert contents(warehouse) == contents(loaded)
+
+
+def test_a_repeated_load_writes_no_rows(spark, odd_tables, loaded, tmp_path):
+    shutil.copytree(loaded.root.removeprefix("file:"), tmp_path / "copy")
+    files, warehouse = set(tmp_path.rglob("*.parquet")), Warehouse(spark, tmp_path / "copy")
+    run_stage(warehouse, odd_tables)
+    assert set(tmp_path.rglob("*.parquet")) == files
     assert contents(warehouse) == contents(loaded)
 
 
+def test_a_source_without_rows_or_campaign_is_reported_and_skipped(spark, tmp_path, caplog):
+    feeds = {"admission_feed": [admission_row(1, file_year=2024)], "survey_feed": [survey_row(1)]}
+    folder = samples.write_tables(tmp_path, **feeds)
+    sizes = loads.load_one_source(spark, folder, year=2024, degree="licence").collect()
+    assert len(sizes) == 16 and not any(row.n_rows for row in sizes)
+    assert "admissions_2024: 1 rows read" in caplog.text
+    assert "survey_licence, which has no rows" in caplog.text
+
+
+def test_a_later_delivery_adds_to_the_quarantine_of_its_year(spark, tmp_path):
+    first = [admission_row(1, capacity="0"), admission_row(2, label="valid")]
+    second = [admission_row(3, label="also valid"), admission_row(4, access_rate="101")]
+    for number, feed in enumerate((first, second, first)):
+        folder = samples.write_tables(tmp_path / str(number), admission_feed=feed)
+        facts = loads.load_admissions(spark, folder, warehouse=tmp_path / "out")
+    quarantine = open_tables(spark, tmp_path / "out")["admission_quarantine"]
+    assert sorted(rows_of(quarantine.select("row_id", "reasons"))) == [(1, "capacity"), (4, "access_rate")]
+    assert facts.count() == 2
+
+
+def test_made_up_codes_fill_the_gaps_and_fail_only_when_all_are_taken(spark, tmp_path, monkeypatch):
+    for module in (surveys, warehouse_module):
+        monkeypatch.setattr(module, "MADE_UP_CODE_DIGITS", 1)
+    stored = [institution_row(n, "Ancien", code=f"I{n}") for n in (1, 2, 3, 5, 6, 7, 8)]
+    feed = [survey_row(n, name=name) for n, name in enumerate(["Aube", "Brie", "Caux", "Drac"])]
+    folder = samples.write_tables(tmp_path / "fits", institution=stored, survey_feed=feed[:3])
+    codes = dimensions.resolve_or_create(spark, folder).select("name", "code")
+    assert dict(rows_of(codes)) == {"Aube": "I9", "Brie": "I0", "Caux": "I4"}
+    folder = samples.write_tables(tmp_path / "full", institution=stored, survey_feed=feed)
+    with pytest.raises(ValueError, match="more made-up codes than are left"):
+        dimensions.resolve_or_create(spark, folder)
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_ids_and_rows_do_not_depend_on_the_partitioning(spark, odd_tables, loaded):
     warehouse = Warehouse.open(spark, odd_tables)
@@ -201,6 +247,52 @@ def test_yearly_files_load_and_an_absent_one_is_skipped(spark, empty_tables, tmp
     assert "absent files skipped: 3" in caplog.text
 
 
+def shifted(feed, by, without=None):
+    """A layout with all cells further right, in which one may have an unknown header."""
+    names = {name: "unknown" if name == without else name for name in feed.positions}
+    return replace(feed, positions={names[name]: at + by for name, at in feed.positions.items()})
+
+
+def test_a_shifted_file_loads_by_the_layout_that_it_is_given(spark, empty_tables, tmp_path):
+    layout = shifted(ADMISSIONS, 2)
+    content = samples.as_file(layout, [admission_row(1, admitted="7")])
+    (tmp_path / "admissions_2022.csv").write_bytes(content)
+    landing = Landing.discover(spark, str(tmp_path))
+    facts = loads.load_admissions(spark, empty_tables, landing=landing, layouts=[layout])
+    assert rows_of(facts.select("code", "year", "admitted")) == [("0000001A", 2022, 7)]
+
+
+def test_each_drifted_file_is_read_by_its_own_headers(spark, tmp_path, caplog):
+    def admissions_file(label, *drift):
+        row = admission_row(1, label=label, capacity="30", admitted="7", unknown="8")
+        return samples.as_file(shifted(ADMISSIONS, *drift), [row]), "admissions"
+
+    def survey_file(discipline, *drift):
+        row = survey_row(1, discipline=discipline, median_salary="1 900")
+        return samples.as_file(shifted(SURVEYS, *drift), [row]), "survey"
+
+    files = [admissions_file("usual", 0)] * 2 + [survey_file("usual", 0)] * 2
+    files += [admissions_file("renamed", 0, "admitted"), admissions_file("moved", 1)]
+    files += [admissions_file("both", 3, "admitted"), survey_file("moved", 1)]
+    rows = [samples.file_row(number, *file) for number, file in enumerate(files)]
+    folder = samples.write_tables(tmp_path, feed_files=rows)
+    facts = loads.load_drifted_files(spark, folder, warehouse=tmp_path / "out")
+    assert_same_rows(
+        facts.select("table_name", "label", "capacity", "admitted", "median_salary").collect(),
+        [
+            ("admission", "usual", 30, 7, None),
+            ("admission", "renamed", 30, 8, None),
+            ("admission", "moved", 30, 7, None),
+            ("admission", "both", 30, None, None),
+            ("outcome", "usual", None, None, 1900),
+            ("outcome", "moved", None, None, 1900),
+        ],
+    )
+    assert "files read by a position map: 3, columns left null: 1" in caplog.text
+    unread = open_tables(spark, tmp_path / "out")["position_map"].where("proposed_position IS NULL")
+    assert rows_of(unread) == [(6, "admitted", None)]
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])
 def test_rebuilding_from_files_equals_loading_their_rows(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)

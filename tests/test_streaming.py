@@ -1,24 +1,36 @@
 """Streams end in the same tables however rows are batched, delayed, interrupted and replayed."""
 
+import os
 import random
+import re
 import shutil
+import time
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cursus.jobs.loads import admissions_by_natural_key
-from cursus.jobs.maintenance import warehouse_init, warehouse_write
+from cursus.jobs.loads import admissions_by_natural_key, load_admissions
+from cursus.jobs.maintenance import publish_warehouse, warehouse_init
 from cursus.model.feeds import ADMISSIONS, SURVEYS
 from cursus.operators.projection import decimals_as_doubles
+from cursus.plans.admissions import selectivity_ranking
+from cursus.runtime.parallel import concurrently
 from cursus.sources.landing import Landing
 from cursus.sources.store import Store
 from cursus.sources.tables import open_tables
 from cursus.sources.warehouse import Warehouse
 from cursus.streaming import intake, kpis, monitors, sink, upserts
-from cursus.streaming.replay import follow
+from cursus.streaming.replay import MAX_FILES_PER_BATCH, batch_size, follow
 from tests.support import samples
-from tests.support.compare import assert_as_specified, assert_same_rows, rows_of, specified_result
+from tests.support.compare import (
+    assert_as_specified,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    specified_result,
+)
 from tests.support.plain_files import all_files
 
 
@@ -48,13 +60,21 @@ def run_roughly(spark, folder, feed, store, start, inbox):
     return store.snapshot()
 
 
+def batches_committed(store):
+    versions = range(1, store.latest_version() + 1)
+    return sum(store.snapshot(version).note["action"] == "stream" for version in versions)
+
+
+def date_back(path, days):
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 def assert_ends_as(table, name, folder):
     columns = specified_result(name, folder).column_names
     assert_as_specified(decimals_as_doubles(table).select(columns), name, folder)
 
 
-def test_admission_upsert(spark, odd_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(sink, "PARTS_PER_GENERATION", 7)
+def test_admission_upsert(spark, odd_tables, tmp_path):
     warehouse = Warehouse.open(spark, odd_tables)
     state = run_roughly(
         spark,
@@ -72,6 +92,47 @@ def test_admission_upsert(spark, odd_tables, tmp_path, monkeypatch):
     assert_same_rows(state["admission_quarantine"].select("row_id", "reasons").collect(), invalid)
 
 
+def test_a_streamed_warehouse_is_scanned_like_a_loaded_one(spark, small_tables, tmp_path):
+    upserts.stream_admission_upsert(spark, small_tables, warehouse=tmp_path / "streamed", batches=1)
+    load_admissions(spark, small_tables, warehouse=tmp_path / "loaded")
+
+    def scans(root):
+        plan = physical_plan(selectivity_ranking(spark, root))
+        return re.findall(r"PushedFilters: .*access_rate.*\nReadSchema: .*|Aggregate|LeftAnti", plan)
+
+    assert scans(tmp_path / "streamed") == scans(tmp_path / "loaded") != []
+
+
+def test_a_patch_is_folded_in_once_it_is_large(spark, configure):
+    store = Store(spark)
+    state = store.publish({"facts": spark.range(20_000).selectExpr("id", "id % 2 half", "0 n")})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for n_rows, n_patches in ((10, 1), (10_000, 0)):
+        rows = spark.range(n_rows, numPartitions=1).selectExpr("id", "id % 2 half", "1 n")
+        state = store.commit(state, sink.upserted(store, state, "facts", rows, ["id"]))
+        assert len(state.tables["facts"].patch().parts) == n_patches
+        assert rows_of(store.snapshot()["facts"].selectExpr("count(*)", "sum(n)")) == [(20_000, n_rows)]
+
+
+def test_names_are_matched_once_until_the_institutions_change(spark, tmp_path, monkeypatch):
+    matched, match_names = [], upserts.match_names
+
+    def recording(names, institutions):
+        matched.append(sorted(row.name for row in names.collect()))
+        return match_names(names, institutions)
+
+    monkeypatch.setattr(upserts, "match_names", recording)
+    names = ["Aube", "Aube", "Brie", "Brie"]
+    feed = [samples.survey_row(n, name=name) for n, name in enumerate(names)]
+    stored = [samples.institution_row(1, "Aube"), samples.institution_row(2, "Brie")]
+    for n_rows, n_stored in ((1, 1), (3, 1), (4, 2)):
+        tables = {"survey_feed": feed[:n_rows], "institution": stored[:n_stored]}
+        folder = samples.write_tables(tmp_path / str(n_rows), **tables)
+        latest = upserts.stream_outcome_upsert(spark, folder, output=tmp_path / "out", batches=1)
+    assert matched == [["Aube"], ["Brie"], ["Brie"]]
+    assert sorted(rows_of(latest.select("institution_id", "row_id"))) == [(1, 1), (2, 3)]
+
+
 def test_outcome_upsert(spark, odd_tables, tmp_path):
     store, tables = Store(spark), open_tables(spark, odd_tables)
     state = run_roughly(
@@ -152,7 +213,7 @@ def test_a_polling_stream_picks_up_later_files(spark, odd_tables, tmp_path):
 def test_a_replay_takes_several_batches_and_is_not_repeated(spark, odd_tables, tmp_path):
     for _ in range(2):
         days = monitors.stream_feed_monitor(spark, odd_tables, output=tmp_path)
-        assert Store(spark, tmp_path).latest_version() == 3
+        assert batches_committed(Store(spark, tmp_path)) == 3
     assert_as_specified(days, "stream_feed_monitor", odd_tables)
 
 
@@ -161,8 +222,39 @@ def test_a_feed_of_many_files_is_streamed_where_it_lies(spark, odd_tables, tmp_p
     feed.repartition(18).write.parquet(str(tmp_path / f"{ADMISSIONS.table}.parquet"))
     days = monitors.stream_feed_monitor(spark, tmp_path, output=tmp_path / "out")
     assert_as_specified(days, "stream_feed_monitor", odd_tables)
-    assert Store(spark, tmp_path / "out").latest_version() == 3
-    assert not list(tmp_path.rglob("replay"))
+    assert batches_committed(Store(spark, tmp_path / "out")) == 3
+    assert not list(tmp_path.rglob("inbox"))
+
+
+def test_many_files_make_more_batches_rather_than_larger_ones():
+    assert [batch_size(n_files, 3) for n_files in (0, 7, 10**7)] == [1, 3, MAX_FILES_PER_BATCH]
+
+
+TABLE_STREAMS = [
+    (upserts.stream_admission_upsert, ADMISSIONS, "warehouse"),
+    (upserts.stream_outcome_upsert, SURVEYS, "output"),
+    (kpis.stream_admission_kpis, ADMISSIONS, "output"),
+    (monitors.stream_feed_monitor, ADMISSIONS, "output"),
+    (monitors.stream_new_institutions, ADMISSIONS, "output"),
+]
+
+
+@pytest.mark.parametrize("n_files", [3, 16])
+def test_a_rerun_takes_in_a_new_file_with_an_old_date(spark, odd_tables, tmp_path, n_files):
+    def grow_and_rerun(job, feed, target):
+        folder, output = tmp_path / job.__name__, tmp_path / f"{job.__name__}_result"
+        shutil.copytree(odd_tables, folder, ignore=shutil.ignore_patterns(f"{feed.table}.*"))
+        table, inbox = pq.read_table(f"{odd_tables}/{feed.table}.parquet"), f"{feed.table}.parquet"
+        (folder / inbox).mkdir()
+        for numbers, age in ((range(1, n_files), 0), ([0], 120)):
+            for number in numbers:
+                path = folder / inbox / f"{number}.parquet"
+                pq.write_table(table.take(list(range(number, len(table), n_files))), path)
+                date_back(path, age)
+            result = job(spark, folder, batches=1, **{target: output})
+        assert_as_specified(result, job.__name__, odd_tables)
+
+    concurrently(spark, *(partial(grow_and_rerun, *stream) for stream in TABLE_STREAMS))
 
 
 def test_rows_that_are_delivered_twice_change_nothing(spark, odd_tables, tmp_path):
@@ -174,9 +266,9 @@ def test_rows_that_are_delivered_twice_change_nothing(spark, odd_tables, tmp_pat
         feed = follow(spark, str(inbox), ADMISSIONS, files_per_batch=1)
         upserts.start_admission_upsert(feed, warehouse).awaitTermination()
         states.append(warehouse.snapshot())
-    warehouse_write(spark, warehouse.root, warehouse=warehouse.root, times=1)
+    publish_warehouse(spark, warehouse.root, warehouse.root)
     once, twice, compacted = *states, warehouse.snapshot()
-    assert not compacted.tables["admission"].revision_key
+    assert not compacted.tables["admission"].patch().parts
     for name, rows in once.items():
         assert_same_rows(twice[name].collect(), rows.collect())
         assert_same_rows(compacted[name].collect(), rows.collect())
@@ -241,3 +333,27 @@ def test_file_intake_stages_each_file_once_across_restarts(spark, tmp_path):
     assert logged == [(1, "ok", "latin-1", 2, 2), (2, "ok", "utf-8", 1, 1)]
     assert rows_of(state["staged_admission"].select("name")) == [("Université de Valmer",)] * 2
     assert state["staged_survey"].count() == 1
+
+
+def test_file_intake_loses_no_late_early_or_hidden_file(spark, tmp_path, caplog):
+    store, folder = Store(spark), tmp_path / "in box"
+    content = samples.as_file(ADMISSIONS, [samples.admission_row(1)])
+    folder.mkdir()
+
+    def start_listing(*names):
+        rows = [{**samples.file_row(n, None), "file_name": name} for n, name in enumerate(names)]
+        tables = open_tables(spark, samples.write_tables(tmp_path / names[-1], feed_files=rows))
+        intake.start_file_intake(Landing(tables["feed_files"], str(folder)), store).awaitTermination()
+        state = store.snapshot()
+        staged = sorted(names[row.file_id] for row in state["staged_admission"].collect())
+        return staged, [row.stored_as for row in state["pending_file"].collect()]
+
+    for name in ("first.csv", "early[1].csv", "_hidden.csv"):
+        (folder / name).write_bytes(content)
+    listed = ["_hidden.csv", "first.csv"]
+    assert start_listing(*listed) == (listed, ["early[1].csv"])
+    assert "unlisted files waiting: 1" in caplog.text
+    (folder / "late.csv").write_bytes(content)
+    date_back(folder / "late.csv", 120)
+    listed += ["early[1].csv", "late.csv"]
+    assert start_listing(*listed) == (sorted(listed), [])

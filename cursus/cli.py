@@ -97,7 +97,8 @@ def _explore(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return table_sizes(publish_warehouse(spark, arguments.warehouse, arguments.warehouse).snapshot())
+    root = arguments.warehouse
+    return table_sizes(publish_warehouse(spark, root, root).snapshot())
 
 
 def _history(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cursus.model.feeds import Feed
+from cursus.runtime.parallel import dealt_out_if_small
 from cursus.runtime.scratch import materialize
 from cursus.sources.files import FeedFiles
 from cursus.sources.tables import Source, open_tables
@@ -31,7 +32,7 @@ def feed_rows(
     if feed.table not in tables:
         log.warning("skipping %s, which is absent", feed.table)
         return None
-    return without_file(tables[feed.table])
+    return without_file(dealt_out_if_small(tables[feed.table], "row_id"))
 
 
 def without_file(rows: DataFrame) -> DataFrame:

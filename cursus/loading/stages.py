@@ -59,7 +59,10 @@ def run_stage(
     if missing := needed - warehouse.snapshot().keys():
         raise WarehouseUnavailableError(f"the warehouse lacks {', '.join(sorted(missing))}")
     spark, feeds = warehouse.spark, {feed.name: feed for feed in (*FEEDS, *layouts)}
-    chosen = {ADMISSIONS.name: (F.col("file_year"), years), SURVEYS.name: (surveys.degree(), degrees)}
+    chosen = {
+        ADMISSIONS.name: (F.col("file_year"), years),
+        SURVEYS.name: (surveys.degree(), degrees),
+    }
 
     def digested(name: str, state: Snapshot) -> Digest | None:
         rows, (tag, wanted) = feed_rows(spark, source, feeds[name], position_maps), chosen[name]

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,7 +98,8 @@ def apply(
     rejections = feed.new_rejections(state)
     written = write_changes(warehouse, resolution.institutions, created, rejections, outcomes)
     additions = {name: written[name] for name in written if name not in outcomes}
-    reports = [replace(r, years=years[name]) for name in SOURCES for r in reports if r.source == name]
+    reports = [replace(report, years=years[report.source]) for report in reports]
+    reports.sort(key=lambda report: SOURCES.index(report.source))
     for report in reports:
         facts = {"outcome": written[report.source]} if report.years else {}
         state = commit_source(warehouse, state, report, additions | facts, guard)
@@ -134,7 +136,7 @@ def sort_out_names(sightings: DataFrame, institutions: DataFrame) -> tuple[DataF
 
 
 def resolve_names(sightings: DataFrame, state: Tables, issued: Mapping[str, int]) -> Resolution:
-    """Give each founder of :func:`sort_out_names` an institution, with the next free id and code."""
+    """Give each founder of :func:`sort_out_names` an institution with a free id and code."""
     known, unknown = sort_out_names(sightings, state["institution"])
     is_founder = F.col("name") == F.col("founder")
     founders = number_rows(unknown.where(is_founder).select("name", "turn"), ["turn"], "serial")
@@ -229,7 +231,7 @@ def _outcomes_after(
         )
         .join(state["outcome"].select(*untouched, figures.alias("stored")), list(FACT_KEY), "left")
         .withColumn(master, F.coalesce(master, "stored")),
-        **{master: years_that_differ("stored", master), licence: years_that_differ(master, licence)},
+        **{new: years_that_differ(old, new) for old, new in pairwise(("stored", *SOURCES))},
         in_the_end=years_that_differ("stored", licence),
     )
     changed = {source: list(years[source]) if years["in_the_end"] else [] for source in SOURCES}

@@ -70,8 +70,9 @@ def _compared(
     figures: list[Column] = []
     for measure in shown:
         figures += [old[measure].alias(f"old_{measure}"), F.col(measure).alias(f"new_{measure}")]
+    stored = stored.select(*key, F.struct(*measures).alias("old"))
     return decimals_as_doubles(
-        winners.join(stored.select(*key, F.struct(*measures).alias("old")), list(key), "left").select(
+        winners.join(stored, list(key), "left").select(
             *key,
             "row_id",
             change.alias("change"),

@@ -93,10 +93,11 @@ def programme_guide(tables: Tables) -> DataFrame:
         .where(F.col("outcome_year") <= F.col("year"))
     )
     preference = [-F.col("word_share"), -F.col("outcome_year"), "survey_programme_id"]
+    chosen = keep_first(candidates, FACT_KEY, preference).drop("word_share")
     return decimals_as_doubles(
         with_dimensions(facts, tables, institution=True)
         .select(*FACT_KEY, "code", "label", "applications", "admitted", "access_rate")
-        .join(keep_first(candidates, FACT_KEY, preference).drop("word_share"), list(FACT_KEY), "left")
+        .join(chosen, list(FACT_KEY), "left")
     )
 
 

@@ -8,7 +8,7 @@ from cursus.model.feeds import ADMISSIONS, FEEDS, SURVEYS
 from cursus.model.tables import INSTITUTION
 from cursus.operators.components import connected_components
 from cursus.operators.containment import first_container
-from cursus.operators.joins import lookup
+from cursus.operators.joins import fits_broadcast, lookup
 from cursus.operators.projection import stack
 from cursus.operators.similarity import most_similar
 from cursus.plans import admission_rows, survey_rows
@@ -82,7 +82,10 @@ def join_key_lookup(spark: SparkSession, source: Source) -> DataFrame:
     rows = admission_rows.keyed(admission_rows.kept(tables[ADMISSIONS.table]))
     codes = tables["institution"].select("code", "institution_id")
     labels = tables["programme"].select("institution_id", "label", "programme_id")
-    rows = lookup(rows, codes, "code", "left", spread="row_id")
+    rows = lookup(rows.select("row_id", "code", "label"), codes, "code", "left", spread="row_id")
+    if not fits_broadcast(labels):
+        # Else the search for hot keys would repeat the first join.
+        rows = materialize(rows)
     rows = lookup(rows, labels, ["institution_id", "label"], "left", spread="row_id")
     status = (
         F.when(F.isnull("institution_id"), "no_institution")

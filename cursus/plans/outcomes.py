@@ -134,8 +134,9 @@ def best_programme_scores(spark: SparkSession, source: Source) -> DataFrame:
         "programme_id", "year", employment_score().alias("score")
     )
     best = keep_first(scores, ["programme_id"], [-F.col("score"), "year"])
-    return with_dimensions(best, tables, institution=True, field=True, field_optional=True).select(
-        "programme_id", F.col("name").alias("institution"), "label", "code", "year", "field", "score"
+    rows = with_dimensions(best, tables, institution=True, field=True, field_optional=True)
+    return rows.withColumnRenamed("name", "institution").select(
+        "programme_id", "institution", "label", "code", "year", "field", "score"
     )
 
 

@@ -1,4 +1,4 @@
-"""Independent Spark actions, submitted side by side."""
+"""Keeping the cores busy: actions side by side, and small inputs dealt out."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,9 +6,12 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from cursus.operators.joins import fits_broadcast, size_in_bytes
 
 MAX_CONCURRENT_ACTIONS = 8
+_FEWEST_BYTES_PER_TASK = 256 * 2**10
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -22,3 +25,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
             for action in actions
         ]
     return [future.result() for future in running]
+
+
+def dealt_out_if_small(rows: DataFrame, by: str) -> DataFrame:
+    """Spread a table of a few megabytes, which is read as one split, before costly work on it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(cores, size_in_bytes(rows) // _FEWEST_BYTES_PER_TASK)
+    return rows.repartition(n_tasks, by) if n_tasks > 1 and fits_broadcast(rows) else rows

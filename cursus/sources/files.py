@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cursus.functions import delimited
 from cursus.model.feeds import FEEDS, FILE_COLUMNS, MISSING_TOKENS, Feed
-from cursus.operators.joins import fits_broadcast, lookup
+from cursus.operators.joins import lookup
 from cursus.operators.projection import evaluated_once, spread_array, stack
+from cursus.runtime.parallel import dealt_out_if_small
 from cursus.runtime.scratch import materialize
 from cursus.sources.landing import Contents, Landing
 from cursus.sources.store import Store
@@ -43,10 +44,7 @@ class FeedFiles:
         if isinstance(source, Landing):
             return cls(source.contents())
         archive = open_tables(spark, source)["feed_files"]
-        if fits_broadcast(archive):
-            # So small an archive is a single split, which would leave all other cores idle.
-            archive = archive.repartition(spark.sparkContext.defaultParallelism, "file_id")
-        return cls(Contents(archive))
+        return cls(Contents(dealt_out_if_small(archive, "file_id")))
 
     @cached_property
     def shapes(self) -> DataFrame:

@@ -33,7 +33,7 @@ class Folder:
         return fs.SubTreeFileSystem(root, files)
 
     def listing(self, spark: SparkSession) -> DataFrame:
-        """The relative ``name`` and ``n_bytes`` of every file. Subfolders are listed in parallel."""
+        """The relative ``name`` and ``n_bytes`` of every file; subfolders are listed at once."""
 
         def opened(entries: DataFrame, recursive: bool) -> DataFrame:
             def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +48,8 @@ class Folder:
             return entries.mapInArrow(list_folders, _LISTING_SCHEMA)
 
         root = spark.range(1, numPartitions=1).selectExpr("'' name", "bigint(null) n_bytes")
-        top = opened(root, recursive=False).repartition(spark.sparkContext.defaultParallelism, "name")
+        cores = spark.sparkContext.defaultParallelism
+        top = opened(root, recursive=False).repartition(cores, "name")
         return opened(top, recursive=True).where(F.isnotnull("n_bytes"))
 
     def size(self, name: Column | str) -> Column:
@@ -65,7 +66,7 @@ class Folder:
     def content(self, name: str, start: Column, n_bytes: str, *, required: bool) -> Column:
         """A range of a file's bytes. Unless ``required``, a file out of reach gives null."""
 
-        def read_range(files: fs.FileSystem, name: str, start: int, size: int | None) -> bytes | None:
+        def fetch(files: fs.FileSystem, name: str, start: int, size: int | None) -> bytes | None:
             if size is None:
                 return None
             try:
@@ -81,7 +82,7 @@ class Folder:
             for batch in batches:
                 contents, held = [], 0
                 for number, wanted in enumerate(batch.to_pylist(), 1):
-                    contents.append(read_range(files, *wanted.values()))
+                    contents.append(fetch(files, *wanted.values()))
                     held += len(contents[-1] or b"")
                     if held >= _BYTES_PER_BATCH or number == len(batch):
                         yield pa.array(contents, pa.binary())

@@ -108,7 +108,7 @@ class Landing:
         return self.wanted.select(*FILE_COLUMNS, F.col(name).alias("stored_as"))
 
     def contents(self) -> Contents:
-        """Every wanted file, present or not. Only names are shuffled; tasks then fetch the bytes."""
+        """Every wanted file, present or not. Only names are shuffled; tasks fetch the bytes."""
         folder, size = Folder(self.location), F.zeroifnull("n_bytes")
         files, seen = materialize_observing(
             self.placed().withColumn("n_bytes", folder.size("stored_as")),
@@ -123,7 +123,8 @@ class Landing:
         if not seen["in_large"]:
             return Contents(whole)
 
-        large, n_tasks = files.where(size > self.whole_file_bytes), self._tasks_for(seen["in_large"])
+        large = files.where(size > self.whole_file_bytes)
+        n_tasks = self._tasks_for(seen["in_large"])
         cuts = materialize(find_pieces(large, folder, self.block_bytes, n_tasks)).withColumn(
             "piece_bytes", F.when(~F.col("is_unreadable"), F.col("piece_bytes"))
         )

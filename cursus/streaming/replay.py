@@ -52,7 +52,9 @@ def replay(tables: Tables, feed: Feed, store: Store, batches: int = DEFAULT_BATC
 
 
 def _plain_folder(spark: SparkSession, tables: Tables, name: str) -> str | None:
-    paths = [part.path for part in tables.tables[name].parts] if isinstance(tables, Snapshot) else []
+    if not isinstance(tables, Snapshot):
+        return None
+    paths = [part.path for part in tables.tables[name].parts]
     is_plain = len(paths) == 1 and paths[0].endswith(f"/{name}.parquet")
     return paths[0] if is_plain and FileSystem(spark, paths[0]).is_folder(paths[0]) else None
 

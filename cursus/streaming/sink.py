@@ -96,6 +96,7 @@ def _folded(store: Store, table: StoredTable) -> StoredTable:
     rows, column = table.read(store.spark), table.partition_by
     if column is None:
         return replace(table, parts=store.write(rows).parts)
-    touched = [row[0] for row in table.patch().read(store.spark).select(column).distinct().collect()]
+    partitions = table.patch().read(store.spark).select(column).distinct()
+    touched = [row[column] for row in partitions.collect()]
     written = store.write(rows.where(F.col(column).isin(touched)), column)
     return table.base().replace_partitions(touched, written)

@@ -232,7 +232,8 @@ def test_any_text_is_cut_like_the_csv_module_does(spark, tmp_path, whole_file_by
     rows = [samples.file_row(*file) for file in enumerate([*contents, *samples.ODD_FILES])]
     folder = samples.write_tables(tmp_path / "tables", feed_files=rows)
     landing = Landing.unpack(open_tables(spark, folder)["feed_files"], str(tmp_path / "in box+1"))
-    files = FeedFiles.open(spark, replace(landing, whole_file_bytes=whole_file_bytes, block_bytes=7))
+    landing = replace(landing, whole_file_bytes=whole_file_bytes, block_bytes=7)
+    files = FeedFiles.open(spark, landing)
     assert (files.contents.pieces is not None) == (whole_file_bytes == 0)
     assert_same_rows(scan_file_status(spark, files).collect(), statuses(folder))
     expected = [
@@ -268,7 +269,8 @@ def test_size_and_name_never_decide_how_a_file_is_read(spark, tmp_path, whole_fi
     for name, (content, _, _) in EDGE_FILES.items():
         (folder / name).write_bytes(content)
     absent = ["../outside.csv", ".hidden", "adm1.csv"]
-    rows = [{**samples.file_row(n, None), "file_name": f} for n, f in enumerate([*EDGE_FILES, *absent])]
+    names = [*EDGE_FILES, *absent]
+    rows = [{**samples.file_row(n, None), "file_name": name} for n, name in enumerate(names)]
     wanted = open_tables(spark, samples.write_tables(tmp_path, feed_files=rows))["feed_files"]
     files = FeedFiles.open(spark, Landing(wanted, str(folder), whole_file_bytes, block_bytes=3))
 
@@ -285,7 +287,8 @@ def test_a_file_with_an_endless_record_stops_nothing(spark, tmp_path, monkeypatc
     (tmp_path / "admissions_2022.csv").write_bytes(b"a" + b"\n1" * 200)
     landing = replace(Landing.discover(spark, str(tmp_path)), whole_file_bytes=0, block_bytes=20)
     files = FeedFiles.open(spark, landing)
-    assert dict(rows_of(files.shapes.select("file_year", "status"))) == {2021: "unreadable", 2022: "ok"}
+    by_year = dict(rows_of(files.shapes.select("file_year", "status")))
+    assert by_year == {2021: "unreadable", 2022: "ok"}
     assert files.staged(ADMISSIONS).count() == 200
 
 

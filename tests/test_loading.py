@@ -161,7 +161,8 @@ def test_a_later_delivery_adds_to_the_quarantine_of_its_year(spark, tmp_path):
         folder = samples.write_tables(tmp_path / str(number), admission_feed=feed)
         facts = loads.load_admissions(spark, folder, warehouse=tmp_path / "out")
     quarantine = open_tables(spark, tmp_path / "out")["admission_quarantine"]
-    assert sorted(rows_of(quarantine.select("row_id", "reasons"))) == [(1, "capacity"), (4, "access_rate")]
+    reasons = sorted(rows_of(quarantine.select("row_id", "reasons")))
+    assert reasons == [(1, "capacity"), (4, "access_rate")]
     assert facts.count() == 2
 
 

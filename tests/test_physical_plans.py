@@ -1,13 +1,17 @@
 """The shapes of physical plans that make queries scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cursus.catalogue import all_queries
+from cursus.jobs.files import explore_files, scan_admission_files
 from cursus.model.feeds import ADMISSIONS, SURVEYS
-from cursus.plans import admission_rows, admissions, survey_rows
+from cursus.plans import admission_rows, admissions, file_profiles, survey_rows
 from cursus.sources.files import FeedFiles
+from cursus.sources.landing import Landing
 from cursus.sources.tables import open_tables
 from tests.support.compare import physical_plan
 
@@ -17,11 +21,56 @@ READ_ONLY = {name: query for name, query in all_queries().items() if ".plans." i
 LARGEST_COMPILED_METHOD = 8000
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table that is written during the test, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **settings):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **settings)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def shuffled_columns(plans):
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+    return set(re.findall(r"(\w+)#", "".join(exchanges)))
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_no_query_pairs_all_rows_or_calls_python_per_row(spark, small_tables, name):
-    plan = physical_plan(READ_ONLY[name](spark, small_tables))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+def test_no_query_pairs_all_rows_or_calls_python_per_row(spark, small_tables, written_plans, name):
+    plans = [physical_plan(READ_ONLY[name](spark, small_tables)), *written_plans]
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join(plans))
+
+
+@pytest.mark.parametrize("name", ["load_all", "delete_cascade", "stream_admission_upsert"])
+def test_no_step_of_a_job_pairs_all_rows_or_rereads_a_feed(spark, odd_tables, written_plans, name):
+    all_queries()[name](spark, odd_tables)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join(written_plans))
+    for feed in (ADMISSIONS, SURVEYS):
+        assert "".join(written_plans).count(f"{feed.table}.parquet") <= 1
+
+
+@pytest.mark.parametrize("whole_file_bytes", [2**20, 0], ids=["whole", "in_blocks"])
+def test_staging_shuffles_no_text_and_lists_no_paths(
+    spark, odd_tables, written_plans, whole_file_bytes
+):
+    landing = Landing.unpack(open_tables(spark, odd_tables)["feed_files"])
+    staged = scan_admission_files(spark, replace(landing, whole_file_bytes=whole_file_bytes))
+    plans = [physical_plan(staged), *written_plans]
+    assert "stored_as" in shuffled_columns(plans)
+    assert not shuffled_columns(plans) & {"content", "text", "record", "cells"}
+    assert "1.csv" not in "".join(plans)
+
+
+def test_profiles_decode_the_archive_once(spark, odd_tables, written_plans):
+    explore_files(spark, odd_tables)
+    assert "".join(written_plans).count("feed_files.parquet") == 1
+    preview = physical_plan(file_profiles.preview_files(spark, odd_tables))
+    assert preview.count("feed_files.parquet") == 1 and not re.search("Join|Exchange", preview)
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_tables):

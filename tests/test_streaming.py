@@ -98,7 +98,7 @@ def test_a_streamed_warehouse_is_scanned_like_a_loaded_one(spark, small_tables,
 
     def scans(root):
         plan = physical_plan(selectivity_ranking(spark, root))
-        return re.findall(r"PushedFilters: .*access_rate.*\nReadSchema: .*|Aggregate|LeftAnti", plan)
+        return re.findall(r"PushedFilters: .*access_rate.*\nReadSchema: .*|Aggregate|Anti", plan)
 
     assert scans(tmp_path / "streamed") == scans(tmp_path / "loaded") != []
 
@@ -111,7 +111,8 @@ def test_a_patch_is_folded_in_once_it_is_large(spark, configure):
         rows = spark.range(n_rows, numPartitions=1).selectExpr("id", "id % 2 half", "1 n")
         state = store.commit(state, sink.upserted(store, state, "facts", rows, ["id"]))
         assert len(state.tables["facts"].patch().parts) == n_patches
-        assert rows_of(store.snapshot()["facts"].selectExpr("count(*)", "sum(n)")) == [(20_000, n_rows)]
+        totals = store.snapshot()["facts"].selectExpr("count(*)", "sum(n)")
+        assert rows_of(totals) == [(20_000, n_rows)]
 
 
 def test_names_are_matched_once_until_the_institutions_change(spark, tmp_path, monkeypatch):
@@ -343,7 +344,8 @@ def test_file_intake_loses_no_late_early_or_hidden_file(spark, tmp_path, caplog)
     def start_listing(*names):
         rows = [{**samples.file_row(n, None), "file_name": name} for n, name in enumerate(names)]
         tables = open_tables(spark, samples.write_tables(tmp_path / names[-1], feed_files=rows))
-        intake.start_file_intake(Landing(tables["feed_files"], str(folder)), store).awaitTermination()
+        landing = Landing(tables["feed_files"], str(folder))
+        intake.start_file_intake(landing, store).awaitTermination()
         state = store.snapshot()
         staged = sorted(names[row.file_id] for row in state["staged_admission"].collect())
         return staged, [row.stored_as for row in state["pending_file"].collect()]

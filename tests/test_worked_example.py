@@ -20,7 +20,8 @@ UNKNOWN = "Non renseigne"
 
 def facts(measures, *rows):
     columns = ("programme_id", "year", *measures.split())
-    return [dict(zip(columns, (Decimal(v) if isinstance(v, str) else v for v in row))) for row in rows]
+    typed = ([Decimal(cell) if isinstance(cell, str) else cell for cell in row] for row in rows)
+    return [dict(zip(columns, row)) for row in typed]
 
 
 TABLES = {
@@ -64,7 +65,8 @@ TABLES = {
         admission_row(7, capacity="0", file_year=2024),
     ],
     "survey_feed": [
-        survey_row(1, degree="licence", respondents="40", employment_rate="80", median_salary="1 800"),
+        survey_row(1, degree="licence", respondents="40", employment_rate="80")
+        | {"median_salary": "1 800"},
         survey_row(2, respondents="60", employment_rate="90,004", median_salary="2 500"),
         survey_row(3, survey_year="2021", respondents="30", employment_rate="80")
         | {"median_salary": "2000", "pct_managerial": "50"},
@@ -176,7 +178,8 @@ ANSWERS = {
         [
             (1, 2021, VALMER, "Droit", 100, 10, 10.0, 1, 2021, 80.0, 2000, 30, 71.0),
             (1, 2023, VALMER, "Droit", 300, 30, 20.0, 1, 2023, 90.0, 2500, 60, 66.0),
-            (2, 2023, VALMER, "Licence Droit public", 100, None, 40.1, 1, 2023, 90.0, 2500, 60, 66.0),
+            (2, 2023, VALMER, "Licence Droit public", 100, None, 40.1)
+            + (1, 2023, 90.0, 2500, 60, 66.0),
             (3, 2023, "0000002A", "Droit", 50, 5, 60.1, 3, 2023, 70.0, 1500, 40, 52.0),
             (5, 2021, "0000003A", "Danse", *[None] * 9),
             (5, 2023, "0000003A", "Danse", None, 7, None, 5, 2022, 50.0, 1000, 35, 32.0),

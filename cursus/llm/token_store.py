@@ -19,7 +19,7 @@ ever referred to. A lost executor can thus leave a stray file behind, but never
 import json
 import math
 import secrets
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -51,6 +51,7 @@ RECORD = np.dtype(
     ]
 )
 
+_Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 _PILOT = np.dtype("<i4")
 _SEGMENTS_PER_CALL = 256
 _MAX_GAP_IN_ONE_READ = 16 << 10
@@ -164,7 +165,7 @@ def write_token_store(
 
     for folder in ("shards", "index"):
         files.make_folder(f"{root}/{folder}")
-    encoder = PerWorker(spark, _LibraryEncoder, definition)
+    encoder = PerWorker(spark, _library_encoder, definition)
     places = _write_shards(one_row_per_id(texts, "doc_id", "text"), root, encoder, end_id, id_type)
     places.write.parquet(f"{root}/documents")
     with intermediate_scope(spark):
@@ -175,54 +176,53 @@ def write_token_store(
     return store
 
 
-class _LibraryEncoder:
+def _library_encoder(definition: str) -> _Encode:
     """Encodes with the ``tokenizers`` library, word by word where that gives the same ids."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
-        is_plain_byte_level = (
-            isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and isinstance(tokenizer.model, models.BPE)
-            and not tokenizer.model.continuing_subword_prefix
-            and not tokenizer.model.end_of_word_suffix
-            and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def ids_of(text: str | list[str]) -> np.ndarray:
+        (encoding,) = tokenizer.encode_batch_fast(
+            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
         )
-        self.encode = self._encode_texts
-        if is_plain_byte_level:
-            vocabulary = tokenizer.get_vocab()
-            self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-            self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-            self.encode = SegmentEncoder(self._encode_segments).encode
-
-    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = self._ids(texts.to_pylist())
+        return np.array(encoding.ids, ID_TYPE)
+
+    def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = list(map(ids_of, texts.to_pylist()))
         return np.concatenate(ids), offsets_of(np.array(list(map(len, ids))))
 
-    def _encode_segments(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_segments(segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens cover their segment's bytes exactly, which tells where each segment's ids end."""
         starts = range(0, len(segments), _SEGMENTS_PER_CALL)
-        calls = [segments[start : start + _SEGMENTS_PER_CALL] for start in starts]
-        ids = np.concatenate(self._ids(calls, is_pretokenized=True))
+        ids = np.concatenate([ids_of(segments[at : at + _SEGMENTS_PER_CALL]) for at in starts])
         n_bytes = np.fromiter(map(len, map(str.encode, segments)), np.int64)
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(n_bytes))
+        return ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(n_bytes))
 
-    def _ids(self, inputs: list, is_pretokenized: bool = False) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(
-            inputs, is_pretokenized=is_pretokenized, add_special_tokens=False
-        )
-        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+    return SegmentEncoder(encode_segments).encode if _is_byte_level(tokenizer) else encode_texts
+
+
+def _is_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether it only splits by the usual pattern and then merges bytes."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    )
 
 
 def _write_shards(
-    texts: DataFrame, root: str, encoder: PerWorker[_LibraryEncoder], end_id: int, id_type: str
+    texts: DataFrame, root: str, encoder: PerWorker[_Encode], end_id: int, id_type: str
 ) -> DataFrame:
     """The place of each document, as a result of writing it there."""
 
@@ -230,7 +230,7 @@ def _write_shards(
         for batch in batches:
             doc_ids = batch["doc_id"].to_numpy()
             for piece in bounded_slices(batch["text"]):
-                ids, offsets = encoder.get().encode(piece)
+                ids, offsets = encoder.get()(piece)
                 own, doc_ids = doc_ids[: len(piece)], doc_ids[len(piece) :]
                 yield own, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
 

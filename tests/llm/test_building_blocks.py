@@ -9,9 +9,10 @@ from hypothesis import strategies as st
 from cursus.llm import batches
 from cursus.llm.frames import one_row_per_id, with_total_before
 from cursus.llm.hashing import PerfectHash
+from cursus.llm.token_ids import ID_TYPE, SegmentEncoder
 from cursus.llm.words import shingle_sets
 from cursus.sources.tables import literal_table
-from tests.llm.corpus import ODD_TEXTS, shingles, strings
+from tests.llm.corpus import ODD_TEXTS, prose, shingles, strings
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 7, 100, 50_000])
@@ -46,6 +47,18 @@ def test_slices_are_bounded_and_keep_texts_whole():
     assert all(len("".join(piece[1:])) <= batches.SLICE_BYTES for piece in pieces)
 
 
+@pytest.mark.parametrize("capacity", [2, 64, 4096])
+def test_remembered_segments_change_no_ids_however_little_room_there_is(capacity):
+    def as_bytes(segments):
+        data, offsets = batches.flat_bytes(pa.array(segments))
+        return data.astype(ID_TYPE), offsets
+
+    encoder = SegmentEncoder(as_bytes, capacity)
+    for text in [*(prose(30, n % 40) for n in range(100)), *ODD_TEXTS]:
+        ids, offsets = encoder.encode(strings([text]))
+        assert (list(ids), list(offsets)) == (list((text or "").encode()), [0, len(ids)])
+
+
 def test_groups_run_across_batches():
     cut = [pa.record_batch({"key": keys}) for keys in ([1, 1, 2], [2], [2, 3])]
     assert [sum(map(len, group)) for group in batches.groups(cut, "key")] == [2, 3, 1]

@@ -55,13 +55,13 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, and whether they decode to its text. A null text is empty."""
     codec = BytePairCodec(spark, tokenizer_file(RANKS_FILE))
     original = F.coalesce("text", F.lit("")).cast("binary")
-    return docs.withColumn("token_ids", codec.encode("text")).select(
+    return docs.withColumn("trip", codec.round_trip("text")).select(
         "doc_id",
         "lang",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (codec.decode("token_ids") == original).alias("round_trips"),
+        "trip.token_ids",
+        F.size("trip.token_ids").cast("long").alias("n_tokens"),
+        (F.col("trip.decoded") == original).alias("round_trips"),
     )
 
 

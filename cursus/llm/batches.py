@@ -38,6 +38,8 @@ def map_texts(
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, bounded_slices(batch))
+        # The worker outlives its task, and would hold on to what the task has freed.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, result_type)(F.make_valid_utf8(texts))
 

@@ -70,12 +70,24 @@ class BytePairCodec:
                 flat, offsets = _flat_ids(batch)
                 for rows in row_slices(np.diff(offsets) * ID_TYPE.itemsize):
                     bounds = offsets[rows.start : rows.stop + 1]
-                    known = np.minimum(flat[bounds[0] : bounds[-1]], len(tokens.get()) - 1)
-                    data, token_offsets = flat_bytes(tokens.get().take(known))
-                    yield binary_array(data, token_offsets[bounds - bounds[0]])
+                    yield _decoded(tokens.get(), flat[bounds[0] : bounds[-1]], bounds - bounds[0])
 
         return F.arrow_udf(decode_batches, "binary")(ids)
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """The ``token_ids`` of :meth:`encode`, and the bytes ``decoded`` from them.
+
+        This takes one Python worker per task, where encoding and then decoding take two.
+        """
+        encoder, tokens = self._encoder, self._tokens
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids, offsets = encoder.get().encode(texts)
+            columns = [ids_array(ids, offsets, packed), _decoded(tokens.get(), ids, offsets)]
+            return pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+        return map_texts(there_and_back, text, f"token_ids {ids_type(packed)}, decoded binary")
+
 
 class _TwoTiers:
     def __init__(self, ranks: dict[bytes, int]):
@@ -144,6 +156,11 @@ def _tokens_by_rank(ranks: dict[bytes, int]) -> pa.Array:
     return pa.array(tokens, pa.large_binary())
 
 
+def _decoded(tokens: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    data, token_offsets = flat_bytes(tokens.take(np.minimum(ids, len(tokens) - 1)))
+    return binary_array(data, token_offsets[offsets])
+
+
 def _flat_ids(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if pa.types.is_list(batch.type):
         lengths = batch.value_lengths().fill_null(0).to_numpy()
@@ -161,11 +178,11 @@ def token_round_trips(
     codec = BytePairCodec(spark, tokenizer_file(RANKS_FILE, tokenizer_folder))
     return (
         read_table(spark, source, "documents")
-        .select("doc_id", codec.encode("text", packed=True).alias("ids"))
+        .select("doc_id", codec.round_trip("text", packed=True).alias("trip"))
         .select(
             "doc_id",
-            (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
-            F.sha2("ids", 256).alias("ids_sha256"),
-            F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+            (F.length("trip.token_ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+            F.sha2("trip.token_ids", 256).alias("ids_sha256"),
+            F.sha2("trip.decoded", 256).alias("decoded_sha256"),
         )
     )

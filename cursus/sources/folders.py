@@ -1,7 +1,7 @@
 """Listing, reading and writing a folder's files from within tasks, by their exact names.
 
 Spark's file sources hide names that start with ``_`` or ``.``, take brackets for patterns, drop
-empty files and keep their listing on the driver. Here a file is a row that holds its name.
+empty files and hold the whole listing in memory. Here a file is a row that holds its name.
 """
 
 import re

@@ -286,6 +286,6 @@ class Store:
             for part in entry["parts"]
         ]
         if entry.get("revision_key"):
-            raise ValueError(f"fold the streamed revisions in {self.root} with version 0.1 first")
+            raise ValueError(f"{self.root} was streamed by version 0.1; stream into a new store")
         parts = [p if ":/" in p.path else replace(p, path=f"{self.root}/{p.path}") for p in parts]
         return StoredTable(StructType.fromJson(entry["schema"]), parts, entry["partition_by"])

@@ -27,6 +27,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cursus.llm.batches import PerWorker, bounded_slices, offsets_of, row_slices, run_bounds
 from cursus.llm.frames import one_row_per_id, read_table, with_total_before
-from cursus.llm.hashing import PerfectHash, bucket_count, bucket_of, mix, slot_of
+from cursus.llm.hashing import PerfectHash, bucket_count, bucket_of, slot_of
 from cursus.llm.token_ids import ID_TYPE, SegmentEncoder, ids_array, ids_type, tokenizer_file
 from cursus.runtime.filesystem import FileSystem
 from cursus.runtime.scratch import intermediate_scope, materialize_observing, new_folder
@@ -53,8 +54,11 @@ RECORD = np.dtype(
 
 _Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 _PILOT = np.dtype("<i4")
+_PLACE = RECORD.names[1:]
+_SPARK_HASH_SEED = 42
 _SEGMENTS_PER_CALL = 256
 _MAX_GAP_IN_ONE_READ = 16 << 10
+_IDS_PER_STRETCH = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -67,42 +71,53 @@ class TokenStore:
 
     def get(self, doc_id: int) -> np.ndarray | None:
         """The ids of one document, or ``None`` if it is not stored. It needs no Spark session."""
-        _, records = self._locate(np.array([doc_id], np.int64))
-        return self._payloads(records) if len(records) else None
+        is_stored, records = self._locate(np.array([_fingerprint(doc_id)], np.int64))
+        return self._payloads(records) if is_stored[0] else None
 
     def keys(self, spark: SparkSession) -> DataFrame:
         """The ``doc_id`` of every stored document."""
         return spark.read.schema("doc_id long").parquet(f"{self.root}/documents")
 
     def read(self, keys: DataFrame, id_column: str = "doc_id", packed: bool = False) -> DataFrame:
-        """``(doc_id, start, n_tokens, token_ids)`` for each row of ``keys``, through the index.
+        """``(doc_id, start, n_tokens, token_ids)`` for each distinct key, through the index.
 
         ``start`` counts the ids of all stored documents with a lower id. Null and unknown keys
-        give no row.
+        give no row. Keys are gathered by index file, and then by their place in the shards, so
+        many keys share each read. The ids themselves are never shuffled.
         """
 
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                is_stored, records = self._locate(batch["fingerprint"].to_numpy())
+                places = {name: records[name] for name in _PLACE}
+                yield pa.record_batch({"doc_id": batch["doc_id"], **places}).filter(is_stored)
+
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                doc_ids, records = self._locate(batch.column(0).drop_null().to_numpy())
-                for rows in row_slices(records["n_tokens"] * ID_TYPE.itemsize):
-                    ids, lengths = self._payloads(records[rows]), records["n_tokens"][rows]
-                    yield pa.record_batch(
-                        {
-                            "doc_id": doc_ids[rows],
-                            "start": records["start"][rows],
-                            "n_tokens": lengths,
-                            "token_ids": ids_array(ids, offsets_of(lengths), packed),
-                        }
-                    )
+                for rows in row_slices(batch["n_tokens"].to_numpy() * ID_TYPE.itemsize):
+                    places = {name: batch[name][rows].to_numpy() for name in _PLACE}
+                    ids = ids_array(self._payloads(places), offsets_of(places["n_tokens"]), packed)
+                    described = batch[rows].select(["doc_id", "start", "n_tokens"])
+                    yield described.append_column("token_ids", ids)
 
+        part = F.pmod("fingerprint", len(self.index))
         schema = f"doc_id long, start long, n_tokens long, token_ids {ids_type(packed)}"
-        return keys.select(F.col(id_column).cast("long")).mapInArrow(fetch, schema)
+        return (
+            keys.select(F.col(id_column).cast("long").alias("doc_id"))
+            .dropna()
+            .distinct()
+            .withColumn("fingerprint", F.xxhash64("doc_id"))
+            .repartition(part)
+            .sortWithinPartitions(part)
+            .mapInArrow(locate, ", ".join(f"{name} long" for name in ("doc_id", *_PLACE)))
+            .repartition("shard", F.floor(F.col("offset") / _IDS_PER_STRETCH))
+            .sortWithinPartitions("start")
+            .mapInArrow(fetch, schema)
+        )
 
-    def _locate(self, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids that are stored, in ascending order, and their records."""
-        doc_ids = np.sort(doc_ids)
-        fingerprints = _fingerprints(doc_ids)
-        records, is_stored = np.zeros(len(doc_ids), RECORD), np.zeros(len(doc_ids), bool)
+    def _locate(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is stored, and the record in its slot."""
+        records, is_stored = np.zeros(len(fingerprints), RECORD), np.zeros(len(fingerprints), bool)
         parts = fingerprints % len(self.index)
         for part in np.unique(parts):
             name, size = self.index[part]
@@ -116,16 +131,15 @@ class TokenStore:
                 after_pilots = bucket_count(size) * _PILOT.itemsize
                 records[here] = _read_items(file, RECORD, slot_of(keys, pilots, size), after_pilots)
             is_stored[here] = records["fingerprint"][here] == keys
-        return doc_ids[is_stored], records[is_stored]
+        return is_stored, records
 
-    def _payloads(self, records: np.ndarray) -> np.ndarray:
+    def _payloads(self, places: np.ndarray | dict[str, np.ndarray]) -> np.ndarray:
         pieces = []
-        for first, stop in pairwise(run_bounds(records["shard"])):
-            run = records[first:stop]
-            files, path = _file(self.root, "shards", run["shard"][0])
+        for first, stop in pairwise(run_bounds(places["shard"])):
+            offsets, counts = places["offset"][first:stop], places["n_tokens"][first:stop]
+            files, path = _file(self.root, "shards", places["shard"][first])
             with files.open_input_file(path) as file:
-                id_type = np.dtype(self.id_type)
-                pieces.append(_read_items(file, id_type, run["offset"], counts=run["n_tokens"]))
+                pieces.append(_read_items(file, np.dtype(self.id_type), offsets, counts=counts))
         return np.concatenate(pieces)
 
 
@@ -243,7 +257,6 @@ def _write_shards(
                 yield pa.record_batch(
                     {
                         "doc_id": doc_ids,
-                        "fingerprint": _fingerprints(doc_ids),
                         "shard": np.full(len(doc_ids), name),
                         "offset": n_written + offsets_of(lengths)[:-1],
                         "n_tokens": lengths,
@@ -254,7 +267,7 @@ def _write_shards(
     return (
         texts.repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInArrow(write, "doc_id long, fingerprint long, shard long, offset long, n_tokens long")
+        .mapInArrow(write, "doc_id long, shard long, offset long, n_tokens long")
     )
 
 
@@ -266,9 +279,10 @@ def _write_index(places: DataFrame, root: str, keys_per_file: int) -> list[tuple
             F.sum("n_tokens").alias("size"),
         ),
         n_documents=F.sum("n_documents"),
+        n_shards=F.count("*"),
     )
     starts = with_total_before(shards, [], ["first_id"], "size").select("shard", "total_before")
-    n_parts = math.ceil((seen["n_documents"] or 1) / keys_per_file)
+    n_parts = max(math.ceil((seen["n_documents"] or 1) / keys_per_file), seen["n_shards"])
 
     def write(entries: pa.Table) -> pa.Table:
         keys = entries["fingerprint"].to_numpy()
@@ -284,6 +298,7 @@ def _write_index(places: DataFrame, root: str, keys_per_file: int) -> list[tuple
 
     written = (
         places.join(starts, "shard")
+        .withColumn("fingerprint", F.xxhash64("doc_id"))
         .withColumn("start", F.col("total_before") + F.col("offset"))
         .select(F.pmod("fingerprint", n_parts).alias("part"), *RECORD.names)
         .groupBy("part")
@@ -293,9 +308,10 @@ def _write_index(places: DataFrame, root: str, keys_per_file: int) -> list[tuple
     return [parts.get(part, (0, 0)) for part in range(n_parts)]
 
 
-def _fingerprints(doc_ids: np.ndarray) -> np.ndarray:
-    """One to one, so an unknown key is never taken for a stored one."""
-    return mix(doc_ids).astype(np.int64)
+def _fingerprint(doc_id: int) -> int:
+    """Spark's ``xxhash64``. On 64 bits it is one to one, so no unknown key passes as stored."""
+    digest = xxhash.xxh64_digest(np.array(doc_id, "<i8").tobytes(), _SPARK_HASH_SEED)
+    return int.from_bytes(digest, signed=True)
 
 
 def _new_name() -> int:

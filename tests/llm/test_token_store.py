@@ -51,7 +51,10 @@ def test_documents_come_back_by_key_from_many_shards(spark, tmp_path, as_on_a_cl
     assert all(list(store.get(doc_id)) == ids for doc_id, _, _, ids in expected)
     assert all(store.get(10**17 + n) is None for n in range(300))
     keys = literal_table(spark, [(1000,), (None,), (5,), (1000,)], "wanted long")
-    assert [row.doc_id for row in store.read(keys, "wanted").collect()] == [1000, 1000]
+    assert list(map(tuple, store.read(keys, "wanted").collect())) == [
+        row for row in expected if row[0] == 1000
+    ]
+    assert store.read(keys.where("wanted = 5"), "wanted").collect() == []
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark, tmp_path):

@@ -4,11 +4,13 @@ Names built from one template all resemble each other, so listing every pair abo
 quadratic. Only the best partner is wanted, which allows two searches. The first looks at a few
 texts under each index key and finds a good partner. The second looks at all texts, but only where
 a better partner can still be, which the first one's similarity narrows to the rarest trigrams.
+Where many texts meet under one key, the key is lengthened by the next trigram that they share.
 
 Both use the prefix, length and position filters of set-similarity joins (Xiao et al., WWW 2008)
-and a bitmap filter (Sandes et al., 2020). None of them can discard a better partner.
+and a bitmap filter (Sandes et al., 2020). Neither these nor longer keys can lose a better partner.
 """
 
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
@@ -19,31 +21,37 @@ from cursus.operators.joins import lookup, salted_join
 from cursus.operators.merge import keep_first
 from cursus.operators.projection import stack
 from cursus.operators.ranking import top_per_group
-from cursus.runtime.scratch import materialize
+from cursus.runtime.scratch import materialize, materialize_observing
 
 FIRST_LOOK_PER_KEY = 16
+PAIRS_PER_ENTRY = 4
+MAX_TRIGRAMS_PER_KEY = 3
 
+_KEY = ["key", "size"]
 _BITMAP_WORDS = [f"bits_{word}" for word in range(4)]
 # Keeps floating-point error from narrowing a filter.
 _SLACK = 1e-9
 
 
 def most_similar(
-    wanted: DataFrame, known: DataFrame, threshold: float, first_look: int = FIRST_LOOK_PER_KEY
+    wanted: DataFrame,
+    known: DataFrame,
+    threshold: float,
+    first_look: int = FIRST_LOOK_PER_KEY,
+    pairs_per_entry: float = PAIRS_PER_ENTRY,
 ) -> DataFrame:
     """``(text, id, similarity)``: for each wanted text, a most similar known one.
 
     ``wanted`` has ``text``; ``known`` has ``text`` and a unique bigint ``id``. A text has no row
-    if nothing reaches ``threshold``, or if it is too short to have a trigram.
+    if nothing reaches ``threshold``, or if it is too short to have a trigram. A key is lengthened
+    if it makes more than ``pairs_per_entry`` pairs for each text under it; no result changes.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     sets = _trigram_sets(wanted, known)
     queries = sets.where("is_query").toDF(*(f"query_{name}" for name in sets.columns))
     targets = sets.where("NOT is_query").drop("is_query", "text")
-    index = targets.select(
-        "id", "size", *_BITMAP_WORDS, _prefix("grams", F.lit(threshold)).alias("skipped", "gram")
-    )
+    index = _Entries.of(targets, "", F.ceil(F.col("size") * threshold - _SLACK))
 
     def measured(pairs: DataFrame) -> DataFrame:
         with_query = lookup(pairs, queries, "query_id", spread="id")
@@ -53,11 +61,11 @@ def most_similar(
             "query_id", "query_text", "id", _jaccard(F.col("shared")).alias("similarity")
         )
 
-    thinned = top_per_group(index, ["gram", "size"], [F.xxhash64("id", "gram")], first_look)
+    thinned = top_per_group(index.rows, _KEY, [F.xxhash64("id", "key")], first_look)
     # Size estimates ignore how many rows a generator makes, so the hints rule out a broadcast.
     hopeful = queries.withColumn("to_beat", F.lit(threshold - _SLACK))
     promising = (
-        _candidates(hopeful, thinned.hint("shuffle_hash"))
+        _candidates(_searches(hopeful).rows, thinned.hint("shuffle_hash"))
         .groupBy("query_id")
         .agg(F.max_by("id", "at_most").alias("id"))
     )
@@ -65,8 +73,9 @@ def most_similar(
     challenged = hopeful.join(good.select("query_id", "similarity"), "query_id", "left").withColumn(
         "to_beat", F.greatest("similarity", "to_beat")
     )
-    challengers = _candidates(challenged, index.hint("merge")).select("query_id", "id").distinct()
-    finalists = stack([good, measured(materialize(challengers))])
+    searches, index = _split_crowded_keys(_searches(challenged), index, pairs_per_entry)
+    challengers = _candidates(searches.rows, index.rows.hint("merge")).select("query_id", "id")
+    finalists = stack([good, measured(materialize(challengers.distinct()))])
     best = keep_first(finalists, ["query_id"], [-F.col("similarity"), "id"])
     return best.where(F.col("similarity") >= threshold).select(
         F.col("query_text").alias("text"), "id", "similarity"
@@ -112,37 +121,117 @@ def _trigram_sets(wanted: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _prefix(grams: str, similarity: Column) -> Column:
-    """The leading trigrams, with positions; a set this similar must share one of them."""
-    spare = F.floor(F.size(grams) * (1 - similarity) + _SLACK).cast("int")
-    return F.posexplode(F.slice(grams, 1, spare + 1))
+@dataclass(frozen=True)
+class _Entries:
+    """The texts of one side under each ``key``: the rarest trigrams that a partner may share.
+
+    ``skipped`` counts the rarer trigrams that a key passes over, which that partner lacks. The
+    names of the side's own columns start with ``side``.
+    """
+
+    rows: DataFrame
+    side: str
+    n_trigrams: int = 0
+
+    @classmethod
+    def of(cls, texts: DataFrame, side: str, n_needed: Column) -> "_Entries":
+        unkeyed = texts.withColumns({"key": F.lit(0), f"{side}skipped": F.lit(0)})
+        return cls(unkeyed, side).lengthened(n_needed)
+
+    def lengthened(self, n_needed: Column) -> "_Entries":
+        """Add to each key every trigram that can come next if ``n_needed`` are to be shared."""
+        skipped, size = F.col(f"{self.side}skipped"), F.col(f"{self.side}size")
+        # All texts end alike, so that a key can grow even after the last shared trigram.
+        grams = F.concat(f"{self.side}grams", F.lit([-1] * MAX_TRIGRAMS_PER_KEY))
+        n_choices = F.greatest(size - n_needed - skipped + 1, F.lit(0)).cast("int")
+        choices = F.slice(grams, skipped + self.n_trigrams + 1, n_choices)
+        changes = {
+            "shorter_key": F.col("key"),
+            "key": F.xxhash64("key", "gram"),
+            f"{self.side}skipped": skipped + F.col("step"),
+        }
+        rows = self.rows.select("*", F.posexplode(choices).alias("step", "gram"))
+        rows = rows.withColumns(changes).drop("step", "gram", "least_needed")
+        return _Entries(rows, self.side, self.n_trigrams + 1)
+
+    def under(self, keys: DataFrame, how: str = "inner") -> "_Entries":
+        return replace(self, rows=lookup(self.rows, keys, _KEY, how, spread=f"{self.side}id"))
+
+    def split(self, keys: DataFrame, n_needed: Column) -> "_Entries":
+        """Lengthen these ``keys`` and leave the others."""
+        longer, others = self.under(keys).lengthened(n_needed), self.under(keys, "left_anti")
+        return replace(longer, rows=materialize(longer.rows).unionByName(others.rows))
+
+
+def _searches(queries: DataFrame) -> _Entries:
+    """Each query's keys, for every ``size`` that a partner better than ``to_beat`` can have."""
+    size, to_beat = F.col("query_size"), F.col("to_beat")
+    smallest = F.floor(size * to_beat - _SLACK) + 1
+    largest = F.ceil(size / to_beat + _SLACK) - 1
+    n_to_tie = F.floor((size + F.col("size")) * to_beat / (1 + to_beat) + _SLACK)
+    sized = queries.withColumn(
+        "size", F.explode(F.when(smallest <= largest, F.sequence(smallest, largest)))
+    ).withColumn("n_needed", n_to_tie + (_jaccard(n_to_tie) <= to_beat).cast("int"))
+    return _Entries.of(sized.where(F.col("n_needed") <= F.col("size")), "query_", F.col("n_needed"))
+
+
+def _split_crowded_keys(
+    searches: _Entries, index: _Entries, pairs_per_entry: float
+) -> tuple[_Entries, _Entries]:
+    """Lengthen crowded keys for as long as that leaves fewer pairs."""
+    own_need, least_need = F.col("n_needed"), F.col("least_needed")
+    is_crowded = F.col("n_pairs") > pairs_per_entry * F.col("n_entries")
+    while index.n_trigrams < MAX_TRIGRAMS_PER_KEY:
+        crowded, seen = materialize_observing(
+            _loads(searches, index, _KEY).where(is_crowded), n_keys=F.count("*")
+        )
+        if not seen["n_keys"]:
+            break
+        keys = crowded.select(*_KEY, "least_needed")
+        trial = _loads(
+            searches.under(keys).lengthened(own_need),
+            index.under(keys).lengthened(least_need),
+            ["shorter_key", *_KEY],
+        )
+        left = trial.groupBy(F.col("shorter_key").alias("key"), "size").agg(
+            F.sum("n_pairs").alias("n_left")
+        )
+        # Texts with a long phrase in common would only meet again under each longer key.
+        pays = F.coalesce("n_left", F.lit(0)) < F.col("n_pairs")
+        keys = materialize(crowded.join(left, _KEY, "left").where(pays).select(keys.columns))
+        searches, index = searches.split(keys, own_need), index.split(keys, least_need)
+    return searches, index
+
+
+def _loads(searches: _Entries, index: _Entries, key: list[str]) -> DataFrame:
+    """How many pairs meet under each key, and the fewest trigrams that any of them must share."""
+    asking = searches.rows.groupBy(*key).agg(
+        F.count("*").alias("n_queries"), F.min("n_needed").alias("least_needed")
+    )
+    n_pairs = (F.col("n_queries") * F.col("count")).alias("n_pairs")
+    n_entries = (F.col("n_queries") + F.col("count")).alias("n_entries")
+    stored = index.rows.groupBy(*key).count().hint("merge")
+    return asking.join(stored, key).select(*key, "least_needed", n_pairs, n_entries)
 
 
 def _jaccard(shared: Column) -> Column:
     return shared / (F.col("query_size") + F.col("size") - shared)
 
 
-def _candidates(queries: DataFrame, index: DataFrame) -> DataFrame:
+def _candidates(searches: DataFrame, index: DataFrame) -> DataFrame:
     """Pairs whose similarity, ``at_most``, may exceed the query's ``to_beat``."""
-    size, skipped, to_beat = F.col("query_size"), F.col("query_skipped"), F.col("to_beat")
-    smallest = F.floor(size * to_beat - _SLACK) + 1
-    largest = F.ceil((size - skipped) / to_beat - skipped + _SLACK) - 1
-    keys = (
-        queries.select("*", _prefix("query_grams", to_beat).alias("query_skipped", "gram"))
-        .withColumn("size", F.explode(F.when(smallest <= largest, F.sequence(smallest, largest))))
-        .where(_jaccard(F.least(size - skipped, "size")) > to_beat)
-    )
+    query_size, size = F.col("query_size"), F.col("size")
     # Each bit that only one bitmap has stands for a trigram that only one text has.
     unshared = reduce(
         add, (F.bit_count(F.col(name).bitwiseXOR(F.col(f"query_{name}"))) for name in _BITMAP_WORDS)
     )
     shared_at_most = F.least(
-        size - skipped,
-        F.col("size") - F.col("skipped"),
-        F.shiftright(size + F.col("size") - unshared, 1),
+        query_size - F.col("query_skipped"),
+        size - F.col("skipped"),
+        F.shiftright(query_size + size - unshared, 1),
     )
     return (
-        salted_join(keys, index, ["gram", "size"], "inner", spread="query_id")
+        salted_join(searches, index, _KEY, "inner", spread="query_id")
         .withColumn("at_most", _jaccard(shared_at_most))
-        .where(F.col("at_most") > to_beat)
+        .where(F.col("at_most") > F.col("to_beat"))
     )

@@ -140,8 +140,8 @@ def test_components_of_a_chain_a_star_and_pairs(spark, max_links_in_one_task):
     assert sorted(nodes for _, nodes in members.collect()) == [list(group) for group in groups]
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.6])
-def test_most_similar_text_is_exact(spark, threshold):
+@pytest.mark.parametrize(("threshold", "pairs_per_entry"), [(0.3, 4), (0.6, 0)])
+def test_most_similar_text_is_exact(spark, threshold, pairs_per_entry):
     templates = ("{}", "école {}", "institut {} des sciences et des techniques")
     known, wanted = (
         [template.format(word) for template in templates for word in random_texts(seed, 70, (0, 9))]
@@ -152,6 +152,7 @@ def test_most_similar_text_is_exact(spark, threshold):
         literal_table(spark, enumerate(known), "id bigint, text string"),
         threshold,
         first_look=1,
+        pairs_per_entry=pairs_per_entry,
     ).collect()
     best = {text: max(trigram_similarity(text, other) for other in known) for text in wanted}
     assert {row.text: row.similarity for row in found} == {

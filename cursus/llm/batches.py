@@ -44,6 +44,20 @@ def map_texts(
     return F.arrow_udf(over_slices, result_type)(F.make_valid_utf8(texts))
 
 
+def summarise_texts(
+    function: Callable[[pa.Array], pa.Array], texts: Column | str, result_type: str
+) -> Column:
+    """:func:`map_texts` for results so small that those of a whole batch can be held.
+
+    Spark computes any number of such columns in one Python worker, rather than in one each.
+    """
+
+    def over_slices(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(function, bounded_slices(batch))))
+
+    return F.arrow_udf(over_slices, result_type)(F.make_valid_utf8(texts))
+
+
 def bounded_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Runs of whole texts of about ``SLICE_BYTES``, which bounds the working memory of a task.
 

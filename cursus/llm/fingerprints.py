@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cursus.llm.batches import list_array, map_texts, offsets_of
+from cursus.llm.batches import list_array, offsets_of, summarise_texts
 from cursus.llm.words import SHINGLE_WORDS, shingle_sets
 from cursus.operators.joins import lookup
 from cursus.runtime.scratch import materialize
@@ -36,7 +36,7 @@ def fingerprint(
         offsets = offsets_of(np.array(list(map(len, kept))))
         return list_array(np.concatenate(kept).astype(np.int64), offsets)
 
-    return map_texts(sketch, text, "array<long>")
+    return summarise_texts(sketch, text, "array<long>")
 
 
 def coarsened(sketch: Column | str, fraction: float) -> Column:

@@ -54,6 +54,7 @@ def test_sketches_merge_and_coarsen(spark):
 def test_odd_and_repeated_texts_and_no_rows(spark):
     sketches = sketched_pairs(spark, zip(ODD_TEXTS, ODD_TEXTS), fraction=1)
     assert "Exchange" not in plan_of(sketches)
+    assert plan_of(sketches).count("ArrowEvalPython") == 1
     measures = (as_text("one"), resemblance("one", "other"), containment("one", "other"))
     for text, row in zip(ODD_TEXTS, sketches.select("one", *measures).collect(), strict=True):
         assert len(row.one) == len(shingles(text))

@@ -10,8 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from cursus.llm.batches import owners_of
-
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-6
 
@@ -73,11 +71,11 @@ def fit_cumulative_link(
 
     scales = scale_columns(rows, ratings, n_columns) if scale_columns else np.ones(n_columns)
     is_used = (np.bincount(rows.columns, minlength=n_columns) > 0) & (scales > 0)
-    kept = is_used[rows.columns]
+    kept = np.flatnonzero(is_used[rows.columns])
     compact = SparseRows(
         (np.cumsum(is_used) - 1)[rows.columns[kept]],
-        (rows.values * scales[rows.columns])[kept],
-        np.searchsorted(owners_of(rows.offsets)[kept], np.arange(len(rows.offsets))),
+        rows.values[kept] * scales[rows.columns[kept]],
+        np.searchsorted(kept, rows.offsets),
     )
     n_used = int(is_used.sum())
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)

@@ -112,7 +112,8 @@ def _severity_lift(rows: SparseRows, ratings: np.ndarray, n_columns: int) -> np.
     for grade in np.unique(ratings)[1:]:
         passes = np.repeat(ratings >= grade, np.diff(rows.offsets))
         usual = (passes.sum() + 0.5) / (len(passes) + 1)
-        excess = np.maximum(np.bincount(rows.columns, passes, n_columns) - usual * n_texts, 0)
+        n_passing = np.bincount(rows.columns[passes], minlength=n_columns)
+        excess = np.maximum(n_passing - usual * n_texts, 0)
         by_chance = _CHANCE_DEVIATIONS**2 * n_texts * usual * (1 - usual)
         most = (n_texts + _PRIOR_TEXTS) * (1 - usual)
         scales = np.maximum(scales, (excess**2 - by_chance) / most**2)

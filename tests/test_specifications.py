@@ -25,10 +25,11 @@ def comparisons(spark, request):
     selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     with ThreadPoolExecutor(4) as pool:
-        return {
+        yield {
             (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
             for name, tables in cases
         }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables", "empty_tables"])

@@ -15,6 +15,7 @@ from cursus.operators.joins import lookup
 from cursus.runtime.scratch import materialize, materialize_observing
 
 SHINGLES_PER_BLOCK = 500_000
+OTHERS_PER_PROBE = 64
 
 _LINKS_PER_BATCH = 10_000
 
@@ -102,15 +103,25 @@ def _departures(sets: Sequence[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarr
 
 
 def _block_counts(members: DataFrame, shingles_per_block: int) -> DataFrame:
-    def blocks_for(chosen: Column) -> Column:
-        n_shingles = F.sum(F.when(chosen, F.col("n_shingles")).otherwise(0))
-        return F.ceil(n_shingles / shingles_per_block)
+    """Into how many blocks the probes of each group are cut, and its other members.
 
-    counts = members.groupBy("group").agg(
-        blocks_for(F.col("is_probe")).alias("n_probe_blocks"),
-        blocks_for(~F.col("is_probe")).alias("n_other_blocks"),
+    Every block of others gets a copy of the probes. Where those are few, copies cost little, so
+    the blocks shrink and a crowd of near copies is spread over many tasks.
+    """
+
+    def shingles_of(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("n_shingles")).otherwise(0))
+
+    sizes = members.groupBy("group").agg(
+        shingles_of(F.col("is_probe")).alias("probes"),
+        shingles_of(~F.col("is_probe")).alias("others"),
+    )
+    others_per_block = F.least(F.col("probes") * OTHERS_PER_PROBE, F.lit(shingles_per_block))
+    return sizes.where("probes > 0").select(
+        "group",
+        F.ceil(F.col("probes") / shingles_per_block).alias("n_probe_blocks"),
+        F.ceil(F.try_divide("others", others_per_block)).alias("n_other_blocks"),
     )
-    return counts.where("n_probe_blocks > 0")
 
 
 def _cells(members: DataFrame, blocks: DataFrame) -> DataFrame:

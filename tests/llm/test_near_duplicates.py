@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cursus.llm.hashing import mix
-from cursus.llm.jaccard import spanning_links
+from cursus.llm.jaccard import OTHERS_PER_PROBE, spanning_links
 from cursus.llm.minhash import CirculantMinHash
 from cursus.llm.near_duplicates import (
     DUPLICATE_CLASSES_SQL,
@@ -122,3 +122,9 @@ def test_classes_of_the_documents_match_their_sql(spark, medium_tables):
         database.read_parquet(f"{medium_tables}/documents.parquet").create_view("documents")
         expected = database.sql(DUPLICATE_CLASSES_SQL).fetchall()
     assert sorted(map(tuple, duplicate_classes(spark, medium_tables).collect())) == sorted(expected)
+
+
+def test_a_crowd_that_is_cut_into_many_blocks_stays_one_class(spark):
+    texts = [f"{prose(60, 'crowd')} ending{n}" for n in range(10 * OTHERS_PER_PROBE)]
+    classes = near_duplicate_classes(texts_table(spark, texts)).collect()
+    assert sorted(classes) == [(n, 57, 0, n == 0) for n in range(len(texts))]

@@ -13,12 +13,20 @@ WITH RECURSIVE unmatched AS MATERIALIZED (
 ), created AS (
     SELECT unnest(created) AS name, generate_subscripts(created, 1) AS serial
     FROM (FROM walk ORDER BY step DESC LIMIT 1)
-), issued AS (
-    SELECT greatest(max(institution_id), 0) AS last_id,
-           greatest(max(try_cast(regexp_extract(code, '^I([0-9]+)$', 1) AS BIGINT)), 0) AS last_code
-    FROM institution
+), taken AS (
+    SELECT try_cast(code[2:] AS BIGINT) AS number
+    FROM institution WHERE regexp_full_match(code, 'I[0-9]{7}')
+), free AS (
+    -- Codes go on from the highest one. After the last of seven digits, they fill the gaps from 0.
+    SELECT number, row_number() OVER (ORDER BY step) AS serial
+    FROM (
+        SELECT step, ((SELECT coalesce(max(number), 0) FROM taken) + step) % 10000000 AS number
+        FROM (SELECT row_number() OVER () AS step
+              FROM (SELECT number FROM taken UNION ALL SELECT serial FROM created))
+    ) ANTI JOIN taken USING (number)
 )
 SELECT institution_id, code, name, code AS institution_ref, false AS is_created FROM institution
 UNION ALL
-SELECT last_id + serial, printf('I%07d', last_code + serial), name, 'new:' || name, true
-FROM created, issued
+SELECT (SELECT greatest(max(institution_id), 0) FROM institution) + serial,
+       printf('I%07d', number), name, 'new:' || name, true
+FROM created JOIN free USING (serial)

@@ -45,6 +45,12 @@ def is_institution_code(code: Column) -> Column:
     return code.isNotNull() & code.rlike(_INSTITUTION_CODE)
 
 
+def institution_code_number(code: Column) -> Column:
+    """The place of a well-formed national code among all 260 million, from 1."""
+    digits, letter = F.substring(code, 1, 7).try_cast("bigint"), F.substring(code, 8, 1)
+    return digits * 26 + F.ascii(letter) - ord("A") + 1
+
+
 def fold(text: Column | str) -> Column:
     """Lower-cased text without accents, whether they were composed or decomposed."""
     return F.translate(F.regexp_replace(F.lower(text), r"\p{M}+", ""), _ACCENTED, _UNACCENTED)

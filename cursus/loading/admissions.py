@@ -7,14 +7,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cursus.functions.text import cut
+from cursus.functions.text import cut, institution_code_number, is_institution_code
 from cursus.loading.changes import (
+    DIGEST_CODEC,
     CommitGuard,
     Digest,
     SourceReport,
     commit_source,
-    if_loading,
-    rejection_columns,
+    per_programme,
     with_field_id,
     write_changes,
 )
@@ -23,12 +23,13 @@ from cursus.model.feeds import ADMISSIONS
 from cursus.model.rules import Classifiers
 from cursus.model.tables import FACT_KEY, INSTITUTION, INSTITUTION_ATTRIBUTES, PROGRAMME
 from cursus.operators.joins import fits_broadcast, lookup
-from cursus.operators.merge import first_unseen, keep_first, upsert
+from cursus.operators.membership import equal_groups, marked_if_among
+from cursus.operators.merge import first_unseen, upsert
 from cursus.operators.projection import classify, stack
 from cursus.operators.sequence import number_rows
 from cursus.plans import admission_rows
 from cursus.plans.snowflake import programmes
-from cursus.plans.verdicts import source_name, verdict_counts
+from cursus.plans.verdicts import source_name
 from cursus.runtime.parallel import concurrently
 from cursus.runtime.scratch import materialize
 from cursus.sources.store import Snapshot
@@ -52,24 +53,27 @@ class NewDimensions:
 
 
 def digest(state: Snapshot, feed: DataFrame) -> Digest:
-    """Reduce the feed to one row per fact, with its ``programme_id`` if that is stored."""
-    rows = admission_rows.triage(feed, campaign_years(state))
-    rejected_at, rejection = rejection_columns(F.col("verdict") == "rejected")
-    arrival = F.struct(*ARRIVAL)
-    valid_arrival = F.when(F.col("verdict") == "accepted", arrival)
-    # Row numbers within files cannot be compared with the ids of rows that are streamed in later.
-    row_id = F.when(F.isnull("file_id"), F.col("row_id")).alias("row_id")
-    per_fact = (
-        admission_rows.keyed(rows)
-        .groupBy(*map(if_loading, PROGRAMME_KEY), "year", source_name(ADMISSIONS), rejected_at)
-        .agg(
-            F.min_by(F.struct(*DESCRIPTION), arrival).alias("first_row"),
-            F.max_by(F.struct(*ADMISSIONS.measures, row_id), valid_arrival).alias("last_valid_row"),
-            rejection,
-            *verdict_counts(),
-        )
+    """Reduce the feed to one row per programme: its stored ``programme_id``, or else its texts."""
+    years, code = campaign_years(state), F.col("code")
+    rows = admission_rows.keyed(admission_rows.triage(feed, years))
+    institution = F.struct(*INSTITUTION_ATTRIBUTES)
+    if not fits_broadcast(feed):
+        # Stored institutions never change, so what rows say about them need not be shuffled.
+        stored = state["institution"].where(is_institution_code(code))
+        rows = marked_if_among(rows, stored, institution_code_number(code), "is_stored")
+        institution = F.when(~F.col("is_stored"), institution)
+    reduced = per_programme(
+        rows.withColumn("source", source_name(ADMISSIONS)),
+        "code",
+        slots=[(_source(year), year) for year in years or [None]],
+        first_row=F.struct(*CREATION_ORDER, "track", institution.alias("institution")),
+        fact=F.struct(*ARRIVAL, *ADMISSIONS.measures),
+        is_rejected=F.col("verdict") == "rejected",
     )
-    return Digest(materialize(with_stored_id(per_fact, feed, state)), "admission_quarantine")
+    is_new = F.isnotnull("code") & F.isnull("programme_id")
+    texts = {name: F.when(is_new, F.col(name)) for name in (*PROGRAMME_KEY, "first_row")}
+    identified = with_stored_id(reduced, feed, state).withColumns(texts)
+    return Digest(materialize(identified, DIGEST_CODEC), "admission_quarantine")
 
 
 def apply(
@@ -109,16 +113,18 @@ def changes(
 ) -> tuple[NewDimensions, DataFrame]:
     """The dimension rows that a feed adds, also for invalid rows, and its last valid facts."""
     unknown = feed.rows.where(F.isnotnull("code") & F.isnull("programme_id"))
-    sightings = unknown.select("source", *admission_rows.FEED_KEY, "first_row.*")
-    new = new_dimensions(sightings, state, classifiers)
+    first_rows = (
+        unknown.select(*PROGRAMME_KEY, "first_row.*", "first_row.institution.*")
+        .withColumn("source", F.concat_ws("_", F.lit(ADMISSIONS.name), "year"))
+        .drop("institution")
+    )
+    new = new_dimensions(first_rows, state, classifiers)
     new_ids = new.programmes.select(*PROGRAMME_KEY, "programme_id")
-    identified = stack(
-        [
-            feed.rows.where(F.isnotnull("programme_id")),
-            unknown.drop("programme_id").join(new_ids, PROGRAMME_KEY),
-        ]
+    identified = (
+        feed.rows.where(F.isnotnull("programme_id")),
+        unknown.drop("programme_id").join(new_ids, PROGRAMME_KEY),
     )
-    return new, identified.where(F.col("n_accepted") > 0).select(*FACT_KEY, "last_valid_row.*")
+    return new, stack(map(_facts, identified))
 
 
 def with_stored_id(rows: DataFrame, feed: DataFrame, state: Snapshot) -> DataFrame:
@@ -134,14 +140,14 @@ def with_stored_id(rows: DataFrame, feed: DataFrame, state: Snapshot) -> DataFra
 
 
 def new_dimensions(
-    sightings: DataFrame, state: Snapshot, classifiers: Classifiers
+    first_rows: DataFrame, state: Snapshot, classifiers: Classifiers
 ) -> NewDimensions:
-    """Create the programmes of rows that have no stored one, and their institutions if need be."""
+    """Create programmes from the first row of each, and their institutions if need be."""
     issued = last_issued(state)
     institutions, created = concurrently(
         state.spark,
-        lambda: new_institutions(sightings, state, issued, classifiers),
-        lambda: _new_programmes(sightings, issued, classifiers),
+        lambda: new_institutions(first_rows, state, issued, classifiers),
+        lambda: _new_programmes(first_rows, issued, classifiers),
     )
     owners = stack(t.select("code", "institution_id") for t in (state["institution"], institutions))
     owned = lookup(with_field_id(created, state), owners, "code", spread="programme_id")
@@ -159,19 +165,41 @@ def new_institutions(
     return number_rows(rows, CREATION_ORDER, "institution_id", issued["institution_id"])
 
 
+def _source(year: int | None) -> str:
+    return f"{ADMISSIONS.name}_{year}"
+
+
+def _facts(digested: DataFrame) -> DataFrame:
+    # Row numbers within files cannot be compared with the ids of rows that are streamed in later.
+    row_id = F.when(F.isnull("file_id"), F.col("row_id")).alias("row_id")
+    facts = digested.select("programme_id", F.inline("facts"))
+    return facts.select(*FACT_KEY, *ADMISSIONS.measures, row_id)
+
+
 def _changed_years(state: Snapshot, feed: Digest) -> dict[str, int]:
-    """The year of each source that has a fact which is not stored just so already."""
-    facts = feed.rows.where(F.col("n_accepted") > 0)
-    figures = facts.select("last_valid_row.*").columns
-    stored = state["admission"].select(*FACT_KEY, F.struct(*figures).alias("last_valid_row"))
-    differing = facts.where(F.isnotnull("programme_id")).join(stored, stored.columns, "left_anti")
-    changing = stack([facts.where(F.isnull("programme_id")), differing])
-    return dict(changing.select("source", "year").distinct().collect())
+    """The year of each source that has a fact which is not stored just so already.
+
+    A year with a new programme has one, and a year whose loaded facts are those of the feed has
+    none. Only the other years are joined fact by fact.
+    """
+    facts, stored, year = _facts(feed.rows), state["admission"], F.col("year")
+    has_new = dict(facts.groupBy(year).agg(F.bool_or(F.isnull("programme_id"))).collect())
+    changed = set(filter(has_new.get, has_new))
+    if doubtful := has_new.keys() - changed:
+        sides = (facts, stored.where(F.isnotnull("row_id")))
+        doubtful -= equal_groups(*(rows.where(year.isin(*doubtful)) for rows in sides), "year")
+    if doubtful:
+        figures = F.struct(*ADMISSIONS.measures, "row_id").alias("figures")
+        new, old = (rows.where(year.isin(*doubtful)) for rows in (facts, stored))
+        new, old = new.select(*FACT_KEY, figures), old.select(*FACT_KEY, figures)
+        differing = new.join(old, old.columns, "left_anti")
+        changed |= {row.year for row in differing.select(year).distinct().collect()}
+    return {_source(value): value for value in sorted(changed)}
 
 
 def _new_programmes(
-    sightings: DataFrame, issued: Mapping[str, int], classifiers: Classifiers
+    first_rows: DataFrame, issued: Mapping[str, int], classifiers: Classifiers
 ) -> DataFrame:
-    first_rows = keep_first(sightings.drop(*INSTITUTION_ATTRIBUTES), PROGRAMME_KEY, CREATION_ORDER)
     rows = classify(first_rows, level=classifiers.track_level, field_code=classifiers.track_field)
-    return number_rows(rows.drop("track"), CREATION_ORDER, "programme_id", issued["programme_id"])
+    rows = rows.drop("track", *INSTITUTION_ATTRIBUTES)
+    return number_rows(rows, CREATION_ORDER, "programme_id", issued["programme_id"])

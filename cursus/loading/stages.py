@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from cursus.loading.feeds import feed_rows
 from cursus.model.feeds import ADMISSIONS, FEEDS, SURVEYS, Feed
 from cursus.model.rules import STANDARD_CLASSIFIERS, Classifiers
 from cursus.plans.audits import audit_table_counts
-from cursus.runtime.parallel import concurrently
 from cursus.runtime.scratch import intermediate_scope
 from cursus.sources.files import FeedFiles, Files
 from cursus.sources.landing import Landing
@@ -76,9 +74,9 @@ def run_stage(
             source = FeedFiles.open(spark, source)
             source.report_skipped(warehouse)
         state = warehouse.snapshot()
-        digests = concurrently(spark, *(partial(digested, name, state) for name in STAGES[stage]))
-        for name, digest in zip(STAGES[stage], digests, strict=True):
-            if digest:
+        for name in STAGES[stage]:
+            # Not before its turn, so that a load which stops has not shuffled a feed in vain.
+            if digest := digested(name, state):
                 state, applied = _LOADS[name].apply(warehouse, state, digest, classifiers, guard)
                 reports += applied
     asked = {f"{name}_{tag}" for name in STAGES[stage] for tag in chosen[name][1] or ()}

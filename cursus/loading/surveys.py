@@ -2,19 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cursus.functions.years import nearest_year
 from cursus.loading.changes import (
+    DIGEST_CODEC,
     CommitGuard,
     Digest,
     SourceReport,
     commit_source,
-    if_loading,
-    rejection_columns,
+    per_programme,
     with_field_id,
     write_changes,
 )
@@ -29,7 +29,7 @@ from cursus.operators.projection import classify, stack
 from cursus.operators.sequence import number_rows
 from cursus.plans import survey_rows
 from cursus.plans.matching import match_names
-from cursus.plans.verdicts import broke_a_rule, verdict_counts
+from cursus.plans.verdicts import broke_a_rule
 from cursus.runtime.parallel import concurrently
 from cursus.runtime.scratch import materialize, materialize_observing
 from cursus.sources.store import Snapshot
@@ -61,22 +61,30 @@ class Resolution:
 
 
 def digest(state: Tables, feed: DataFrame) -> Digest:
-    """Reduce the feed to one row per degree, name, label and campaign year."""
-    rows = with_turn(survey_rows.triage(feed))
-    rejected_at, rejection = rejection_columns(broke_a_rule())
-    valid_turn = F.when(F.col("verdict") == "accepted", F.col("turn"))
-    per_fact = (
-        rows.withColumn("year", nearest_year(F.col("survey_year"), campaign_years(state)))
-        .groupBy(*map(if_loading, ("label", "name", "year")), "level", _source(), rejected_at)
-        .agg(
-            F.min("turn").alias("turn"),
-            F.min_by("discipline", "turn").alias("discipline"),
-            F.max_by(F.struct("turn", *SURVEYS.measures), valid_turn).alias("last_valid_row"),
-            rejection,
-            *verdict_counts(),
-        )
+    """Reduce the feed to one row per name and label, with a fact per degree and campaign year."""
+    years = campaign_years(state)
+    rows = with_turn(survey_rows.triage(feed)).withColumns(
+        {"year": nearest_year(F.col("survey_year"), years), "source": _source()}
     )
-    return Digest(materialize(per_fact), "survey_quarantine")
+    reduced = per_programme(
+        rows,
+        "name",
+        slots=list(product(SOURCES, years or [None])),
+        first_row=F.struct("turn", "discipline"),
+        fact=F.struct("turn", *SURVEYS.measures),
+        is_rejected=broke_a_rule(),
+    )
+    return Digest(materialize(reduced, DIGEST_CODEC), "survey_quarantine")
+
+
+def sightings_of(feed: Digest) -> DataFrame:
+    """Each ``name`` and ``label`` of a digest with its first ``turn`` and its ``facts``."""
+    return feed.rows.where(F.isnotnull("name")).select("name", "label", "first_row.*", "facts")
+
+
+def facts_of(sightings: DataFrame, *columns: str) -> DataFrame:
+    """A row per fact that has a campaign: the ``columns``, ``turn``, ``year`` and the measures."""
+    return sightings.select(*columns, F.inline("facts")).where(F.isnotnull("year"))
 
 
 def apply(
@@ -87,12 +95,12 @@ def apply(
     guard: CommitGuard | None = None,
 ) -> tuple[Snapshot, Sequence[SourceReport]]:
     """Commit the master rows of a digested feed, and then the licence rows."""
-    sightings = feed.rows.where(F.isnotnull("name"))
+    sightings = sightings_of(feed)
     issued = last_issued(state)
     resolution, reports = concurrently(
         state.spark, lambda: resolve_names(sightings, state, issued), feed.reports
     )
-    placed = materialize(with_stored_ids(sightings, resolution, state))
+    placed = materialize(with_stored_ids(sightings, resolution, state), DIGEST_CODEC)
     created = new_programmes(placed, state, issued, classifiers)
     outcomes, years = _outcomes_after(placed, created, state)
     rejections = feed.new_rejections(state)
@@ -174,8 +182,9 @@ def new_programmes(
 ) -> DataFrame:
     """A programme for each discipline that its institution lacks, described by its first row."""
     unknown = placed.where(F.isnull("programme_id"))
-    described = unknown.select(*PROGRAMME.key, "turn", "level", "discipline")
-    first_rows = keep_first(described, PROGRAMME.key, ["turn"])
+    described = unknown.select(*PROGRAMME.key, "turn", "discipline")
+    level = F.when(F.col("turn.after_masters"), survey_rows.LICENCE).otherwise(survey_rows.MASTER)
+    first_rows = keep_first(described, PROGRAMME.key, ["turn"]).withColumn("level", level)
     rows = classify(first_rows, field_code=classifiers.discipline_field).drop("discipline")
     numbered = number_rows(rows, ["turn"], "programme_id", issued["programme_id"])
     return with_field_id(numbered, state).withColumn("source", _source())
@@ -210,8 +219,12 @@ def _outcomes_after(
 
     If the stored facts are already what both sources together leave, neither changes anything.
     """
-    new_ids = created.select(*PROGRAMME.key, F.col("programme_id").alias("new_id"))
-    valid = placed.where((F.col("n_accepted") > 0) & F.isnotnull("year"))
+    new_ids = created.select(*PROGRAMME.key, "programme_id")
+    unknown = placed.where(F.isnull("programme_id")).drop("programme_id")
+    identified = (
+        placed.where(F.isnotnull("programme_id")),
+        lookup(unknown, new_ids, PROGRAMME.key, "left", spread="turn"),
+    )
     figures, turn = F.struct(*SURVEYS.measures), F.col("turn")
     untouched = [name for name in state["outcome"].columns if name not in SURVEYS.measures]
     master, licence = SOURCES
@@ -221,9 +234,7 @@ def _outcomes_after(
         return F.sort_array(found)
 
     versions, years = materialize_observing(
-        lookup(valid, new_ids, PROGRAMME.key, "left", spread="turn")
-        .withColumn("programme_id", F.coalesce("programme_id", "new_id"))
-        .select(*FACT_KEY, "last_valid_row.*")
+        stack(facts_of(rows, "programme_id") for rows in identified)
         .groupBy(*FACT_KEY)
         .agg(
             F.max_by(figures, F.when(~turn["after_masters"], turn)).alias(master),

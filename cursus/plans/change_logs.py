@@ -34,7 +34,7 @@ def outcome_change_log(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     digest = surveys.digest(tables, without_file(tables[SURVEYS.table]))
-    sightings = digest.rows.where(F.isnotnull("name"))
+    sightings = surveys.sightings_of(digest)
     known, unknown = surveys.sort_out_names(sightings, tables["institution"])
     codes = tables["institution"].select("institution_id", F.col("code").alias("institution_ref"))
     references = stack(
@@ -44,9 +44,8 @@ def outcome_change_log(spark: SparkSession, source: Source) -> DataFrame:
         ]
     ).select("name", "institution_ref")
     key = ["institution_ref", "label", "year"]
-    valid = sightings.where((F.col("n_accepted") > 0) & F.isnotnull("year"))
-    rows = lookup(valid, references, "name", spread="turn", computed=True)
-    winners = keep_last(rows.select(*key, "last_valid_row.*"), key, ["turn"])
+    rows = lookup(sightings, references, "name", spread="turn", computed=True)
+    winners = keep_last(surveys.facts_of(rows, "institution_ref", "label"), key, ["turn"])
     stored = with_dimensions(tables["outcome"], tables, institution=True)
     return _compared(
         winners.withColumn("row_id", F.col("turn.row_id")),

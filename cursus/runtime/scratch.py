@@ -34,7 +34,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder.
 
     Besides cutting the lineage, this gives later steps column pruning and a measured size. The
@@ -42,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     scope = _scoped_folders.get()
     if scope is None:
         FileSystem(spark, folder).remove_at_exit(folder)

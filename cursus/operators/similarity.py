@@ -1,12 +1,13 @@
 """The most similar text by Jaccard index of character trigrams, exactly.
 
 Names built from one template all resemble each other, so listing every pair above a threshold is
-quadratic. Only the best partner is wanted, which allows two searches. The first looks at a few
-texts under each index key and finds a good partner. The second looks at all texts, but only where
-a better partner can still be, which the first one's similarity narrows to the rarest trigrams.
+quadratic. Only the best partner is wanted, which allows searches that narrow each other. The first
+looks at a few texts under each index key and finds a good partner. The second looks at all texts
+that can still be better, but keeps only the most promising one for each wanted text. The third
+lists the few that may beat even that. So pairs are compared within tasks, and hardly any is stored.
 Where many texts meet under one key, the key is lengthened by the next trigram that they share.
 
-Both use the prefix, length and position filters of set-similarity joins (Xiao et al., WWW 2008)
+All use the prefix, length and position filters of set-similarity joins (Xiao et al., WWW 2008)
 and a bitmap filter (Sandes et al., 2020). Neither these nor longer keys can lose a better partner.
 """
 
@@ -14,21 +15,29 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cursus.operators.joins import lookup, salted_join
 from cursus.operators.merge import keep_first
 from cursus.operators.projection import stack
-from cursus.operators.ranking import top_per_group
+from cursus.operators.ranking import top_k, top_per_group
 from cursus.runtime.scratch import materialize, materialize_observing
 
 FIRST_LOOK_PER_KEY = 16
 PAIRS_PER_ENTRY = 4
 MAX_TRIGRAMS_PER_KEY = 3
-
-_KEY = ["key", "size"]
-_BITMAP_WORDS = [f"bits_{word}" for word in range(4)]
+# One pass of lengthening takes at most so many keys, and adds at most this share of entries.
+# The other keys stay short, which costs comparisons but loses no pair.
+MAX_LENGTHENED_KEYS = 4096
+MAX_ADDED_SHARE = 0.25
+
+_KEY = ["key", "band"]
+# Texts whose sizes are within about this ratio are indexed together.
+_BAND_RATIO = 1.25
+# Half of the words are for common trigrams, which would else hide the rare ones that differ.
+_BITMAP_WORDS = [f"bits_{word}" for word in range(8)]
+_COMMON_SHARE_OF_COMMONEST = 1 / 32
 # Keeps floating-point error from narrowing a filter.
 _SLACK = 1e-9
 
@@ -44,38 +53,40 @@ def most_similar(
 
     ``wanted`` has ``text``; ``known`` has ``text`` and a unique bigint ``id``. A text has no row
     if nothing reaches ``threshold``, or if it is too short to have a trigram. A key is lengthened
-    if it makes more than ``pairs_per_entry`` pairs for each text under it; no result changes.
+    only if it makes over ``pairs_per_entry`` pairs for each entry that adds; no result changes.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     sets = _trigram_sets(wanted, known)
     queries = sets.where("is_query").toDF(*(f"query_{name}" for name in sets.columns))
     targets = sets.where("NOT is_query").drop("is_query", "text")
-    index = _Entries.of(targets, "", F.ceil(F.col("size") * threshold - _SLACK))
+    banded = targets.withColumn("band", _band(F.col("size")))
+    index = _Entries.of(banded, "", F.ceil(F.col("size") * threshold - _SLACK))
 
     def measured(pairs: DataFrame) -> DataFrame:
-        with_query = lookup(pairs, queries, "query_id", spread="id")
+        with_query = lookup(materialize(pairs), queries, "query_id", spread="id")
         with_both = lookup(with_query, targets, "id", spread="query_id")
         shared = F.size(F.array_intersect("query_grams", "grams"))
         return with_both.withColumn("shared", shared).select(
-            "query_id", "query_text", "id", _jaccard(F.col("shared")).alias("similarity")
+            *pairs.columns, "query_text", _jaccard(F.col("shared")).alias("similarity")
         )
 
     thinned = top_per_group(index.rows, _KEY, [F.xxhash64("id", "key")], first_look)
-    # Size estimates ignore how many rows a generator makes, so the hints rule out a broadcast.
     hopeful = queries.withColumn("to_beat", F.lit(threshold - _SLACK))
-    promising = (
-        _candidates(_searches(hopeful).rows, thinned.hint("shuffle_hash"))
-        .groupBy("query_id")
-        .agg(F.max_by("id", "at_most").alias("id"))
-    )
-    good = materialize(measured(materialize(promising)))
-    challenged = hopeful.join(good.select("query_id", "similarity"), "query_id", "left").withColumn(
-        "to_beat", F.greatest("similarity", "to_beat")
-    )
-    searches, index = _split_crowded_keys(_searches(challenged), index, pairs_per_entry)
-    challengers = _candidates(searches.rows, index.rows.hint("merge")).select("query_id", "id")
-    finalists = stack([good, measured(materialize(challengers.distinct()))])
+    # Size estimates ignore how many rows a generator makes, so the hints rule out a broadcast.
+    glimpsed = _candidates(_searches(hopeful).rows, thinned.hint("shuffle_hash"))
+    good = materialize(measured(_most_promising(glimpsed)))
+    challenged = _with_higher_bar(hopeful, good, "left")
+    splits = _crowded_keys(_searches(challenged), index, pairs_per_entry)
+
+    def all_candidates(asking: DataFrame) -> DataFrame:
+        searches, stored = (reduce(_Entries.split, splits, e) for e in (_searches(asking), index))
+        return _candidates(searches.rows, stored.rows.hint("merge"))
+
+    better = materialize(measured(_most_promising(all_candidates(challenged))))
+    contested = better.where(F.col("has_rivals") & (F.col("at_most") > F.col("similarity")))
+    rivals = all_candidates(_with_higher_bar(challenged, contested, "inner"))
+    finalists = stack([good, better, measured(rivals.select("query_id", "id").distinct())])
     best = keep_first(finalists, ["query_id"], [-F.col("similarity"), "id"])
     return best.where(F.col("similarity") >= threshold).select(
         F.col("query_text").alias("text"), "id", "similarity"
@@ -104,10 +115,13 @@ def _trigram_sets(wanted: DataFrame, known: DataFrame) -> DataFrame:
         .drop("points")
     )
     frequencies = occurrences.groupBy("gram").agg(F.count_if(~F.col("is_query")).alias("frequency"))
-    bit = F.pmod(F.hash("gram"), 64 * len(_BITMAP_WORDS))
+    frequencies, seen = materialize_observing(frequencies, highest=F.max("frequency"))
+    is_common = F.col("frequency") > (seen["highest"] or 0) * _COMMON_SHARE_OF_COMMONEST
+    half = 32 * len(_BITMAP_WORDS)
+    bit = F.pmod(F.hash("gram"), half) + is_common.cast("int") * half
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     return materialize(
-        lookup(occurrences, materialize(frequencies), "gram", spread="text")
+        lookup(occurrences, frequencies, "gram", spread="text")
         .groupBy("is_query", "text", "id")
         .agg(
             F.sort_array(F.collect_list(F.struct("frequency", "gram")))["gram"].alias("grams"),
@@ -125,8 +139,8 @@ def _trigram_sets(wanted: DataFrame, known: DataFrame) -> DataFrame:
 class _Entries:
     """The texts of one side under each ``key``: the rarest trigrams that a partner may share.
 
-    ``skipped`` counts the rarer trigrams that a key passes over, which that partner lacks. The
-    names of the side's own columns start with ``side``.
+    ``skipped`` counts the rarer trigrams that a key passes over, which that partner lacks; it may
+    lack ``spare`` in all. The names of the side's own columns start with ``side``.
     """
 
     rows: DataFrame
@@ -135,83 +149,126 @@ class _Entries:
 
     @classmethod
     def of(cls, texts: DataFrame, side: str, n_needed: Column) -> "_Entries":
-        unkeyed = texts.withColumns({"key": F.lit(0), f"{side}skipped": F.lit(0)})
-        return cls(unkeyed, side).lengthened(n_needed)
-
-    def lengthened(self, n_needed: Column) -> "_Entries":
-        """Add to each key every trigram that can come next if ``n_needed`` are to be shared."""
-        skipped, size = F.col(f"{self.side}skipped"), F.col(f"{self.side}size")
+        """The texts under single trigrams, if a partner has to share ``n_needed``."""
+        spare = (F.col(f"{side}size") - n_needed).cast("int")
+        start = {"key": F.lit(0), f"{side}skipped": F.lit(0), f"{side}spare": spare}
+        return cls(texts.withColumns(start), side).lengthened()
+
+    @property
+    def n_choices(self) -> Column:
+        """How many trigrams can come next in an entry's key."""
+        return F.greatest(F.col(f"{self.side}spare") - F.col(f"{self.side}skipped") + 1, F.lit(0))
+
+    def lengthened(self) -> "_Entries":
+        """Add to each key every trigram that can come next."""
+        skipped = F.col(f"{self.side}skipped")
         # All texts end alike, so that a key can grow even after the last shared trigram.
         grams = F.concat(f"{self.side}grams", F.lit([-1] * MAX_TRIGRAMS_PER_KEY))
-        n_choices = F.greatest(size - n_needed - skipped + 1, F.lit(0)).cast("int")
-        choices = F.slice(grams, skipped + self.n_trigrams + 1, n_choices)
+        choices = F.slice(grams, skipped + self.n_trigrams + 1, self.n_choices)
         changes = {
             "shorter_key": F.col("key"),
             "key": F.xxhash64("key", "gram"),
             f"{self.side}skipped": skipped + F.col("step"),
         }
         rows = self.rows.select("*", F.posexplode(choices).alias("step", "gram"))
-        rows = rows.withColumns(changes).drop("step", "gram", "least_needed")
+        rows = rows.withColumns(changes).drop("step", "gram")
         return _Entries(rows, self.side, self.n_trigrams + 1)
 
-    def under(self, keys: DataFrame, how: str = "inner") -> "_Entries":
-        return replace(self, rows=lookup(self.rows, keys, _KEY, how, spread=f"{self.side}id"))
+    def under(self, keys: DataFrame, how: str = "left_semi") -> "_Entries":
+        return replace(self, rows=self.rows.join(F.broadcast(keys.select(_KEY)), _KEY, how))
 
-    def split(self, keys: DataFrame, n_needed: Column) -> "_Entries":
+    def split(self, keys: DataFrame) -> "_Entries":
         """Lengthen these ``keys`` and leave the others."""
-        longer, others = self.under(keys).lengthened(n_needed), self.under(keys, "left_anti")
-        return replace(longer, rows=materialize(longer.rows).unionByName(others.rows))
+        longer, others = self.under(keys).lengthened(), self.under(keys, "left_anti")
+        return replace(longer, rows=longer.rows.unionByName(others.rows))
+
+
+def _band(size: Column) -> Column:
+    return F.floor(F.log(_BAND_RATIO, size + 1))
 
 
 def _searches(queries: DataFrame) -> _Entries:
-    """Each query's keys, for every ``size`` that a partner better than ``to_beat`` can have."""
-    size, to_beat = F.col("query_size"), F.col("to_beat")
-    smallest = F.floor(size * to_beat - _SLACK) + 1
-    largest = F.ceil(size / to_beat + _SLACK) - 1
-    n_to_tie = F.floor((size + F.col("size")) * to_beat / (1 + to_beat) + _SLACK)
-    sized = queries.withColumn(
-        "size", F.explode(F.when(smallest <= largest, F.sequence(smallest, largest)))
-    ).withColumn("n_needed", n_to_tie + (_jaccard(n_to_tie) <= to_beat).cast("int"))
-    return _Entries.of(sized.where(F.col("n_needed") <= F.col("size")), "query_", F.col("n_needed"))
-
-
-def _split_crowded_keys(
-    searches: _Entries, index: _Entries, pairs_per_entry: float
-) -> tuple[_Entries, _Entries]:
-    """Lengthen crowded keys for as long as that leaves fewer pairs."""
-    own_need, least_need = F.col("n_needed"), F.col("least_needed")
-    is_crowded = F.col("n_pairs") > pairs_per_entry * F.col("n_entries")
+    """Each query's keys, for every ``band`` that a partner better than ``to_beat`` can be in."""
+    own_size, size, to_beat = F.col("query_size"), F.col("size"), F.col("to_beat")
+    smallest = F.floor(own_size * to_beat - _SLACK) + 1
+    largest = F.ceil(own_size / to_beat + _SLACK) - 1
+    n_to_tie = F.floor((own_size + size) * to_beat / (1 + to_beat) + _SLACK)
+    sizes = F.when(smallest <= largest, F.sequence(smallest, largest))
+    # The smallest partner of a band has to share the fewest trigrams, so its keys serve them all.
+    banded = (
+        queries.withColumn("size", F.explode(sizes))
+        .where((size == smallest) | (_band(size) != _band(size - 1)))
+        .withColumn("band", _band(size))
+    )
+    entries = _Entries.of(banded, "query_", n_to_tie + (_jaccard(n_to_tie) <= to_beat).cast("int"))
+    return replace(entries, rows=entries.rows.drop("size"))
+
+
+def _with_higher_bar(queries: DataFrame, partners: DataFrame, how: str) -> DataFrame:
+    """The queries with ``to_beat`` raised to the similarity of the partner that each has found."""
+    found = queries.join(partners.select("query_id", "similarity"), "query_id", how)
+    raised = found.withColumn("to_beat", F.greatest("similarity", "to_beat"))
+    return materialize(raised.drop("similarity", "query_text"))
+
+
+def _crowded_keys(searches: _Entries, index: _Entries, pairs_per_entry: float) -> list[DataFrame]:
+    """The keys to lengthen, pass by pass: the most crowded ones, if that leaves fewer pairs."""
+    n_pairs, n_longer = F.col("n_pairs"), F.col("n_longer")
+    is_crowded = n_pairs > pairs_per_entry * n_longer
+    worst_first = [(n_pairs / n_longer).desc(), *_KEY]
+    splits = []
     while index.n_trigrams < MAX_TRIGRAMS_PER_KEY:
-        crowded, seen = materialize_observing(
-            _loads(searches, index, _KEY).where(is_crowded), n_keys=F.count("*")
+        loads, seen = materialize_observing(
+            _loads(searches, index, _KEY),
+            n_crowded=F.count_if(is_crowded),
+            n_entries=F.sum("n_entries"),
         )
-        if not seen["n_keys"]:
+        if not seen["n_crowded"]:
             break
-        keys = crowded.select(*_KEY, "least_needed")
-        trial = _loads(
-            searches.under(keys).lengthened(own_need),
-            index.under(keys).lengthened(least_need),
-            ["shorter_key", *_KEY],
+        room = MAX_ADDED_SHARE * seen["n_entries"]
+        crowded = materialize(
+            top_k(loads.where(is_crowded & (n_longer <= room)), worst_first, MAX_LENGTHENED_KEYS)
+            .withColumn("n_added", F.sum(n_longer).over(Window.orderBy(*worst_first)))
+            .where(F.col("n_added") <= room)
         )
-        left = trial.groupBy(F.col("shorter_key").alias("key"), "size").agg(
-            F.sum("n_pairs").alias("n_left")
+        longer = (entries.under(crowded).lengthened() for entries in (searches, index))
+        trial = _loads(*longer, ["shorter_key", *_KEY])
+        left = trial.groupBy(F.col("shorter_key").alias("key"), "band").agg(
+            F.sum(n_pairs).alias("n_left")
         )
         # Texts with a long phrase in common would only meet again under each longer key.
-        pays = F.coalesce("n_left", F.lit(0)) < F.col("n_pairs")
-        keys = materialize(crowded.join(left, _KEY, "left").where(pays).select(keys.columns))
-        searches, index = searches.split(keys, own_need), index.split(keys, least_need)
-    return searches, index
+        pays = F.coalesce("n_left", F.lit(0)) < n_pairs
+        splits.append(materialize(crowded.join(left, _KEY, "left").where(pays).select(_KEY)))
+        searches, index = searches.split(splits[-1]), index.split(splits[-1])
+    return splits
 
 
 def _loads(searches: _Entries, index: _Entries, key: list[str]) -> DataFrame:
-    """How many pairs meet under each key, and the fewest trigrams that any of them must share."""
-    asking = searches.rows.groupBy(*key).agg(
-        F.count("*").alias("n_queries"), F.min("n_needed").alias("least_needed")
+    """How many pairs and entries meet under each key, and the entries that longer keys take."""
+    asking, stored = (
+        entries.rows.groupBy(*key).agg(
+            F.count("*").alias(f"{entries.side}count"),
+            F.sum(entries.n_choices).alias(f"{entries.side}choices"),
+        )
+        for entries in (searches, index)
+    )
+    return asking.join(stored.hint("merge"), key).select(
+        *key,
+        (F.col("query_count") * F.col("count")).alias("n_pairs"),
+        (F.col("query_count") + F.col("count")).alias("n_entries"),
+        (F.col("query_choices") + F.col("choices")).alias("n_longer"),
+    )
+
+
+def _most_promising(candidates: DataFrame) -> DataFrame:
+    """Each query's candidate with the highest ``at_most``, and whether it ``has_rivals``."""
+    # Lower ids win ties. Ordering by a struct would make every task sort all of its candidates.
+    promise = F.col("at_most") - _SLACK * F.asinh("id")
+    return candidates.groupBy("query_id").agg(
+        F.max_by("id", promise).alias("id"),
+        F.max("at_most").alias("at_most"),
+        (F.min("id") < F.max("id")).alias("has_rivals"),
     )
-    n_pairs = (F.col("n_queries") * F.col("count")).alias("n_pairs")
-    n_entries = (F.col("n_queries") + F.col("count")).alias("n_entries")
-    stored = index.rows.groupBy(*key).count().hint("merge")
-    return asking.join(stored, key).select(*key, "least_needed", n_pairs, n_entries)
 
 
 def _jaccard(shared: Column) -> Column:

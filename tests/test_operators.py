@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cursus.operators import joins, merge, ranking
+from cursus.operators import joins, merge, ranking, similarity
 from cursus.operators.absorption import absorb
 from cursus.operators.components import connected_components
 from cursus.operators.containment import first_container
@@ -159,3 +159,25 @@ def test_most_similar_text_is_exact(spark, threshold, pairs_per_entry):
         text: similarity for text, similarity in best.items() if similarity >= threshold
     }
     assert all(trigram_similarity(row.text, known[row.id]) == row.similarity for row in found)
+
+
+def test_a_crowded_search_shuffles_few_entries_per_trigram(spark, monkeypatch):
+    known, wanted = (random_texts(seed, 60, (40, 60), "abcd") for seed in (10, 11))
+    n_entries = []
+
+    def counting(rows, parent, *arguments, **settings):
+        n_entries.append(rows.count() + parent.count())
+        return joins.salted_join(rows, parent, *arguments, **settings)
+
+    monkeypatch.setattr(similarity, "salted_join", counting)
+    found = most_similar(
+        literal_table(spark, zip(wanted), "text string"),
+        literal_table(spark, enumerate(known), "id bigint, text string"),
+        0.5,
+        pairs_per_entry=0,
+    ).collect()
+    best = {text: max(trigram_similarity(text, other) for other in known) for text in wanted}
+    assert found and {row.text: row.similarity for row in found} == {
+        text: highest for text, highest in best.items() if highest >= 0.5
+    }
+    assert max(n_entries) <= 3 * sum(map(len, known + wanted))

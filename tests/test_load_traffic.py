@@ -68,3 +68,10 @@ def test_only_rejections_that_the_quarantine_lacks_are_new(spark, tmp_path):
     earlier = digest_of(spark, tmp_path / "earlier", ADMISSIONS, rows[:3]).new_rejections({})
     later = digest_of(spark, tmp_path / "later", ADMISSIONS, rows).new_rejections(earlier)
     assert sorted(rows_of(later["admission_quarantine"].select("row_id"))) == [(3,), (4,)]
+
+
+def test_reduced_admissions_find_their_programmes_without_a_second_shuffle(spark, tmp_path, plans):
+    digest = digest_of(spark, tmp_path, ADMISSIONS, [admission_row(1)], **STORED)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans["written"]))
+    assert shuffled and "first_row" not in "".join(shuffled)
+    assert rows_of(digest.rows.select("programme_id")) == [(1,)]

@@ -75,3 +75,13 @@ def test_reduced_admissions_find_their_programmes_without_a_second_shuffle(spark
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans["written"]))
     assert shuffled and "first_row" not in "".join(shuffled)
     assert rows_of(digest.rows.select("programme_id")) == [(1,)]
+
+
+def test_a_digest_keeps_only_the_texts_that_are_not_stored(spark, tmp_path):
+    rows = [
+        admission_row(1, city="Oldtown", track="Oldtrack"),
+        admission_row(2, city="Oldtown", track="Newtrack", label="Chimie"),
+        admission_row(3, city="Newtown", code="0000001B"),
+    ]
+    kept = str(digest_of(spark, tmp_path, ADMISSIONS, rows, **STORED).rows.collect())
+    assert set(re.findall(r"(?:Old|New)\w+", kept)) == {"Newtrack", "Newtown"}

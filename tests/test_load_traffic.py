@@ -85,3 +85,16 @@ def test_a_digest_keeps_only_the_texts_that_are_not_stored(spark, tmp_path):
     ]
     kept = str(digest_of(spark, tmp_path, ADMISSIONS, rows, **STORED).rows.collect())
     assert set(re.findall(r"(?:Old|New)\w+", kept)) == {"Newtrack", "Newtown"}
+
+
+def test_a_refresh_joins_stored_facts_only_if_the_feed_differs(spark, tmp_path, plans):
+    def refreshed(name, **measures):
+        feed = [admission_row(1, **measures)]
+        folder = samples.write_tables(tmp_path / name, admission_feed=feed, **STORED)
+        plans["collected"].clear()
+        trend = reports.refresh_admission_trend(spark, folder, warehouse=tmp_path / "out")
+        return rows_of(trend.select("total_admitted")), "LeftAnti" in "".join(plans["collected"])
+
+    assert refreshed("first", applications="7") == ([], True)
+    assert refreshed("again", applications="7") == ([], False)
+    assert refreshed("corrected", admitted="7") == ([(7,)], True)

@@ -25,6 +25,11 @@ log = logging.getLogger(__name__)
 
 LOG_SCHEMA = "file_id bigint, status string, encoding string, n_rows bigint, n_staged bigint"
 
+# A batch costs seconds whatever it holds, so small files share one until it has about this size.
+FULL_BATCH_BYTES = 256 * 2**20
+# Spark keeps the names of a batch in memory and in one entry of its log.
+MAX_SMALL_FILES_PER_BATCH = 20_000
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _HIDDEN_FROM_SPARK = "(^|/)[._]"
 
@@ -67,6 +72,14 @@ def many_small_files(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def intake_batch_size(landing: Landing, batches: int) -> int:
+    """The files per batch for a landing folder: the smaller they are, the more fit into one."""
+    files = landing.placed().withColumn("n_bytes", Folder(landing.location).size("stored_as"))
+    n_files, n_bytes = files.agg(F.count("*"), F.sum("n_bytes")).first()
+    to_fill = min(FULL_BATCH_BYTES * n_files // (n_bytes or 1), MAX_SMALL_FILES_PER_BATCH)
+    return batch_size(n_files, batches, max(to_fill, MAX_FILES_PER_BATCH))
+
+
 def stream_file_intake(
     spark: SparkSession,
     source: Source,
@@ -78,7 +91,7 @@ def stream_file_intake(
     store = Store(spark, output)
     archive = open_tables(spark, source)["feed_files"]
     landing = Landing.unpack(archive, store.stream_folder("landing"))
-    files_per_batch = batch_size(landing.wanted.count(), batches)
+    files_per_batch = intake_batch_size(landing, batches)
     with configured(spark, many_small_files(spark)):
         state = sink.caught_up(start_file_intake(landing, store, files_per_batch), store)
     return state["intake_log"] if "intake_log" in state else literal_table(spark, [], LOG_SCHEMA)

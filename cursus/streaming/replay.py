@@ -25,9 +25,9 @@ def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReade
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
 
 
-def batch_size(n_files: int, batches: int) -> int:
+def batch_size(n_files: int, batches: int, at_most: int = MAX_FILES_PER_BATCH) -> int:
     """The files per batch that make that many batches, or more if each would be too large."""
-    return min(max(math.ceil(n_files / batches), 1), MAX_FILES_PER_BATCH)
+    return min(max(math.ceil(n_files / batches), 1), at_most)
 
 
 def follow(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -> DataFrame:

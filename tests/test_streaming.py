@@ -359,3 +359,19 @@ def test_file_intake_loses_no_late_early_or_hidden_file(spark, tmp_path, caplog)
     date_back(folder / "late.csv", 120)
     listed += ["early[1].csv", "late.csv"]
     assert start_listing(*listed) == (sorted(listed), [])
+
+
+def test_small_files_share_a_batch_until_it_is_full(spark, tmp_path, monkeypatch):
+    content = samples.as_file(ADMISSIONS, [samples.admission_row(1)])
+    files = [samples.file_row(number, content) for number in range(2 * MAX_FILES_PER_BATCH + 100)]
+    folder = samples.write_tables(tmp_path / "in", feed_files=files)
+    logged = intake.stream_file_intake(spark, folder, output=tmp_path / "out", batches=2)
+    staged = sorted(rows_of(logged.select("file_id", "n_staged")))
+    assert staged == [(number, 1) for number in range(len(files))]
+    assert batches_committed(Store(spark, tmp_path / "out")) == 2
+
+    landing = Landing.unpack(open_tables(spark, folder)["feed_files"])
+    monkeypatch.setattr(intake, "FULL_BATCH_BYTES", 1500 * len(content))
+    assert intake.intake_batch_size(landing, batches=1) == 1500
+    monkeypatch.setattr(intake, "MAX_SMALL_FILES_PER_BATCH", 1200)
+    assert intake.intake_batch_size(landing, batches=1) == 1200

@@ -70,6 +70,17 @@ def test_only_rejections_that_the_quarantine_lacks_are_new(spark, tmp_path):
     assert sorted(rows_of(later["admission_quarantine"].select("row_id"))) == [(3,), (4,)]
 
 
+def test_a_surveyed_programme_is_one_row_for_all_degrees_and_years(spark, tmp_path):
+    asked = [(degree, year) for degree in ("master", "licence") for year in ("2021", "2023")] * 2
+    rows = [
+        samples.survey_row(n, degree=degree, survey_year=year, respondents=str(n))
+        for n, (degree, year) in enumerate(asked)
+    ]
+    (row,) = digest_of(spark, tmp_path, SURVEYS, rows).rows.collect()
+    facts = [(fact.year, fact.respondents) for fact in row.facts]
+    assert facts == [(2021, 4), (2023, 5), (2021, 6), (2023, 7)]
+
+
 def test_reduced_admissions_find_their_programmes_without_a_second_shuffle(spark, tmp_path, plans):
     digest = digest_of(spark, tmp_path, ADMISSIONS, [admission_row(1)], **STORED)
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans["written"]))

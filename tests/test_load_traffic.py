@@ -81,6 +81,16 @@ def test_a_surveyed_programme_is_one_row_for_all_degrees_and_years(spark, tmp_pa
     assert facts == [(2021, 4), (2023, 5), (2021, 6), (2023, 7)]
 
 
+def test_more_campaign_years_add_no_rows_to_a_digest(spark, tmp_path):
+    years = range(2018, 2031)
+    campaigns = [{"campaign_id": year, "year": year} for year in years]
+    rows = [admission_row(year, file_year=year, admitted=str(year)) for year in years]
+    digest = digest_of(spark, tmp_path, ADMISSIONS, rows, campaign=campaigns)
+    (row,) = digest.rows.collect()
+    assert [(fact.year, fact.admitted) for fact in row.facts] == [(year, year) for year in years]
+    assert [report.n_accepted for report in digest.reports()] == [1] * len(years)
+
+
 def test_reduced_admissions_find_their_programmes_without_a_second_shuffle(spark, tmp_path, plans):
     digest = digest_of(spark, tmp_path, ADMISSIONS, [admission_row(1)], **STORED)
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans["written"]))

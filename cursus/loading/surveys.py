@@ -24,7 +24,7 @@ from cursus.model.rules import Classifiers
 from cursus.model.tables import FACT_KEY, INSTITUTION_ATTRIBUTES, PROGRAMME
 from cursus.operators.absorption import absorb
 from cursus.operators.joins import lookup
-from cursus.operators.merge import keep_first, upsert
+from cursus.operators.merge import keep_first
 from cursus.operators.projection import classify, stack
 from cursus.operators.sequence import number_rows
 from cursus.plans import survey_rows
@@ -218,6 +218,7 @@ def _outcomes_after(
     """For each source, the years that it changes, and their facts once it has been applied.
 
     If the stored facts are already what both sources together leave, neither changes anything.
+    One join finds every version of a fact, also of an untouched one, so each is shuffled once.
     """
     new_ids = created.select(*PROGRAMME.key, "programme_id")
     unknown = placed.where(F.isnull("programme_id")).drop("programme_id")
@@ -240,8 +241,8 @@ def _outcomes_after(
             F.max_by(figures, F.when(~turn["after_masters"], turn)).alias(master),
             F.max_by(figures, turn).alias(licence),
         )
-        .join(state["outcome"].select(*untouched, figures.alias("stored")), list(FACT_KEY), "left")
-        .withColumn(master, F.coalesce(master, "stored")),
+        .join(state["outcome"].select(*untouched, figures.alias("stored")), list(FACT_KEY), "full")
+        .withColumns({source: F.coalesce(source, "stored") for source in SOURCES}),
         **{new: years_that_differ(old, new) for old, new in pairwise(("stored", *SOURCES))},
         in_the_end=years_that_differ("stored", licence),
     )
@@ -250,5 +251,5 @@ def _outcomes_after(
     for source in filter(changed.get, SOURCES):
         is_changed = F.col("year").isin(changed[source])
         facts = versions.where(is_changed & F.isnotnull(source)).select(*untouched, f"{source}.*")
-        outcomes[source] = upsert(state["outcome"].where(is_changed), facts, FACT_KEY)
+        outcomes[source] = facts.select(*state["outcome"].columns)
     return outcomes, changed

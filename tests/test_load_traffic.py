@@ -1,6 +1,7 @@
 """Loads shuffle and write no more of a feed than they need. All rows are made up for the tests."""
 
 import re
+from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -32,13 +33,17 @@ def plans(spark, monkeypatch):
     """The plans of all that is ``written`` and ``collected`` during the test."""
     seen, frame_type = {"written": [], "collected": []}, type(spark.range(0))
     write, collect = DataFrameWriter.parquet, frame_type.collect
+    # Loads act from several threads, and a plan is read from the output that they all share.
+    explaining = Lock()
 
     def writing(writer, *arguments, **settings):
-        seen["written"].append(physical_plan(writer._df))
+        with explaining:
+            seen["written"].append(physical_plan(writer._df))
         write(writer, *arguments, **settings)
 
     def collecting(frame):
-        seen["collected"].append(physical_plan(frame))
+        with explaining:
+            seen["collected"].append(physical_plan(frame))
         return collect(frame)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", writing)
@@ -119,3 +124,20 @@ def test_a_refresh_joins_stored_facts_only_if_the_feed_differs(spark, tmp_path,
     assert refreshed("first", applications="7") == ([], True)
     assert refreshed("again", applications="7") == ([], False)
     assert refreshed("corrected", admitted="7") == ([(7,)], True)
+
+
+def test_a_salary_refresh_merges_the_stored_outcomes_once(spark, tmp_path, plans):
+    feed = [
+        samples.survey_row(n, degree=degree, survey_year="2021", respondents=str(n))
+        for n, degree in enumerate(("master", "licence"), start=1)
+    ]
+    untouched = [{"programme_id": 1, "year": 2021, "respondents": 9}]
+    stored = STORED | {"programme": [programme_row(1, 1, "Unsurveyed")], "outcome": untouched}
+    folder = samples.write_tables(tmp_path / "in", survey_feed=feed, **stored)
+    reports.refresh_salary_by_field(spark, folder, warehouse=tmp_path / "out")
+    *of_the_load, _ = plans["written"]
+    assert sum("outcome.parquet" in plan for plan in of_the_load) == 1
+    warehouse = Warehouse(spark, tmp_path / "out")
+    for version, respondents in ((2, 1), (3, 2)):
+        facts = warehouse.snapshot(version)["outcome"].select("programme_id", "respondents")
+        assert sorted(rows_of(facts)) == [(1, 9), (2, respondents)]

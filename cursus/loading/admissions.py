@@ -119,6 +119,9 @@ def changes(
         .drop("institution")
     )
     new = new_dimensions(first_rows, state, classifiers)
+    # Each reader of the new programmes would otherwise join them to their institutions again.
+    created = new.programmes.select(*PROGRAMME.columns, "code", "source")
+    new = replace(new, programmes=materialize(created, DIGEST_CODEC))
     new_ids = new.programmes.select(*PROGRAMME_KEY, "programme_id")
     identified = (
         feed.rows.where(F.isnotnull("programme_id")),
@@ -158,10 +161,11 @@ def new_institutions(
     sightings: DataFrame, state: Snapshot, issued: Mapping[str, int], classifiers: Classifiers
 ) -> DataFrame:
     """An institution for each code that is not stored, from its first row and in that order."""
-    first_rows = first_unseen(sightings, state["institution"], ["code"], CREATION_ORDER)
+    described = sightings.drop("label")
+    first_rows = first_unseen(described, state["institution"], ["code"], CREATION_ORDER)
     fitted = {name: cut(name, INSTITUTION[name].max_length) for name in INSTITUTION_ATTRIBUTES}
     rows = classify(first_rows, kind=classifiers.institution_kind).withColumns(fitted)
-    rows = rows.drop("track", "label").fillna({"name": ""})
+    rows = rows.drop("track").fillna({"name": ""})
     return number_rows(rows, CREATION_ORDER, "institution_id", issued["institution_id"])
 
 

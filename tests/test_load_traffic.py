@@ -141,3 +141,12 @@ def test_a_salary_refresh_merges_the_stored_outcomes_once(spark, tmp_path, plans
     for version, respondents in ((2, 1), (3, 2)):
         facts = warehouse.snapshot(version)["outcome"].select("programme_id", "respondents")
         assert sorted(rows_of(facts)) == [(1, 9), (2, respondents)]
+
+
+def test_the_programmes_of_a_new_year_meet_their_institutions_once(spark, tmp_path, plans):
+    feed = [admission_row(1, file_year=2024, label="Chimie", admitted="7")]
+    folder = samples.write_tables(tmp_path, admission_feed=feed, **STORED)
+    totals = loads.add_campaign_year(spark, folder)
+    assert rows_of(totals.where("year = 2024")) == [(2024, 1, 7, 0, 0)]
+    parents = ("institution.parquet", "study_field.parquet")
+    assert sum(all(name in plan for name in parents) for plan in plans["written"]) == 1

@@ -24,7 +24,7 @@ from cursus.model.rules import Classifiers
 from cursus.model.tables import FACT_KEY, INSTITUTION, INSTITUTION_ATTRIBUTES, PROGRAMME
 from cursus.operators.joins import fits_broadcast, lookup
 from cursus.operators.membership import equal_groups, marked_if_among
-from cursus.operators.merge import first_unseen, upsert
+from cursus.operators.merge import first_unseen, upsert_numbered
 from cursus.operators.projection import classify, stack
 from cursus.operators.sequence import number_rows
 from cursus.plans import admission_rows
@@ -92,13 +92,13 @@ def apply(
     )
     reports = [replace(r, years=[changed[r.source]]) if r.source in changed else r for r in reports]
     is_changed = F.col("year").isin(*changed.values())
-    merged = upsert(state["admission"].where(is_changed), facts.where(is_changed), FACT_KEY)
+    stored, updates = state["admission"].where(is_changed), facts.where(is_changed)
     written = write_changes(
         warehouse,
         new.institutions,
         new.programmes,
         feed.new_rejections(state),
-        {"admission": merged} if changed else {},
+        {"admission": upsert_numbered(stored, updates, FACT_KEY)} if changed else {},
     )
     for report in reports:
         if report.n_accepted or report.n_rejected:

@@ -1,10 +1,17 @@
 """Deduplication and merges in which the order of rows is data, not an accident of execution."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cursus.operators.joins import unused_name
+from cursus.operators.membership import marked_if_among
+
+# At a bit for each, these take 32 MiB.
+MAX_BITMAP_KEYS = 2**28
+
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row with the lowest ``order`` for each key.
@@ -43,6 +50,25 @@ def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFra
     return merged.withColumns({column: current[column] for column in replaced}).drop("_update")
 
 
+def upsert_numbered(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`upsert` for a key of whole numbers, such as a serial id and a year.
+
+    The updated keys are broadcast as an exact bitmap, so no row of either table is shuffled. If
+    the stored keys span more than :data:`MAX_BITMAP_KEYS` values, the tables are joined instead.
+    """
+    bounds = stored.agg(*(F.array(F.min(name), F.max(name)) for name in key)).first()
+    sizes = [math.inf if low is None else high - low + 1 for low, high in bounds]
+    if math.prod(sizes) > MAX_BITMAP_KEYS or set(updates.columns) != set(stored.columns):
+        return upsert(stored, updates, key)
+    within, place = updates, F.lit(0)
+    for name, (low, high), size in zip(key, bounds, sizes, strict=True):
+        within = within.where(F.col(name).between(low, high))
+        place = place * size + (F.col(name).cast("bigint") - low)
+    replaced = unused_name("replaced", stored)
+    untouched = marked_if_among(stored, within, place + 1, replaced).where(~F.col(replaced))
+    return untouched.select(*stored.columns).unionByName(updates)
+
+
 def later_than_stored(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -11,10 +11,11 @@ from cursus.loading import admissions, surveys
 from cursus.loading.feeds import without_file
 from cursus.loading.stages import run_stage
 from cursus.model.feeds import ADMISSIONS, SURVEYS
-from cursus.sources.tables import open_tables
+from cursus.operators.merge import upsert_numbered
+from cursus.sources.tables import literal_table, open_tables
 from cursus.sources.warehouse import Warehouse
 from tests.support import samples
-from tests.support.compare import physical_plan, rows_of
+from tests.support.compare import assert_same_rows, physical_plan, rows_of
 from tests.support.samples import admission_row, institution_row, programme_row
 
 STORED = {
@@ -150,3 +151,27 @@ def test_the_programmes_of_a_new_year_meet_their_institutions_once(spark, tmp_pa
     assert rows_of(totals.where("year = 2024")) == [(2024, 1, 7, 0, 0)]
     parents = ("institution.parquet", "study_field.parquet")
     assert sum(all(name in plan for name in parents) for plan in plans["written"]) == 1
+
+
+def test_a_load_replaces_stored_facts_without_shuffling_them(spark, tmp_path, plans):
+    facts = [{"programme_id": n, "year": 2023, "admitted": n} for n in (1, 2)]
+    stored = STORED | {"programme": [*STORED["programme"], programme_row(2, 1, "Chimie")]}
+    feed = [admission_row(1, file_year=2023, admitted="7")]
+    folder = samples.write_tables(tmp_path, admission_feed=feed, admission=facts, **stored)
+    loaded = loads.load_admissions(spark, folder).select("label", "admitted")
+    assert sorted(rows_of(loaded)) == [("Chimie", 2), ("Droit", 7)]
+    (merge,) = (plan for plan in plans["written"] if "admission.parquet" in plan)
+    assert "admitted" not in "".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", merge))
+
+
+@pytest.mark.parametrize(
+    "ids", [[], [None], [-40_000, -1, 0, 1, 10_922, 32_768, None], [-(2**63), 1, 2**63 - 1]]
+)
+def test_numbered_keys_are_replaced_exactly_however_far_apart(spark, ids):
+    schema = "id bigint, year int, value string"
+    stored = [(n, year, "old") for n in ids for year in (2021, 2021, 2022, 2023, None)]
+    keys = [(-1, 2024), (0, 2022), (1, 2020), (1, 2021), (32_768, 2023), (2**63 - 1, 2021)]
+    updates = [(*key, "new") for key in (*keys, (None, 2021))]
+    tables = (literal_table(spark, rows, schema) for rows in (stored, updates))
+    expected = [row for row in stored if row[:2] not in keys] + updates
+    assert_same_rows(rows_of(upsert_numbered(*tables, ["id", "year"])), expected)

@@ -23,7 +23,8 @@ from cursus.model.feeds import SURVEYS
 from cursus.model.rules import Classifiers
 from cursus.model.tables import FACT_KEY, INSTITUTION_ATTRIBUTES, PROGRAMME
 from cursus.operators.absorption import absorb
-from cursus.operators.joins import lookup
+from cursus.operators.joins import fits_broadcast, lookup
+from cursus.operators.membership import marked_if_among
 from cursus.operators.merge import keep_first
 from cursus.operators.projection import classify, stack
 from cursus.operators.sequence import number_rows
@@ -49,6 +50,9 @@ CREATED_KIND = "Université"
 # In load order. Every degree but the master's loads with the licences.
 SOURCES = ("survey_master", "survey_licence")
 
+# Surveyed labels are hashed into this many bits. A shared bit only lets more programmes through.
+_LABEL_SLOTS = 2**22
+
 
 @dataclass(frozen=True)
 class Resolution:
@@ -173,6 +177,10 @@ def with_stored_ids(sightings: DataFrame, resolution: Resolution, state: Snapsho
     """Replace each row's name by its ``institution_id``, and its ``programme_id`` if stored."""
     names = resolution.names.select("name", "institution_id")
     stored = state["programme"].select(*PROGRAMME.key, "programme_id")
+    if not fits_broadcast(stored):
+        # A programme whose label no survey mentions cannot match, so it need not be shuffled.
+        slot = F.pmod(F.xxhash64("label"), _LABEL_SLOTS) + 1
+        stored = marked_if_among(stored, sightings, slot, "wanted").where("wanted").drop("wanted")
     rows = lookup(sightings, names, "name", spread="turn", computed=True).drop("name")
     return lookup(rows, stored, PROGRAMME.key, "left", spread="turn")
 

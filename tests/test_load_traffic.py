@@ -175,3 +175,20 @@ def test_numbered_keys_are_replaced_exactly_however_far_apart(spark, ids):
     tables = (literal_table(spark, rows, schema) for rows in (stored, updates))
     expected = [row for row in stored if row[:2] not in keys] + updates
     assert_same_rows(rows_of(upsert_numbered(*tables, ["id", "year"])), expected)
+
+
+def test_only_programmes_with_a_surveyed_label_are_joined(spark, tmp_path, monkeypatch):
+    joined, lookup = [], surveys.lookup
+
+    def recording(rows, parent, *arguments, **settings):
+        if "programme_id" in parent.columns:
+            joined.extend(rows_of(parent.select("label")))
+        return lookup(rows, parent, *arguments, **settings)
+
+    monkeypatch.setattr(surveys, "lookup", recording)
+    stored = STORED | {"programme": [*STORED["programme"], programme_row(2, 1, "Chimie")]}
+    feed = [samples.survey_row(1, name="Université de Valmer", discipline="Droit")]
+    sizes = loads.load_all(spark, samples.write_tables(tmp_path, survey_feed=feed, **stored))
+    n_rows = dict(rows_of(sizes.select("table_name", "n_rows")))
+    assert (n_rows["programme"], n_rows["outcome"]) == (2, 1)
+    assert joined == [("Droit",)]

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 # Called with the name of a source just before it is committed; raising stops the load there.
 CommitGuard = Callable[[str], None]
 
-# For the intermediate tables that are about as large as the feed.
+# For the tables, intermediate or stored, that are about as large as the feed.
 DIGEST_CODEC = "zstd"
 
 
@@ -170,7 +170,9 @@ def write_changes(
         **rejections,
     }
     layout = dict.fromkeys(additions, "source") | dict.fromkeys(facts, "year")
-    return store.write_all({**additions, **facts}, layout)
+    # Writing by year sorts anyway, and ids in order take less room in files and later shuffles.
+    ordered = {name: facts[name].sortWithinPartitions("year", "programme_id") for name in facts}
+    return store.write_all({**additions, **ordered}, layout, compression=DIGEST_CODEC)
 
 
 def commit_source(

@@ -210,11 +210,14 @@ class Store:
         return StoredTable(rows.schema, parts, partition_by)
 
     def write_all(
-        self, frames: Mapping[str, DataFrame], partition_by: Mapping[str, str | None] | None = None
+        self,
+        frames: Mapping[str, DataFrame],
+        partition_by: Mapping[str, str | None] | None = None,
+        **options,
     ) -> dict[str, StoredTable]:
         """:meth:`write` for several tables at once."""
         columns = partition_by or {}
-        writes = (partial(self.write, frames[name], columns.get(name)) for name in frames)
+        writes = (partial(self.write, frames[n], columns.get(n), **options) for n in frames)
         return dict(zip(frames, concurrently(self.spark, *writes), strict=True))
 
     def commit(

@@ -3,6 +3,7 @@
 import re
 from threading import Lock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -192,3 +193,18 @@ def test_only_programmes_with_a_surveyed_label_are_joined(spark, tmp_path, monke
     n_rows = dict(rows_of(sizes.select("table_name", "n_rows")))
     assert (n_rows["programme"], n_rows["outcome"]) == (2, 1)
     assert joined == [("Droit",)]
+
+
+def test_a_refresh_stores_its_facts_compactly(spark, tmp_path):
+    numbers = range(1, 41)
+    feed = [admission_row(n, label=f"Droit {n}", admitted="1") for n in numbers]
+    stored = STORED | {"programme": [programme_row(n, 1, f"Droit {n}") for n in numbers]}
+    folder = samples.write_tables(tmp_path / "in", admission_feed=feed, **stored)
+    reports.refresh_admission_trend(spark, folder, warehouse=tmp_path / "out")
+    found = []
+    for file in map(pq.ParquetFile, (tmp_path / "out").glob("data/*/year=*/*.parquet")):
+        ids = file.read()["programme_id"].to_pylist()
+        assert ids == sorted(ids)
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+        found += ids
+    assert sorted(found) == list(numbers)
